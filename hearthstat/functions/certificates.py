@@ -1,13 +1,16 @@
-"""Expressions that read one certificate."""
+"""Expressions that read one certificate, and the aggregates that most reports share."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthstat import rules
 from hearthstat.functions.columns import (
     calendar_day,
+    constant_array,
     first_match,
     holds,
     is_finite,
@@ -24,8 +27,10 @@ from hearthstat.schema import (
     CO2,
     DATE,
     GAP,
+    HAS_GAS,
     LOG_AREA,
     PERIOD,
+    PERIOD_ORDER,
     POTENTIAL,
     RATING,
     SCORE,
@@ -34,15 +39,32 @@ from hearthstat.schema import (
 
 BAND_SCORES = {rating: len(rules.RATINGS) - place for place, rating in enumerate(rules.RATINGS)}
 
+
+def _per_period(values: Sequence, kind: str) -> Column:
+    """The value that belongs to the lodgement year's policy period, else null.
+
+    Spark copies an expression into the filters above it. A chain of comparisons would then parse the date
+    once per comparison; a lookup by year parses it once.
+    """
+    by_year = {
+        year: value
+        for period, value in zip(rules.POLICY_PERIODS, values)
+        for year in range(period.first, period.last + 1)
+    }
+    years = range(min(by_year), max(by_year) + 1)
+    return F.get(constant_array(map(by_year.get, years), kind), F.col(YEAR) - years.start)
+
+
 _DERIVED = {
     DATE: lambda: calendar_day(DATE),
     YEAR: lambda: F.year(calendar_day(DATE)),
-    PERIOD: lambda: span_label(YEAR, rules.POLICY_PERIODS),
+    PERIOD: lambda: _per_period(rules.PERIOD_LABELS, "string"),
+    PERIOD_ORDER: lambda: _per_period(list(rules.PERIOD_BY_ORDER), "int"),
     GAP: lambda: F.col(POTENTIAL) - F.col(SCORE),
     BAND_SCORE: lambda: first_match((F.col(RATING) == band, points) for band, points in BAND_SCORES.items()),
     BELOW_C: lambda: holds(F.col(SCORE) < rules.BAND_C_SCORE),
     LOG_AREA: lambda: F.log(AREA),
-    "has_mains_gas": lambda: holds(F.col("mains_gas_flag") == "Y"),
+    HAS_GAS: lambda: holds(F.col("mains_gas_flag") == "Y"),
 }
 
 
@@ -63,6 +85,10 @@ def has_sound_gap() -> Column:
     return is_finite(SCORE) & is_finite(POTENTIAL) & (F.col(POTENTIAL) >= F.col(SCORE))
 
 
+def in_core_years() -> Column:
+    return holds(F.col(YEAR) <= rules.LAST_CORE_YEAR)
+
+
 def is_new_build() -> Column:
     return holds(F.lower(strip("transaction_type")) == "new dwelling")
 
@@ -100,3 +126,19 @@ def profile_age_group() -> Column:
 def fuel_group() -> Column:
     """The fuel group that the free text of the main fuel mentions first."""
     return F.coalesce(keyword_label(F.lower("main_fuel"), rules.FUEL_KEYWORDS), F.lit(rules.NO_FUEL_KEYWORD))
+
+
+def n_cert() -> Column:
+    return F.count("*").alias("n_cert")
+
+
+def mean_score() -> Column:
+    return F.avg(SCORE).alias("mean_epc")
+
+
+def mean_co2() -> Column:
+    return F.avg(CO2).alias("mean_co2")
+
+
+def below_c_share() -> Column:
+    return F.avg(F.col(BELOW_C).cast("int")).alias("below_c_share")

@@ -68,6 +68,11 @@ def calendar_day(column: Column | str) -> Column:
     return F.when(text.rlike(r"\A(?!0000)\d{4}-\d\d-\d\d\z"), text.try_cast("date"))
 
 
+def utc_day(instant: Column | str) -> Column:
+    """The date of an instant in UTC; ``to_date`` would follow the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86_400).cast("int"))
+
+
 def first_match(cases: Iterable[tuple[Column, object]]) -> Column:
     """The value of the first case whose condition is true, else null."""
     chain = None
@@ -92,7 +97,7 @@ def keyword_label(text: Column, keywords: Mapping[str, Sequence[str]]) -> Column
     return first_match((any_of(map(text.contains, words)), label) for label, words in keywords.items())
 
 
-def constant_array(values: Sequence, element_type: str) -> Column:
+def constant_array(values: Iterable, element_type: str) -> Column:
     """An array constant, sent to Spark in one piece instead of element by element."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 

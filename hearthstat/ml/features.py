@@ -16,15 +16,15 @@ from pyspark.sql import functions as F
 from hearthstat.functions.columns import position_in
 from hearthstat.operators.sizing import Measured, collect_bounded, measure, small_frame
 from hearthstat.rules import PLAUSIBLE
-from hearthstat.schema import AGE, AREA, FUEL, LOG_AREA, PROPERTY_TYPE, TENURE
-from hearthstat.session import run_together, ship_library
+from hearthstat.schema import AREA, DWELLING_LABELS, LOG_AREA
+from hearthstat.session import ship_library
 
 # The label columns, their names in reports, and the columns that hold the position of their indicator.
-FACTORS = (PROPERTY_TYPE, AGE, TENURE, FUEL)
+FACTORS = DWELLING_LABELS
 VARIABLES = ("property_type", "age", "tenure", "fuel", LOG_AREA)
 INDEXES = ("type_index", "age_index", "tenure_index", "fuel_index")
 
-# Floor area is summarised in classes about 3% wide, evenly spaced in its logarithm.
+# Trees and networks see floor area in classes about 3% wide, evenly spaced in its logarithm.
 AREA_CLASSES = 128
 _LOWEST_LOG_AREA, _HIGHEST_LOG_AREA = map(math.log, PLAUSIBLE[AREA])
 _CLASS_WIDTH = (_HIGHEST_LOG_AREA - _LOWEST_LOG_AREA) / AREA_CLASSES
@@ -125,13 +125,28 @@ def batch_prediction(encoded: DataFrame, name: str, predict) -> DataFrame:
     return encoded.withColumn(name, prediction(F.struct(*INDEXES, LOG_AREA)))
 
 
+def sum_per_cell(rows: DataFrame, target: str, weight: str | None = None, held_back: Column | None = None) -> DataFrame:
+    """Per combination of labels and area class: its rows ``n``, and the ``total`` and ``squares`` of their targets.
+
+    ``n_held`` and ``total_held`` are the part of a cell that is held back for early stopping.
+    """
+    copies, y = F.col(weight) if weight else F.lit(1), F.col(target).cast("double")
+    held = F.lit(0) if held_back is None else F.when(held_back, copies).otherwise(0)
+    return rows.groupBy(*FACTORS, area_class_centre().alias(LOG_AREA)).agg(
+        F.sum(copies).alias("n"),
+        F.sum(copies * y).alias("total"),
+        F.sum(copies * y * y).alias("squares"),
+        F.sum(held).alias("n_held"),
+        F.sum(held * y).alias("total_held"),
+    )
+
+
 class TrainingSet(NamedTuple):
-    """The training rows, summed per combination of labels and area class.
+    """The training rows, summed per cell, and the encoding that was learned from them.
 
-    Squared error and logistic loss depend on the rows of such a cell only through its size ``n`` and the
-    ``total`` of its targets. A model fitted to the cells has therefore learned from every row, yet the
-    number of cells stops growing once each combination has occurred. ``n_held`` and ``total_held`` are
-    the part of a cell that is held back for early stopping.
+    Squared error and logistic loss depend on the rows of a cell only through these sums. A model fitted to
+    the cells has therefore learned from every row, yet the number of cells stops growing once each
+    combination has occurred.
     """
 
     cells: Measured
@@ -141,16 +156,8 @@ class TrainingSet(NamedTuple):
     def of(
         cls, rows: DataFrame, target: str, weight: str | None = None, held_back: Column | None = None
     ) -> TrainingSet:
-        copies, y = F.col(weight) if weight else F.lit(1), F.col(target).cast("double")
-        held = F.lit(0) if held_back is None else F.when(held_back, copies).otherwise(0)
-        summed = rows.groupBy(*FACTORS, area_class_centre().alias(LOG_AREA)).agg(
-            F.sum(copies).alias("n"),
-            F.sum(copies * y).alias("total"),
-            F.sum(copies * y * y).alias("squares"),
-            F.sum(held).alias("n_held"),
-            F.sum(held * y).alias("total_held"),
-        )
-        cells, encoding = run_together(rows.sparkSession, lambda: measure(summed), lambda: Encoding.learn(rows, weight))
+        cells = measure(sum_per_cell(rows, target, weight, held_back))
         if not cells.rows:
             raise NoTrainingRowsError(f"No row has all the features and a usable {target}.")
+        encoding = Encoding.learn(cells.frame, "n")
         return cls(Measured(encoding.apply(cells.frame).drop(*FACTORS), cells.rows), encoding)

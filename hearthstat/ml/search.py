@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthstat.ml.boosting import Boosting
-from hearthstat.ml.features import FACTORS, NoTrainingRowsError, TrainingSet
+from hearthstat.ml.features import FACTORS, NoTrainingRowsError, TrainingSet, area_class_centre, sum_per_cell
 from hearthstat.ml.network import NetworkSettings
 from hearthstat.operators.sampling import deal
 from hearthstat.operators.sizing import materialize
@@ -40,6 +40,13 @@ class Trial(NamedTuple):
         return fmean(self.fold_rmse)
 
 
+class Search(NamedTuple):
+    """All trials, the best first, and the model that its settings give on all rows."""
+
+    trials: list[Trial]
+    model: Any
+
+
 class Folds:
     """The rows dealt into folds of equal size, with a tenth of each marked for early stopping.
 
@@ -49,7 +56,8 @@ class Folds:
 
     def __init__(self, rows: DataFrame, target: str):
         self._spark, self._target = rows.sparkSession, target
-        self._dealt = materialize(deal(rows.select(*FACTORS, LOG_AREA, target), FOLDS * HELD_BACK_ONE_IN, SEED))
+        examples = rows.select(*FACTORS, area_class_centre().alias(LOG_AREA), target)
+        self._dealt = materialize(deal(examples, FOLDS * HELD_BACK_ONE_IN, SEED))
         self.n_rows: int = self._dealt.agg(F.sum("n")).first()[0] or 0
         if self.n_rows < FOLDS:
             raise NoTrainingRowsError(f"Cross-validation needs at least {FOLDS} rows, not {self.n_rows}.")
@@ -59,18 +67,19 @@ class Folds:
             self._spark, *(partial(TrainingSet.of, part, target, "n", held_back) for part in parts)
         )
 
-    def search(self, fit: Callable[[TrainingSet, Sequence], list], candidates: Sequence) -> list[Trial]:
-        """Try every candidate on every fold, all at the same time. The best comes first."""
+    def search(self, fit: Callable[[TrainingSet, Sequence], list], candidates: Sequence) -> Search:
+        """Try every candidate on every fold, all at the same time, and fit the best one again on all rows."""
         by_fold = run_together(self._spark, *(partial(self._try, fit, candidates, fold) for fold in range(FOLDS)))
         trials = [Trial(settings, errors) for settings, errors in zip(candidates, zip(*by_fold))]
-        return sorted(trials, key=lambda trial: (trial.cv_rmse, trial.settings))
+        trials.sort(key=lambda trial: (trial.cv_rmse, trial.settings))
+        return Search(trials, *fit(self.everything, [trials[0].settings]))
 
     def _try(self, fit: Callable, candidates: Sequence, fold: int) -> Sequence[float]:
         training = self._without_fold[fold]
-        unseen = training.encoding.apply(self._dealt.where(F.col("hand") % FOLDS == fold))
+        unseen = training.encoding.apply(sum_per_cell(self._dealt.where(F.col("hand") % FOLDS == fold), self._target))
         errors = []
         for number, model in enumerate(fit(training, candidates)):
-            unseen = model.score(unseen, f"candidate_{number}")
-            squares = F.col("n") * F.pow(F.col(self._target) - F.col(f"candidate_{number}"), 2)
-            errors.append(F.sqrt(F.sum(squares) / F.sum("n")))
+            unseen, predicted = model.score(unseen, f"candidate_{number}"), F.col(f"candidate_{number}")
+            squares = F.sum(F.col("squares") + predicted * (F.col("n") * predicted - 2 * F.col("total")))
+            errors.append(F.sqrt(F.greatest(squares, F.lit(0.0)) / F.sum("n")))
         return unseen.agg(*errors).first()

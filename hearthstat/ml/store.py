@@ -8,16 +8,12 @@ from typing import Any
 
 import numpy as np
 from pyspark.ml.regression import RandomForestRegressionModel
-from pyspark.sql import DataFrame
 
-from hearthstat.ml.boosting import BoostedTrees
-from hearthstat.ml.features import INDEXES, Encoding
+from hearthstat.ml.features import Encoding
 from hearthstat.ml.forest import Forest
-from hearthstat.ml.linear import LinearModel
-from hearthstat.ml.network import Network
+from hearthstat.ml.scoring import Model
 from hearthstat.sources.workspace import Workspace
 
-Model = BoostedTrees | Forest | LinearModel | Network
 _KINDS = {kind.__name__: kind for kind in Model.__args__}
 
 
@@ -26,9 +22,9 @@ def save_model(workspace: Workspace, name: str, trained: Model, **metadata: Any)
     document = {field.name: getattr(trained, field.name) for field in fields(trained)}
     document |= {"kind": type(trained).__name__, "encoding": asdict(trained.encoding)}
     if isinstance(trained, Forest):
-        with workspace.new_version(f"models/{name}_trees") as path:
-            trained.trees.save(path)
-        document["trees"] = workspace.relative(path)
+        with workspace.new_version(f"models/{name}_trees") as version:
+            trained.trees.save(version.path)
+        document["trees"] = workspace.relative(version.path)
     text = json.dumps(document, default=np.ndarray.tolist)
     return workspace.publish_text(f"models/{name}.json", text, "model", **({"model": name} | metadata))
 
@@ -41,8 +37,3 @@ def load_model(workspace: Workspace, name: str) -> Model:
         document["trees"] = RandomForestRegressionModel.load(workspace.folder.path(document["trees"]))
     arrays = {field.name: np.array(document[field.name]) for field in fields(kind) if field.type == "np.ndarray"}
     return kind(**(document | arrays))
-
-
-def predict(trained: Model, rows: DataFrame, name: str) -> DataFrame:
-    """Add the model's prediction to rows that have the standard labels and the log floor area."""
-    return trained.score(trained.encoding.apply(rows), name).drop(*INDEXES)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from hearthstat.functions.columns import row_hash
@@ -12,13 +12,11 @@ from hearthstat.functions.columns import row_hash
 _HASH_SEEDS = (1, 2)
 
 
-def content_digest(rows: DataFrame, group_by: Sequence[str] = ()) -> DataFrame:
-    """``n_rows`` and a ``digest`` of 64 hex digits per group, over all the other columns.
+def content_digest(columns: Sequence[str]) -> Column:
+    """An aggregate: 64 hex digits that depend on every value of these columns in every row.
 
     Rows are hashed to 128 bits and the hashes are added up. A sum combines before the shuffle and,
     unlike exclusive or, notices a pair of equal rows. It detects accidents, not forgery.
     """
-    columns = [name for name in rows.columns if name not in group_by]
     sums = [F.sum(row_hash(columns, seed).cast("decimal(38, 0)")) for seed in _HASH_SEEDS]
-    summary = F.concat_ws("|", F.lit(",".join(columns)), F.count("*"), *sums)
-    return rows.groupBy(*group_by).agg(F.count("*").alias("n_rows"), F.sha2(summary, 256).alias("digest"))
+    return F.sha2(F.concat_ws("|", F.lit(",".join(columns)), F.count("*"), *sums), 256)

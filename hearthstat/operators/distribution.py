@@ -27,7 +27,7 @@ KERNEL_REACH = 10
 
 
 def stack(
-    rows: DataFrame, keep: Sequence[str], columns: Mapping[str, Column | str], name: str, value: str = "value"
+    rows: DataFrame, keep: Sequence[str], columns: Mapping[str | int, Column | str], name: str, value: str = "value"
 ) -> DataFrame:
     """Wide to long: one row per input row and non-null entry of ``columns``, labelled in ``name``."""
     arguments = [part for label, column in columns.items() for part in (F.lit(label), as_column(column))]
@@ -125,11 +125,14 @@ def remove_outliers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows
 
 
-def density_curves(rows: DataFrame, keys: Sequence[str], value: str, points: int, margin: float) -> DataFrame:
+def density_curves(
+    rows: DataFrame, keys: Sequence[str], value: str, points: int, margin: float, common_area: bool = False
+) -> DataFrame:
     """Gaussian kernel densities with Scott's bandwidth, for groups with at least two distinct values.
 
     A curve has ``points`` evenly spaced points and reaches ``margin`` bandwidths past the data. A distinct
     value adds to the points within its kernel's reach only, so the fan-out shrinks as the data grows.
+    Each curve has an area of 1 or, with ``common_area``, all of them together.
     Returns the keys, n_cert, bandwidth, point_no, x and density.
     """
     counts = value_counts(rows.dropna(subset=list(keys)), keys, value)
@@ -157,11 +160,13 @@ def density_curves(rows: DataFrame, keys: Sequence[str], value: str, points: int
     axis = curves.frame.withColumn("point_no", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
     distance = F.try_divide(F.col("x") - F.col("value"), bandwidth)
     mass = F.coalesce(F.sum(F.col("n") * F.exp(distance * distance * -0.5)), F.lit(0.0))
+    population = counts.frame.select(F.sum("n")).scalar() if common_area else F.col("n_cert")
     return (
         kernels.unionByName(axis, allowMissingColumns=True)
         .withColumn("x", F.col("start") + F.col("step") * F.col("point_no"))
         .groupBy(*keys, "n_cert", "bandwidth", "point_no", "x")
-        .agg(F.try_divide(mass, F.col("n_cert") * bandwidth * math.sqrt(2 * math.pi)).alias("density"))
+        .agg(mass.alias("density"))
+        .withColumn("density", F.try_divide("density", population * bandwidth * math.sqrt(2 * math.pi)))
     )
 
 

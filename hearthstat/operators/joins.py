@@ -4,14 +4,38 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthstat.functions.columns import all_of
-from hearthstat.operators.sizing import Measured
-from hearthstat.session import BROADCAST_ROWS
+from hearthstat.functions.columns import all_of, constant_array
+from hearthstat.operators.sizing import Measured, measure
+from hearthstat.session import BROADCAST_ROWS, INLINED_ROWS, ROWS_PER_TASK
 
-HOT_KEYS = 10_000
+MAX_HOT_KEYS = 10_000
+
+
+def is_listed(value: Column, listed: DataFrame) -> Column:
+    """Whether a table of one column lists the value.
+
+    A short list becomes constants, which a Parquet scan can skip data by. A long one is joined.
+    """
+    limit = INLINED_ROWS.of(listed.sparkSession)
+    entries = listed.take(limit + 1)
+    return value.isin([entry for (entry,) in entries] if len(entries) <= limit else listed)
+
+
+def looked_up(value: Column, table: DataFrame) -> Column:
+    """The second text column of the table's row whose first equals the value, else null.
+
+    A short table becomes a constant, so later passes do not read or broadcast it again. A long one is joined.
+    """
+    limit = INLINED_ROWS.of(table.sparkSession)
+    entries = dict(table.take(limit + 1))
+    if len(entries) > limit:
+        key, result = table.columns
+        return table.where(F.col(key) == value.outer()).select(F.max(result)).scalar()
+    constant = F.map_from_arrays(constant_array(entries, "string"), constant_array(entries.values(), "string"))
+    return F.try_element_at(constant, value)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -21,32 +45,43 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def is_small(table: Measured) -> bool:
+    return table.rows <= BROADCAST_ROWS.of(table.frame.sparkSession)
+
+
 def broadcast_if_small(table: Measured) -> DataFrame:
-    small = table.rows <= BROADCAST_ROWS.of(table.frame.sparkSession)
-    return F.broadcast(table.frame) if small else table.frame
+    return F.broadcast(table.frame) if is_small(table) else table.frame
 
 
 def join_lookup(rows: DataFrame, lookup: Measured, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows, however skewed, to a table with one row per key. ``how`` is left, inner, semi or anti.
 
     A small lookup is broadcast. Of a large one, only the entries of the most frequent keys are, so the
-    rows of those keys stay where they are. The rest is shuffled, and none of its keys can hold more than
-    one row in ``HOT_KEYS``.
+    rows of those keys stay where they are and the rest is shuffled evenly.
     """
     keys = list(keys)
-    limit = BROADCAST_ROWS.of(rows.sparkSession)
-    if lookup.rows <= limit:
+    if is_small(lookup):
         return rows.join(F.broadcast(lookup.frame), keys, how)
 
-    frequency = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    hottest = frequency.orderBy(F.desc("_rows"), *keys).limit(min(HOT_KEYS, limit)).drop("_rows")
-    hot_keys = F.broadcast(hottest.checkpoint())
+    shuffled, frequent = lookup.frame.hint("merge"), _hot_keys(rows, keys)
+    if not frequent.rows:
+        return rows.join(shuffled, keys, how)
+    hot_keys = F.broadcast(frequent.frame)
     hot_entries = F.broadcast(lookup.frame.join(hot_keys, keys, "semi"))
     hot = join_null_safe(rows, hot_keys, keys, "semi").join(hot_entries, keys, how)
-    cold = join_null_safe(rows, hot_keys, keys, "anti").join(lookup.frame.hint("merge"), keys, how)
+    cold = join_null_safe(rows, hot_keys, keys, "anti").join(shuffled, keys, how)
     return hot.unionByName(cold)
 
 
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> Measured:
+    """The keys that would fill a tenth of a task. They are estimated: they choose a row's way, not its result."""
+    task_rows = ROWS_PER_TASK.of(rows.sparkSession)
+    fraction = min(1.0, 1_000 / task_rows)
+    seen = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg(F.count("*").alias("_rows"))
+    hot = seen.where(F.col("_rows") > fraction * task_rows / 10)
+    return measure(hot.orderBy(F.desc("_rows"), *keys).limit(MAX_HOT_KEYS).drop("_rows"))
+
+
 def fill_groups(expected: DataFrame, found: DataFrame, keys: Sequence[str], counts: Sequence[str]) -> DataFrame:
     """One row per expected group. A group that was not found has zero ``counts`` and is otherwise null."""
     return expected.join(found, list(keys), "left").fillna(0, list(counts))

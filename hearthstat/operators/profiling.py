@@ -54,12 +54,12 @@ def _names(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return small_frame(rows.sparkSession, [(name,) for name in columns], f"{NAME} string")
 
 
-def profile(rows: DataFrame, n_rows: int) -> DataFrame:
-    """Describe every column of a table of ``n_rows`` rows that has both numbers and text."""
-    numbers = numeric_columns(rows)
+def profile(rows: DataFrame) -> DataFrame:
+    """Describe every column of a table that has both numbers and text."""
+    numbers, n_rows = numeric_columns(rows), rows.select(F.count("*")).scalar()
     text = describe_text(rows, [name for name in rows.columns if name not in numbers])
     both = describe_numbers(rows, numbers).drop("mode_value").unionByName(text, allowMissingColumns=True)
-    missing_pct = F.try_divide((n_rows - F.col("n_present")) * 100.0, F.lit(n_rows))
+    missing_pct = F.try_divide((n_rows - F.col("n_present")) * 100.0, n_rows)
     return both.select(NAME, "n_present", missing_pct.alias("missing_pct"), *both.columns[2:])
 
 

@@ -1,147 +1,149 @@
 """Random samples and splits of an exact size that do not depend on row order or file layout.
 
-Rows are put in the order of a seeded hash of their content. A retried task therefore draws what the lost
-one drew, and an exact size is a matter of knowing each row's position in that order.
+Rows are lined up in the order of a seeded hash of their content, so a retried task draws what the lost one
+drew. The line is never sorted as a whole. A first pass counts the rows of each hash bucket, which tells where
+in the line the bucket starts. A second pass orders only the buckets that hold a wanted position.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Mapping, Sequence
-from itertools import accumulate
-from typing import Any
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthstat.functions.columns import first_match, row_hash
-from hearthstat.operators.joins import broadcast_if_small, join_null_safe
+from hearthstat.functions.columns import any_of, row_hash
+from hearthstat.operators.distribution import stack
+from hearthstat.operators.joins import is_small, join_null_safe
 from hearthstat.operators.running import running_totals
-from hearthstat.operators.sizing import Measured, collect_bounded, measure
+from hearthstat.operators.sizing import Measured, measure
 from hearthstat.session import ROWS_PER_TASK
 
-MAX_CLASSES = 1_000
+BUCKETS = 1 << 16
 
+# A stretch of the line, be it a bucket or the copies of one row: the rows before it, its own, and all rows.
+_BEFORE, _LENGTH, _TOTAL = "_before", "_length", "stratum_rows"
 
-def number_copies(rows: DataFrame) -> Measured:
-    """Tell equal rows apart by a ``_copy`` number, so that they can be drawn one by one.
 
-    Equal rows are counted and then written out again. A row with very many copies is written out in
-    runs that different tasks take, where a window would send them all to one.
-    """
-    spark = rows.sparkSession
-    run = ROWS_PER_TASK.of(spark)
-    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    copies, first = F.col("_copies"), F.col("_first")
-    few = counted.where(copies <= run).withColumn("_first", F.lit(1).cast("long"))
-    many = (
-        counted.where(copies > run)
-        .withColumn("_first", F.explode(F.sequence(F.lit(1), copies, F.lit(run))))
-        .repartition(spark.sparkContext.defaultParallelism, *rows.columns, first)
-    )
-    numbers = F.explode(F.sequence(first, F.least(first + (run - 1), copies)))
-    return measure(few.unionByName(many).select(*rows.columns, numbers.alias("_copy")))
+def _count_copies(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias(_LENGTH))
+
+
+def _one_copy_each(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(_LENGTH, F.lit(1))
 
 
-def _ticket(identity: Sequence[str], n_rows: int, seed: int) -> Column:
-    """A row's sort key in the random order: one of about sqrt(n) buckets, then 128 bits of hash."""
-    first, second = row_hash(identity, seed), row_hash(identity, ~seed)
-    bucket = F.pmod(first, F.lit(math.isqrt(n_rows) + 1))
-    return F.struct(bucket.alias("bucket"), first.alias("first"), second.alias("second"))
+def _with_ticket(rows: DataFrame, identity: Sequence[str], seed: int) -> DataFrame:
+    ticket = row_hash(identity, seed)
+    return rows.withColumns({"_bucket": F.pmod(ticket, F.lit(BUCKETS)), "_ticket": ticket})
 
 
-def random_positions(
-    rows: DataFrame,
-    n_rows: int,
-    identity: Sequence[str],
-    seed: int,
+def _line_up(
+    ticketed: DataFrame,
+    wanted: Column,
     strata: Sequence[str] = (),
-    between: tuple[int, int] | None = None,
+    classes: Sequence[str] = (),
+    count: Callable[[DataFrame], DataFrame] = _count_copies,
 ) -> DataFrame:
-    """Add each row's ``position`` in a random order of its stratum, from 1, and ``stratum_rows``.
+    """The stretch of each distinct row that is ``wanted``. Every stratum has a line, sorted by class first.
 
-    The ``identity`` columns must be unique. Rows fall evenly into about sqrt(n) buckets and are ranked
-    inside their bucket, after the buckets before it; no window is longer than that, whatever the strata.
-    If only the positions ``between`` two numbers are wanted, only their buckets are shuffled.
+    Copies are counted before they are shuffled, so a row that occurs very often burdens no single task.
     """
-    first, last = between or (1, n_rows)
-    ticketed = rows.withColumn("_ticket", _ticket(identity, n_rows, seed))
-    ticketed = ticketed.withColumn("_bucket", F.col("_ticket.bucket"))
-    bucket, size = [*strata, "_bucket"], F.col("_size")
-    stratum = Window.partitionBy(*strata)
-    wanted = (
-        ticketed.groupBy(*bucket)
-        .agg(F.count("*").alias("_size"))
-        .withColumn("_before", F.sum(size).over(stratum.orderBy("_bucket")) - size)
-        .withColumn("stratum_rows", F.sum(size).over(stratum))
-        .where((F.col("_before") < last) & (F.col("_before") + size >= first))
-    )
-    place = F.row_number().over(Window.partitionBy(*bucket).orderBy("_ticket"))
-    return (
-        join_null_safe(ticketed, broadcast_if_small(measure(wanted)), bucket)
-        .select(*rows.columns, (F.col("_before") + place).alias("position"), "stratum_rows")
-        .where(F.col("position").between(first, last))
+    bucket, length = [*strata, *classes, "_bucket"], F.col(_LENGTH)
+    lengths = measure(_count_copies(ticketed.select(*bucket)))
+    stretches = running_totals(lengths, {"rows": length}, [*classes, "_bucket"], strata).select(
+        *bucket, length, (F.col("running_rows") - length).alias(_BEFORE), F.col("total_rows").alias(_TOTAL)
     )
+    starts = Measured(stretches.where(wanted).drop(_LENGTH), lengths.rows)
+    starts = starts if is_small(starts) else measure(starts.frame)
+    if is_small(starts):
+        placed = count(join_null_safe(ticketed, F.broadcast(starts.frame), bucket))
+    else:
+        placed = join_null_safe(count(ticketed), starts.frame, bucket)
+    so_far = Window.partitionBy(*bucket).orderBy("_ticket", *ticketed.columns).rowsBetween(Window.unboundedPreceding, 0)
+    return placed.withColumn(_BEFORE, F.col(_BEFORE) + F.sum(length).over(so_far) - length).where(wanted)
 
 
-def sample_up_to(rows: DataFrame, size: int, seed: int, strata: Sequence[str] = ()) -> DataFrame:
-    """``size`` rows of every stratum, or all that it has, each with its ``stratum_rows``."""
-    copies = number_copies(rows)
-    drawn = random_positions(*copies, copies.frame.columns, seed, strata, between=(1, size))
-    return drawn.drop("_copy", "position")
+def _drawn(size: Column, seed: int) -> Column:
+    """How many of ``size`` evenly spaced positions, from a random start, fall into a stretch.
 
+    Each row is drawn with the same chance, and a class gets its proportional part to within one row.
+    """
+    total = F.col(_TOTAL)
+    start = F.pmod(row_hash([_TOTAL], seed), total)
 
-def proportional_quotas(sizes: Mapping[Any, int], total: int) -> dict[Any, int]:
-    """Share ``total`` among classes so that each is less than 1 away from its proportional part."""
-    population = sum(sizes.values())
-    reached = [0, *(total * so_far // population for so_far in accumulate(sizes.values()))]
-    return {label: after - before for label, before, after in zip(sizes, reached, reached[1:])}
+    def among_first(count: Column) -> Column:
+        return F.call_function("div", count.cast("decimal(18, 0)") * F.least(size, total) + start, total)
 
+    return among_first(F.col(_BEFORE) + F.col(_LENGTH)) - among_first(F.col(_BEFORE))
 
-def _class_sizes(rows: DataFrame, label: str) -> dict[Any, int]:
-    return dict(collect_bounded(rows.groupBy(label).count().orderBy(label), MAX_CLASSES))
 
+def _write_out(counted: DataFrame, copies: str) -> DataFrame:
+    return counted.where(F.col(copies) > 0).withColumn(copies, F.explode(F.sequence(F.lit(1), copies))).drop(copies)
 
-def _within_quota(label: str, sizes: Mapping[Any, int], total: int) -> Column:
-    quotas = proportional_quotas(sizes, total)
-    return F.col("position") <= first_match((F.col(label).eqNullSafe(key), quota) for key, quota in quotas.items())
 
+def samples(
+    rows: DataFrame, sizes: Sequence[int], seed: int, strata: Sequence[str] = (), classes: Sequence[str] = ()
+) -> DataFrame:
+    """For each ``sample_size``, that many rows of every stratum (or all), with the classes in proportion.
 
-def stratified_samples(rows: DataFrame, label: str, budgets: Sequence[int], seed: int) -> DataFrame:
-    """For each ``budget``, that many rows (or all) with the classes of ``label`` in proportion."""
-    copies = number_copies(rows)
-    sizes = _class_sizes(rows, label)
-    ranked = random_positions(*copies, copies.frame.columns, seed, [label], between=(1, max(budgets)))
-    chosen = [F.when(_within_quota(label, sizes, min(budget, copies.rows)), budget) for budget in budgets]
-    return ranked.select(F.explode(F.array_compact(F.array(*chosen))).alias("budget"), *rows.columns)
+    Adds ``sample_size`` and ``stratum_rows``. Equal rows are drawn one by one, without replacement.
+    """
+    drawn = {size: _drawn(F.lit(size), seed) for size in sizes}
+    lined_up = _line_up(_with_ticket(rows, rows.columns, seed), any_of(n > 0 for n in drawn.values()), strata, classes)
+    return _write_out(stack(lined_up, [*rows.columns, _TOTAL], drawn, "sample_size", "_copies"), "_copies")
 
 
-def _subset(is_test: Column) -> Column:
-    return F.when(is_test, "test").otherwise("train")
+def samples_by_key(rows: DataFrame, key: str, sizes: Sequence[int], seed: int, strata: Sequence[str] = ()) -> DataFrame:
+    """Like ``samples``, for rows with a unique key. Little more than the sample itself is shuffled.
+
+    Without copies, the front of the line is a fair sample. Buckets get finer towards the front, so the one
+    in which a sample ends holds about 4% of the sample, however long the line is.
+    """
+    ticket = F.shiftrightunsigned(row_hash([key], seed), 1)
+    ticketed = rows.withColumns({"_bucket": F.floor(F.log1p(ticket) * 25), "_ticket": ticket})
+    front = _line_up(ticketed, F.col(_BEFORE) < max(sizes), strata, count=_one_copy_each)
+    sized = front.withColumn("sample_size", F.explode(F.lit(list(sizes))))
+    return sized.where(F.col(_BEFORE) < F.col("sample_size")).select(*rows.columns, _TOTAL, "sample_size")
 
 
 def split_stratified(rows: DataFrame, label: str, one_in: int, seed: int) -> DataFrame:
     """Add ``subset``: 'test' for exactly ceil(n / one_in) rows, with the classes of ``label`` in proportion."""
-    copies = number_copies(rows)
-    is_test = _within_quota(label, _class_sizes(rows, label), -(-copies.rows // one_in))
-    ranked = random_positions(*copies, copies.frame.columns, seed, [label])
-    return ranked.select(*rows.columns, _subset(is_test).alias("subset"))
+    spark = rows.sparkSession
+    lined_up = _line_up(_with_ticket(rows, rows.columns, seed), F.lit(True), classes=[label])
+    tested = lined_up.withColumn("_test", _drawn(F.ceil(F.col(_TOTAL) / one_in), seed))
+    sides = {"test": F.col("_test"), "train": F.col(_LENGTH) - F.col("_test")}
+    counted = stack(tested, rows.columns, sides, "subset", "_copies")
+
+    # A row with very many copies is written out in runs that different tasks take.
+    copies, run = F.col("_copies"), ROWS_PER_TASK.of(spark)
+    runs = (
+        counted.where(copies > run)
+        .withColumn("_first", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(run))))
+        .repartition(spark.sparkContext.defaultParallelism, "_first", "subset", *rows.columns)
+        .withColumn("_copies", F.least(copies - F.col("_first"), F.lit(run)))
+    )
+    return _write_out(counted.where(copies <= run).unionByName(runs.drop("_first")), "_copies")
+
+
+def _subset(is_test: Column) -> Column:
+    return F.when(is_test, "test").otherwise("train")
 
 
 def split_groups_exactly(rows: DataFrame, group: str, one_in: int, seed: int) -> DataFrame:
     """Add ``subset``: 'test' for all rows of exactly one group in ``one_in``, and of at least one group.
 
-    Rows without a group train. Only the ticket of the last test group is looked up, and every row compares
-    its own ticket with it, so there is no join for a large group to unbalance.
+    Rows without a group train. Only the last test group is looked up, and every row compares its own place
+    in the line with that one, so there is no join for a large group to unbalance.
     """
     groups = measure(rows.select(group).dropna().distinct())
     if not groups.rows:
         return rows.withColumn("subset", F.lit("train"))
-    n_test = max(1, groups.rows // one_in)
-    ticket = _ticket([group], groups.rows, seed)
-    (last,) = random_positions(*groups, [group], seed, between=(n_test, n_test)).select(ticket).first()
-    cutoff = F.struct(*(F.lit(part).cast("long").alias(name) for name, part in last.asDict().items()))
-    return rows.withColumn("subset", _subset(F.col(group).isNotNull() & (ticket <= cutoff)))
+    n_test, place = max(1, groups.rows // one_in), ["_bucket", "_ticket", group]
+    holds_last = (F.col(_BEFORE) < n_test) & (F.col(_BEFORE) + F.col(_LENGTH) >= n_test)
+    last = _line_up(_with_ticket(groups.frame, [group], seed), holds_last, count=_one_copy_each).first()
+    is_test = F.col(group).isNotNull() & (F.struct(*place) <= F.struct(*(F.lit(last[c]).alias(c) for c in place)))
+    return _with_ticket(rows, [group], seed).select(*rows.columns, _subset(is_test).alias("subset"))
 
 
 def split_groups_by_hash(rows: DataFrame, group: str, one_in: int, seed: int) -> DataFrame:

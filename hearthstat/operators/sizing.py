@@ -21,7 +21,7 @@ class TooLargeError(ValueError):
 
 
 class Measured(NamedTuple):
-    """A checkpointed table and its exact row count."""
+    """A table that is cheap to read again, and a count that its rows do not exceed."""
 
     frame: DataFrame
     rows: int

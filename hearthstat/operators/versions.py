@@ -7,7 +7,6 @@ with very many versions sends one row per task into the shuffle.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,35 +30,22 @@ def greatest_per_key(rows: DataFrame, key: str, order_by: Sequence[Column | str]
     return grouped.select(key, "_winner.row.*", *grouped.columns[2:])
 
 
-class Merge(NamedTuple):
-    """A merge in three parts: stored rows that stay, stored rows that go, and the rows in their place."""
-
-    untouched: DataFrame
-    replaced: DataFrame
-    winners: DataFrame
-
-    def result(self) -> DataFrame:
-        return self.untouched.unionByName(self.winners)
-
-
 def as_unchanged(rows: DataFrame, changes: DataFrame) -> DataFrame:
     """A table before its first merge: every row is 'kept', with nulls in the columns that only changes have."""
     return rows.unionByName(changes.limit(0), allowMissingColumns=True).withColumn(CHANGE_KIND, F.lit(KEPT))
 
 
-def merge_changes(stored: DataFrame, changes: DataFrame, key: str, version: Sequence[str]) -> Merge:
-    """Let the change with the greatest ``version`` replace all stored rows of its key, or add it.
+def winning_changes(stored: DataFrame, changes: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
+    """Per changed key, the one row that is to stand for all its stored rows: that of the greatest ``version``.
 
     Stored rows remember their version and compete with the new changes, so changes may be applied twice,
     or in pieces in any order. A winner is 'updated' if the original table had its key, else 'inserted'.
     """
-    changed_keys = measure(changes.select(key).distinct())
-    replaced = join_lookup(stored, changed_keys, [key], "semi")
+    replaced = join_lookup(stored, measure(changes.select(key).distinct()), [key], "semi")
     contenders = replaced.unionByName(changes.withColumn(CHANGE_KIND, F.lit(INSERTED)))
     was_original = F.bool_or(F.col(CHANGE_KIND) != INSERTED).alias("_was_original")
-    winners = (
+    return (
         greatest_per_key(contenders, key, version, was_original)
         .withColumn(CHANGE_KIND, F.when(F.col("_was_original"), UPDATED).otherwise(INSERTED))
         .drop("_was_original")
     )
-    return Merge(join_lookup(stored, changed_keys, [key], "anti"), replaced, winners)

@@ -3,3 +3,13 @@
 A job takes a session and the folder of the input tables, and returns a DataFrame. Jobs that also write
 files take an ``output_dir``; without one they write to a new folder under ``spark.checkpoint.dir``.
 """
+
+from collections.abc import Callable
+
+JOBS: dict[str, Callable] = {}
+
+
+def job(function: Callable) -> Callable:
+    """Offer a function on the command line, under its own name."""
+    JOBS[function.__name__] = function
+    return function

@@ -4,11 +4,18 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from hearthstat.schema import AREA, CO2, ENERGY, HEATED_ROOMS, HEIGHT, POTENTIAL, ROOMS, SCORE
+from hearthstat.schema import AREA, BELOW_C, CO2, ENERGY, HEATED_ROOMS, HEIGHT, POTENTIAL, ROOMS, SCORE
 
 SEED = 42
 UNKNOWN = "Unknown"
 NO_PERIOD = "Other"
+OTHER_FUEL = "other"
+TEST_ONE_IN = 5
+COMMON_PROPERTY_TYPES = 5
+CLUSTERS, K_MEANS_STARTS = 3, 10
+
+# What the effects analysis explains, by the names used in its tables.
+OUTCOMES = {"epc": SCORE, "co2": CO2, "below_c": BELOW_C}
 
 # Energy bands from best to worst, and the lowest score of band C.
 RATINGS = ("A", "B", "C", "D", "E", "F", "G")
@@ -53,6 +60,7 @@ POLICY_PERIODS = (
     Span("Post-Strategy", 2021, 2025),
 )
 PERIOD_LABELS = tuple(period.label for period in POLICY_PERIODS)
+PERIOD_BY_ORDER = dict(enumerate(PERIOD_LABELS, 1))
 
 # The twelve construction age groups of the report, in time order.
 REPORT_AGE_GROUPS = (

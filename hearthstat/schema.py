@@ -29,9 +29,15 @@ AGE = "age_band_std"
 GAP = "efficiency_gap"
 BAND_SCORE = "epc_band_score"
 BELOW_C = "below_c"
+HAS_GAS = "has_mains_gas"
 LOG_AREA = "log_floor_area"
 NEW_BUILD_SHARE = "new_build_share"
 
+# The labels that describe a dwelling in the models.
+DWELLING_LABELS = (PROPERTY_TYPE, AGE, TENURE, FUEL)
+# Of two deliveries of one certificate, the one that is greater in these columns is the newer.
+DELIVERY_ORDER = ("received_at", "delivery_id")
+
 CERTIFICATE = {
     KEY: "string",
     DWELLING: "string",
@@ -88,17 +94,36 @@ INPUT_TABLES = {
     },
 }
 
-# Certificate columns that no analysis of the study region uses.
-UNUSED_COLUMNS = (
-    "posttown",
-    "county",
-    "energy_consumption_potential",
-    "co2_emissions_potential",
-    "co2_emiss_curr_per_floor_area",
-    "low_energy_lighting",
+# The certificate columns that the analyses of the study region use.
+STUDY_COLUMNS = (
+    KEY,
+    DWELLING,
+    "postcode",
+    AUTHORITY,
+    AUTHORITY_LABEL,
+    DATE,
+    RATING,
+    SCORE,
+    "potential_energy_rating",
+    POTENTIAL,
+    ENERGY,
+    CO2,
+    AREA,
+    PROPERTY_TYPE,
+    "built_form",
+    "construction_age_band",
+    "main_fuel",
+    "mains_gas_flag",
+    "tenure",
+    "transaction_type",
+    ROOMS,
+    HEATED_ROOMS,
+    HEIGHT,
+    "mechanical_ventilation",
+    "main_heating_controls",
 )
 CLEAN = {
-    **{name: kind for name, kind in CERTIFICATE.items() if name not in UNUSED_COLUMNS},
+    **{name: CERTIFICATE[name] for name in STUDY_COLUMNS},
     DATE: "date",
     YEAR: "int",
     FUEL: "string",
@@ -106,7 +131,7 @@ CLEAN = {
     AGE: "string",
     GAP: "double",
     BAND_SCORE: "int",
-    "has_mains_gas": "boolean",
+    HAS_GAS: "boolean",
     "is_electric_heat": "boolean",
     BELOW_C: "boolean",
 }
@@ -126,3 +151,8 @@ MODEL = {
 def ddl(columns: Mapping[str, str]) -> str:
     """The schema string that Spark's readers take."""
     return ", ".join(f"{name} {kind}" for name, kind in columns.items())
+
+
+def as_column_name(label: str) -> str:
+    """A label such as 'Pre-GreenDeal' in the form that it takes inside a column name."""
+    return label.lower().replace("-", "_")

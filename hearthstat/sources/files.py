@@ -40,10 +40,6 @@ class Folder:
         finally:
             stream.close()
 
-    def touch(self, name: str) -> None:
-        """Create an empty file, and fail if it is there already."""
-        self._file_system.create(self._new_path(self.path(name)), False).close()
-
     def write(self, name: str, content: bytes) -> str:
         """Write a file under a hidden name and then give it its own, so that nobody reads half of it."""
         target = self._new_path(self.path(name))

@@ -44,11 +44,13 @@ class Inputs:
         folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(self.data_dir))
         return reader.parquet(f"{folder}/{{{name}.parquet}}")
 
-    def require(self, *names: str) -> None:
+    def missing(self, *names: str) -> list[str]:
         folder = Folder(self.spark, self.data_dir)
-        missing = [name for name in names if not folder.exists(f"{name}.parquet")]
-        if missing:
-            raise MissingInputError(f"Input tables missing from {folder.location}: {', '.join(missing)}")
+        return [name for name in names if not folder.exists(f"{name}.parquet")]
+
+    def require(self, *names: str) -> None:
+        if missing := self.missing(*names):
+            raise MissingInputError(f"Input tables missing from {self.data_dir}: {', '.join(missing)}")
 
     def fingerprint(self, *names: str) -> str:
         """Text that changes when a file of these tables is added, removed or rewritten. Reads no content."""
@@ -57,4 +59,4 @@ class Inputs:
         self.require(*names)
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
         files = reader.load([self.path(name) for name in names]).drop("content")
-        return content_digest(files).first()["digest"]
+        return files.agg(content_digest(files.columns)).first()[0]

@@ -9,17 +9,16 @@ import json
 import logging
 import re
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hearthstat.operators.digest import content_digest
 from hearthstat.operators.sizing import collect_bounded, small_frame
-from hearthstat.schema import ddl
 from hearthstat.session import new_shared_folder
 from hearthstat.sources.files import Folder
 from hearthstat.sources.inputs import MissingInputError
@@ -27,16 +26,27 @@ from hearthstat.sources.inputs import MissingInputError
 log = logging.getLogger(__name__)
 
 REGISTRY = "registry"
-_COMPLETE = "_COMPLETE"
+_COMPLETE = "_complete.json"
 _VERSION = re.compile(r"v(\d+)")
 
 
 class StoredTable(NamedTuple):
-    """A table as it was read back from storage."""
+    """A table as it was read back from storage, with the facts that were recorded when it was written."""
 
     frame: DataFrame
     path: str
-    rows: int
+    facts: dict[str, Any]
+
+    @property
+    def rows(self) -> int:
+        return self.facts["rows"]
+
+
+class Version(NamedTuple):
+    """A folder that is being filled, and the facts that will be recorded when it is complete."""
+
+    path: str
+    facts: dict[str, Any]
 
 
 class Workspace:
@@ -65,43 +75,51 @@ class Workspace:
             self.append_to_registry()
 
     @contextmanager
-    def new_version(self, name: str) -> Iterator[str]:
+    def new_version(self, name: str) -> Iterator[Version]:
         """An unused folder, which becomes the current version of ``name`` if the block succeeds."""
-        version = f"{name}/v{max(self._version_numbers(name), default=0) + 1:06d}"
-        yield self.folder.path(version)
-        self.folder.touch(f"{version}/{_COMPLETE}")
+        place = f"{name}/v{max(self._version_numbers(name), default=0) + 1:06d}"
+        version = Version(self.folder.path(place), {})
+        yield version
+        self.folder.write(f"{place}/{_COMPLETE}", json.dumps(version.facts).encode())
 
     def current_version(self, name: str) -> str | None:
-        for number in sorted(self._version_numbers(name), reverse=True):
-            version = f"{name}/v{number:06d}"
-            if self.folder.exists(f"{version}/{_COMPLETE}"):
-                return self.folder.path(version)
-        return None
-
-    def require_version(self, name: str) -> str:
-        path = self.current_version(name)
-        if path is None:
-            raise MissingInputError(f"{self.folder.path(name)} is missing; run the stage that writes it first.")
-        return path
+        """The newest complete version's folder, relative to the workspace."""
+        places = (f"{name}/v{number:06d}" for number in sorted(self._version_numbers(name), reverse=True))
+        return next((place for place in places if self.folder.exists(f"{place}/{_COMPLETE}")), None)
 
     def _version_numbers(self, name: str) -> list[int]:
         return [int(match[1]) for match in map(_VERSION.fullmatch, self.folder.children(name)) if match]
 
-    def write_table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> StoredTable:
-        """Store a table of any size as Parquet, in place of the earlier one."""
-        written = Observation()
-        with self.new_version(name) as path:
-            rows.observe(written, F.count("*").alias("rows")).write.partitionBy(*partition_by).parquet(path)
-        return StoredTable(self.spark.read.schema(rows.schema).parquet(path), path, written.get["rows"])
+    def _missing(self, name: str) -> MissingInputError:
+        return MissingInputError(f"{self.folder.path(name)} is missing; run the stage that writes it first.")
+
+    def write_table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), **facts: Column) -> StoredTable:
+        """Store a table of any size as Parquet, in place of the earlier one.
 
-    def read_table(self, name: str, columns: Mapping[str, str]) -> DataFrame:
-        return self.spark.read.schema(ddl(columns)).parquet(self.require_version(name))
+        The row count and any other aggregates in ``facts`` are taken from the rows on their way out.
+        """
+        if partition_by:
+            # Gives each partition few, large files. Unlike repartition, it splits a partition that is too large.
+            rows = rows.hint("rebalance", *partition_by)
+        written = Observation()
+        aggregates = [column.alias(fact) for fact, column in (facts | {"rows": F.count("*")}).items()]
+        with self.new_version(name) as version:
+            rows.observe(written, *aggregates).write.partitionBy(*partition_by).parquet(version.path)
+            version.facts.update(written.get, schema=rows.schema.toNullable().toDDL())
+        return self.read_table(name)
+
+    def read_table(self, name: str) -> StoredTable:
+        """The current version of a table, with the schema that it was written with."""
+        place = self.current_version(name)
+        if place is None:
+            raise self._missing(name)
+        facts, path = self.read_json(f"{place}/{_COMPLETE}"), self.folder.path(place)
+        return StoredTable(self.spark.read.schema(facts["schema"]).parquet(path), path, facts)
 
     def publish_table(self, name: str, rows: DataFrame, kind: str = "dataset", **metadata: Any) -> StoredTable:
-        """Store a table, and register it with a digest of what was stored."""
-        stored = self.write_table(name, rows)
-        digest = content_digest(stored.frame).first()["digest"]
-        self.register(kind, stored.path, digest, rows=stored.rows, **metadata)
+        """Store a table, and register it with a digest of its content."""
+        stored = self.write_table(name, rows, digest=content_digest(rows.columns))
+        self.register(kind, stored.path, stored.facts["digest"], rows=stored.rows, **metadata)
         return stored
 
     def publish_report(self, name: str, rows: DataFrame, kind: str = "table", **metadata: Any) -> DataFrame:
@@ -119,9 +137,12 @@ class Workspace:
         self.register(kind, path, hashlib.sha256(content).hexdigest(), **metadata)
         return path
 
+    def publish_json(self, name: str, document: Any, kind: str, **metadata: Any) -> str:
+        return self.publish_text(f"reports/{name}.json", json.dumps(document, indent=2), kind, **metadata)
+
     def read_json(self, name: str) -> Any:
         if not self.folder.exists(name):
-            raise MissingInputError(f"{self.folder.path(name)} is missing; run the stage that writes it first.")
+            raise self._missing(name)
         return json.loads(self.folder.read(name))
 
     def relative(self, path: str) -> str:
@@ -140,6 +161,11 @@ class Workspace:
             }
         )
 
+    def noted_paths(self, kind: str, **metadata: Any) -> list[str]:
+        """The paths of the artifacts of this kind and with this metadata that await the registry."""
+        matching = (entry for entry in list(self._artifacts) if metadata.items() <= entry["metadata"].items())
+        return sorted(entry["path"] for entry in matching if entry["kind"] == kind)
+
     def append_to_registry(self, batch: str | None = None) -> None:
         """Add the noted artifacts to the registry as a new file of JSON lines; earlier files stay as they are.
 

@@ -39,9 +39,11 @@ INTERCEPT = Term("intercept")
 class CrossProducts:
     """``matrices[g, i, j]`` is the sum of term i times term j over the rows of group g.
 
-    The intercept is term 0. Then come all levels of each factor in rising order, then the numbers.
+    A group is a tuple of values of the ``keys``. The intercept is term 0. Then come all levels of each
+    factor in rising order, then the numbers.
     """
 
+    keys: Sequence[str]
     groups: list[tuple]
     terms: list[Term]
     matrices: np.ndarray
@@ -75,14 +77,21 @@ class CrossProducts:
     def vector(self, values: Mapping[Term, float]) -> np.ndarray:
         return np.array([values.get(term, 0.0) for term in self.terms], dtype=float)
 
-    def part(self, value: Any) -> CrossProducts:
-        """The groups whose first key is ``value``, without the levels that they lack."""
-        chosen = [place for place, group in enumerate(self.groups) if group[0] == value]
-        matrices = self.matrices[chosen]
+    def pooled(self, by: str, **only: Any) -> CrossProducts:
+        """One group per value of the key ``by``, from the groups whose keys have the values in ``only``.
+
+        Levels that none of those groups has are left out.
+        """
+        sums: dict[tuple, np.ndarray] = {}
+        for group, matrix in zip(self.groups, self.matrices):
+            values = dict(zip(self.keys, group))
+            if only.items() <= values.items():
+                sums[values[by],] = sums.get((values[by],), 0.0) + matrix
+        groups = sorted(sums)
+        matrices = np.reshape([sums[group] for group in groups], (-1, *self.matrices.shape[1:]))
         counts = matrices[:, 0].sum(axis=0)
         kept = [place for place, term in enumerate(self.terms) if term.level is None or counts[place]]
-        groups = [self.groups[place][1:] for place in chosen]
-        return CrossProducts(groups, [self.terms[place] for place in kept], matrices[:, kept][:, :, kept])
+        return CrossProducts([by], groups, [self.terms[place] for place in kept], matrices[:, kept][:, :, kept])
 
 
 def cross_products(
@@ -101,6 +110,7 @@ def cross_products(
     number_pairs = list(combinations_with_replacement(numbers, 2))
     products = [(), *((name,) for name in numbers), *number_pairs]
     sums = {product: f"_sum{place}" for place, product in enumerate(products)}
+    rows = rows.withColumns({name: F.col(name).cast("double") for name in numbers})
     cells = rows.groupBy(*group_by, *factors).agg(
         *(F.expr(f"sum({' * '.join([copies, *product])}) as {name}") for product, name in sums.items())
     )
@@ -146,7 +156,7 @@ def _assemble(
             upper[group[one_way], second[one_way], at[product[0]]] = values[one_way]
         else:
             upper[group[overall], at[product[0]], at[product[1]]] = values[overall]
-    return CrossProducts(list(groups), terms, upper + np.triu(upper, 1).mT)
+    return CrossProducts(group_by, list(groups), terms, upper + np.triu(upper, 1).mT)
 
 
 class RowForms:
@@ -185,5 +195,5 @@ class RowForms:
             place = place * size + F.col(f"_level_{name}") if name in self._factors else place
         value = constant_array(block.ravel().tolist(), "double")[place]
         for name in variables:
-            value = value if name in (*self._factors, INTERCEPT.variable) else value * F.col(name)
+            value = value if name in (*self._factors, INTERCEPT.variable) else value * F.col(name).cast("double")
         return value

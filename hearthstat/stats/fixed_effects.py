@@ -99,10 +99,11 @@ class FixedEffects:
         return float(np.mean(np.abs(effects) >= _TIE * observed * np.linalg.norm(influence, axis=1)))
 
     def robust_errors(self, rows: DataFrame, group: str, outcomes: Sequence[str]) -> dict[tuple[str, Any], float]:
-        """White's row-level error of every identified effect, scaled by n/(n-k), from a second scan."""
+        """White's row-level error of every effect, scaled by n/(n-k), from a second scan."""
         levels = list(filter(self._identified, self.levels))
+        errors = {(outcome, level): math.nan for outcome in outcomes for level in self.levels}
         if not levels:
-            return {}
+            return errors
         forms = RowForms(self._products)
 
         def within_group(weights: np.ndarray) -> Column:
@@ -120,4 +121,4 @@ class FixedEffects:
             for j, level in enumerate(levels)
         }
         scale = quotient(self.n, self.residual_df)
-        return {key: math.sqrt(scale * total) for key, total in zip(sums, parts.agg(*sums.values()).first())}
+        return errors | {key: math.sqrt(scale * total) for key, total in zip(sums, parts.agg(*sums.values()).first())}

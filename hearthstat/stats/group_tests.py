@@ -10,8 +10,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthstat.operators.joins import join_lookup
-from hearthstat.operators.sizing import measure
 from hearthstat.stats import tails
 
 ALPHA = 0.05
@@ -44,17 +42,12 @@ def group_moments(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
 def variance_components(moments: DataFrame, factor: str) -> DataFrame:
     """Per factor, the arguments of ``anova``. The groups stay in Spark, however many a factor has."""
     n, mean = F.col("n"), F.col("mean")
-    grand = measure(moments.groupBy(factor).agg((F.sum(n * mean) / F.sum(n)).alias("grand_mean")))
-    between = F.when(F.min(mean) < F.max(mean), F.sum(n * F.pow(mean - F.col("grand_mean"), 2))).otherwise(0.0)
-    return (
-        join_lookup(moments, grand, [factor], "inner")
-        .groupBy(factor)
-        .agg(
-            F.count("*").alias("groups"),
-            F.sum(n).alias("rows"),
-            between.alias("ss_between"),
-            F.sum("squares").alias("ss_within"),
-        )
+    scatter = F.greatest(F.sum(n * mean * mean) - F.pow(F.sum(n * mean), 2) / F.sum(n), F.lit(0.0))
+    return moments.groupBy(factor).agg(
+        F.count("*").alias("groups"),
+        F.sum(n).alias("rows"),
+        F.when(F.min(mean) < F.max(mean), scatter).otherwise(0.0).alias("ss_between"),
+        F.sum("squares").alias("ss_within"),
     )
 
 
