@@ -14,28 +14,35 @@ from hearthstat.session import BROADCAST_ROWS, INLINED_ROWS, ROWS_PER_TASK
 MAX_HOT_KEYS = 10_000
 
 
-def is_listed(value: Column, listed: DataFrame) -> Column:
-    """Whether a table of one column lists the value.
+class Lookup:
+    """A table whose first column holds text keys and whose second, if any, holds each key's one text.
 
-    A short list becomes constants, which a Parquet scan can skip data by. A long one is joined.
+    A short table becomes constants: a Parquet scan can skip data by them, and later passes need not read or
+    broadcast it again. A long one is joined.
     """
-    limit = INLINED_ROWS.of(listed.sparkSession)
-    entries = listed.take(limit + 1)
-    return value.isin([entry for (entry,) in entries] if len(entries) <= limit else listed)
 
-
-def looked_up(value: Column, table: DataFrame) -> Column:
-    """The second text column of the table's row whose first equals the value, else null.
-
-    A short table becomes a constant, so later passes do not read or broadcast it again. A long one is joined.
-    """
-    limit = INLINED_ROWS.of(table.sparkSession)
-    entries = dict(table.take(limit + 1))
-    if len(entries) > limit:
-        key, result = table.columns
-        return table.where(F.col(key) == value.outer()).select(F.max(result)).scalar()
-    constant = F.map_from_arrays(constant_array(entries, "string"), constant_array(entries.values(), "string"))
-    return F.try_element_at(constant, value)
+    def __init__(self, table: DataFrame):
+        limit = INLINED_ROWS.of(table.sparkSession)
+        entries = table.take(limit + 1)
+        self._table = table
+        self._constants = {entry[0]: entry[-1] for entry in entries} if len(entries) <= limit else None
+
+    def with_flag(self, rows: DataFrame, name: str, key: Column) -> DataFrame:
+        """Add a column that is true where the table lists the key, and else false or null."""
+        if self._constants is not None:
+            return rows.withColumn(name, key.isin(list(self._constants)))
+        return self._join(rows, name, key, self._table.select(self._table[0], F.lit(True)).distinct())
+
+    def with_text(self, rows: DataFrame, name: str, key: Column) -> DataFrame:
+        """Add the key's text, or null where the table does not list it."""
+        if self._constants is None:
+            return self._join(rows, name, key, self._table)
+        keys, texts = (constant_array(side, "string") for side in (self._constants, self._constants.values()))
+        return rows.withColumn(name, F.try_element_at(F.map_from_arrays(keys, texts), key))
+
+    @staticmethod
+    def _join(rows: DataFrame, name: str, key: Column, pairs: DataFrame) -> DataFrame:
+        return rows.drop(name).join(pairs.toDF("_listed", name), key == F.col("_listed"), "left").drop("_listed")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -64,13 +64,13 @@ def _line_up(
     return placed.withColumn(_BEFORE, F.col(_BEFORE) + F.sum(length).over(so_far) - length).where(wanted)
 
 
-def _drawn(size: Column, seed: int) -> Column:
+def _drawn(size: Column, seed: int, strata: Sequence[str] = ()) -> Column:
     """How many of ``size`` evenly spaced positions, from a random start, fall into a stretch.
 
     Each row is drawn with the same chance, and a class gets its proportional part to within one row.
     """
     total = F.col(_TOTAL)
-    start = F.pmod(row_hash([_TOTAL], seed), total)
+    start = F.pmod(row_hash([*strata, _TOTAL], seed), total)
 
     def among_first(count: Column) -> Column:
         return F.call_function("div", count.cast("decimal(18, 0)") * F.least(size, total) + start, total)
@@ -89,7 +89,7 @@ def samples(
 
     Adds ``sample_size`` and ``stratum_rows``. Equal rows are drawn one by one, without replacement.
     """
-    drawn = {size: _drawn(F.lit(size), seed) for size in sizes}
+    drawn = {size: _drawn(F.lit(size), seed, strata) for size in sizes}
     lined_up = _line_up(_with_ticket(rows, rows.columns, seed), any_of(n > 0 for n in drawn.values()), strata, classes)
     return _write_out(stack(lined_up, [*rows.columns, _TOTAL], drawn, "sample_size", "_copies"), "_copies")
 

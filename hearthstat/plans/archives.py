@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from hearthstat.functions.certificates import derive
 from hearthstat.operators.distribution import stack
-from hearthstat.operators.joins import is_listed
 from hearthstat.plans import job
 from hearthstat.plans.register import study_authorities
 from hearthstat.schema import AUTHORITY, YEAR
@@ -47,8 +46,8 @@ def select_archives(
         .where(F.col("archive_name").startswith("domestic-") & F.col("archive_name").endswith(".zip"))
         .withColumn("token", F.split_part("archive_name", F.lit("-"), F.lit(2)))
         .withColumn("year", F.regexp_extract(token, r"\A(\d{1,4})(\.|\z)", 1).try_cast("int"))
-        .withColumn("in_study", is_listed(token, study_authorities(inputs).select(AUTHORITY)))
     )
+    domestic = study_authorities(inputs, AUTHORITY).with_flag(domestic, "in_study", token)
     fits = {BY_AUTHORITY: F.col("in_study"), BY_YEAR: (year > 0) & (years is None or year.isin(list(years)))}
     candidates = stack(domestic, domestic.columns, {name: fits[name] for name in modes}, "select_mode", "fits")
     selected = candidates.where("fits").select(
@@ -65,7 +64,7 @@ def select_archives(
 
 def unpack_downloads(workspace: Workspace, downloads: DataFrame) -> DataFrame:
     """Unpack ``archive_name`` and ``zip_bytes`` rows into the workspace, and store what became of each."""
-    unpacking = zips.unpack(downloads, workspace.folder.path(UNPACKED))
+    unpacking = zips.unpack(downloads, workspace.folder.create(UNPACKED))
     outcomes = workspace.write_table(UNPACKING_OUTCOMES, unpacking, unusable=F.count_if(F.col("status") != zips.OK))
     if outcomes.facts["unusable"]:
         log.warning("%d of %d archives are unusable; see %s", outcomes.facts["unusable"], outcomes.rows, outcomes.path)

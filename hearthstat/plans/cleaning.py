@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from hearthstat.functions.certificates import has_sound_gap, plausible
 from hearthstat.functions.columns import all_of
 from hearthstat.plans import job
-from hearthstat.plans.register import STANDARD_LABELS, in_study_region, with_derived
+from hearthstat.plans.register import IN_REGION, STANDARD_LABELS, register_rows, with_derived
 from hearthstat.schema import AREA, BAND_SCORE, BELOW_C, CLEAN, CO2, DATE, FUEL, GAP, HAS_GAS, POTENTIAL, SCORE, YEAR
 from hearthstat.session import run_together
 from hearthstat.sources.inputs import Inputs
@@ -24,14 +24,9 @@ log = logging.getLogger(__name__)
 CLEAN_TABLE = "tables/clean"
 
 
-def cleaning_rules(inputs: Inputs) -> dict[str, Column]:
+def cleaning_rules() -> dict[str, Column]:
     """What a certificate must satisfy to enter the clean table, by name."""
-    return {
-        "region": in_study_region(inputs),
-        "gap": has_sound_gap(),
-        "floor_area": plausible(AREA),
-        "co2": plausible(CO2),
-    }
+    return {"region": F.col(IN_REGION), "gap": has_sound_gap(), "floor_area": plausible(AREA), "co2": plausible(CO2)}
 
 
 def model_rules() -> dict[str, Column]:
@@ -47,12 +42,8 @@ def clean(certificates: DataFrame, inputs: Inputs, wanted: Collection[str] = tup
     """
     needed = {*wanted, FUEL} if "is_electric_heat" in wanted else wanted
     labels = [name for name in STANDARD_LABELS if name in needed]
-    conditions, rows = run_together(
-        inputs.spark,
-        lambda: cleaning_rules(inputs),
-        lambda: with_derived(certificates, inputs, DATE, *labels, GAP, BAND_SCORE, HAS_GAS, BELOW_C),
-    )
-    rows = rows.where(all_of(conditions.values())).withColumn(YEAR, F.year(DATE))
+    rows = with_derived(certificates, inputs, IN_REGION, DATE, *labels, GAP, BAND_SCORE, HAS_GAS, BELOW_C)
+    rows = rows.where(all_of(cleaning_rules().values())).drop(IN_REGION).withColumn(YEAR, F.year(DATE))
     return rows.withColumn("is_electric_heat", F.col(FUEL) == "electricity") if FUEL in labels else rows
 
 
@@ -81,9 +72,8 @@ def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A certificate is charged to the first rule that it fails.
     """
-    inputs = Inputs(spark, data_dir)
-    conditions = cleaning_rules(inputs) | model_rules()
-    verdicts = inputs.certificates().select(*(condition.alias(name) for name, condition in conditions.items()))
+    rows, conditions = register_rows(spark, data_dir, IN_REGION), cleaning_rules() | model_rules()
+    verdicts = rows.select(*(condition.alias(name) for name, condition in conditions.items()))
     left = [F.count("*"), *map(F.count_if, accumulate(map(F.col, conditions), operator.and_))]
     steps = [
         F.struct(

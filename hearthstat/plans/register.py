@@ -4,50 +4,64 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthstat import rules
 from hearthstat.functions.certificates import derive, plausible
 from hearthstat.functions.columns import strip
-from hearthstat.operators.joins import is_listed, looked_up
+from hearthstat.operators.joins import Lookup
 from hearthstat.operators.sizing import small_frame
 from hearthstat.schema import AGE, AUTHORITY_LABEL, FUEL, PERIOD, PERIOD_ORDER, TENURE
 from hearthstat.session import run_together
 from hearthstat.sources.inputs import Inputs
 
 
-def study_authorities(inputs: Inputs) -> DataFrame:
-    return inputs.table("authorities").where("in_study")
+class StandardLabel(NamedTuple):
+    """How a typed-in column is standardised. Free text is trimmed first, and stays if the table lacks it."""
 
+    source: str
+    table: str
+    default: str
+    free_text: bool = False
 
-def in_study_region(inputs: Inputs) -> Column:
-    """Whether the certificate's label is exactly the name of a study authority."""
-    return is_listed(F.col(AUTHORITY_LABEL), study_authorities(inputs).select("authority_name"))
 
+STANDARD_LABELS = {
+    FUEL: StandardLabel("main_fuel", "fuel_labels", rules.OTHER_FUEL),
+    TENURE: StandardLabel("tenure", "tenure_labels", rules.UNKNOWN),
+    AGE: StandardLabel("construction_age_band", "age_labels", rules.UNKNOWN, free_text=True),
+}
+IN_REGION = "in_study_region"
 
-def _standard_fuel(inputs: Inputs) -> Column:
-    return F.coalesce(looked_up(F.col("main_fuel"), inputs.table("fuel_labels")), F.lit(rules.OTHER_FUEL))
 
+def study_authorities(inputs: Inputs, column: str) -> Lookup:
+    return Lookup(inputs.table("authorities").where("in_study").select(column))
 
-def _standard_tenure(inputs: Inputs) -> Column:
-    return F.coalesce(looked_up(F.col("tenure"), inputs.table("tenure_labels")), F.lit(rules.UNKNOWN))
 
+def _read_lookup(inputs: Inputs, name: str) -> Lookup:
+    if name == IN_REGION:
+        return study_authorities(inputs, "authority_name")
+    return Lookup(inputs.table(STANDARD_LABELS[name].table))
 
-def _standard_age_band(inputs: Inputs) -> Column:
-    band = strip("construction_age_band")
-    return F.coalesce(looked_up(band, inputs.table("age_labels")), band, F.lit(rules.UNKNOWN))
 
-
-STANDARD_LABELS = {FUEL: _standard_fuel, TENURE: _standard_tenure, AGE: _standard_age_band}
+def _look_up(rows: DataFrame, name: str, lookup: Lookup) -> DataFrame:
+    if name == IN_REGION:
+        return lookup.with_flag(rows, name, F.col(AUTHORITY_LABEL))
+    label = STANDARD_LABELS[name]
+    raw = strip(label.source) if label.free_text else F.col(label.source)
+    unlisted = F.coalesce(raw, F.lit(label.default)) if label.free_text else F.lit(label.default)
+    return lookup.with_text(rows, name, raw).withColumn(name, F.coalesce(name, unlisted))
 
 
 def with_derived(rows: DataFrame, inputs: Inputs, *names: str) -> DataFrame:
-    """Add the named standard labels and derived columns. Only the label tables that they need are read."""
-    labels = [name for name in names if name in STANDARD_LABELS]
-    columns = run_together(inputs.spark, *(partial(STANDARD_LABELS[name], inputs) for name in labels))
-    return derive(rows.withColumns(dict(zip(labels, columns))), *(name for name in names if name not in labels))
+    """Add standard labels, ``IN_REGION`` and derived columns by name. Only the tables that they need are read."""
+    listed = [name for name in names if name in (*STANDARD_LABELS, IN_REGION)]
+    lookups = run_together(inputs.spark, *(partial(_read_lookup, inputs, name) for name in listed))
+    for name, lookup in zip(listed, lookups):
+        rows = _look_up(rows, name, lookup)
+    return derive(rows, *(name for name in names if name not in listed))
 
 
 def register_rows(spark: SparkSession, data_dir: str, *derived: str, believable: Sequence[str] = ()) -> DataFrame:

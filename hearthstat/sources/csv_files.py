@@ -87,11 +87,11 @@ def write_csv_parts(certificates: DataFrame, folder: str) -> None:
     certificates.write.options(**_DIALECT, compression="gzip", lineSep="\n").csv(folder)
 
 
-def read_csv_parts(spark: SparkSession, folder: str, line_end: str = "\n") -> DataFrame:
+def read_csv_parts(spark: SparkSession, folder: str) -> DataFrame:
     """Read part files, compressed or not, that hold the certificate columns in the declared order.
 
     Fields may span lines. A number that cannot be read becomes null; a wrong header fails the job.
     """
     reader = spark.read.schema(ddl(dict.fromkeys(CERTIFICATE, "string")))
-    text = reader.options(**_DIALECT, multiLine=True, lineSep=line_end, enforceSchema=False).csv(folder)
+    text = reader.options(**_DIALECT, multiLine=True, enforceSchema=False).csv(folder)
     return text.select(*_typed_columns(lambda name: present_text(F.col(name))))

@@ -33,6 +33,11 @@ class Folder:
         listing = self._file_system.listStatus(self._new_path(self.path(name)))
         return sorted(status.getPath().getName() for status in listing)
 
+    def create(self, name: str) -> str:
+        """Make sure that a subfolder exists, and return its path."""
+        self._file_system.mkdirs(self._new_path(self.path(name)))
+        return self.path(name)
+
     def read(self, name: str) -> bytes:
         stream = self._file_system.open(self._new_path(self.path(name)))
         try:

@@ -36,7 +36,8 @@ def principal_axes(covariance: np.ndarray, count: int) -> tuple[np.ndarray, np.n
 
 
 def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
-    return ((points**2).sum(axis=1)[:, None] - 2 * points @ others.T + (others**2).sum(axis=1)).clip(0)
+    # A shade more than 2 outweighs the rounding errors, so that a point's distance from itself is exactly 0.
+    return ((points**2).sum(axis=1)[:, None] - (2 + 4e-15) * points @ others.T + (others**2).sum(axis=1)).clip(0)
 
 
 def best_centres(points: np.ndarray, weights: np.ndarray, k: int, starts: int, seed: int) -> np.ndarray:
