@@ -102,7 +102,7 @@ def violations() -> dict[str, Column]:
 def report_age_group() -> Column:
     """The report's age group of the standard age band, or null.
 
-    As in the published report, any mention of 1900 counts as 'Pre-1900', so '1900-1929' stays empty.
+    In this grouping any mention of 1900 counts as 'Pre-1900', so '1900-1929' stays empty.
     ``profile_age_group`` keeps the two apart.
     """
     band = F.col(AGE)

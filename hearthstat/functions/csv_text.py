@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from hearthstat.functions.columns import constant_array
 from hearthstat.rules import MISSING_MARKERS
 
 # Possessive quantifiers keep matching linear, and off the stack, for fields of any length.
@@ -33,7 +34,13 @@ def unquote(field: Column) -> Column:
 
 def present_text(text: Column) -> Column:
     """The text, or null where it is one of the ways to write a missing value."""
-    return F.when(~text.isin(*MISSING_MARKERS), text)
+    # Over many columns, the code of ``isin`` grows past the size that the JVM is willing to compile.
+    return F.when(~F.array_contains(constant_array(MISSING_MARKERS, "string"), text), text)
+
+
+def field_text(field: Column) -> Column:
+    """The text of a raw field, or null where it stands for a missing value, quoted or not."""
+    return F.when(~field.isin(*MISSING_MARKERS, *(f'"{marker}"' for marker in MISSING_MARKERS)), unquote(field))
 
 
 def decimal_number(text: Column) -> Column:

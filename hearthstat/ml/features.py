@@ -125,24 +125,19 @@ def batch_prediction(encoded: DataFrame, name: str, predict) -> DataFrame:
     return encoded.withColumn(name, prediction(F.struct(*INDEXES, LOG_AREA)))
 
 
-def sum_per_cell(rows: DataFrame, target: str, weight: str | None = None, held_back: Column | None = None) -> DataFrame:
-    """Per combination of labels and area class: its rows ``n``, and the ``total`` and ``squares`` of their targets.
+def cell_sums(target: str, weight: str | None = None, held_back: Column | None = None) -> dict[str, Column]:
+    """The aggregates of a cell: its rows ``n``, and the ``total`` and ``squares`` of their targets.
 
-    ``n_held`` and ``total_held`` are the part of a cell that is held back for early stopping.
+    ``n_held`` and ``total_held`` are the part of it that is held back for early stopping.
     """
     copies, y = F.col(weight) if weight else F.lit(1), F.col(target).cast("double")
     held = F.lit(0) if held_back is None else F.when(held_back, copies).otherwise(0)
-    return rows.groupBy(*FACTORS, area_class_centre().alias(LOG_AREA)).agg(
-        F.sum(copies).alias("n"),
-        F.sum(copies * y).alias("total"),
-        F.sum(copies * y * y).alias("squares"),
-        F.sum(held).alias("n_held"),
-        F.sum(held * y).alias("total_held"),
-    )
+    terms = {"n": copies, "total": copies * y, "squares": copies * y * y, "n_held": held, "total_held": held * y}
+    return {name: F.sum(term).alias(name) for name, term in terms.items()}
 
 
 class TrainingSet(NamedTuple):
-    """The training rows, summed per cell, and the encoding that was learned from them.
+    """The training rows, summed per cell, and their encoding. A cell is a combination of labels and area class.
 
     Squared error and logistic loss depend on the rows of a cell only through these sums. A model fitted to
     the cells has therefore learned from every row, yet the number of cells stops growing once each
@@ -153,11 +148,13 @@ class TrainingSet(NamedTuple):
     encoding: Encoding
 
     @classmethod
-    def of(
-        cls, rows: DataFrame, target: str, weight: str | None = None, held_back: Column | None = None
-    ) -> TrainingSet:
-        cells = measure(sum_per_cell(rows, target, weight, held_back))
+    def of(cls, rows: DataFrame, target: str, held_back: Column | None = None) -> TrainingSet:
+        sums = cell_sums(target, held_back=held_back).values()
+        return cls.of_cells(measure(rows.groupBy(*FACTORS, area_class_centre().alias(LOG_AREA)).agg(*sums)))
+
+    @classmethod
+    def of_cells(cls, cells: Measured) -> TrainingSet:
         if not cells.rows:
-            raise NoTrainingRowsError(f"No row has all the features and a usable {target}.")
+            raise NoTrainingRowsError("No row has all the features and a usable target.")
         encoding = Encoding.learn(cells.frame, "n")
         return cls(Measured(encoding.apply(cells.frame).drop(*FACTORS), cells.rows), encoding)

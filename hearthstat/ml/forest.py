@@ -15,7 +15,7 @@ from hearthstat.rules import SEED
 from hearthstat.schema import LOG_AREA
 
 _AREA_THRESHOLDS = 32
-_CELLS_PER_PARTITION = 10_000
+_CELLS_PER_PARTITION = 2_500
 
 
 @dataclass(frozen=True)
@@ -46,6 +46,7 @@ def fit_forest(training: TrainingSet, n_trees: int = 200, max_depth: int = 7) ->
         maxBins=max(_AREA_THRESHOLDS, *(len(labels) + 1 for labels in training.encoding.labels)),
         minInstancesPerNode=5,
         featureSubsetStrategy="sqrt",
+        cacheNodeIds=True,
         seed=SEED,
     )
     return Forest(training.encoding, learner.fit(_with_vector(examples, training.encoding, cells.rows)))

@@ -73,7 +73,12 @@ def _activations(layers: list[tuple[np.ndarray, np.ndarray]], vectors: np.ndarra
 
 
 def fit_networks(training: TrainingSet, candidates: Sequence[NetworkSettings]) -> list[Network]:
-    return fit_each(training.cells, _block, [partial(_train, training.encoding, each) for each in candidates])
+    """One model per candidate. Those that differ only in their limit on epochs share one training run."""
+    runs = [(tuple(settings.hidden_layers), settings.l2_penalty) for settings in candidates]
+    limits = {run: [each.max_epochs for other, each in zip(runs, candidates) if other == run] for run in runs}
+    learners = [partial(_train, training.encoding, *run, epochs) for run, epochs in limits.items()]
+    models = dict(zip(limits, fit_each(training.cells, _block, learners)))
+    return [models[run][settings.max_epochs] for run, settings in zip(runs, candidates)]
 
 
 def _block(cells: pd.DataFrame) -> Block:
@@ -82,31 +87,33 @@ def _block(cells: pd.DataFrame) -> Block:
     return {"indexes": indexes, "log_area": log_area} | sums
 
 
-def _train(encoding: Encoding, settings: NetworkSettings, blocks: Blocks) -> Network:
+def _train(
+    encoding: Encoding, hidden_layers: Sequence[int], l2_penalty: float, epoch_limits: Sequence[int], blocks: Blocks
+) -> dict[int, Network]:
+    """For each limit, the best network that was seen within so many epochs."""
     n, total, squares, n_held = blocks.total(
         lambda block: np.array([block[name].sum() for name in ("n", "total", "squares", "n_held")])
     )
     scale = math.sqrt(max(squares / n - (total / n) ** 2, 1e-12))
     random = np.random.default_rng(SEED)
-    shapes = pairwise([encoding.size, *settings.hidden_layers, 1])
+    shapes = pairwise([encoding.size, *hidden_layers, 1])
     start = np.concatenate([random.uniform(-1, 1, (a + 1) * b) * math.sqrt(6 / (a + b)) for a, b in shapes])
-    best = Network(encoding, settings.hidden_layers, float(total / n), scale, start)
+    best = Network(encoding, hidden_layers, float(total / n), scale, start)
 
     state = np.concatenate([start, np.zeros(2 * len(start) + 1)])
-    least_error, stale = math.inf, 0
-    for epoch in range(settings.max_epochs):
-        state = blocks.total(partial(_epoch, best, settings.l2_penalty, state, epoch)) / (n - n_held)
+    least_error, stale, results = math.inf, 0, dict.fromkeys(epoch_limits, best)
+    for epoch in range(max(epoch_limits)):
+        state = blocks.total(partial(_epoch, best, l2_penalty, state, epoch)) / (n - n_held)
         latest = replace(best, parameters=state[: len(start)].copy())
-        if not n_held:
-            best = latest
-            continue
-        error = blocks.total(partial(_held_back_error, latest)) / (n_held * scale**2)
+        # With too few rows to hold any back, every epoch counts as an improvement.
+        error = blocks.total(partial(_held_back_error, latest)) / (n_held * scale**2) if n_held else -epoch
         stale = 0 if error < least_error - TOLERANCE else stale + 1
         if error < least_error:
             best, least_error = latest, error
+            results |= {limit: best for limit in epoch_limits if limit > epoch}
         if stale > PATIENCE:
             break
-    return best
+    return results
 
 
 def _epoch(network: Network, l2_penalty: float, state: np.ndarray, epoch: int, block: Block) -> np.ndarray:

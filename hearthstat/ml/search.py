@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthstat.ml.boosting import Boosting
-from hearthstat.ml.features import FACTORS, NoTrainingRowsError, TrainingSet, area_class_centre, sum_per_cell
+from hearthstat.ml.features import FACTORS, NoTrainingRowsError, TrainingSet, area_class_centre, cell_sums
 from hearthstat.ml.network import NetworkSettings
 from hearthstat.operators.sampling import deal
-from hearthstat.operators.sizing import materialize
+from hearthstat.operators.sizing import materialize, measure
 from hearthstat.rules import SEED
 from hearthstat.schema import LOG_AREA
 from hearthstat.session import run_together
@@ -55,17 +55,20 @@ class Folds:
     """
 
     def __init__(self, rows: DataFrame, target: str):
-        self._spark, self._target = rows.sparkSession, target
-        examples = rows.select(*FACTORS, area_class_centre().alias(LOG_AREA), target)
-        self._dealt = materialize(deal(examples, FOLDS * HELD_BACK_ONE_IN, SEED))
-        self.n_rows: int = self._dealt.agg(F.sum("n")).first()[0] or 0
+        self._spark, hand, fold = rows.sparkSession, F.col("hand"), F.col("fold")
+        dealt = deal(rows.select(*FACTORS, area_class_centre().alias(LOG_AREA), target), FOLDS * HELD_BACK_ONE_IN, SEED)
+        sums = cell_sums(target, "n", held_back=hand >= FOLDS * (HELD_BACK_ONE_IN - 1))
+        self._cells = materialize(dealt.groupBy((hand % FOLDS).alias("fold"), *FACTORS, LOG_AREA).agg(*sums.values()))
+        self.n_rows: int = self._cells.agg(F.sum("n")).first()[0] or 0
         if self.n_rows < FOLDS:
             raise NoTrainingRowsError(f"Cross-validation needs at least {FOLDS} rows, not {self.n_rows}.")
-        held_back = F.col("hand") >= FOLDS * (HELD_BACK_ONE_IN - 1)
-        parts = [self._dealt, *(self._dealt.where(F.col("hand") % FOLDS != fold) for fold in range(FOLDS))]
-        self.everything, *self._without_fold = run_together(
-            self._spark, *(partial(TrainingSet.of, part, target, "n", held_back) for part in parts)
-        )
+
+        def training_set(part: DataFrame) -> TrainingSet:
+            pooled = part.groupBy(*FACTORS, LOG_AREA).agg(*(F.sum(name).alias(name) for name in sums))
+            return TrainingSet.of_cells(measure(pooled))
+
+        parts = [self._cells, *(self._cells.where(fold != left_out) for left_out in range(FOLDS))]
+        self.everything, *self._without_fold = run_together(self._spark, *(partial(training_set, p) for p in parts))
 
     def search(self, fit: Callable[[TrainingSet, Sequence], list], candidates: Sequence) -> Search:
         """Try every candidate on every fold, all at the same time, and fit the best one again on all rows."""
@@ -76,7 +79,7 @@ class Folds:
 
     def _try(self, fit: Callable, candidates: Sequence, fold: int) -> Sequence[float]:
         training = self._without_fold[fold]
-        unseen = training.encoding.apply(sum_per_cell(self._dealt.where(F.col("hand") % FOLDS == fold), self._target))
+        unseen = training.encoding.apply(self._cells.where(F.col("fold") == fold))
         errors = []
         for number, model in enumerate(fit(training, candidates)):
             unseen, predicted = model.score(unseen, f"candidate_{number}"), F.col(f"candidate_{number}")

@@ -22,12 +22,12 @@ from hearthstat.stats.geometry import Cells, best_centres, silhouettes
 
 log = logging.getLogger(__name__)
 
-# Cell widths to choose from, in standard deviations, from fine to coarse.
-GRID_WIDTHS = (2.0**-20, *(2.0 ** (step / 2) for step in range(-14, 3)), 2.0**10)
+# The cell widths at which occupied cells are counted, in standard deviations, from coarse to fine.
+GRID_WIDTHS = (16.0, 1.0, 1 / 2, 1 / 4, 1 / 16, 1 / 256)
 SEEDING_CELLS = 8_192
 LANDMARK_CELLS = 2_048
 PROBE_CELLS = 16_384
-CENTRE_TOLERANCE = 2e-3
+CENTRE_TOLERANCE = 0.01
 MAX_REFINEMENTS = 50
 
 
@@ -69,7 +69,7 @@ class Grid:
     def __init__(self, points: DataFrame, columns: Sequence[str], label: Column):
         self._points = points.select(label.alias("label"), *columns)
         self._columns = columns
-        cell_ids = (", ".join(f"floor({name} / {width!r}D)" for name in columns) for width in GRID_WIDTHS)
+        cell_ids = (", ".join(f"floor({name} * {1 / width!r}D)" for name in columns) for width in GRID_WIDTHS)
         counts = F.array(*(F.expr(f"approx_count_distinct(xxhash64({cell}), 0.15)") for cell in cell_ids))
         self._cell_counts = dict(collect_bounded(self._points.groupBy("label").agg(counts)))
         self.labels = sorted(self._cell_counts)
@@ -77,8 +77,8 @@ class Grid:
     def cells(self, budget: int) -> DataFrame:
         """One row per cell: label, n, centroid, and spread, the mean squared distance from the centroid."""
         widths = [
-            next((w for w, count in zip(GRID_WIDTHS, self._cell_counts[label]) if count <= budget), GRID_WIDTHS[-1])
-            for label in self.labels
+            float(np.exp(np.interp(np.log(budget), np.log(np.maximum.accumulate(counts)), np.log(GRID_WIDTHS))))
+            for counts in map(self._cell_counts.get, self.labels)
         ]
         width = F.element_at(constant_array(widths, "double"), position_in("label", self.labels))
         return (

@@ -2,73 +2,62 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import combinations_with_replacement
-from typing import NamedTuple
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthstat.functions.columns import finite
-from hearthstat.operators.sizing import collect_bounded
+from hearthstat.operators.sizing import small_frame
+from hearthstat.session import ship_library
 
 # Correlations this close to 1 in size are exact ones that rounding has moved.
-_PERFECT = 1 - 1e-14
+_PERFECT = 1 - 1e-12
+_SIDE = "struct<mean: double, squares: double, low: double, high: double>"
+_MOMENTS = f"var_a string, var_b string, n bigint, a {_SIDE}, b {_SIDE}, products double"
 
 
-class Correlation(NamedTuple):
-    n_pairs: int
-    r: float | None
+def correlations(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """One row per pair of columns: var_a, var_b, the n_pairs rows where both are finite, and their r.
 
-
-def pairwise_correlations(rows: DataFrame, columns: Sequence[str]) -> dict[tuple[str, str], Correlation]:
-    """The correlation of every ordered pair of columns, over the rows where both are finite.
-
-    ``r`` is None where either side is constant. One scan gathers means and covariances per pattern of
-    missing columns, and each pair then pools the patterns that have both of its columns.
+    ``r`` is null where either side is constant. Each batch of rows is reduced to its moments, which Spark then
+    pools. Dozens of ``corr`` aggregates would be too wide for Spark to compile, and ten times slower.
     """
-    pairs = list(combinations_with_replacement(range(len(columns)), 2))
-    names = [f"x{index}" for index in range(len(columns))]
-
-    def each_column(function: str) -> str:
-        return f"array({', '.join(f'{function}({name})' for name in names)})"
-
-    pattern = " + ".join(f"if(isnull({name}), {1 << index}L, 0L)" for index, name in enumerate(names))
-    patterns = collect_bounded(
-        rows.select(*(finite(column).alias(name) for column, name in zip(columns, names)))
-        .groupBy(F.expr(pattern))
-        .agg(
-            F.count("*").alias("n"),
-            F.expr(each_column("avg")).alias("mean"),
-            F.expr(each_column("min")).alias("low"),
-            F.expr(each_column("max")).alias("high"),
-            F.expr(f"array({', '.join(f'covar_pop(x{a}, x{b})' for a, b in pairs)})").alias("covariance"),
-        )
+    spark = rows.sparkSession
+    ship_library(spark)
+    values = rows.select(*(F.col(name).cast("double") for name in sorted({name for pair in pairs for name in pair})))
+    moments = values.mapInArrow(partial(_moments, pairs), _MOMENTS)
+    listed = moments.unionByName(small_frame(spark, pairs, "var_a string, var_b string"), allowMissingColumns=True)
+
+    def scatter(inside: str, left: str, right: str) -> Column:
+        n, x, y = F.col("n"), F.col(f"{left}.mean"), F.col(f"{right}.mean")
+        return F.sum(inside) + (F.sum(n * x * y) - F.sum(n * x) * (F.sum(n * y) / F.sum(n)))
+
+    varies = (F.min("a.low") < F.max("a.high")) & (F.min("b.low") < F.max("b.high"))
+    spread = F.sqrt(scatter("a.squares", "a", "a")) * F.sqrt(scatter("b.squares", "b", "b"))
+    pooled = listed.groupBy("var_a", "var_b").agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("n_pairs"),
+        F.when(varies, F.try_divide(scatter("products", "a", "b"), spread)).alias("r"),
     )
-    place = {pair: index for index, pair in enumerate(pairs)}
-    result = {}
-    for a, b in pairs:
-        with_both = [row for row in patterns if row.mean[a] is not None and row.mean[b] is not None]
-        result[columns[a], columns[b]] = result[columns[b], columns[a]] = _pool(with_both, a, b, place)
-    return result
-
-
-def _pool(patterns: list[Row], a: int, b: int, place: dict[tuple[int, int], int]) -> Correlation:
-    sizes = np.array([row.n for row in patterns], dtype=np.int64)
-
-    def varies(index: int) -> bool:
-        return min(row.low[index] for row in patterns) < max(row.high[index] for row in patterns)
-
-    def offsets(index: int) -> np.ndarray:
-        means = np.array([row.mean[index] for row in patterns])
-        return means - np.average(means, weights=sizes)
-
-    def scatter(i: int, j: int) -> float:
-        inside = np.array([row.covariance[place[i, j]] for row in patterns])
-        return sizes @ (inside + offsets(i) * offsets(j))
-
-    if not (patterns and varies(a) and varies(b)):
-        return Correlation(int(sizes.sum()), None)
-    r = scatter(a, b) / np.sqrt(scatter(a, a)) / np.sqrt(scatter(b, b))
-    return Correlation(int(sizes.sum()), float(np.sign(r) if abs(r) > _PERFECT else r))
+    return pooled.withColumn("r", F.when(F.abs("r") > _PERFECT, F.signum("r")).otherwise(F.col("r")))
+
+
+def _moments(pairs: Sequence[tuple[str, str]], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        values = {name: batch[name].to_numpy(zero_copy_only=False) for name in batch.schema.names}
+        finite, found = {name: np.isfinite(column) for name, column in values.items()}, []
+        for a, b in pairs:
+            both = finite[a] & finite[b]
+            if both.any():
+                (x, side_a), (y, side_b) = _centred(values[a][both]), _centred(values[b][both])
+                found.append({"var_a": a, "var_b": b, "n": len(x), "a": side_a, "b": side_b, "products": x @ y})
+        if found:
+            yield pa.RecordBatch.from_pylist(found)
+
+
+def _centred(values: np.ndarray) -> tuple[np.ndarray, dict[str, float]]:
+    mean = values.mean()
+    deviations = values - mean
+    return deviations, {"mean": mean, "squares": deviations @ deviations, "low": values.min(), "high": values.max()}

@@ -91,4 +91,5 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> Measured:
 
 def fill_groups(expected: DataFrame, found: DataFrame, keys: Sequence[str], counts: Sequence[str]) -> DataFrame:
     """One row per expected group. A group that was not found has zero ``counts`` and is otherwise null."""
-    return expected.join(found, list(keys), "left").fillna(0, list(counts))
+    # A plain join would make Spark test the keys for null on every input row, and so compute them twice.
+    return join_null_safe(expected, found, keys, "left").fillna(0, list(counts))

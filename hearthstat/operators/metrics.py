@@ -11,7 +11,7 @@ from hearthstat.functions.columns import finite, first_match, ratio_or_zero
 from hearthstat.operators.distribution import stack
 from hearthstat.operators.joins import fill_groups
 from hearthstat.operators.running import running_totals, with_rank
-from hearthstat.operators.sizing import measure, small_frame
+from hearthstat.operators.sizing import Measured, measure, small_frame
 
 CONFUSION = ("tp", "fp", "fn", "tn")
 # Measures that agree to this many decimals differ only by the order of summation, and count as tied.
@@ -71,13 +71,9 @@ def regression_leaderboard(
     return with_rank(board, "rank_no", [F.round("rmse_test", _TIE_DECIMALS).asc_nulls_last(), "model"])
 
 
-def _sweep(outputs: DataFrame, label: str, group_by: Sequence[str]) -> DataFrame:
-    """Per distinct ``output``: its positive and negative rows, and their running totals from the top down."""
-    counts = outputs.groupBy(*group_by, "output").agg(
-        F.count_if(F.col(label)).alias("positives"), F.count_if(~F.col(label)).alias("negatives")
-    )
-    amounts = {"positives": F.col("positives"), "negatives": F.col("negatives"), "points": F.lit(1)}
-    return running_totals(measure(counts), amounts, [F.desc("output")], group_by)
+def _count_per_output(outputs: DataFrame, label: str, *group_by: str) -> Measured:
+    classes = F.count_if(F.col(label)).alias("positives"), F.count_if(~F.col(label)).alias("negatives")
+    return measure(outputs.groupBy(*group_by, "output").agg(*classes))
 
 
 def classification_leaderboard(rows: DataFrame, label: str, cutoffs: Mapping[str, float]) -> DataFrame:
@@ -90,8 +86,9 @@ def classification_leaderboard(rows: DataFrame, label: str, cutoffs: Mapping[str
     flagged = F.col("output") > first_match((F.col("model") == model, cut) for model, cut in cutoffs.items())
     positives, negatives = F.col("positives"), F.col("negatives")
     outranked = F.col("total_negatives") - F.col("running_negatives") + negatives / 2
+    counts = _count_per_output(outputs, label, "model")
     found = (
-        _sweep(outputs, label, ["model"])
+        running_totals(counts, {"negatives": negatives}, [F.desc("output")], ["model"])
         .groupBy("model")
         .agg(
             F.sum(F.when(flagged, positives)).alias("tp"),
@@ -117,9 +114,10 @@ def classification_leaderboard(rows: DataFrame, label: str, cutoffs: Mapping[str
 
 def roc_curve(rows: DataFrame, label: str, output: Column | str) -> DataFrame:
     """Every point of the ROC curve: one per distinct output in falling order, after the origin."""
-    swept = _sweep(rows.select(label, finite(output).alias("output")).dropna(), label, [])
-    totals = swept.select("total_positives", "total_negatives").first() or (0, 0)
-    points = swept.select(
+    counts = _count_per_output(rows.select(label, finite(output).alias("output")).dropna(), label)
+    totals = counts.frame.agg(F.sum("positives"), F.sum("negatives")).first()
+    amounts = {"positives": F.col("positives"), "negatives": F.col("negatives"), "points": F.lit(1)}
+    points = running_totals(counts, amounts, [F.desc("output")], use_all_cores=True).select(
         F.col("running_points").alias("point_no"),
         F.col("output").alias("threshold"),
         F.col("running_positives").alias("tp"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hearthstat.operators.joins import broadcast_if_small, join_null_safe
 from hearthstat.operators.sizing import Measured, materialize, measure
-from hearthstat.session import ROWS_PER_TASK
+from hearthstat.session import ROWS_PER_TASK, WINDOW_ROWS
 
 
 def running_totals(
@@ -18,17 +18,20 @@ def running_totals(
     amounts: Mapping[str, Column],
     order_by: Sequence[Column | str],
     group_by: Sequence[str] = (),
+    use_all_cores: bool = False,
 ) -> DataFrame:
     """For each amount add ``running_<name>``, its sum up to and including the row, and ``total_<name>``.
 
     ``order_by`` must be unique within a group. A window would give each group to one task, so that is
     done only when the whole table is small. Otherwise the table is cut into sorted slices of even size;
-    each slice is summed on its own and then raised by the totals of the slices before it.
+    each slice is summed on its own and then raised by the totals of the slices before it. A table that is
+    as long as the input, rather than a summary of it, should ``use_all_cores`` at any size.
     """
-    slices = math.ceil(table.rows / ROWS_PER_TASK.of(table.frame.sparkSession))
-    if slices <= 1:
+    spark = table.frame.sparkSession
+    if table.rows <= WINDOW_ROWS.of(spark) and not use_all_cores:
         return _window_totals(table.frame, amounts, order_by, group_by)
 
+    slices = max(math.ceil(table.rows / ROWS_PER_TASK.of(spark)), spark.sparkContext.defaultParallelism)
     # Range bounds come from a sample, so the slices are stored before two plans rely on their numbers.
     ranges = table.frame.repartitionByRange(slices, *group_by, *order_by)
     sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
@@ -39,7 +42,8 @@ def running_totals(
         *(f"total_{name}" for name in amounts),
         F.struct(*((F.col(f"running_{name}") - F.col(name)).alias(name) for name in amounts)).alias("_before"),
     )
-    local = _window_totals(sliced, amounts, order_by, piece).drop(*(f"total_{name}" for name in amounts))
+    one_per_task = sliced.repartitionById(slices, "_slice")
+    local = _window_totals(one_per_task, amounts, order_by, piece).drop(*(f"total_{name}" for name in amounts))
     raised = {f"running_{name}": F.col(f"running_{name}") + F.col("_before")[name] for name in amounts}
     joined = join_null_safe(local, broadcast_if_small(measure(offsets)), piece)
     return joined.withColumns(raised).drop("_slice", "_before")
@@ -57,9 +61,11 @@ def _window_totals(
     )
 
 
-def with_position(table: Measured, name: str, order_by: Sequence[Column | str]) -> DataFrame:
+def with_position(
+    table: Measured, name: str, order_by: Sequence[Column | str], use_all_cores: bool = False
+) -> DataFrame:
     """Number a table of any size from 1, without gaps, in a total order."""
-    counted = running_totals(table, {"rows": F.lit(1)}, order_by)
+    counted = running_totals(table, {"rows": F.lit(1)}, order_by, use_all_cores=use_all_cores)
     return counted.withColumnRenamed("running_rows", name).drop("total_rows")
 
 

@@ -7,7 +7,7 @@ in the line the bucket starts. A second pass orders only the buckets that hold a
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,30 +38,34 @@ def _with_ticket(rows: DataFrame, identity: Sequence[str], seed: int) -> DataFra
     return rows.withColumns({"_bucket": F.pmod(ticket, F.lit(BUCKETS)), "_ticket": ticket})
 
 
-def _line_up(
-    ticketed: DataFrame,
-    wanted: Column,
-    strata: Sequence[str] = (),
-    classes: Sequence[str] = (),
-    count: Callable[[DataFrame], DataFrame] = _count_copies,
-) -> DataFrame:
-    """The stretch of each distinct row that is ``wanted``. Every stratum has a line, sorted by class first.
-
-    Copies are counted before they are shuffled, so a row that occurs very often burdens no single task.
-    """
-    bucket, length = [*strata, *classes, "_bucket"], F.col(_LENGTH)
-    lengths = measure(_count_copies(ticketed.select(*bucket)))
-    stretches = running_totals(lengths, {"rows": length}, [*classes, "_bucket"], strata).select(
-        *bucket, length, (F.col("running_rows") - length).alias(_BEFORE), F.col("total_rows").alias(_TOTAL)
-    )
-    starts = Measured(stretches.where(wanted).drop(_LENGTH), lengths.rows)
-    starts = starts if is_small(starts) else measure(starts.frame)
-    if is_small(starts):
-        placed = count(join_null_safe(ticketed, F.broadcast(starts.frame), bucket))
-    else:
-        placed = join_null_safe(count(ticketed), starts.frame, bucket)
-    so_far = Window.partitionBy(*bucket).orderBy("_ticket", *ticketed.columns).rowsBetween(Window.unboundedPreceding, 0)
-    return placed.withColumn(_BEFORE, F.col(_BEFORE) + F.sum(length).over(so_far) - length).where(wanted)
+class _Line:
+    """Ticketed rows in their random order. Every stratum has a line of its own, sorted by class first."""
+
+    def __init__(
+        self, ticketed: DataFrame, strata: Sequence[str] = (), classes: Sequence[str] = (), distinct: bool = False
+    ):
+        self._rows, self._bucket = ticketed, ["_bucket", *strata, *classes]
+        self._count = _one_copy_each if distinct else _count_copies
+        lengths, length = measure(_count_copies(ticketed.select(*self._bucket))), F.col(_LENGTH)
+        stretches = running_totals(lengths, {"rows": length}, [*classes, "_bucket"], strata).select(
+            *self._bucket, length, (F.col("running_rows") - length).alias(_BEFORE), F.col("total_rows").alias(_TOTAL)
+        )
+        self._buckets = Measured(stretches, lengths.rows)
+
+    def where(self, wanted: Column) -> DataFrame:
+        """The distinct rows whose stretch is wanted. A bucket's stretch must be wanted if any part of it is.
+
+        Copies are counted before they are shuffled, so a row that occurs very often burdens no single task.
+        """
+        starts = Measured(self._buckets.frame.where(wanted).drop(_LENGTH), self._buckets.rows)
+        starts = starts if is_small(starts) else measure(starts.frame)
+        if is_small(starts):
+            placed = self._count(join_null_safe(self._rows, F.broadcast(starts.frame), self._bucket))
+        else:
+            placed = join_null_safe(self._count(self._rows), starts.frame, self._bucket)
+        in_bucket = Window.partitionBy(*self._bucket).orderBy("_ticket", *self._rows.columns)
+        ahead = F.sum(_LENGTH).over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)) - F.col(_LENGTH)
+        return placed.withColumn(_BEFORE, F.col(_BEFORE) + ahead).where(wanted)
 
 
 def _drawn(size: Column, seed: int, strata: Sequence[str] = ()) -> Column:
@@ -90,8 +94,8 @@ def samples(
     Adds ``sample_size`` and ``stratum_rows``. Equal rows are drawn one by one, without replacement.
     """
     drawn = {size: _drawn(F.lit(size), seed, strata) for size in sizes}
-    lined_up = _line_up(_with_ticket(rows, rows.columns, seed), any_of(n > 0 for n in drawn.values()), strata, classes)
-    return _write_out(stack(lined_up, [*rows.columns, _TOTAL], drawn, "sample_size", "_copies"), "_copies")
+    hit = _Line(_with_ticket(rows, rows.columns, seed), strata, classes).where(any_of(n > 0 for n in drawn.values()))
+    return _write_out(stack(hit, [*rows.columns, _TOTAL], drawn, "sample_size", "_copies"), "_copies")
 
 
 def samples_by_key(rows: DataFrame, key: str, sizes: Sequence[int], seed: int, strata: Sequence[str] = ()) -> DataFrame:
@@ -102,28 +106,26 @@ def samples_by_key(rows: DataFrame, key: str, sizes: Sequence[int], seed: int, s
     """
     ticket = F.shiftrightunsigned(row_hash([key], seed), 1)
     ticketed = rows.withColumns({"_bucket": F.floor(F.log1p(ticket) * 25), "_ticket": ticket})
-    front = _line_up(ticketed, F.col(_BEFORE) < max(sizes), strata, count=_one_copy_each)
+    front = _Line(ticketed, strata, distinct=True).where(F.col(_BEFORE) < max(sizes))
     sized = front.withColumn("sample_size", F.explode(F.lit(list(sizes))))
     return sized.where(F.col(_BEFORE) < F.col("sample_size")).select(*rows.columns, _TOTAL, "sample_size")
 
 
 def split_stratified(rows: DataFrame, label: str, one_in: int, seed: int) -> DataFrame:
     """Add ``subset``: 'test' for exactly ceil(n / one_in) rows, with the classes of ``label`` in proportion."""
-    spark = rows.sparkSession
-    lined_up = _line_up(_with_ticket(rows, rows.columns, seed), F.lit(True), classes=[label])
-    tested = lined_up.withColumn("_test", _drawn(F.ceil(F.col(_TOTAL) / one_in), seed))
-    sides = {"test": F.col("_test"), "train": F.col(_LENGTH) - F.col("_test")}
-    counted = stack(tested, rows.columns, sides, "subset", "_copies")
-
+    spark, line = rows.sparkSession, _Line(_with_ticket(rows, rows.columns, seed), classes=[label])
+    length, first, run = F.col(_LENGTH), F.col("_first"), ROWS_PER_TASK.of(spark)
     # A row with very many copies is written out in runs that different tasks take.
-    copies, run = F.col("_copies"), ROWS_PER_TASK.of(spark)
     runs = (
-        counted.where(copies > run)
-        .withColumn("_first", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(run))))
-        .repartition(spark.sparkContext.defaultParallelism, "_first", "subset", *rows.columns)
-        .withColumn("_copies", F.least(copies - F.col("_first"), F.lit(run)))
+        line.where(length > run)
+        .withColumn("_first", F.explode(F.sequence(F.lit(0), length - 1, F.lit(run))))
+        .withColumns({_BEFORE: F.col(_BEFORE) + first, _LENGTH: F.least(length - first, F.lit(run))})
+        .repartition(spark.sparkContext.defaultParallelism, _BEFORE)
     )
-    return _write_out(counted.where(copies <= run).unionByName(runs.drop("_first")), "_copies")
+    stretches = line.where(F.lit(True)).where(length <= run).unionByName(runs.drop("_first"))
+    tested = stretches.withColumn("_test", _drawn(F.ceil(F.col(_TOTAL) / one_in), seed))
+    sides = {"test": F.col("_test"), "train": length - F.col("_test")}
+    return _write_out(stack(tested, rows.columns, sides, "subset", "_copies"), "_copies")
 
 
 def _subset(is_test: Column) -> Column:
@@ -141,7 +143,7 @@ def split_groups_exactly(rows: DataFrame, group: str, one_in: int, seed: int) ->
         return rows.withColumn("subset", F.lit("train"))
     n_test, place = max(1, groups.rows // one_in), ["_bucket", "_ticket", group]
     holds_last = (F.col(_BEFORE) < n_test) & (F.col(_BEFORE) + F.col(_LENGTH) >= n_test)
-    last = _line_up(_with_ticket(groups.frame, [group], seed), holds_last, count=_one_copy_each).first()
+    last = _Line(_with_ticket(groups.frame, [group], seed), distinct=True).where(holds_last).first()
     is_test = F.col(group).isNotNull() & (F.struct(*place) <= F.struct(*(F.lit(last[c]).alias(c) for c in place)))
     return _with_ticket(rows, [group], seed).select(*rows.columns, _subset(is_test).alias("subset"))
 

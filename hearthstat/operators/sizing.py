@@ -40,6 +40,12 @@ def measure(rows: DataFrame) -> Measured:
     return Measured(stored, seen.get["rows"])
 
 
+def spread(scanned: DataFrame) -> DataFrame:
+    """Share out a scan that is too small to occupy all cores, before costly work on each row. Larger ones stay."""
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    return scanned.repartition(cores) if scanned.rdd.getNumPartitions() < cores else scanned
+
+
 def collect_bounded(summary: DataFrame, limit: int = MAX_COLLECTED_ROWS) -> list[Row]:
     """All rows of a summary. One with more than ``limit`` rows is refused, never cut short."""
     rows = summary.limit(limit + 1).collect()

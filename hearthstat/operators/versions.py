@@ -36,16 +36,17 @@ def as_unchanged(rows: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def winning_changes(stored: DataFrame, changes: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
-    """Per changed key, the one row that is to stand for all its stored rows: that of the greatest ``version``.
+    """Per key, the change of the greatest ``version``, unless the stored rows are at least as new.
 
-    Stored rows remember their version and compete with the new changes, so changes may be applied twice,
-    or in pieces in any order. A winner is 'updated' if the original table had its key, else 'inserted'.
+    Stored rows remember their version, so changes may be applied twice, or in pieces in any order. Only their
+    keys and versions are read. A winner is 'updated' if the original table had its key, else 'inserted'.
     """
-    replaced = join_lookup(stored, measure(changes.select(key).distinct()), [key], "semi")
-    contenders = replaced.unionByName(changes.withColumn(CHANGE_KIND, F.lit(INSERTED)))
-    was_original = F.bool_or(F.col(CHANGE_KIND) != INSERTED).alias("_was_original")
+    changed_keys = measure(changes.select(key).distinct())
+    known = join_lookup(stored.select(key, *version, CHANGE_KIND), changed_keys, [key], "semi")
+    contenders, kind = changes.unionByName(known, allowMissingColumns=True), F.col(CHANGE_KIND)
     return (
-        greatest_per_key(contenders, key, version, was_original)
+        greatest_per_key(contenders, key, [*version, kind], F.bool_or(kind != INSERTED).alias("_was_original"))
+        .where(kind.isNull())
         .withColumn(CHANGE_KIND, F.when(F.col("_was_original"), UPDATED).otherwise(INSERTED))
         .drop("_was_original")
     )

@@ -40,8 +40,9 @@ def _fixed_coefficients(spark: SparkSession, fit: MixedFit) -> DataFrame:
 
 
 def _report_fit(spark: SparkSession, output_dir: str | None, name: str, fit: MixedFit) -> None:
+    coefficients = _fixed_coefficients(spark, fit)
     with Workspace(spark, output_dir) as workspace:
-        workspace.publish_report(f"effects/{name}", _fixed_coefficients(spark, fit), model=name, converged=fit.converged)
+        workspace.publish_report(f"effects/{name}", coefficients, model=name, converged=fit.converged)
 
 
 @job

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearthstat.functions.certificates import BAND_SCORES, n_cert, profile_age_group, report_age_group
@@ -36,21 +36,31 @@ def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return rating_counts(register_rows(spark, data_dir))
 
 
-def rating_counts_by_age(rows: DataFrame) -> DataFrame:
-    cells = [(group, rating, order) for order, group in enumerate(REPORT_AGE_GROUPS, 1) for rating in RATINGS]
+def _cross_with_age(rows: DataFrame, groups: Sequence[str], age_group: Column) -> DataFrame:
+    cells = [(group, rating, order) for order, group in enumerate(groups, 1) for rating in RATINGS]
     expected = small_frame(rows.sparkSession, cells, "age_group string, rating string, age_order int")
     # Counting per label first leaves the keyword search only a few labels to read.
     per_label = _rated(rows).groupBy(AGE, "rating").agg(n_cert())
-    found = per_label.groupBy(report_age_group().alias("age_group"), "rating").agg(F.sum("n_cert").alias("n_cert"))
+    found = per_label.groupBy(age_group.alias("age_group"), "rating").agg(F.sum("n_cert").alias("n_cert"))
     return fill_groups(expected, found, ["age_group", "rating"], ["n_cert"])
 
 
+def rating_counts_by_age(rows: DataFrame) -> DataFrame:
+    return _cross_with_age(rows, REPORT_AGE_GROUPS, report_age_group())
+
+
 @job
 def rating_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Certificates per energy band in each of the report's twelve construction age groups."""
     return rating_counts_by_age(register_rows(spark, data_dir, AGE))
 
 
+@job
+def rating_by_age_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Certificates per energy band in the eight broad age groups, which keep 1900-1929 apart and read bare years."""
+    return _cross_with_age(register_rows(spark, data_dir, AGE), _PROFILE_GROUPS, profile_age_group())
+
+
 @job
 def rating_mix_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each policy period's certificates by energy band, in percent. ``rating_mix_long`` is the long form."""

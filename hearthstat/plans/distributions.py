@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from itertools import combinations_with_replacement
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthstat.functions.certificates import fuel_group, has_sound_gap
 from hearthstat.functions.columns import finite
-from hearthstat.operators.correlation import pairwise_correlations
+from hearthstat.operators.correlation import correlations
 from hearthstat.operators.distribution import (
     QUARTILES,
     box_statistics,
@@ -16,7 +18,6 @@ from hearthstat.operators.distribution import (
     means_and_medians,
     stack,
 )
-from hearthstat.operators.sizing import small_frame
 from hearthstat.plans import job
 from hearthstat.plans.register import register_rows
 from hearthstat.rules import NO_PERIOD
@@ -98,9 +99,9 @@ def co2_violin_by_fuel_group(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def correlation_table(rows: DataFrame) -> DataFrame:
-    found = pairwise_correlations(rows, CORRELATED)
-    records = [(a, b, *found[a, b]) for a in CORRELATED for b in CORRELATED]
-    return small_frame(rows.sparkSession, records, "var_a string, var_b string, n_pairs bigint, r double")
+    half = correlations(rows, list(combinations_with_replacement(CORRELATED, 2)))
+    both_ways = F.array(F.struct("var_a", "var_b"), F.expr("struct(var_b as var_a, var_a as var_b)"))
+    return half.select(F.inline(F.array_distinct(both_ways)), "n_pairs", "r")
 
 
 @job

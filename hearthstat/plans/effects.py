@@ -124,7 +124,7 @@ def policy_effects_bootstrap(
 ) -> DataFrame:
     """Wild cluster bootstrap p-values of the period effects; clustered errors alone need more authorities.
 
-    Test with ``wcb_pval_null``. ``wcb_pval`` resamples around the estimate, as the published report did.
+    Test with ``wcb_pval_null``. ``wcb_pval`` resamples around the estimate, and so tends to a half.
     """
     effects = _publish_period_effects(spark, data_dir, output_dir, draws, seed)
     return effects.select("outcome", PERIOD, "coef", "wcb_pval", "wcb_pval_null")

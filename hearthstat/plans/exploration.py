@@ -35,7 +35,7 @@ _TABLES = {
     "rating_counts_by_age": lambda model: rating_counts_by_age(model).orderBy("age_order", "rating"),
     "co2_boxes_by_fuel": lambda model: box_statistics(model, [FUEL], CO2).orderBy(FUEL),
     "yearly_scores_by_authority": lambda model: scores_by_authority_and_year(model).orderBy(AUTHORITY_LABEL, YEAR),
-    "correlations": correlation_table,
+    "correlations": lambda model: correlation_table(model).orderBy("var_a", "var_b"),
 }
 
 

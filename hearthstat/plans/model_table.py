@@ -14,6 +14,7 @@ from hearthstat.operators.joins import join_lookup
 from hearthstat.operators.sizing import measure
 from hearthstat.plans import job
 from hearthstat.plans.cleaning import CLEAN_TABLE, clean, model_rules
+from hearthstat.plans.register import MODEL_TABLE
 from hearthstat.rules import UNKNOWN
 from hearthstat.schema import (
     AUTHORITY,
@@ -34,8 +35,6 @@ from hearthstat.session import run_together
 from hearthstat.sources.inputs import Inputs, MissingInputError
 from hearthstat.sources.workspace import StoredTable, Workspace
 
-MODEL_TABLE = "tables/model"
-
 # Columns whose gaps become 'Unknown', and columns whose gaps take the median.
 FILLED_TEXT = ("construction_age_band", "main_fuel", "built_form", "mains_gas_flag", "mechanical_ventilation", "tenure")
 FILLED_NUMBERS = (ROOMS, HEATED_ROOMS)
@@ -68,14 +67,9 @@ def to_model_table(cleaned: DataFrame, columns: Sequence[str] = tuple(MODEL)) ->
     return rows.withColumns(numbers).withColumns(flags).fillna(fills).select(*columns)
 
 
-def _stored(spark: SparkSession, folder: str, table: str) -> DataFrame | None:
-    workspace = Workspace(spark, folder)
-    return workspace.read_table(table).frame if workspace.current_version(table) else None
-
-
 def _clean_rows(spark: SparkSession, folder: str, wanted: Sequence[str]) -> DataFrame:
-    if (stored := _stored(spark, folder, CLEAN_TABLE)) is not None:
-        return stored
+    if stored := Workspace(spark, folder).find_table(CLEAN_TABLE):
+        return stored.frame
     inputs = Inputs(spark, folder)
     if inputs.missing("certificates"):
         raise MissingInputError(f"{folder} holds no model table, no clean table and no certificates to clean.")
@@ -84,8 +78,8 @@ def _clean_rows(spark: SparkSession, folder: str, wanted: Sequence[str]) -> Data
 
 def model_rows(spark: SparkSession, folder: str, columns: Sequence[str] = tuple(MODEL)) -> DataFrame:
     """Columns of the model table: read, if the folder is the output of a run, else derived from its inputs."""
-    if (stored := _stored(spark, folder, MODEL_TABLE)) is not None:
-        return stored.select(*columns)
+    if stored := Workspace(spark, folder).find_table(MODEL_TABLE):
+        return stored.frame.select(*columns)
     return to_model_table(_clean_rows(spark, folder, columns), columns)
 
 

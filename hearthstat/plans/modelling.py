@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from hearthstat.ml.boosting import BELOW_C_BOOSTING, SCORE_BOOSTING, BoostedTree
 from hearthstat.ml.explain import Explanation, importance_table, top_variables
 from hearthstat.ml.features import FACTORS, INDEXES, Encoding, TrainingSet
 from hearthstat.ml.linear import fit_linear_models, fit_logistic
-from hearthstat.ml.network import fit_networks
+from hearthstat.ml.network import NetworkSettings, fit_networks
 from hearthstat.ml.scoring import with_predictions
 from hearthstat.ml.search import BOOSTING_GRID, FOLDS, NETWORK_DRAWS, Folds
 from hearthstat.ml.store import load_model, save_model
@@ -71,10 +72,15 @@ def logistic_below_c(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def boosting_grid_search(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rank twelve settings of the boosted score model by cross-validation, and save the best, fitted on all rows."""
+def boosting_grid_search(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, candidates: Sequence[Sequence] = BOOSTING_GRID
+) -> DataFrame:
+    """Rank twelve settings of the boosted score model by cross-validation, and save the best, fitted on all rows.
+
+    Other ``candidates`` are given as (trees, depth, learning rate).
+    """
     folds = Folds(_examples(spark, data_dir), SCORE)
-    search = folds.search(fit_boosted, BOOSTING_GRID)
+    search = folds.search(fit_boosted, [Boosting(*values) for values in candidates])
     with Workspace(spark, output_dir) as workspace:
         save_model(workspace, "boosting_search_winner", search.model, **search.trials[0].settings._asdict())
     records = [
@@ -86,10 +92,15 @@ def boosting_grid_search(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 @job
-def mlp_random_search(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rank six drawn settings of the score network by cross-validation, and save the best, fitted on all rows."""
+def mlp_random_search(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, candidates: Sequence[Sequence] = NETWORK_DRAWS
+) -> DataFrame:
+    """Rank six drawn settings of the score network by cross-validation, and save the best, fitted on all rows.
+
+    Other ``candidates`` are given as (layer sizes, L2 penalty, most epochs).
+    """
     folds = Folds(_examples(spark, data_dir), SCORE)
-    search = folds.search(fit_networks, NETWORK_DRAWS)
+    search = folds.search(fit_networks, [NetworkSettings(*values) for values in candidates])
     with Workspace(spark, output_dir) as workspace:
         save_model(workspace, "network_search_winner", search.model, **search.trials[0].settings._asdict())
     records = []

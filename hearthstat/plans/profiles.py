@@ -55,8 +55,7 @@ def dwelling_profile_kmeans(spark: SparkSession, data_dir: str, output_dir: str
     members = with_nearest_centre(points, PROFILE, found.centres).select(KEY, "cluster_id")
     with Workspace(spark, output_dir) as workspace:
         workspace.write_table(CLUSTER_MEMBERS, members)
-    records = [(number, size, *centre, squares) for number, (centre, size, squares) in enumerate(zip(*found))]
-    return small_frame(spark, records, schema)
+    return small_frame(spark, zip(range(CLUSTERS), found.sizes, *found.centres.T, found.within_squares), schema)
 
 
 @job

@@ -14,9 +14,12 @@ from hearthstat.functions.certificates import derive, plausible
 from hearthstat.functions.columns import strip
 from hearthstat.operators.joins import Lookup
 from hearthstat.operators.sizing import small_frame
-from hearthstat.schema import AGE, AUTHORITY_LABEL, FUEL, PERIOD, PERIOD_ORDER, TENURE
+from hearthstat.schema import AGE, AUTHORITY_LABEL, FUEL, MODEL, PERIOD, PERIOD_ORDER, TENURE
 from hearthstat.session import run_together
 from hearthstat.sources.inputs import Inputs
+from hearthstat.sources.workspace import Workspace
+
+MODEL_TABLE = "tables/model"
 
 
 class StandardLabel(NamedTuple):
@@ -50,9 +53,9 @@ def _look_up(rows: DataFrame, name: str, lookup: Lookup) -> DataFrame:
     if name == IN_REGION:
         return lookup.with_flag(rows, name, F.col(AUTHORITY_LABEL))
     label = STANDARD_LABELS[name]
-    raw = strip(label.source) if label.free_text else F.col(label.source)
-    unlisted = F.coalesce(raw, F.lit(label.default)) if label.free_text else F.lit(label.default)
-    return lookup.with_text(rows, name, raw).withColumn(name, F.coalesce(name, unlisted))
+    rows = rows.withColumn("_raw", strip(label.source) if label.free_text else F.col(label.source))
+    standard = F.coalesce(name, *(["_raw"] if label.free_text else []), F.lit(label.default))
+    return lookup.with_text(rows, name, F.col("_raw")).withColumn(name, standard).drop("_raw")
 
 
 def with_derived(rows: DataFrame, inputs: Inputs, *names: str) -> DataFrame:
@@ -65,8 +68,14 @@ def with_derived(rows: DataFrame, inputs: Inputs, *names: str) -> DataFrame:
 
 
 def register_rows(spark: SparkSession, data_dir: str, *derived: str, believable: Sequence[str] = ()) -> DataFrame:
-    """All certificates whose ``believable`` measurements lie within their bounds, with the derived columns."""
-    inputs = Inputs(spark, data_dir)
+    """All certificates whose ``believable`` measurements lie within their bounds, with the derived columns.
+
+    If the folder is the output of a run, its model table stands in for the register. An analysis then covers
+    the cleaned study region only.
+    """
+    inputs, model = Inputs(spark, data_dir), Workspace(spark, data_dir).find_table(MODEL_TABLE)
+    if model:
+        return derive(model.frame.where(plausible(*believable)), *(name for name in derived if name not in MODEL))
     return with_derived(inputs.certificates().where(plausible(*believable)), inputs, *derived)
 
 

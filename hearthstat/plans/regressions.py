@@ -67,7 +67,7 @@ def fixed_effects_robust_se(spark: SparkSession, data_dir: str) -> DataFrame:
     outcomes = {name: OUTCOMES[name] for name in ("epc", "below_c")}
     products = cross_products(rows, [PERIOD_ORDER, *DWELLING_LABELS], [LOG_AREA, *outcomes.values()], [AUTHORITY])
     fit = FixedEffects(products, PERIOD_ORDER, [*DWELLING_LABELS, LOG_AREA])
-    errors = fit.robust_errors(rows, AUTHORITY, list(outcomes.values()))
+    errors = fit.robust_errors(rows, list(outcomes.values()))
     records = [
         (name, PERIOD_BY_ORDER[period], *interval(fit.effect(outcome, period), errors[outcome, period]), fit.n)
         for name, outcome in outcomes.items()

@@ -1,18 +1,8 @@
-WITH age_groups (age_group, age_order, official, last_year) AS (
-    VALUES ('Pre-1900', 1, 'before 1900', 1899), ('1900-1929', 2, '1900-1929', 1929),
-           ('1930-1949', 3, '1930-1949', 1949), ('1950-1966', 4, '1950-1966', 1966),
-           ('1967-1975', 5, '1967-1975', 1975), ('1976-1990', 6, '1976-1982|1983-1990', 1990),
-           ('1991-2002', 7, '1991-1995|1996-2002', 2002),
-           ('2003 onwards', 8, '2003-2006|2007-2011|2012-2021|2022 onwards', 'infinity'::DOUBLE)
-), grouped AS (
-    SELECT lmk_key, local_authority_label,
-           (SELECT min(age_order) FROM age_groups
-            WHERE (contains(age_band_std, 'England and Wales') AND regexp_matches(age_band_std, official))
-               OR (regexp_full_match(age_band_std, '[0-9]+') AND try_cast(age_band_std AS DOUBLE) <= last_year)
-           ) AS age_order
-    FROM labelled WHERE local_authority_label IS NOT NULL
+WITH labels AS (
+    SELECT DISTINCT local_authority_label FROM broadly_aged
+    WHERE local_authority_label IS NOT NULL AND age_order IS NOT NULL
 )
 SELECT local_authority_label, age_group, count(lmk_key) AS n_cert,
        count(lmk_key) / sum(count(lmk_key)) OVER (PARTITION BY local_authority_label) AS share
-FROM (FROM age_groups, (SELECT DISTINCT local_authority_label FROM grouped WHERE age_order IS NOT NULL))
-LEFT JOIN grouped USING (local_authority_label, age_order) GROUP BY local_authority_label, age_group
+FROM (FROM broad_age_groups, labels) LEFT JOIN broadly_aged USING (local_authority_label, age_order)
+GROUP BY local_authority_label, age_group

@@ -74,6 +74,19 @@ WITH periods (policy_period, period_order, first_year, last_year) AS (
                OVER (PARTITION BY local_authority, lodgement_year) END AS new_build_share
     FROM cleaned LEFT JOIN periods ON lodgement_year BETWEEN first_year AND last_year
     WHERE current_energy_efficiency BETWEEN 1 AND 100 AND potential_energy_efficiency BETWEEN 1 AND 100
+), broad_age_groups (age_group, age_order, official, last_year) AS (
+    VALUES ('Pre-1900', 1, 'before 1900', 1899), ('1900-1929', 2, '1900-1929', 1929),
+           ('1930-1949', 3, '1930-1949', 1949), ('1950-1966', 4, '1950-1966', 1966),
+           ('1967-1975', 5, '1967-1975', 1975), ('1976-1990', 6, '1976-1982|1983-1990', 1990),
+           ('1991-2002', 7, '1991-1995|1996-2002', 2002),
+           ('2003 onwards', 8, '2003-2006|2007-2011|2012-2021|2022 onwards', 'infinity'::DOUBLE)
+), broadly_aged AS (
+    SELECT *, (
+        SELECT min(age_order) FROM broad_age_groups
+        WHERE (contains(age_band_std, 'England and Wales') AND regexp_matches(age_band_std, official))
+           OR (regexp_full_match(age_band_std, '[0-9]+') AND try_cast(age_band_std AS DOUBLE) <= last_year)
+    ) AS age_order
+    FROM labelled
 ), csv_lines AS (
     SELECT archive_name,
            [lower(trim(name, '"' || chr(65279))) FOR name IN string_split(header_line, ',')] AS names,

@@ -16,8 +16,9 @@ from hearthstat.plans.archives import CORE_TABLE, write_core_table
 from hearthstat.plans.cleaning import CLEAN_TABLE, write_clean_table
 from hearthstat.plans.effects import write_panel_report
 from hearthstat.plans.exploration import write_exploratory_report
-from hearthstat.plans.model_table import MODEL_TABLE, write_model_table
+from hearthstat.plans.model_table import write_model_table
 from hearthstat.plans.quality import validate, write_quality_report, write_validation_reports
+from hearthstat.plans.register import MODEL_TABLE
 from hearthstat.plans.training import rank_all_models
 from hearthstat.plans.views import write_manifest
 from hearthstat.schema import MODEL

@@ -132,10 +132,8 @@ def rank_classifiers(workspace: Workspace, model: DataFrame) -> Ranking:
         lambda: fit_logistic(training_rows, BELOW_C),
     )
     models = {"logistic": logistic, "random_forest": forest, "boosting": boosting, "boosting_subsampled": subsampled}
-    tested = with_predictions(rows.where(_IS_TEST), models)
-    n_rows, board = run_together(
-        spark, rows.count, lambda: classification_leaderboard(tested, BELOW_C, dict.fromkeys(models, PROBABILITY_CUTOFF))
-    )
+    tested, cutoffs = with_predictions(rows.where(_IS_TEST), models), dict.fromkeys(models, PROBABILITY_CUTOFF)
+    n_rows, board = run_together(spark, rows.count, lambda: classification_leaderboard(tested, BELOW_C, cutoffs))
     board = board.select("model", F.lit(n_rows).cast("long").alias("n_rows"), *board.columns[1:])
     leaderboard = workspace.publish_report("models/classifiers", board, task="classification")
 

@@ -24,7 +24,6 @@ from hearthstat.schema import (
     DATE,
     DWELLING,
     KEY,
-    PERIOD,
     PERIOD_ORDER,
     PROPERTY_TYPE,
     SCORE,

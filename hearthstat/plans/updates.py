@@ -56,9 +56,8 @@ def _shares(entries: DataFrame) -> DataFrame:
 
 
 def _opening_shares(workspace: Workspace, register: DataFrame) -> DataFrame:
-    if workspace.current_version(OPENING_SHARES) is None:
-        workspace.write_table(OPENING_SHARES, _shares(register.withColumn("touched", F.lit(False))))
-    return workspace.read_table(OPENING_SHARES).frame
+    counted = _shares(register.withColumn("touched", F.lit(False)))
+    return (workspace.find_table(OPENING_SHARES) or workspace.write_table(OPENING_SHARES, counted)).frame
 
 
 def _record_corrections(workspace: Workspace, register: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -66,8 +65,8 @@ def _record_corrections(workspace: Workspace, register: DataFrame, deliveries: D
 
     Both kinds are in one table, so they change together or not at all.
     """
-    is_first_feed = workspace.current_version(SHARE_CORRECTIONS) is None
-    earlier = deliveries.limit(0) if is_first_feed else workspace.read_table(SHARE_CORRECTIONS).frame
+    stored = workspace.find_table(SHARE_CORRECTIONS)
+    earlier = stored.frame if stored else deliveries.limit(0)
     earlier_winners = earlier.where(F.col(KEY).isNotNull())
     new_keys = measure(deliveries.select(KEY).distinct().join(earlier_winners, KEY, "anti"))
     withdrawn = (

@@ -30,6 +30,7 @@ class Limit(NamedTuple):
 
 
 ROWS_PER_TASK = Limit("spark.hearthstat.rowsPerTask", 500_000)
+WINDOW_ROWS = Limit("spark.hearthstat.windowRows", 100_000)
 BROADCAST_ROWS = Limit("spark.hearthstat.broadcastRows", 500_000)
 INLINED_ROWS = Limit("spark.hearthstat.inlinedRows", 100)
 CELLS_PER_TASK = Limit("spark.hearthstat.cellsPerTask", 400_000)

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthstat.functions.columns import constant_array, first_match, holds
-from hearthstat.functions.csv_text import decimal_number, is_whole_record, present_text, raw_fields, unquote
+from hearthstat.functions.csv_text import decimal_number, field_text, is_whole_record, present_text, raw_fields, unquote
+from hearthstat.operators.joins import join_lookup
+from hearthstat.operators.sizing import measure, spread
 from hearthstat.schema import CERTIFICATE, NUMERIC_COLUMNS, ddl
 
 LOADED, EMPTY, NO_HEADER, BAD_QUOTE, FIELD_COUNT = "loaded", "empty", "no_header", "bad_quote", "field_count"
@@ -22,13 +22,6 @@ _DIALECT = {
 }
 
 
-def _typed_columns(text_of: Callable[[str], Column]) -> list[Column]:
-    return [
-        (decimal_number(text_of(name)) if name in NUMERIC_COLUMNS else text_of(name)).alias(name)
-        for name in CERTIFICATE
-    ]
-
-
 def classify_lines(lines: DataFrame, listing: DataFrame) -> DataFrame:
     """Give every line an ``outcome``: ``LOADED`` or the reason why not.
 
@@ -37,12 +30,11 @@ def classify_lines(lines: DataFrame, listing: DataFrame) -> DataFrame:
     """
     line, header = F.col("line_text"), F.ltrim("header_line", F.lit("\N{ZERO WIDTH NO-BREAK SPACE}"))
     names = F.transform(raw_fields(header), lambda name: F.lower(unquote(name)))
+    wanted = constant_array(CERTIFICATE, "string")
     layouts = listing.select("archive_name", names.alias("names")).select(
         "archive_name",
         F.array_size("names").alias("width"),
-        F.transform(
-            constant_array(CERTIFICATE, "string"), lambda name: (F.array_position("names", name) - 1).cast("int")
-        ).alias("positions"),
+        F.transform(wanted, lambda name: (F.array_position("names", name) - 1).cast("int")).alias("positions"),
     )
     outcome = first_match(
         [
@@ -52,11 +44,9 @@ def classify_lines(lines: DataFrame, listing: DataFrame) -> DataFrame:
             (F.array_size("fields") != F.col("width"), FIELD_COUNT),
         ]
     )
-    texts = F.transform(
-        F.transform("positions", lambda position: unquote(F.get("fields", position))), present_text
-    )
+    texts = F.transform("positions", lambda position: field_text(F.get("fields", position)))
     return (
-        lines.join(layouts, "archive_name", "left")
+        join_lookup(spread(lines), measure(layouts), ["archive_name"])
         .withColumn("fields", raw_fields(line))
         # A generator is a fence: later filters are not rewritten to cut the line into fields again.
         .withColumn("outcome", F.explode(F.array(outcome.otherwise(LOADED))))
@@ -66,9 +56,9 @@ def classify_lines(lines: DataFrame, listing: DataFrame) -> DataFrame:
 
 def loaded_certificates(classified: DataFrame) -> DataFrame:
     """The loaded lines as ``archive_name`` and the typed certificate columns."""
-    place = {name: position for position, name in enumerate(CERTIFICATE)}
-    loaded = classified.where(F.col("outcome") == LOADED)
-    return loaded.select("archive_name", *_typed_columns(lambda name: F.col("texts")[place[name]]))
+    texts = {name: F.col("texts")[place] for place, name in enumerate(CERTIFICATE)}
+    typed = [(decimal_number(text) if name in NUMERIC_COLUMNS else text).alias(name) for name, text in texts.items()]
+    return classified.where(F.col("outcome") == LOADED).select("archive_name", *typed)
 
 
 def rejected_lines(classified: DataFrame) -> DataFrame:
@@ -94,4 +84,5 @@ def read_csv_parts(spark: SparkSession, folder: str) -> DataFrame:
     """
     reader = spark.read.schema(ddl(dict.fromkeys(CERTIFICATE, "string")))
     text = reader.options(**_DIALECT, multiLine=True, enforceSchema=False).csv(folder)
-    return text.select(*_typed_columns(lambda name: present_text(F.col(name))))
+    readers = {name: decimal_number if name in NUMERIC_COLUMNS else present_text for name in CERTIFICATE}
+    return text.select(*(read(F.col(name)).alias(name) for name, read in readers.items()))

@@ -29,6 +29,7 @@ class Inputs:
 
     def table(self, name: str) -> DataFrame:
         """The table, with its declared schema; no job runs to infer one."""
+        self.require(name)
         return self.spark.read.schema(ddl(INPUT_TABLES[name])).parquet(self.path(name))
 
     def certificates(self) -> DataFrame:

@@ -51,7 +51,5 @@ class KeyedTable:
             self._workspace.write_table(self._recent, recent.frame.limit(0))
 
     def _recent_rows(self) -> StoredTable | None:
-        if self._workspace.current_version(self._recent) is None:
-            return None
-        recent = self._workspace.read_table(self._recent)
-        return recent if recent.rows else None
+        recent = self._workspace.find_table(self._recent)
+        return recent if recent and recent.rows else None

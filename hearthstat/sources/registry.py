@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hearthstat.functions.columns import strip
 from hearthstat.operators.running import with_position
-from hearthstat.operators.sizing import measure
+from hearthstat.operators.sizing import measure, spread
 
 log = logging.getLogger(__name__)
 
@@ -50,8 +50,8 @@ def history(lines: DataFrame) -> DataFrame:
     """The sound entries, numbered from the newest. Rejected lines are counted in a warning."""
     seen, sound = Observation(), F.col("timestamp_utc").isNotNull()
     rejects = [F.count_if(~sound).alias("count"), F.min(F.when(~sound, F.col("line_id"))).alias("first")]
-    entries = measure(parse_entries(lines).observe(seen, *rejects).where(sound))
+    entries = measure(parse_entries(spread(lines)).observe(seen, *rejects).where(sound))
     if seen.get["count"]:
         log.warning("Rejected %(count)d registry lines; the first is line %(first)d", seen.get)
-    numbered = with_position(entries, "position_no", [F.desc("timestamp_utc"), F.desc("line_id")])
+    numbered = with_position(entries, "position_no", [F.desc("timestamp_utc"), F.desc("line_id")], use_all_cores=True)
     return numbered.select("line_id", "position_no", *entries.frame.columns[1:])

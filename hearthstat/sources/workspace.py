@@ -116,6 +116,9 @@ class Workspace:
         facts, path = self.read_json(f"{place}/{_COMPLETE}"), self.folder.path(place)
         return StoredTable(self.spark.read.schema(facts["schema"]).parquet(path), path, facts)
 
+    def find_table(self, name: str) -> StoredTable | None:
+        return self.read_table(name) if self.current_version(name) else None
+
     def publish_table(self, name: str, rows: DataFrame, kind: str = "dataset", **metadata: Any) -> StoredTable:
         """Store a table, and register it with a digest of its content."""
         stored = self.write_table(name, rows, digest=content_digest(rows.columns))

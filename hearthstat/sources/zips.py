@@ -21,6 +21,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthstat.operators.joins import join_lookup
+from hearthstat.operators.sizing import measure, spread
 from hearthstat.session import ship_library
 
 MEMBER = "certificates.csv"
@@ -72,7 +74,8 @@ def unpack(downloads: DataFrame, target: str) -> DataFrame:
     or a retried task does no work twice.
     """
     ship_library(downloads.sparkSession)
-    return downloads.select("archive_name", "zip_bytes").mapInPandas(partial(_unpack_all, target), OUTCOME_SCHEMA)
+    archives = spread(downloads.select("archive_name", "zip_bytes"))
+    return archives.mapInPandas(partial(_unpack_all, target), OUTCOME_SCHEMA)
 
 
 def folder_name(archive_name: str) -> str:
@@ -151,5 +154,5 @@ def unpacked_lines(outcomes: DataFrame, target: str) -> DataFrame:
     lines = outcomes.sparkSession.read.option("recursiveFileLookup", True).text(target)
     csv_path = F.substring_index("_metadata.file_path", "/", -2)
     located = lines.select(csv_path.alias("csv_path"), F.col("value").alias("line_text"))
-    known = located.join(outcomes.select("csv_path", "archive_name", "header_line"), "csv_path")
+    known = join_lookup(located, measure(outcomes.select("csv_path", "archive_name", "header_line")), ["csv_path"])
     return known.where(F.col("line_text") != F.col("header_line")).select("archive_name", "line_text")

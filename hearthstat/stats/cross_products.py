@@ -7,7 +7,7 @@ model is fitted on all rows at the price of one scan.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import combinations, combinations_with_replacement
@@ -15,11 +15,13 @@ from typing import Any, NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthstat.functions.columns import constant_array, position_in, sum_of
+from hearthstat.functions.columns import position_in
 from hearthstat.operators.sizing import TooLargeError
+from hearthstat.session import ship_library
 
 MAX_SUMS = 3_000_000
 MAX_MATRIX_ENTRIES = 100_000_000
@@ -52,6 +54,11 @@ class CrossProducts:
     def total(self) -> np.ndarray:
         return self.matrices.sum(axis=0)
 
+    @cached_property
+    def means(self) -> np.ndarray:
+        """The mean of each term in each group."""
+        return self.matrices[:, 0] / self.matrices[:, :1, 0]
+
     @cached_property
     def index(self) -> dict[Term, int]:
         return {term: place for place, term in enumerate(self.terms)}
@@ -159,41 +166,40 @@ def _assemble(
     return CrossProducts(group_by, list(groups), terms, upper + np.triu(upper, 1).mT)
 
 
-class RowForms:
-    """Expressions that apply fitted weights to each row, for the errors that need a second scan."""
-
-    def __init__(self, products: CrossProducts):
-        self._products = products
-        self._variables = list(dict.fromkeys(term.variable for term in products.terms))
-        self._factors = [name for name in self._variables if Term(name) not in products.index]
-
-    def prepare(self, rows: DataFrame) -> DataFrame:
-        """Look every label up once. The forms apply to the rows that this returns."""
-        labels = {name: [str(level) for level in self._products.levels(name)] for name in self._factors}
-        return rows.withColumns(
-            {f"_level_{name}": position_in(F.col(name).cast("string"), labels[name]) - 1 for name in labels}
-        )
-
-    def linear(self, weights: np.ndarray) -> Column:
-        """x'w, where x is the row's vector of terms."""
-        return sum_of(self._pick(weights[self._products.columns(name)], name) for name in self._variables)
-
-    def quadratic(self, matrix: np.ndarray) -> Column:
-        """x'Mx for a symmetric M."""
-        columns = self._products.columns
-        return sum_of(
-            self._pick(matrix[np.ix_(columns(a), columns(b))] * (1 if a == b else 2), a, b)
-            for a, b in combinations_with_replacement(self._variables, 2)
-        )
-
-    def _pick(self, block: np.ndarray, *variables: str) -> Column:
-        """The entry of the block at the row's levels, times the row's numbers. One axis per variable."""
-        if not block.any():
-            return F.lit(0.0)
-        place = F.lit(0)
-        for name, size in zip(variables, block.shape):
-            place = place * size + F.col(f"_level_{name}") if name in self._factors else place
-        value = constant_array(block.ravel().tolist(), "double")[place]
-        for name in variables:
-            value = value if name in (*self._factors, INTERCEPT.variable) else value * F.col(name).cast("double")
-        return value
+def sum_over_rows(
+    rows: DataFrame, products: CrossProducts, compute: Callable[[np.ndarray], np.ndarray], within_groups: bool = False
+) -> np.ndarray:
+    """Scan the rows of ``products`` again, and add up the array that ``compute`` makes of each batch, flattened.
+
+    ``compute`` gets one row of terms per input row. With ``within_groups`` these are differences from the
+    means of the row's group, which must have a single key.
+    """
+    ship_library(rows.sparkSession)
+    numbers = [term.variable for term in products.terms[1:] if term.level is None]
+    factors = list(dict.fromkeys(term.variable for term in products.terms if term.level is not None))
+
+    def place(column: str, labels: Sequence, first: int) -> Column:
+        return (position_in(F.col(column).cast("string"), list(map(str, labels))) + (first - 1)).alias(column)
+
+    columns = [place(factor, products.levels(factor), products.columns(factor)[0]) for factor in factors]
+    columns += [F.col(name).cast("double") for name in numbers]
+    width, means = len(products.terms), None
+    if within_groups:
+        columns.append(place(*products.keys, [name for (name,) in products.groups], 0))
+        means = products.means
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(0)
+        for batch in batches:
+            x, each_row = np.zeros((batch.num_rows, width)), np.arange(batch.num_rows)
+            for column in (0, *(batch[factor].to_numpy() for factor in factors)):
+                x[each_row, column] = 1.0
+            for column, name in enumerate(numbers, width - len(numbers)):
+                x[:, column] = batch[name].to_numpy()
+            if means is not None:
+                x -= means[batch[-1].to_numpy()]
+            total = compute(x).ravel() + (total if total.size else 0.0)
+        yield pa.record_batch({"place": np.arange(total.size), "value": total})
+
+    sums = rows.select(*columns).mapInArrow(add_up, "place bigint, value double").groupBy("place").agg(F.sum("value"))
+    return sums.toArrow().sort_by("place")[1].to_numpy()

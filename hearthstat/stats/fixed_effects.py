@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import product
 from typing import Any
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from hearthstat.functions.columns import constant_array, position_in
-from hearthstat.stats.cross_products import CrossProducts, RowForms, Term
+from hearthstat.stats.cross_products import CrossProducts, Term, sum_over_rows
 from hearthstat.stats.group_tests import quotient
 from hearthstat.stats.least_squares import REDUNDANT, Basis
 
@@ -32,9 +31,7 @@ class FixedEffects:
         self.base = min(products.levels(factor), default=None) if base is None else base
         self.levels = [level for level in products.levels(factor) if level != self.base]
 
-        sums = products.matrices[:, 0]
-        self._means = sums / sums[:, :1]
-        self._within = products.matrices - sums[:, :, None] * self._means[:, None, :]
+        self._within = products.matrices - products.matrices[:, :, :1] * products.means[:, None, :]
         constant = np.einsum("gii->i", self._within) <= REDUNDANT * np.diag(products.total)
         self._within[:, constant, :] = self._within[:, :, constant] = 0.0
 
@@ -98,27 +95,13 @@ class FixedEffects:
         effects = shifts[:, column] - weights[column]
         return float(np.mean(np.abs(effects) >= _TIE * observed * np.linalg.norm(influence, axis=1)))
 
-    def robust_errors(self, rows: DataFrame, group: str, outcomes: Sequence[str]) -> dict[tuple[str, Any], float]:
+    def robust_errors(self, rows: DataFrame, outcomes: Sequence[str]) -> dict[tuple[str, Any], float]:
         """White's row-level error of every effect, scaled by n/(n-k), from a second scan."""
         levels = list(filter(self._identified, self.levels))
-        errors = {(outcome, level): math.nan for outcome in outcomes for level in self.levels}
+        errors = dict.fromkeys(product(outcomes, self.levels), math.nan)
         if not levels:
             return errors
-        forms = RowForms(self._products)
-
-        def within_group(weights: np.ndarray) -> Column:
-            group_means = constant_array((self._means @ weights).tolist(), "double")
-            return forms.linear(weights) - F.element_at(group_means, F.col("_group"))
-
-        group_names = [name for (name,) in self._products.groups]
-        parts = forms.prepare(rows.withColumn("_group", position_in(group, group_names))).select(
-            F.array(*(within_group(self._residual_weights(outcome)) for outcome in outcomes)).alias("residual"),
-            F.array(*(within_group(self._basis.inverse[self._column(level)]) for level in levels)).alias("pull"),
-        )
-        sums = {
-            (outcome, level): F.expr(f"sum(residual[{i}] * residual[{i}] * pull[{j}] * pull[{j}])")
-            for i, outcome in enumerate(outcomes)
-            for j, level in enumerate(levels)
-        }
-        scale = quotient(self.n, self.residual_df)
-        return errors | {key: math.sqrt(scale * total) for key, total in zip(sums, parts.agg(*sums.values()).first())}
+        residuals = np.column_stack([self._residual_weights(outcome) for outcome in outcomes])
+        pulls = self._basis.inverse[:, [self._column(level) for level in levels]]
+        sums = sum_over_rows(rows, self._products, lambda x: (x @ residuals).T ** 2 @ (x @ pulls) ** 2, True)
+        return errors | dict(zip(product(outcomes, levels), np.sqrt(sums * quotient(self.n, self.residual_df))))

@@ -8,14 +8,13 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from hearthstat.stats.cross_products import CrossProducts, RowForms, Term, cross_products
+from hearthstat.stats.cross_products import CrossProducts, Term, sum_over_rows
 
 # A column is redundant if the earlier ones explain all but this fraction of its sum of squares.
 REDUNDANT = 1e-10
 _NOISE_PER_ROW = 1e-14
-_FULL_LEVERAGE = 1 - 1e-9
+_NO_FREEDOM = 1e-9
 
 
 @dataclass(frozen=True)
@@ -67,7 +66,6 @@ class LeastSquares:
 
     def __init__(self, products: CrossProducts, outcome: str, factors: Sequence[str], numbers: Sequence[str]):
         self.products = products
-        self._factors, self._numbers = factors, numbers
         self.outcome = products.index[Term(outcome)]
         self.columns = products.design(*factors, *numbers)
         self.basis = Basis.of(products.total, self.columns)
@@ -98,18 +96,15 @@ class LeastSquares:
         """
         if not self.products.n:
             return self.basis.inverse
-        forms = RowForms(self.products)
-        measured = forms.prepare(rows).withColumns(
-            {
-                "_residual": forms.linear(self.basis.residual_weights(self.outcome)),
-                "_leverage": forms.quadratic(self.basis.inverse),
-            }
-        )
-        left_out = F.col("_residual") / (1 - F.col("_leverage"))
-        weight = F.when(F.col("_leverage") < _FULL_LEVERAGE, F.pow(left_out, 2)).otherwise(0.0)
-        weighted = cross_products(measured.withColumn("_weight", weight), self._factors, self._numbers, weight="_weight")
-        bread = self.basis.inverse[:, [self.products.index[term] for term in weighted.terms]]
-        return bread @ weighted.total @ bread.T
+        bread, weights = self.basis.inverse, self.basis.residual_weights(self.outcome)
+
+        def squared_influence(x: np.ndarray) -> np.ndarray:
+            pull = x @ bread
+            freedom = 1 - np.einsum("ij,ij->i", pull, x)
+            pull *= np.divide(x @ weights, freedom, out=np.zeros(len(x)), where=freedom > _NO_FREEDOM)[:, None]
+            return pull.T @ pull
+
+        return sum_over_rows(rows, self.products, squared_influence).reshape(bread.shape)
 
 
 def gaussian_log_likelihood(residual_squares: float, df: int) -> float:

@@ -39,6 +39,7 @@ from hearthstat.schema import (
 from hearthstat.sources.inputs import Inputs
 from hearthstat.sources.keyed import KeyedTable
 from hearthstat.sources.workspace import Workspace
+from hearthstat.streaming.repeats import drop_repeats
 from hearthstat.streaming.sinks import append_to_table, store_batches
 
 FEED = "certificate_feed"
@@ -80,7 +81,7 @@ def stream_latest_certificates(
     feed = Inputs(spark, data_dir).stream(FEED, files_per_batch)
     deliveries = feed.select(KEY, "delivery_id", "received_at", AUTHORITY, DATE, SCORE, AREA)
     history = F.min("received_at").alias("first_received_at"), F.count("*").alias("n_deliveries")
-    latest = greatest_per_key(deliveries.dropDuplicates(["delivery_id"]), KEY, DELIVERY_ORDER, *history)
+    latest = greatest_per_key(drop_repeats(deliveries, "delivery_id"), KEY, DELIVERY_ORDER, *history)
 
     workspace = Workspace(spark, output_dir)
     table = KeyedTable(workspace, LATEST_DELIVERIES, KEY)
@@ -90,9 +91,8 @@ def stream_latest_certificates(
 
 def _keep_summary(summary: DataFrame, workspace: Workspace, name: str, every: str | None) -> DataFrame:
     store_batches(summary, workspace, name, every, "complete", partial(workspace.write_table, name))
-    if workspace.current_version(name) is None:
-        return small_frame(workspace.spark, [], summary.schema)
-    return workspace.read_table(name).frame
+    stored = workspace.find_table(name)
+    return stored.frame if stored else small_frame(workspace.spark, [], summary.schema)
 
 
 @job
@@ -106,7 +106,7 @@ def stream_yearly_trends(
     """Keep the yearly score and CO2 trend of the deliveries current. A delivery that is repeated counts once."""
     feed = Inputs(spark, data_dir).stream(FEED, files_per_batch)
     dated = derive(feed.where(plausible(SCORE, CO2)), YEAR, BELOW_C).dropna(subset=YEAR)
-    deliveries = dated.select("delivery_id", YEAR, SCORE, CO2, BELOW_C).dropDuplicates(["delivery_id"])
+    deliveries = drop_repeats(dated.select("delivery_id", YEAR, SCORE, CO2, BELOW_C), "delivery_id")
     trends = deliveries.groupBy(YEAR).agg(n_cert(), mean_score(), mean_co2(), below_c_share())
     return _keep_summary(trends, Workspace(spark, output_dir), YEARLY_TRENDS, every)
 

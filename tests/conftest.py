@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from hearthstat.session import BROADCAST_ROWS, CELLS_PER_TASK, INLINED_ROWS, ROWS_PER_TASK, build_session
+from hearthstat.session import BROADCAST_ROWS, CELLS_PER_TASK, INLINED_ROWS, ROWS_PER_TASK, WINDOW_ROWS, build_session
 from tests import made_up
 from tests.comparing import settings
 
@@ -60,6 +60,6 @@ def output(tmp_path):
 @pytest.fixture
 def as_if_huge(spark):
     """Lowers the size limits, so that small tables take the ways that are meant for very large ones."""
-    limits = {ROWS_PER_TASK: 100, BROADCAST_ROWS: 2, INLINED_ROWS: 1, CELLS_PER_TASK: 300}
+    limits = {ROWS_PER_TASK: 100, WINDOW_ROWS: 5, BROADCAST_ROWS: 2, INLINED_ROWS: 1, CELLS_PER_TASK: 300}
     with settings(spark, {limit.setting: value for limit, value in limits.items()}):
         yield

@@ -162,9 +162,9 @@ def _archives(rows, chance):
         "domestic-2020.zip": ["total_floor_area", "lmk_key", "tenure"],
     }
     listing = [(name, 100, ",".join(columns).upper()) for name, columns in layouts.items()]
-    other_names = ["domestic-2025-11.zip", "domestic-0.zip", "domestic-0007.x.zip", "domestic-20251.zip", "domestic-.zip"]
+    other_names = ["domestic-2025-11.zip", "domestic-0.zip", "domestic-0007.x.zip", "domestic-20251.zip"]
     other_names += ["Domestic-2019.zip", "non-domestic-2019.zip", "domestic-2019.zip.part", "domestic-Z2.zip"]
-    listing += [(name, None, None) for name in [*other_names, "domestic-Z2-.zip", "domestic-２０１９.zip"]]
+    listing += [(name, None, None) for name in [*other_names, "domestic-.zip", "domestic-Z2-.zip", "domestic-２０１９.zip"]]
 
     lines = []
     for row in rows:

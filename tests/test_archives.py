@@ -70,7 +70,8 @@ def test_a_changed_download_is_unpacked_again(spark, downloads_dir, tables, outp
 
 
 def test_downloads_are_loaded_under_their_own_names(spark, downloads_dir):
-    loaded = archives.load_downloaded_archives(spark, downloads_dir).select("archive_name", "lmk_key", "total_floor_area")
+    loaded = archives.load_downloaded_archives(spark, downloads_dir)
+    loaded = loaded.select("archive_name", "lmk_key", "total_floor_area")
     sound = [name for name, (_, status) in DOWNLOADS.items() if status == "ok"]
     assert_same_rows(rows_of(loaded), [(name, *row) for name in sound for row in (("007", 55.5), ("b", None))])
 

@@ -93,7 +93,8 @@ def expected_output(model, slots, known):
         elif model.feature_of(split) in known:
             right = float(goes_right(model.encoding, slots, split))
         else:
-            right = model.cover[tree, first + half : first + width].sum() / model.cover[tree, first : first + width].sum()
+            cover = model.cover[tree, first : first + width]
+            right = cover[half:].sum() / cover.sum()
         left_value = descend(tree, 2 * node + 1, first, half)
         return (1 - right) * left_value + right * descend(tree, 2 * node + 2, first + half, half)
 

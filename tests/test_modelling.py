@@ -162,7 +162,8 @@ def test_classifiers(spark, sample_dir, output):
     assert (best.n_rows, best.tp, best.tn) == (n_rows, (flagged & test.below_c).sum(), (~flagged & ~test.below_c).sum())
     assert best.roc_auc == approx(auc(test.below_c, test.predicted))
     assert sum(int(row["n_rows"]) for row in report(output, "models/best_classifier/confusion_matrix")) == len(test)
-    curve = Workspace(spark, output).read_table("tables/best_classifier_roc_points").frame.orderBy("point_no").toPandas()
+    points = Workspace(spark, output).read_table("tables/best_classifier_roc_points").frame
+    curve = points.orderBy("point_no").toPandas()
     assert np.trapezoid(curve.tpr, curve.fpr) == approx(best.roc_auc)
 
 

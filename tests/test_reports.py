@@ -36,6 +36,10 @@ def test_each_table_can_be_built_from_the_stored_one_before(spark, awkward_dir,
     assert_matches_sql(trend, awkward_dir, statement(views.yearly_trends_view))
     assert trend.collect() == sorted(trend.collect())
 
+    fuels = distributions.co2_boxplot_by_fuel(spark, output).select("main_fuel_std", "n_cert", "median")
+    in_region = "SELECT main_fuel_std, count(*), median(co2_emissions_current) FROM model_table GROUP BY ALL"
+    assert_same_rows(rows_of(fuels), fetch_rows(awkward_dir, in_region))
+
 
 @pytest.mark.parametrize("job", [model_table.build_features, views.yearly_trends_view, views.period_summary_view])
 def test_a_missing_input_is_named(spark, tmp_path, job):
@@ -81,7 +85,8 @@ def test_verdicts_and_manifest_are_registered(spark, tables, output):
 
 
 def test_validation_names_absent_columns(spark, awkward_dir):
-    verdict = quality.validate(Inputs(spark, awkward_dir).certificates().drop("total_floor_area", "tenure"), CERTIFICATE)
+    incomplete = Inputs(spark, awkward_dir).certificates().drop("total_floor_area", "tenure")
+    verdict = quality.validate(incomplete, CERTIFICATE)
     assert verdict.issues[0] == "Required columns are absent: tenure, total_floor_area"
     assert list(verdict.violations) == ["year_range", "efficiency_bounds", "co2_bounds"]
 
@@ -103,7 +108,8 @@ def test_a_digest_follows_content_only(spark):
     rows = [("a", None), ("b", "c")]
     variants = [rows, rows[::-1], [("a", ""), ("b", "c")], [(None, "a"), ("b", "c")], [("a", "c"), ("b", None)]]
     variants += [rows[:1], rows + rows[:1], rows + [("x", "y")] * 2, [("a", None), ("bc", "")], rows + [(None, None)]]
-    table = spark.createDataFrame([(n, *row) for n, each in enumerate(variants) for row in each], "n int, a string, b string")
+    numbered = [(n, *row) for n, variant in enumerate(variants) for row in variant]
+    table = spark.createDataFrame(numbered, "n int, a string, b string")
     digests = dict(table.groupBy("n").agg(content_digest(["a", "b"])).collect())
     assert digests[0] == digests[1] and len(set(digests.values())) == len(variants) - 1
     assert len(bytes.fromhex(digests[0])) == 32
@@ -143,5 +149,6 @@ def test_sketched_counts_ignore_repeats_and_layout(spark, tmp_path):
     estimates = []
     for name, rows in {"once": keys.coalesce(1), "twice": keys.union(keys).repartition(5)}.items():
         rows.write.parquet(str(tmp_path / name / "certificates.parquet"))
-        estimates.append(sorted(distributions.approx_distinct_dwellings(spark, tmp_path / name).drop("n_rows").collect()))
+        counted = distributions.approx_distinct_dwellings(spark, tmp_path / name)
+        estimates.append(sorted(counted.drop("n_rows").collect()))
     assert estimates[0] == estimates[1] == [(period, approx(90_000, rel=0.03), 0) for period in ("All", "Other")]

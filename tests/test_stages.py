@@ -93,7 +93,8 @@ def test_the_command_line(spark, awkward_dir, tmp_path, output, capsys):
     assert "results/random_sample/v000001" in run("history", "--output", output)
 
     home = made_up.certificate()
-    (tmp_path / "one.zip").write_bytes(made_up.zipped({"certificates.csv": f"{','.join(home)}\n{made_up.csv_line(home.values())}"}))
+    text = f"{made_up.csv_line(home)}\n{made_up.csv_line(home.values())}"
+    (tmp_path / "one.zip").write_bytes(made_up.zipped({"certificates.csv": text}))
     assert "one.zip" in run("load", "--downloads", tmp_path, "--output", output)
     assert "done" in run("run", "--data", awkward_dir, "--output", output, "--stage", "clean", "--stage", "features")
     assert "2010" in run("job", "yearly_trends_view", "--data", output)

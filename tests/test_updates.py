@@ -48,8 +48,9 @@ def test_a_failed_update_leaves_the_earlier_state(spark, output):
     table = KeyedTable(Workspace(spark, output), "table", "id")
     table.create(spark.range(3).withColumn("value", F.lit("first")))
     table.put(spark.range(2, 4).withColumn("value", F.lit("second")))
+    fails_at_the_end = F.when(F.col("id") < 8, "third").otherwise(F.raise_error("stopped"))
     with pytest.raises(Exception, match="stopped"):
-        table.put(spark.range(9).withColumn("value", F.when(F.col("id") < 8, "third").otherwise(F.raise_error("stopped"))))
+        table.put(spark.range(9).withColumn("value", fails_at_the_end))
     assert sorted(table.read().collect()) == [(0, "first"), (1, "first"), (2, "second"), (3, "second")]
     assert len(list((output / "table").iterdir())) == 1
 
