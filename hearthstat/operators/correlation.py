@@ -9,26 +9,29 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from hearthstat.operators.sizing import small_frame
 from hearthstat.session import ship_library
 
 # Correlations this close to 1 in size are exact ones that rounding has moved.
 _PERFECT = 1 - 1e-12
-_SIDE = "struct<mean: double, squares: double, low: double, high: double>"
-_MOMENTS = f"var_a string, var_b string, n bigint, a {_SIDE}, b {_SIDE}, products double"
+_SIDE = pa.struct(dict.fromkeys(("mean", "squares", "low", "high"), pa.float64()))
+_MOMENTS = pa.schema(
+    {"var_a": pa.string(), "var_b": pa.string(), "n": pa.int64(), "a": _SIDE, "b": _SIDE, "products": pa.float64()}
+)
 
 
 def correlations(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """One row per pair of columns: var_a, var_b, the n_pairs rows where both are finite, and their r.
 
     ``r`` is null where either side is constant. Each batch of rows is reduced to its moments, which Spark then
-    pools. Dozens of ``corr`` aggregates would be too wide for Spark to compile, and ten times slower.
+    pools. Dozens of ``corr`` aggregates would be too wide for Spark to compile, and several times slower.
     """
     spark = rows.sparkSession
     ship_library(spark)
     values = rows.select(*(F.col(name).cast("double") for name in sorted({name for pair in pairs for name in pair})))
-    moments = values.mapInArrow(partial(_moments, pairs), _MOMENTS)
+    moments = values.mapInArrow(partial(_moments, pairs), from_arrow_schema(_MOMENTS))
     listed = moments.unionByName(small_frame(spark, pairs, "var_a string, var_b string"), allowMissingColumns=True)
 
     def scatter(inside: str, left: str, right: str) -> Column:
@@ -53,8 +56,7 @@ def _moments(pairs: Sequence[tuple[str, str]], batches: Iterator[pa.RecordBatch]
             if both.any():
                 (x, side_a), (y, side_b) = _centred(values[a][both]), _centred(values[b][both])
                 found.append({"var_a": a, "var_b": b, "n": len(x), "a": side_a, "b": side_b, "products": x @ y})
-        if found:
-            yield pa.RecordBatch.from_pylist(found)
+        yield pa.RecordBatch.from_pylist(found, _MOMENTS)
 
 
 def _centred(values: np.ndarray) -> tuple[np.ndarray, dict[str, float]]:

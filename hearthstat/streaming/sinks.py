@@ -4,18 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from hearthstat.sources.workspace import Workspace
 
-# No delivery is ever too late to count, so state grows with the feed. RocksDB keeps it off the heap.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def append_to_table(rows: DataFrame, workspace: Workspace, name: str, every: str | None) -> DataFrame:
@@ -35,17 +29,29 @@ def store_batches(
     _run(rows.writeStream.outputMode(mode).foreachBatch(lambda batch, _: store(batch)), workspace, name, every)
 
 
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """How to keep a stream's state, as far as the session does not say so itself."""
+    # No delivery is ever too late to count, so state grows with the feed. RocksDB keeps it off the heap.
+    settings = {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKS_DB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    if spark.sparkContext.master.startswith("local"):
+        # Every partition opens a store in every batch, and one machine has no use for Spark's 200.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+
+
 def _run(writer: DataStreamWriter, workspace: Workspace, name: str, every: str | None) -> None:
     """Process what has arrived and return or, with ``every``, look for new files at that interval until stopped."""
     writer = writer.option("checkpointLocation", workspace.folder.path(f"checkpoints/{name}"))
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
 
     # A stream copies the session's settings as it starts, so ours need not outlast that moment.
-    conf = workspace.spark.conf
-    borrowed = [setting for setting in _STATE_ON_DISK if conf.get(setting, None) is None]
+    conf, borrowed = workspace.spark.conf, _state_settings(workspace.spark)
     try:
-        for setting in borrowed:
-            conf.set(setting, _STATE_ON_DISK[setting])
+        for setting, value in borrowed.items():
+            conf.set(setting, value)
         query = writer.start()
     finally:
         for setting in borrowed:
