@@ -27,6 +27,8 @@ MOMENTUM_DECAY, VARIANCE_DECAY = 0.9, 0.999
 # Training stops after this many epochs in a row that raise the held-back R² by less than the tolerance.
 PATIENCE, TOLERANCE = 10, 1e-4
 _ROWS_AT_ONCE = 4_096
+# The most rows that one visit to a cell stands for, in mean cell sizes.
+_HEAVIEST_VISIT = 4
 
 
 class NetworkSettings(NamedTuple):
@@ -119,9 +121,11 @@ def _train(
 def _epoch(network: Network, l2_penalty: float, state: np.ndarray, epoch: int, block: Block) -> np.ndarray:
     """Adam's state (parameters, two moments, step count) after one epoch, times the block's training rows."""
     n, total = block["n"] - block["n_held"], block["total"] - block["total_held"]
-    order = np.random.default_rng([SEED, epoch, block["number"]]).permutation(np.flatnonzero(n))
     targets = ((total / n.clip(1) - network.target_mean) / network.target_scale).astype(np.float32)
-    shares = (n * len(order) / max(n.sum(), 1) / BATCH_CELLS).astype(np.float32)
+    # A cell of very many rows would swamp the one step that meets it, so it is visited several times instead.
+    visits = np.ceil(n / (_HEAVIEST_VISIT * block["n"].mean())).astype(int)
+    order = np.random.default_rng([SEED, epoch, block["number"]]).permutation(np.arange(len(n)).repeat(visits))
+    shares = (n / visits.clip(1) * len(order) / max(n.sum(), 1) / BATCH_CELLS).astype(np.float32)
 
     parameters, momentum, variance = state[:-1].astype(np.float32).reshape(3, -1)
     gradient, step = np.zeros_like(parameters), float(state[-1])

@@ -28,7 +28,7 @@ def classify_lines(lines: DataFrame, listing: DataFrame) -> DataFrame:
     A loaded line also has ``texts``: its certificate fields in the declared order, null where missing.
     Each header is turned into field positions once, so lines of all layouts are read in the same pass.
     """
-    line, header = F.col("line_text"), F.ltrim("header_line", F.lit("\N{ZERO WIDTH NO-BREAK SPACE}"))
+    line, header = F.col("line_text"), F.btrim("header_line", F.lit("\N{ZERO WIDTH NO-BREAK SPACE}"))
     names = F.transform(raw_fields(header), lambda name: F.lower(unquote(name)))
     wanted = constant_array(CERTIFICATE, "string")
     layouts = listing.select("archive_name", names.alias("names")).select(

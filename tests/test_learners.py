@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 from pytest import approx
 
 from hearthstat.ml.boosting import NO_SPLIT, Boosting, fit_boosted, goes_right, slots_of
@@ -167,6 +168,13 @@ def test_flexible_models_beat_the_linear_one_and_survive_saving(spark, frame, ou
     assert before[list(models)].to_numpy().tolist() == after[list(models)].to_numpy().tolist()
 
 
+def test_very_many_copies_of_one_row_do_not_unsettle_a_network(frame):
+    copies = frame.where("id = 2").withColumn("id", F.explode(F.sequence(F.lit(1), F.lit(2_400))))
+    plain, crowded = (fit_networks(training_set(rows), [NetworkSettings()])[0] for rows in (frame, frame.union(copies)))
+    errors = held_out_rmse(frame, plain=plain, crowded=crowded)
+    assert errors["crowded"] < 1.05 * errors["plain"]
+
+
 def test_a_network_learns_over_many_blocks(frame, as_if_huge):
     short, longer = fit_networks(training_set(frame), [NetworkSettings(max_epochs=epochs) for epochs in (1, 25)])
     errors = held_out_rmse(frame, short=short, longer=longer)
