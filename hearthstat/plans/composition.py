@@ -15,6 +15,7 @@ from hearthstat.plans import job
 from hearthstat.plans.register import all_periods, register_rows
 from hearthstat.rules import PROFILE_AGE_GROUPS, RATINGS, REPORT_AGE_GROUPS
 from hearthstat.schema import AGE, AUTHORITY_LABEL, FUEL, PERIOD, PERIOD_ORDER, RATING, YEAR
+from hearthstat.sources.workspace import Workspace
 
 _PROFILE_GROUPS = [span.label for span in PROFILE_AGE_GROUPS]
 
@@ -61,22 +62,34 @@ def rating_by_age_group(spark: SparkSession, data_dir: str) -> DataFrame:
     return _cross_with_age(register_rows(spark, data_dir, AGE), _PROFILE_GROUPS, profile_age_group())
 
 
-@job
-def rating_mix_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each policy period's certificates by energy band, in percent. ``rating_mix_long`` is the long form."""
+def _rating_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     rated = _rated(register_rows(spark, data_dir, YEAR, PERIOD))
     percentages = [
         (F.count_if(F.col("rating") == rating) * 100.0 / F.count("*")).alias(f"pct_{rating.lower()}")
         for rating in RATINGS
     ]
-    return fill_groups(all_periods(spark), rated.groupBy(PERIOD).agg(n_cert(), *percentages), [PERIOD], ["n_cert"])
+    found = rated.groupBy(PERIOD).agg(n_cert(), *percentages)
+    return fill_groups(all_periods(spark), found, [PERIOD], ["n_cert"]).orderBy(PERIOD_ORDER)
+
+
+def _in_long_form(mix: DataFrame) -> DataFrame:
+    bands = [F.col(f"pct_{rating.lower()}").alias(rating) for rating in RATINGS]
+    return mix.unpivot([PERIOD, PERIOD_ORDER], bands, "rating", "pct")
+
+
+@job
+def rating_mix_by_period(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each policy period's certificates by energy band, in percent. Writes the table in wide and in long form."""
+    with Workspace(spark, output_dir) as workspace:
+        mix = workspace.publish_report("exploration/rating_mix", _rating_mix(spark, data_dir))
+        workspace.publish_report("exploration/rating_mix_long", _in_long_form(mix))
+    return mix
 
 
 @job
 def rating_mix_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rating mix with one row per policy period and energy band, as stacked bar charts take it."""
-    bands = [F.col(f"pct_{rating.lower()}").alias(rating) for rating in RATINGS]
-    return rating_mix_by_period(spark, data_dir).unpivot([PERIOD, PERIOD_ORDER], bands, "rating", "pct")
+    return _in_long_form(_rating_mix(spark, data_dir))
 
 
 @job

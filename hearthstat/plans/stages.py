@@ -56,6 +56,7 @@ def _merge(workspace: Workspace, inputs: Inputs) -> RowCounts:
         certificates, lines, listing = map(inputs.table, _RAW_TABLES)
         write = partial(write_core_table, workspace, lines, listing, merged_earlier=certificates)
         core, *counts = run_together(inputs.spark, write, certificates.count, lines.count)
+        workspace.register("dataset", core.path, None, stage="merge", rows=core.rows)
         return sum(counts), core.rows
 
     return _run_once(workspace, "merge", inputs.fingerprint(*_RAW_TABLES), work)
@@ -65,7 +66,9 @@ def _clean(workspace: Workspace, inputs: Inputs) -> RowCounts:
     core = workspace.read_table(CORE_TABLE)
 
     def work() -> RowCounts:
-        return core.rows, write_clean_table(workspace, core.frame, inputs).rows
+        cleaned = write_clean_table(workspace, core.frame, inputs)
+        workspace.register("dataset", cleaned.path, None, stage="clean", rows=cleaned.rows)
+        return core.rows, cleaned.rows
 
     return _run_once(workspace, "clean", f"{workspace.relative(core.path)} {inputs.fingerprint(*_LOOKUP_TABLES)}", work)
 

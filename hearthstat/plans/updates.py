@@ -15,7 +15,7 @@ from hearthstat.schema import CERTIFICATE, DELIVERY_ORDER, KEY, NEW_BUILD_SHARE,
 from hearthstat.session import run_together
 from hearthstat.sources.inputs import Inputs
 from hearthstat.sources.keyed import KeyedTable
-from hearthstat.sources.workspace import Workspace
+from hearthstat.sources.workspace import StoredTable, Workspace
 
 REGISTER_TABLE = "tables/register"
 OPENING_SHARES = "tables/new_build_share_before_feed"
@@ -60,26 +60,26 @@ def _opening_shares(workspace: Workspace, register: DataFrame) -> DataFrame:
     return (workspace.find_table(OPENING_SHARES) or workspace.write_table(OPENING_SHARES, counted)).frame
 
 
-def _record_corrections(workspace: Workspace, register: DataFrame, deliveries: DataFrame) -> DataFrame:
+def _record_corrections(workspace: Workspace, register: DataFrame, deliveries: DataFrame) -> StoredTable:
     """Store each delivered key's winning entry and, without a key, the negated counts of the rows that it replaced.
 
     Both kinds are in one table, so they change together or not at all.
     """
     stored = workspace.find_table(SHARE_CORRECTIONS)
     earlier = stored.frame if stored else deliveries.limit(0)
-    earlier_winners = earlier.where(F.col(KEY).isNotNull())
+    earlier_winners, earlier_withdrawn = earlier.where(F.col(KEY).isNotNull()), earlier.where(F.col(KEY).isNull())
+    winners = greatest_per_key(earlier_winners.unionByName(deliveries), KEY, DELIVERY_ORDER)
+    if stored and winners.join(earlier_winners, [KEY, *DELIVERY_ORDER], "anti").isEmpty():
+        return stored
+
     new_keys = measure(deliveries.select(KEY).distinct().join(earlier_winners, KEY, "anti"))
     withdrawn = (
         join_lookup(register, new_keys, [KEY], "semi")
         .groupBy(*SHARE_GROUP)
         .agg((-F.sum("n_cert")).alias("n_cert"), (-F.sum("n_new")).alias("n_new"))
     )
-    corrections = (
-        greatest_per_key(earlier_winners.unionByName(deliveries), KEY, DELIVERY_ORDER)
-        .unionByName(earlier.where(F.col(KEY).isNull()))
-        .unionByName(withdrawn, allowMissingColumns=True)
-    )
-    return workspace.write_table(SHARE_CORRECTIONS, corrections).frame
+    corrections = winners.unionByName(earlier_withdrawn).unionByName(withdrawn, allowMissingColumns=True)
+    return workspace.write_table(SHARE_CORRECTIONS, corrections)
 
 
 @job
@@ -96,5 +96,9 @@ def refresh_new_build_share(spark: SparkSession, data_dir: str, output_dir: str
             lambda: _opening_shares(workspace, register),
             lambda: _record_corrections(workspace, register, deliveries),
         )
-        entries = opening.unionByName(corrections.withColumn("touched", F.lit(True)), allowMissingColumns=True)
-        return workspace.write_table(SHARES, _shares(entries)).frame
+        shares, source = workspace.find_table(SHARES), workspace.relative(corrections.path)
+        if shares is None or shares.facts["source"] != source:
+            touched = corrections.frame.withColumn("touched", F.lit(True))
+            updated = _shares(opening.unionByName(touched, allowMissingColumns=True))
+            shares = workspace.write_table(SHARES, updated, source=F.lit(source))
+    return shares.frame

@@ -60,6 +60,19 @@ def test_exploratory_report(spark, awkward_dir, output):
         assert entry["sha256"] == hashlib.sha256((output / entry["path"]).read_bytes()).hexdigest()
 
 
+def test_the_rating_mix_is_written_in_both_forms(spark, awkward_dir, output):
+    composition.rating_mix_by_period(spark, awkward_dir, output)
+    assert [len(report(output, f"exploration/{name}")) for name in ("rating_mix", "rating_mix_long")] == [5, 35]
+
+
+def test_a_rewritten_file_reads_back_and_leaves_no_draft(spark, output):
+    workspace = Workspace(spark, output)
+    for document in ({"attempt": "the first, and longer"}, {"attempt": 2}):
+        workspace.publish_json("note", document, "note")
+        assert workspace.read_json("reports/note.json") == document
+    assert not list(output.rglob("*draft*"))
+
+
 def test_quality_report(spark, awkward_dir, output):
     quality.quality_report(spark, awkward_dir, output)
     missing = [float(row["missing_pct"]) for row in report(output, "quality/missing_values")]

@@ -1,5 +1,7 @@
 """Feeds may come twice, in pieces, in any order and across restarts."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -37,6 +39,13 @@ def test_pieces_of_a_feed_give_what_the_whole_gives(spark, awkward, awkward_dir,
     assert_matches_sql(result, awkward_dir, statement(job))
 
 
+def test_the_same_feed_again_writes_no_shares(spark, awkward_dir, output):
+    first = updates.refresh_new_build_share(spark, awkward_dir, output).collect()
+    files = set(output.rglob("*"))
+    assert updates.refresh_new_build_share(spark, awkward_dir, output).collect() == first
+    assert set(output.rglob("*")) == files
+
+
 def test_a_correction_can_empty_a_group(spark, tables):
     register = [made_up.certificate("moves"), made_up.certificate("stays", local_authority="Z2")]
     correction = made_up.delivery(1, 0, "moves", lodgement_date="2011-01-01", transaction_type="new dwelling")
@@ -77,3 +86,28 @@ def test_a_stream_without_files_gives_no_rows(spark, tmp_path, job):
     folder = made_up.write_tables(tmp_path)
     (tmp_path / "certificate_feed.parquet" / "part-0.parquet").unlink()
     assert job(spark, folder).collect() == []
+
+
+def test_a_running_stream_takes_up_new_files(spark, tables, output):
+    folder = tables(certificate_feed=[made_up.delivery(1, 0)])
+
+    def wait_for(expected):
+        deadline, counts = time.monotonic() + 120, None
+        while counts != [(expected,)]:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+            stored = Workspace(spark, output).find_table(feed.DAILY_VIOLATIONS)
+            counts = stored and stored.frame.select("n_rows").collect()
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(feed.stream_validation_counts, spark, folder, output, every="200 milliseconds")
+        try:
+            wait_for(1)
+            arriving = Path(folder) / "arriving.parquet"
+            made_up.write_rows(arriving, feed.FEED, [made_up.delivery(2, 1)])
+            arriving.rename(Path(folder) / "certificate_feed.parquet" / arriving.name)
+            wait_for(2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert running.result().first().n_rows == 2
