@@ -41,11 +41,11 @@ class Blocks:
     pending: tuple[Change, ...] = ()
 
     @classmethod
-    def of(cls, table: Measured, prepare: Prepare) -> Blocks:
+    def of(cls, table: Measured, prepare: Prepare, at_least: int = 1) -> Blocks:
         """Spread a table of distinct rows evenly over blocks. Each block also gets its ``number``."""
         spark = table.frame.sparkSession
         ship_library(spark)
-        count = max(1, math.ceil(table.rows / CELLS_PER_TASK.of(spark)))
+        count = max(at_least, math.ceil(table.rows / CELLS_PER_TASK.of(spark)))
 
         def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for rows in _whole_partition(batches):

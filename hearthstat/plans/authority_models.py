@@ -58,8 +58,8 @@ def mixed_random_intercept(spark: SparkSession, data_dir: str, output_dir: str |
     return small_frame(
         spark,
         [
-            (*authority, int(sums[0, 0]), *effects, *shared)
-            for authority, sums, effects in zip(products.groups, products.matrices, fit.effects)
+            (*authority, int(sums[0]), *effects, *shared)
+            for authority, sums, effects in zip(products.groups, products.sums, fit.effects)
         ],
         f"{AUTHORITY} string, n_obs bigint, random_intercept double, var_authority double, var_residual double, "
         "effect_eco1 double, effect_eco2 double, effect_mees double, effect_post_strategy double",
@@ -82,8 +82,8 @@ def mixed_random_slopes(spark: SparkSession, data_dir: str, output_dir: str | No
         term = products.terms[column]
         name, overall = ("intercept", None) if term == INTERCEPT else (term_names(term)[1], fit.coefficient(term))
         deviation = math.sqrt(fit.covariance[place, place])
-        for authority, sums, effects in zip(products.groups, products.matrices, fit.effects):
-            records.append((*authority, name, int(sums[0, column]), effects[place], deviation, overall))
+        for authority, sums, effects in zip(products.groups, products.sums, fit.effects):
+            records.append((*authority, name, int(sums[column]), effects[place], deviation, overall))
     schema = f"{AUTHORITY} string, term string, n_obs bigint, random_effect double, term_sd double, fixed_effect double"
     return small_frame(spark, records, schema)
 
@@ -132,8 +132,8 @@ def write_authority_clusters(workspace: Workspace, products: CrossProducts) -> D
     table = small_frame(
         workspace.spark,
         [
-            (*authority, int(sums[0, 0]), *own, *place)
-            for authority, sums, own, place in zip(products.groups, products.matrices, effects, places)
+            (*authority, int(sums[0]), *own, *place)
+            for authority, sums, own, place in zip(products.groups, products.sums, effects, places)
         ],
         f"{AUTHORITY} string, n_obs bigint, re_intercept double, {slopes}, "
         "pc1 double, pc2 double, cluster_id int, silhouette double",

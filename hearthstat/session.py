@@ -34,6 +34,7 @@ WINDOW_ROWS = Limit("spark.hearthstat.windowRows", 100_000)
 BROADCAST_ROWS = Limit("spark.hearthstat.broadcastRows", 500_000)
 INLINED_ROWS = Limit("spark.hearthstat.inlinedRows", 100)
 CELLS_PER_TASK = Limit("spark.hearthstat.cellsPerTask", 400_000)
+FILES_PER_PARTITION = Limit("spark.hearthstat.filesPerPartition", 200)
 
 MAX_CONCURRENT_JOBS = 8
 

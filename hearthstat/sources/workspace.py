@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from hearthstat.operators.digest import content_digest
 from hearthstat.operators.sizing import collect_bounded, small_frame
-from hearthstat.session import new_shared_folder
+from hearthstat.session import FILES_PER_PARTITION, new_shared_folder
 from hearthstat.sources.files import Folder
 from hearthstat.sources.inputs import MissingInputError
 
@@ -98,8 +98,8 @@ class Workspace:
 
         The row count and any other aggregates in ``facts`` are taken from the rows on their way out.
         """
-        if partition_by:
-            # Gives each partition few, large files. Unlike repartition, it splits a partition that is too large.
+        if partition_by and rows.rdd.getNumPartitions() > FILES_PER_PARTITION.of(self.spark):
+            # Every task would leave a small file in every partition. Unlike repartition, this splits a hot one.
             rows = rows.hint("rebalance", *partition_by)
         written = Observation()
         aggregates = [column.alias(fact) for fact, column in (facts | {"rows": F.count("*")}).items()]

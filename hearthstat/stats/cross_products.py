@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import combinations, combinations_with_replacement
+from itertools import combinations, combinations_with_replacement, compress
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -19,12 +19,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthstat.functions.columns import position_in
+from hearthstat.functions.columns import position_in, sum_of
 from hearthstat.operators.sizing import TooLargeError
 from hearthstat.session import ship_library
 
-MAX_SUMS = 3_000_000
-MAX_MATRIX_ENTRIES = 100_000_000
+MAX_MARGINS = 5_000_000
+MAX_MATRIX_ENTRIES = 10_000_000
 
 
 class Term(NamedTuple):
@@ -37,9 +37,18 @@ class Term(NamedTuple):
 INTERCEPT = Term("intercept")
 
 
+class Entries(NamedTuple):
+    """One sparse, symmetric matrix per group, as parallel arrays. Entries at the same place add up."""
+
+    group: np.ndarray
+    row: np.ndarray
+    column: np.ndarray
+    value: np.ndarray
+
+
 @dataclass(frozen=True)
 class CrossProducts:
-    """``matrices[g, i, j]`` is the sum of term i times term j over the rows of group g.
+    """Per group, the sum over its rows of every term times every term.
 
     A group is a tuple of values of the ``keys``. The intercept is term 0. Then come all levels of each
     factor in rising order, then the numbers.
@@ -48,16 +57,31 @@ class CrossProducts:
     keys: Sequence[str]
     groups: list[tuple]
     terms: list[Term]
-    matrices: np.ndarray
+    entries: Entries
+
+    def _add_up(self, rows: np.ndarray, n_rows: int, values: np.ndarray) -> np.ndarray:
+        width = len(self.terms)
+        return np.bincount(rows * width + self.entries.column, values, n_rows * width).astype(float).reshape(-1, width)
 
     @cached_property
     def total(self) -> np.ndarray:
-        return self.matrices.sum(axis=0)
+        """The matrix of all groups together."""
+        return self._add_up(self.entries.row, len(self.terms), self.entries.value)
+
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        """Each group's matrix times a vector: the same for all groups, or one of its own."""
+        group, row, _, value = self.entries
+        per_group = np.broadcast_to(weights, (len(self.groups), len(self.terms)))
+        return self._add_up(group, len(self.groups), value * per_group[group, row])
+
+    @cached_property
+    def sums(self) -> np.ndarray:
+        """The sum of each term in each group. That of the intercept is the group's size."""
+        return self.times(self.vector({INTERCEPT: 1.0}))
 
     @cached_property
     def means(self) -> np.ndarray:
-        """The mean of each term in each group."""
-        return self.matrices[:, 0] / self.matrices[:, :1, 0]
+        return self.sums / self.sums[:, :1]
 
     @cached_property
     def index(self) -> dict[Term, int]:
@@ -89,16 +113,15 @@ class CrossProducts:
 
         Levels that none of those groups has are left out.
         """
-        sums: dict[tuple, np.ndarray] = {}
-        for group, matrix in zip(self.groups, self.matrices):
-            values = dict(zip(self.keys, group))
-            if only.items() <= values.items():
-                sums[values[by],] = sums.get((values[by],), 0.0) + matrix
-        groups = sorted(sums)
-        matrices = np.reshape([sums[group] for group in groups], (-1, *self.matrices.shape[1:]))
-        counts = matrices[:, 0].sum(axis=0)
-        kept = [place for place, term in enumerate(self.terms) if term.level is None or counts[place]]
-        return CrossProducts([by], groups, [self.terms[place] for place in kept], matrices[:, kept][:, :, kept])
+        described = [dict(zip(self.keys, group)) for group in self.groups]
+        names = np.array([group[by] if only.items() <= group.items() else None for group in described], dtype=object)
+        new_group, groups = pd.factorize(names, sort=True)
+        chosen = new_group[self.entries.group] >= 0
+        group, row, column, value = (array[chosen] for array in self.entries)
+        kept = np.isin(np.arange(len(self.terms)), row) | [term.level is None for term in self.terms]
+        new_term = kept.cumsum() - 1
+        entries = Entries(new_group[group], new_term[row], new_term[column], value)
+        return CrossProducts([by], [(name,) for name in groups], list(compress(self.terms, kept)), entries)
 
 
 def cross_products(
@@ -114,56 +137,58 @@ def cross_products(
     costs no more than a small one. The product of two indicators is then a two-way margin of the cells.
     """
     copies = f"double({weight or 1})"
-    number_pairs = list(combinations_with_replacement(numbers, 2))
-    products = [(), *((name,) for name in numbers), *number_pairs]
-    sums = {product: f"_sum{place}" for place, product in enumerate(products)}
+    products = [(), *((name,) for name in numbers), *combinations_with_replacement(numbers, 2)]
+    sums = {f"_sum{place}": " * ".join([copies, *product]) for place, product in enumerate(products)}
     rows = rows.withColumns({name: F.col(name).cast("double") for name in numbers})
-    cells = rows.groupBy(*group_by, *factors).agg(
-        *(F.expr(f"sum({' * '.join([copies, *product])}) as {name}") for product, name in sums.items())
-    )
+    cells = rows.groupBy(*group_by, *factors).agg(*(F.expr(f"sum({term}) as {name}") for name, term in sums.items()))
+
+    # A pair of labels needs only its count, one label also the sums of the numbers, and a group all products.
+    n_labels = sum_of(F.col(factor).isNotNull().cast("int") for factor in factors)
+    n_needed = F.lit([len(products), 1 + len(numbers), 1])[n_labels]
     margins = [[*group_by, *chosen] for size in range(3) for chosen in combinations(factors, size)]
-    totals = cells.groupingSets(margins, *group_by, *factors).agg(*(F.sum(n).alias(n) for n in sums.values()))
-    table = totals.limit(MAX_SUMS + 1).toArrow().to_pandas(integer_object_nulls=True)
-    if len(table) > MAX_SUMS:
+    table = (
+        cells.groupingSets(margins, *group_by, *factors)
+        .agg(F.array(*map(F.sum, sums)).alias("sums"))
+        .withColumn("sums", F.slice("sums", 1, n_needed))
+        .limit(MAX_MARGINS + 1)
+        .toArrow()
+    )
+    if len(table) > MAX_MARGINS:
         raise TooLargeError(f"The labels of {', '.join([*group_by, *factors])} make too many combinations.")
-    return _assemble(table, factors, numbers, group_by, sums)
+    return _assemble(table, factors, numbers, group_by, products)
 
 
 def _assemble(
-    table: pd.DataFrame,
-    factors: Sequence[str],
-    numbers: Sequence[str],
-    group_by: Sequence[str],
-    sums: Mapping[tuple[str, ...], str],
+    table: pa.Table, factors: Sequence[str], numbers: Sequence[str], group_by: Sequence[str], products: Sequence[tuple]
 ) -> CrossProducts:
+    labels, sums = table.drop_columns("sums").to_pandas(integer_object_nulls=True), table["sums"].combine_chunks()
     terms, places = [INTERCEPT], []
     for factor in factors:
-        codes, levels = pd.factorize(table[factor], sort=True)
+        codes, levels = pd.factorize(labels[factor], sort=True)
         places.append(np.where(codes < 0, 0, codes + len(terms)))
         terms += [Term(factor, level) for level in levels.tolist()]
     at = {name: len(terms) + offset for offset, name in enumerate(numbers)}
     terms += map(Term, numbers)
 
-    keys = list(zip(*(table[name].tolist() for name in group_by))) if group_by else [()] * len(table)
+    keys = list(zip(*(labels[name].tolist() for name in group_by))) if group_by else [()] * len(table)
     groups = {key: place for place, key in enumerate(sorted(set(keys)))}
-    if len(groups) * len(terms) ** 2 > MAX_MATRIX_ENTRIES:
+    if max(len(groups), len(terms)) * len(terms) > MAX_MATRIX_ENTRIES:
         raise TooLargeError(f"A model with {len(terms):,} terms in {len(groups):,} groups is too wide.")
 
-    # A margin names two indicators, or one and the intercept, or the intercept twice.
+    # A margin names two indicators, or one and the intercept, or the intercept twice. A product of numbers
+    # takes the place of as many intercepts. An indicator times itself is its count again.
     group = np.array([groups[key] for key in keys], dtype=int)
-    first, second = np.sort([np.zeros_like(group), np.zeros_like(group), *places], axis=0)[-2:]
-    one_way, overall = first == 0, second == 0
-    upper = np.zeros((len(groups), len(terms), len(terms)))
-    for product, name in sums.items():
-        values = table[name].to_numpy(float)
-        if len(product) == 0:
-            upper[group, first, second] = values
-            upper[group[one_way], second[one_way], second[one_way]] = values[one_way]
-        elif len(product) == 1:
-            upper[group[one_way], second[one_way], at[product[0]]] = values[one_way]
-        else:
-            upper[group[overall], at[product[0]], at[product[1]]] = values[overall]
-    return CrossProducts(group_by, list(groups), terms, upper + np.triu(upper, 1).mT)
+    named = np.sort([np.zeros_like(group), np.zeros_like(group), *places], axis=0)[-2:]
+    starts, values = sums.offsets.to_numpy(), sums.values.to_numpy()
+    one_way = (named[0] == 0) & (named[1] > 0)
+    parts = [(group[one_way], named[1, one_way], named[1, one_way], values[starts[:-1][one_way]])]
+    for place, product in enumerate(products):
+        margin = np.flatnonzero(np.diff(starts) > place)
+        row, column = *(np.full(len(margin), at[name]) for name in product), *named[len(product) :, margin]
+        value, mirrored = values[starts[margin] + place], row != column
+        parts.append((group[margin], row, column, value))
+        parts.append(tuple(array[mirrored] for array in (group[margin], column, row, value)))
+    return CrossProducts(group_by, list(groups), terms, Entries(*map(np.concatenate, zip(*parts))))
 
 
 def sum_over_rows(

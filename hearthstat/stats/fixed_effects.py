@@ -31,13 +31,16 @@ class FixedEffects:
         self.base = min(products.levels(factor), default=None) if base is None else base
         self.levels = [level for level in products.levels(factor) if level != self.base]
 
-        self._within = products.matrices - products.matrices[:, :, :1] * products.means[:, None, :]
-        constant = np.einsum("gii->i", self._within) <= REDUNDANT * np.diag(products.total)
-        self._within[:, constant, :] = self._within[:, :, constant] = 0.0
-
+        within = products.total - products.sums.T @ products.means
+        self._varies = within.diagonal() > REDUNDANT * products.total.diagonal()
         columns = [column for name in controls for column in self._control_columns(name)]
         columns += map(self._column, self.levels)
-        self._basis = Basis.of(self._within.sum(axis=0), columns, products.total)
+        self._basis = Basis.of(within * np.outer(self._varies, self._varies), columns, products.total)
+
+    def _within_times(self, weights: np.ndarray) -> np.ndarray:
+        """Each group's cross products about its own means, times the weights."""
+        products, weights = self._products, weights * self._varies
+        return products.times(weights) - products.sums * (products.means @ weights)[:, None]
 
     def _control_columns(self, variable: str) -> list[int]:
         """A factor's most frequent level is its base, which keeps the other levels far from collinear."""
@@ -67,7 +70,7 @@ class FixedEffects:
         """The sandwich error clustered by group, optionally scaled by G/(G-1) * (n-1)/(n-k)."""
         if not self._identified(level):
             return math.nan
-        influence = self._within @ self._residual_weights(outcome) @ self._basis.inverse[self._column(level)]
+        influence = self._within_times(self._residual_weights(outcome)) @ self._basis.inverse[self._column(level)]
         variance, groups = influence @ influence, len(influence)
         if small_sample:
             variance *= quotient(groups, groups - 1) * quotient(self.n - 1, self.residual_df)
@@ -88,10 +91,10 @@ class FixedEffects:
         weights = self._residual_weights(outcome)
         if impose_null:
             weights = weights - inverse[column] * weights[column] / inverse[column, column]
-        scores = self._within @ weights
+        scores = self._within_times(weights)
         signs = np.random.default_rng(seed).choice([-1.0, 1.0], size=(draws, len(scores)))
         shifts = signs @ scores @ inverse
-        influence = signs * (scores @ inverse[column]) - shifts @ (self._within @ inverse[column]).T
+        influence = signs * (scores @ inverse[column]) - shifts @ self._within_times(inverse[column]).T
         effects = shifts[:, column] - weights[column]
         return float(np.mean(np.abs(effects) >= _TIE * observed * np.linalg.norm(influence, axis=1)))
 

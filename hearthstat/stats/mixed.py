@@ -65,7 +65,7 @@ class _Profile:
 
     def __init__(self, fixed: LeastSquares, random: Sequence[int], restricted: bool):
         products, kept = fixed.products, fixed.basis.kept
-        by_random = products.matrices[:, random]
+        by_random = np.stack([products.times(unit) for unit in np.eye(len(products.terms))[random]], axis=1)
         self.zz, self.zx = by_random[:, :, random], by_random[:, :, kept]
         self.ze = by_random @ fixed.basis.residual_weights(fixed.outcome)
         self.xx, self.ee = products.total[np.ix_(kept, kept)], fixed.residual_squares
@@ -95,7 +95,7 @@ class _Profile:
         if self.restricted:
             left_x = self.zx - self.zz @ smooth_x
             deviance += np.linalg.slogdet(precision)[1]
-            slope -= (left_x @ np.linalg.inv(precision) @ left_x.mT).sum(axis=0)
+            slope -= (np.tensordot(left_x, np.linalg.inv(precision), 1) @ left_x.mT).sum(axis=0)
         gradient = 2 * (slope @ factor)[self.triangle]
         return _State(deviance, gradient, shift, precision, effects, factor @ factor.T, squares)
 
@@ -161,7 +161,7 @@ def fit_mixed(fixed: LeastSquares, random: Sequence[int], restricted: bool = Tru
         state.effects,
         covariance=variance * state.relative_covariance,
         residual_variance=variance,
-        residual_squares=float(np.sum(weights * _apply(products.matrices, weights))),
+        residual_squares=float(np.sum(weights * products.times(weights))),
         log_likelihood=gaussian_log_likelihood(profile.ee, profile.df) - state.deviance / 2,
         converged=converged,
     )

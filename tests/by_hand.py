@@ -18,11 +18,11 @@ def design(rows, factors=(), numbers=()):
 
 
 def independent_columns(matrix):
-    kept = []
-    for name in matrix.columns:
-        if np.linalg.matrix_rank(matrix[[*kept, name]].to_numpy()) > len(kept):
-            kept.append(name)
-    return matrix[kept]
+    kept, same_angles = [], np.linalg.qr(matrix.to_numpy(), mode="r")
+    for column in range(matrix.shape[1]):
+        if np.linalg.matrix_rank(same_angles[:, [*kept, column]], tol=1e-8) > len(kept):
+            kept.append(column)
+    return matrix.iloc[:, kept]
 
 
 class Regression:

@@ -3,7 +3,8 @@ from pathlib import Path
 
 import pytest
 
-from hearthstat.session import BROADCAST_ROWS, CELLS_PER_TASK, INLINED_ROWS, ROWS_PER_TASK, WINDOW_ROWS, build_session
+from hearthstat import session as limits
+from hearthstat.session import build_session
 from tests import made_up
 from tests.comparing import settings
 
@@ -60,6 +61,13 @@ def output(tmp_path):
 @pytest.fixture
 def as_if_huge(spark):
     """Lowers the size limits, so that small tables take the ways that are meant for very large ones."""
-    limits = {ROWS_PER_TASK: 100, WINDOW_ROWS: 5, BROADCAST_ROWS: 2, INLINED_ROWS: 1, CELLS_PER_TASK: 300}
-    with settings(spark, {limit.setting: value for limit, value in limits.items()}):
+    lowered = {
+        limits.ROWS_PER_TASK: 100,
+        limits.WINDOW_ROWS: 5,
+        limits.BROADCAST_ROWS: 2,
+        limits.INLINED_ROWS: 1,
+        limits.CELLS_PER_TASK: 300,
+        limits.FILES_PER_PARTITION: 2,
+    }
+    with settings(spark, {limit.setting: value for limit, value in lowered.items()}):
         yield

@@ -1,5 +1,6 @@
 """The properties that keep the jobs fast and safe on very large, skewed tables."""
 
+import random
 import re
 from types import SimpleNamespace
 
@@ -11,12 +12,16 @@ from hearthstat.operators.running import running_totals
 from hearthstat.operators.sizing import TooLargeError, collect_bounded, measure
 from hearthstat.plans.cleaning import clean
 from hearthstat.plans.model_table import model_rows
+from hearthstat.plans.modelling import encode_features
+from hearthstat.plans.regressions import pooled_ols_by_tenure
 from hearthstat.plans.updates import upsert_certificates
 from hearthstat.plans.views import yearly_trends_view
 from hearthstat.session import shared_folder
 from hearthstat.sources.inputs import Inputs
 from hearthstat.sources.workspace import Workspace
-from tests.comparing import assert_same_rows, plan_of, rows_of, settings
+from hearthstat.statements import statement
+from tests.comparing import assert_matches_sql, assert_same_rows, plan_of, rows_of, settings
+from tests.made_up import varied_certificate
 
 
 def test_a_view_reads_only_its_columns_and_filters_in_the_scan(spark, awkward_dir):
@@ -69,6 +74,26 @@ def test_a_hot_group_is_summed_without_gathering_its_rows(skewed, as_if_huge):
     assert largest_task(summed) < 1_500
 
 
+def test_many_tasks_do_not_leave_many_small_files(spark, output, as_if_huge):
+    rows = spark.range(900, numPartitions=9).withColumn("part", F.col("id") % 3)
+    stored = Workspace(spark, output).write_table("divided", rows, partition_by=["part"])
+    assert_same_rows(rows_of(stored.frame), rows_of(rows))
+    assert (stored.rows, len(stored.frame.inputFiles())) == (900, 3)
+
+
+def test_hundreds_of_labels_and_authorities(spark, tables):
+    chance = random.Random(4)
+    rows = [
+        varied_certificate(key, chance)
+        | {"construction_age_band": str(chance.randint(1600, 2025)), "local_authority": f"Z{key % 400}"}
+        for key in range(5_000)
+    ]
+    folder = tables(certificates=rows)
+    assert_matches_sql(encode_features(spark, folder), folder, statement(encode_features))
+    estimates = pooled_ols_by_tenure(spark, folder).collect()
+    assert len(estimates) == 16 and all(row.se > 0 for row in estimates)
+
+
 def test_a_summary_that_is_too_large_is_refused_rather_than_cut(spark):
     assert len(collect_bounded(spark.range(5), limit=5)) == 5
     with pytest.raises(TooLargeError):
