@@ -73,10 +73,12 @@ def write_validation_reports(workspace: Workspace, verdicts: Mapping[str, Verdic
 @job
 def validate_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check the raw register and the model table against the year and value bounds, and register the verdicts."""
+    inputs = Inputs(spark, data_dir)
+    inputs.require("certificates")
     # The declared schema would turn an absent column into nulls, so the files' own schema is used here.
     raw, model = run_together(
         spark,
-        lambda: validate(spark.read.parquet(Inputs(spark, data_dir).path("certificates")), CERTIFICATE),
+        lambda: validate(spark.read.parquet(inputs.path("certificates")), CERTIFICATE),
         lambda: validate(model_rows(spark, data_dir), MODEL),
     )
     verdicts = {"raw": raw, "model": model}

@@ -71,7 +71,7 @@ def register_rows(spark: SparkSession, data_dir: str, *derived: str, believable:
     """All certificates whose ``believable`` measurements lie within their bounds, with the derived columns.
 
     If the folder is the output of a run, its model table stands in for the register. An analysis then covers
-    the cleaned study region only.
+    the cleaned study region only, and can use only the columns of that table.
     """
     inputs, model = Inputs(spark, data_dir), Workspace(spark, data_dir).find_table(MODEL_TABLE)
     if model:

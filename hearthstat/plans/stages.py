@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import json
 import logging
 from collections.abc import Callable, Collection
@@ -41,12 +40,14 @@ def _run_once(workspace: Workspace, stage: str, source: str, work: Callable[[],
     then take the place of those of the first attempt.
     """
     receipt = f"stages/{stage}.json"
-    if workspace.folder.exists(receipt) and (earlier := workspace.read_json(receipt))["source"] == source:
+    earlier = workspace.read_json(receipt) if workspace.folder.exists(receipt) else {"source": None, "run": 0}
+    if earlier["source"] == source:
         log.info("Stage %s is up to date", stage)
         return earlier["rows_in"], earlier["rows_out"]
     rows_in, rows_out = work()
-    workspace.append_to_registry(f"{stage}-{hashlib.sha256(source.encode()).hexdigest()[:16]}")
-    workspace.folder.write(receipt, json.dumps({"source": source, "rows_in": rows_in, "rows_out": rows_out}).encode())
+    done = {"source": source, "run": earlier["run"] + 1, "rows_in": rows_in, "rows_out": rows_out}
+    workspace.append_to_registry(f"{stage}-{done['run']:06d}")
+    workspace.folder.write(receipt, json.dumps(done).encode())
     log.info("Stage %s is done; it read %d rows", stage, rows_in)
     return rows_in, rows_out
 

@@ -40,7 +40,7 @@ _IS_TEST = "subset = 'test'"
 
 
 class Card(NamedTuple):
-    """What a reader needs to judge a saved model. Paths are relative to the workspace."""
+    """What a reader needs to know about a saved model. Paths are relative to the workspace."""
 
     role: str
     target: str

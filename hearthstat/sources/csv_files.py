@@ -17,6 +17,8 @@ LOADED, EMPTY, NO_HEADER, BAD_QUOTE, FIELD_COUNT = "loaded", "empty", "no_header
 _DIALECT = {
     "header": True,
     "escape": '"',
+    # Left unset, this is the NUL character, which the reader would then swallow.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

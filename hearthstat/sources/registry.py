@@ -14,16 +14,18 @@ from hearthstat.operators.sizing import measure, spread
 log = logging.getLogger(__name__)
 
 # Variants keep each value's JSON type, so a field of the wrong type is null instead of spoiling its line.
-ENTRY_SCHEMA = "struct<timestamp_utc: variant, kind: variant, path: variant, sha256: variant, metadata: variant>"
+ENTRY_SCHEMA = (
+    "struct<timestamp_utc: variant, kind: variant, path: variant, sha256: variant, "
+    "metadata: struct<model: variant, outcome: variant, ok: variant>>"
+)
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _INSTANT = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)\z"
 _END = "end of line"
 
 
-def _typed(value: Column, kind: str, path: str = "$") -> Column:
-    """The value at the path if JSON gave it this type, else null."""
-    found = F.try_variant_get(value, path, "variant")
-    return F.when(F.schema_of_variant(found) == kind.upper(), found.try_cast(kind))
+def _typed(value: Column, kind: str) -> Column:
+    """The value if JSON gave it this type, else null."""
+    return F.when(F.schema_of_variant(value) == kind.upper(), value.try_cast(kind))
 
 
 def parse_entries(lines: DataFrame) -> DataFrame:
@@ -41,8 +43,8 @@ def parse_entries(lines: DataFrame) -> DataFrame:
         "line_id",
         F.when(instant.rlike(_INSTANT), instant.try_cast("timestamp_ltz")).alias("timestamp_utc"),
         *(_typed(F.col("entry")[name], "string").alias(name) for name in ("kind", "path", "sha256")),
-        *(_typed(metadata, "string", f"$.{name}").alias(name) for name in ("model", "outcome")),
-        _typed(metadata, "boolean", "$.ok").alias("ok"),
+        *(_typed(metadata[name], "string").alias(name) for name in ("model", "outcome")),
+        _typed(metadata["ok"], "boolean").alias("ok"),
     )
 
 

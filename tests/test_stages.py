@@ -54,6 +54,11 @@ def test_a_changed_input_reruns_the_stages_after_it(spark, tmp_path, output):
     assert json_report(output, "manifest")["n_rows"] == 2
     assert [len(list((output / "tables" / name).iterdir())) for name in ("core", "clean", "model")] == [1, 2, 2]
 
+    (tmp_path / "data/authorities.parquet/more.parquet").unlink()
+    run_all_stages(spark, folder, output, ["clean"])
+    cleaned = [entry["metadata"]["rows"] for entry in registry(output) if entry["metadata"].get("stage") == "clean"]
+    assert cleaned == [1, 2, 1]
+
 
 @pytest.mark.parametrize(
     ("stage", "missing"), [("merge", "archive_lines"), ("clean", "core"), ("features", "clean"), ("eda", "model")]
