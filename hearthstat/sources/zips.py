@@ -17,12 +17,12 @@ from typing import IO, NamedTuple
 from urllib.parse import quote, urlsplit
 
 import pandas as pd
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthstat.operators.joins import join_lookup
-from hearthstat.operators.sizing import measure, spread
+from hearthstat.operators.sizing import spread
 from hearthstat.session import ship_library
 
 MEMBER = "certificates.csv"
@@ -86,11 +86,14 @@ def folder_name(archive_name: str) -> str:
     return name
 
 
-def _unpack_all(target: str, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _storage(target: str) -> tuple[fs.FileSystem, str]:
     if urlsplit(target).scheme == "file":
-        storage, root = fs.LocalFileSystem(), target.removeprefix("file:")
-    else:
-        storage, root = fs.FileSystem.from_uri(target.replace("s3a://", "s3://", 1))
+        return fs.LocalFileSystem(), target.removeprefix("file:")
+    return fs.FileSystem.from_uri(target.replace("s3a://", "s3://", 1))
+
+
+def _unpack_all(target: str, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    storage, root = _storage(target)
     for batch in batches:
         rows = [(name, *_unpack(storage, root, name, content)) for name, content in batch.itertuples(index=False)]
         yield pd.DataFrame(rows, columns=["archive_name", *Outcome._fields], dtype=object)
@@ -149,10 +152,28 @@ def _write_whole(storage: fs.FileSystem, folder: str, name: str, source: IO[byte
     storage.move(draft, f"{folder}/{name}")
 
 
-def unpacked_lines(outcomes: DataFrame, target: str) -> DataFrame:
-    """The data lines of the archives that ``unpack`` found sound, as ``archive_name`` and ``line_text``."""
-    lines = outcomes.sparkSession.read.option("recursiveFileLookup", True).text(target)
-    csv_path = F.substring_index("_metadata.file_path", "/", -2)
-    located = lines.select(csv_path.alias("csv_path"), F.col("value").alias("line_text"))
-    known = join_lookup(located, measure(outcomes.select("csv_path", "archive_name", "header_line")), ["csv_path"])
-    return known.where(F.col("line_text") != F.col("header_line")).select("archive_name", "line_text")
+def unpacked_lines(outcomes: DataFrame, target: str, piece_bytes: int = 32 << 20) -> DataFrame:
+    """The data lines of the archives that ``unpack`` found sound, as ``archive_name`` and ``line_text``.
+
+    The outcomes already say where the files are and how long. Spark's text source would first list every folder
+    in one process, which takes longer than the reading when archives are many. Long files are read in pieces.
+    """
+    sound, cores = outcomes.where(F.col("status") == OK), outcomes.sparkSession.sparkContext.defaultParallelism
+    (total_bytes,) = sound.agg(F.sum("csv_bytes")).first()
+    pieces = sound.select("archive_name", "csv_path", F.explode(F.sequence(F.lit(0), "csv_bytes", F.lit(piece_bytes))))
+    shared_out = pieces.repartition(max(cores, (total_bytes or 0) // piece_bytes), *pieces.columns)
+    return shared_out.mapInArrow(partial(_read_pieces, target, piece_bytes), "archive_name string, line_text string")
+
+
+def _read_pieces(target: str, piece_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    storage, root = _storage(target)
+    for batch in batches:
+        for archive_name, csv_path, start in zip(*batch.to_pydict().values()):
+            with io.BufferedReader(storage.open_input_file(f"{root}/{csv_path}")) as file:
+                file.seek(start)
+                # The line in which a piece starts is the header, or belongs to an earlier piece.
+                left = piece_bytes - len(file.readline())
+                text = (file.read(left) + file.readline()).decode(errors="replace") if left >= 0 else ""
+            if text:
+                lines = text.replace("\r\n", "\n").removesuffix("\n").split("\n")
+                yield pa.record_batch({"archive_name": pa.repeat(archive_name, len(lines)), "line_text": lines})

@@ -9,12 +9,14 @@ import zlib
 
 import pytest
 
+from hearthstat.operators.sizing import small_frame
 from hearthstat.plans import archives
 from hearthstat.rules import MISSING_MARKERS
-from hearthstat.schema import CERTIFICATE
+from hearthstat.schema import CERTIFICATE, INPUT_TABLES, ddl
 from hearthstat.sources.csv_files import write_csv_parts
 from hearthstat.sources.inputs import Inputs
 from hearthstat.sources.workspace import Workspace
+from hearthstat.sources.zips import unpacked_lines
 from tests.comparing import assert_same_rows, fetch_rows, rows_of
 from tests.made_up import certificate, csv_line, zipped
 
@@ -64,7 +66,7 @@ def test_only_sound_archives_leave_files_and_a_rerun_leaves_them_alone(spark, do
 
 def test_a_changed_download_is_unpacked_again(spark, downloads_dir, tables, output):
     archives.extract_archives(spark, downloads_dir, output)
-    newer = tables(archive_zips=[("sound.zip", zipped({"certificates.csv": "﻿LMK_KEY\nnew\n"}))])
+    newer = tables(archive_zips=[("sound.zip", zipped({"certificates.csv": "\ufeffLMK_KEY\nnew\n"}))])
     loaded = archives.load_downloaded_archives(spark, newer, output)
     assert [row[:2] for row in loaded.collect()] == [("sound.zip", "new")]
 
@@ -76,6 +78,18 @@ def test_downloads_are_loaded_under_their_own_names(spark, downloads_dir):
     assert_same_rows(rows_of(loaded), [(name, *row) for name in sound for row in (("007", 55.5), ("b", None))])
 
 
+@pytest.mark.parametrize("piece_bytes", [1, 2, 7, 1_000])
+def test_every_line_is_read_once_wherever_the_pieces_end(spark, output, piece_bytes):
+    lines = ["a", "", "naïve \U0001f3e0", "KEY", "a long line, with a lone \r in it", "a", "last"]
+    text = "KEY\r\n" + "\n".join(lines[:3]) + "\r\n" + "\r\n".join(lines[3:])
+    files = {"open end": text, "closed end": text + "\n", "header only": "KEY\n", "nothing": ""}
+    downloads = [(name, zipped({"certificates.csv": content})) for name, content in files.items()]
+    workspace = Workspace(spark, output)
+    outcomes = archives.unpack_downloads(workspace, small_frame(spark, downloads, ddl(INPUT_TABLES["archive_zips"])))
+    found = unpacked_lines(outcomes, workspace.folder.path(archives.UNPACKED), piece_bytes)
+    assert_same_rows(rows_of(found), [(name, line) for name in ("open end", "closed end") for line in lines])
+
+
 def test_the_given_downloads_against_the_standard_library(spark, sample_dir):
     files = {}
     for name, content in fetch_rows(sample_dir, "FROM archive_zips"):
