@@ -12,7 +12,8 @@ from hearthstat.functions.columns import finite
 from hearthstat.operators.distribution import stack, summarise, value_counts
 from hearthstat.operators.joins import fill_groups
 from hearthstat.operators.running import with_rank
-from hearthstat.operators.sizing import small_frame
+from hearthstat.operators.sizing import materialize, small_frame
+from hearthstat.session import run_together
 
 NAME = "column_name"
 
@@ -56,10 +57,15 @@ def _names(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def profile(rows: DataFrame) -> DataFrame:
     """Describe every column of a table that has both numbers and text."""
-    numbers, n_rows = numeric_columns(rows), rows.select(F.count("*")).scalar()
-    text = describe_text(rows, [name for name in rows.columns if name not in numbers])
-    both = describe_numbers(rows, numbers).drop("mode_value").unionByName(text, allowMissingColumns=True)
-    missing_pct = F.try_divide((n_rows - F.col("n_present")) * 100.0, n_rows)
+    numbers = numeric_columns(rows)
+    of_numbers, of_text, n_rows = run_together(
+        rows.sparkSession,
+        lambda: describe_numbers(rows, numbers).drop("mode_value"),
+        lambda: materialize(describe_text(rows, [name for name in rows.columns if name not in numbers])),
+        rows.count,
+    )
+    both = of_numbers.unionByName(of_text, allowMissingColumns=True)
+    missing_pct = F.try_divide((n_rows - F.col("n_present")) * 100.0, F.lit(n_rows))
     return both.select(NAME, "n_present", missing_pct.alias("missing_pct"), *both.columns[2:])
 
 

@@ -87,7 +87,8 @@ def ship_library(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w") as archive:
             for module in sorted(package.rglob("*.py")):
                 archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        context.addPyFile(new_shared_folder(spark).write("hearthstat.zip", content.getvalue()))
+        path = new_shared_folder(spark).write("hearthstat.zip", content.getvalue())
+        context.addPyFile(path.removeprefix("file:"))
         _contexts_with_library.add(context)
 
 

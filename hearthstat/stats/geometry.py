@@ -57,14 +57,24 @@ def _seed_centres(points: np.ndarray, weights: np.ndarray, k: int, random: np.ra
 
 
 def _settle(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Lloyd's steps and, where they stall, Hartigan's: move the one point whose transfer gains the most."""
+    clusters = squared_distances(points, centres).argmin(axis=1)
     for _ in range(_MAX_ITERATIONS):
-        nearest = squared_distances(points, centres).argmin(axis=1)
-        members = (nearest == np.arange(len(centres))[:, None]) * weights
-        sizes = members.sum(axis=1, keepdims=True)
-        means = np.divide(members @ points, sizes, out=centres.copy(), where=sizes > 0)
-        if np.array_equal(means, centres):
+        members = (clusters == np.arange(len(centres))[:, None]) * weights
+        sizes = members.sum(axis=1)
+        centres = np.divide(members @ points, sizes[:, None], out=centres.copy(), where=sizes[:, None] > 0)
+        distances = squared_distances(points, centres)
+        if not np.array_equal(nearest := distances.argmin(axis=1), clusters):
+            clusters = nearest
+            continue
+        # A point pulls its centre along, so leaving saves more, and joining costs less, than its distance.
+        saving = distances.min(axis=1) * sizes[clusters] / (sizes[clusters] - weights).clip(1)
+        gains = weights[:, None] * (saving[:, None] - distances * sizes / (sizes + weights[:, None]))
+        gains[np.arange(len(points)), clusters] = 0.0
+        point, cluster = np.unravel_index(gains.argmax(), gains.shape)
+        if gains[point, cluster] < 1e-9:
             break
-        centres = means
+        clusters[point] = cluster
     return centres
 
 

@@ -1,11 +1,14 @@
 """Components, clusters and silhouettes against computations on all points."""
 
+from itertools import product
+
 import numpy as np
 import pandas as pd
 from pytest import approx
 
 from hearthstat.plans import profiles
 from hearthstat.sources.workspace import Workspace
+from hearthstat.stats.geometry import best_centres
 from tests.by_hand import silhouettes
 from tests.comparing import fetch
 from tests.made_up import certificate
@@ -62,6 +65,14 @@ def test_k_means(spark, data_dir, output):
     assert list(np.bincount(members.cluster_id)) == list(found.n_cert)
 
 
+def test_a_few_points_get_the_best_of_all_clusterings():
+    members = np.eye(3)[list(product(range(3), repeat=9))]
+    for points in np.random.default_rng(0).normal(size=(40, 9, 2)):
+        explained = ((members.mT @ points) ** 2).sum(axis=2) / members.sum(axis=1).clip(1)
+        least = (points**2).sum() - explained.sum(axis=1).max()
+        assert distances_to(best_centres(points, np.ones(9), 3, 10, seed=1), points).min(axis=1).sum() == approx(least)
+
+
 def test_silhouettes(spark, data_dir):
     _, points, kinds = energy_profiles(data_dir)
     typed = kinds.notna().to_numpy()
