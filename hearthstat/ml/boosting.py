@@ -1,8 +1,8 @@
 """Gradient-boosted trees, grown from gradient histograms that the blocks of a training set add up.
 
 Spark ML's boosting is a different model: it fits the first tree to the target unshrunk and takes no Newton
-step in the leaves. It also runs several jobs per tree however small the data, which makes a search over
-thousands of trees about fifty times slower than this.
+step in the leaves. It also runs several jobs per tree however small the data, and a search grows thousands
+of trees.
 """
 
 from __future__ import annotations

@@ -23,7 +23,7 @@ from hearthstat.ml.search import BOOSTING_GRID, NETWORK_DRAWS, Folds
 from hearthstat.ml.store import save_model
 from hearthstat.operators.metrics import classification_leaderboard, regression_leaderboard, roc_curve
 from hearthstat.operators.sampling import split_groups_by_hash
-from hearthstat.operators.sizing import small_frame
+from hearthstat.operators.sizing import materialize, small_frame
 from hearthstat.plans import job
 from hearthstat.plans.model_table import model_rows
 from hearthstat.plans.modelling import write_importances
@@ -132,7 +132,8 @@ def rank_classifiers(workspace: Workspace, model: DataFrame) -> Ranking:
         lambda: fit_logistic(training_rows, BELOW_C),
     )
     models = {"logistic": logistic, "random_forest": forest, "boosting": boosting, "boosting_subsampled": subsampled}
-    tested, cutoffs = with_predictions(rows.where(_IS_TEST), models), dict.fromkeys(models, PROBABILITY_CUTOFF)
+    tested = materialize(with_predictions(rows.where(_IS_TEST), models).select(BELOW_C, *models))
+    cutoffs = dict.fromkeys(models, PROBABILITY_CUTOFF)
     n_rows, board = run_together(spark, rows.count, lambda: classification_leaderboard(tested, BELOW_C, cutoffs))
     board = board.select("model", F.lit(n_rows).cast("long").alias("n_rows"), *board.columns[1:])
     leaderboard = workspace.publish_report("models/classifiers", board, task="classification")
