@@ -21,8 +21,10 @@ from hearthstat.operators.sizing import materialize, spread
 SHORTEST_GRAM, LONGEST_GRAM = 3, 7
 HASH_BITS = 22
 WINDOW_CHARACTERS = 1 << 18
-# The G statistic that chance exceeds once in a thousand times.
-MIN_EVIDENCE = 10.8
+# The G statistic that chance exceeds once in a hundred times.
+MIN_EVIDENCE = 6.6
+# Every n-gram is taken to occur in so many more texts, shared between the classes by their size.
+SMOOTHING_TEXTS = 16
 FEATURE_LEVELS = 255
 
 _MULTIPLIER = np.uint32(0x9E3779B1)
@@ -106,17 +108,23 @@ def train_toxicity(
 
 
 def gram_hashes(text: str) -> Iterator[np.ndarray]:
-    """The hash of every n-gram of the lower-cased text, a window at a time. ASCII punctuation reads as a blank."""
+    """The hash of every n-gram of the lower-cased text, a window at a time.
+
+    ASCII punctuation reads as a blank. An n-gram may begin or end with a blank but does not span one, since such
+    n-grams are many and mostly coincide with a label by chance.
+    """
     padded = f" {text.lower()} "
     for start in range(0, len(padded), WINDOW_CHARACTERS):
         window = padded[start : start + WINDOW_CHARACTERS + LONGEST_GRAM - 1]
         codes = np.frombuffer(window.encode("utf-32-le"), np.uint32)
         codes = np.where(codes < 128, _ASCII_FOLDED[codes & 127], codes)
-        rolling, found = codes * _MULTIPLIER, []
+        rolling, in_word, found = codes * _MULTIPLIER, codes != ord(" "), []
+        wanted = np.arange(len(codes) - 1) < WINDOW_CHARACTERS
         for length in range(2, LONGEST_GRAM + 1):
             rolling = ((rolling[:-1] ^ rolling[:-1] >> 15) + codes[length - 1 :]) * _MULTIPLIER
             if length >= SHORTEST_GRAM:
-                found.append(rolling[:WINDOW_CHARACTERS])
+                found.append(rolling[wanted])
+            wanted = (wanted & in_word[length - 1 :])[:-1]
         yield np.concatenate(found) >> 32 - HASH_BITS
 
 
@@ -149,7 +157,7 @@ def _telling_grams(examples: DataFrame, toxic_texts: int, clean_texts: int) -> D
         return -sum(part * F.log(F.greatest(part, F.lit(1)) / among) for part in (present, among - present))
 
     evidence = 2 * (entropy(clean + toxic, texts) - entropy(clean, clean_texts) - entropy(toxic, toxic_texts))
-    ratio = F.log(toxic / toxic_texts + 2 / texts) - F.log(clean / clean_texts + 2 / texts)
+    ratio = F.log(toxic / toxic_texts + SMOOTHING_TEXTS / texts) - F.log(clean / clean_texts + SMOOTHING_TEXTS / texts)
     rated = counts.select("gram", evidence.alias("evidence"), ratio.alias("ratio"))
     return rated.where(F.col("evidence") >= MIN_EVIDENCE).orderBy(F.desc("evidence"), "gram")
 
