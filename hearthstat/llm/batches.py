@@ -43,6 +43,18 @@ def pieces(batches: Batches, *columns: str) -> Batches:
             yield batch.slice(start, stop - start)
 
 
+def gathered(batches: Batches, rows: int) -> Iterator[pa.Table]:
+    """The same rows in tables that are closed once they have so many rows."""
+    waiting = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= rows:
+            yield pa.Table.from_batches(waiting)
+            waiting = []
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
 def whole_groups(batches: Batches, *keys: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Regroup batches that are sorted by integer ``keys`` so that no group is cut; yields each with its group bounds."""
     unfinished = None

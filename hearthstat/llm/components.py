@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import math
+from functools import partial
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearthstat.llm.batches import Batches, gathered, map_batches, random_words, scramble
+from hearthstat.llm.records import checkpointed, store
 from hearthstat.operators.joins import join_lookup
-from hearthstat.operators.sizing import Measured, measure
+from hearthstat.operators.sizing import Measured
+from hearthstat.session import ROWS_PER_TASK
 
 
 def distinct_nodes(items: DataFrame, id_column: str) -> Measured:
@@ -19,7 +25,7 @@ def distinct_nodes(items: DataFrame, id_column: str) -> Measured:
     least = F.min(F.struct(F.col(id_column).isNull().alias("unnamed"), *columns)).alias("item")
     classes = items.groupBy("fingerprint").agg(least, F.count("*").alias("copies"))
     numbered = classes.select("fingerprint", "copies", "item.*", F.monotonically_increasing_id().alias("node"))
-    return measure(numbered.drop("unnamed"))
+    return checkpointed(numbered.drop("unnamed"))
 
 
 def connected_components(links: Measured, known: Measured | None = None) -> Measured:
@@ -28,15 +34,15 @@ def connected_components(links: Measured, known: Measured | None = None) -> Meas
     ``links`` has long columns ``a`` and ``b``, and ``known`` is an earlier result that they add to. A label is one
     of its component's nodes, so a node that is not listed can serve as its own label.
 
-    The graph is contracted until no link is left: each node moves to the neighbour with the least hash, and on to
-    that neighbour's choice. Hashes change with each step, so even a long chain takes a logarithmic number of steps.
-    A hub's links are aggregated before any shuffle, and each step ends in a checkpoint.
+    The graph is contracted until no link is left. Each task joins up a bounded share of the links, and each node
+    moves to the node with the least hash that any share connects it with. Hashes change with each step, so even a
+    long chain takes a logarithmic number of steps. No task gathers a hub's links, and each step is stored.
     """
     labels = known
     remaining = links if known is None else _contract(links.frame, known)
     step = 0
     while remaining.rows:
-        moves = _moves(remaining.frame, step)
+        moves = _moves(remaining, step)
         labels = moves if labels is None else _compose(labels, moves)
         remaining = _contract(remaining.frame, moves)
         step += 1
@@ -49,38 +55,45 @@ def with_label(rows: DataFrame, labels: Measured, node: str = "node", name: str
     return join_lookup(rows, lookup, [node]).withColumn(name, F.coalesce("_label", node)).drop("_label")
 
 
-def with_component_id(nodes: DataFrame, labels: Measured, id_column: str) -> DataFrame:
-    """Add ``component_id``: the least id among the nodes of the component."""
-    linked = join_lookup(nodes.select("node", id_column), labels, ["node"], "inner")
-    least = measure(linked.groupBy("label").agg(F.min(id_column).alias("component_id")))
-    labelled = join_lookup(with_label(nodes, labels), least, ["label"])
-    return labelled.withColumn("component_id", F.coalesce("component_id", id_column))
+def grouped_nodes(nodes: DataFrame, labels: Measured, id_column: str) -> DataFrame:
+    """The nodes that have links or copies, each with ``component_id``: the least id in its component."""
+    labelled = with_label(nodes.select("node", "fingerprint", "copies", id_column), labels)
+    groups = labelled.groupBy("label").agg(F.min(id_column).alias("component_id"), F.sum("copies").alias("rows"))
+    return join_lookup(labelled, checkpointed(groups.where("rows > 1").drop("rows")), ["label"], "inner")
+
+
+def least_connected(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of ``count`` nodes in memory, the least node that the links from ``a`` to ``b`` connect it with."""
+    roots = np.arange(count)
+    while (apart := a != b).any():
+        a, b = a[apart], b[apart]
+        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(further := roots[roots], roots):
+            roots = further
+        a, b = roots[a], roots[b]
+    return roots
 
 
-def _moves(links: DataFrame, step: int) -> Measured:
-    ends = F.array(*(F.struct(F.xxhash64(end, F.lit(step)).alias("rank"), F.col(end).alias("node")) for end in "ab"))
-    offers = links.select(F.explode(F.array("a", "b")).alias("node"), F.array_min(ends).alias("offer"))
-    chosen = measure(offers.groupBy("node").agg(F.min_by("offer.node", "offer.rank").alias("label")))
-    return measure(with_label(chosen.frame, chosen, "label").select("node", "label"))
+def _moves(links: Measured, step: int) -> Measured:
+    share = ROWS_PER_TASK.of(links.frame.sparkSession)
+    tasks, offer = math.ceil(links.rows / share), partial(_offer_roots, share=share, step=step)
+    offers = map_batches(links.frame.coalesce(tasks), offer, "node long, root long, rank long")
+    return store(offers.groupBy("node").agg(F.min_by("root", "rank").alias("label")).coalesce(tasks))
+
+
+def _offer_roots(batches: Batches, share: int, step: int):
+    for links in gathered(batches, share):
+        ends = np.concatenate([links["a"].to_numpy(), links["b"].to_numpy()])
+        hashes = scramble(ends.view(np.uint64) ^ random_words(1, step)).view(np.int64)
+        ranks, first, places = np.unique(hashes, return_index=True, return_inverse=True)
+        roots = least_connected(len(ranks), *places.reshape(2, -1))
+        yield ends[first], ends[first[roots]], ranks[roots]
 
 
 def _contract(links: DataFrame, moves: Measured) -> Measured:
     moved = with_label(with_label(links, moves, "a", "a"), moves, "b", "b").where("a != b")
-    return measure(moved.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    return checkpointed(moved.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
 def _compose(labels: Measured, moves: Measured) -> Measured:
-    newly_linked = join_lookup(moves.frame, labels, ["node"], "anti")
-    return measure(with_label(labels.frame, moves, "label").unionByName(newly_linked))
-
-
-def local_components(adjacent: np.ndarray) -> np.ndarray:
-    """For a symmetric boolean matrix, the first node of each node's component."""
-    roots = np.arange(len(adjacent))
-    unseen = adjacent.any(axis=1)
-    for root in np.flatnonzero(unseen):
-        frontier = [root] if unseen[root] else []
-        while len(frontier):
-            unseen[frontier], roots[frontier] = False, root
-            frontier = np.flatnonzero(adjacent[frontier].any(axis=0) & unseen)
-    return roots
+    return checkpointed(with_label(labels.frame, moves, "label").unionByName(moves.frame).distinct())

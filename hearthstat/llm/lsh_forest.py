@@ -16,6 +16,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 from itertools import accumulate, pairwise
 
 import numpy as np
@@ -25,11 +26,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthstat.llm.batches import Batches, map_batches, pack_rows, pieces, run_bounds, unpack_rows, whole_groups
-from hearthstat.llm.components import connected_components, distinct_nodes, with_component_id, with_label
-from hearthstat.llm.records import identity, store, text_or_empty
+from hearthstat.llm.components import connected_components, distinct_nodes, grouped_nodes, with_label
+from hearthstat.llm.records import checkpointed, identity, store, text_or_empty
 from hearthstat.llm.shingles import SIGNATURE_TYPE, common_count, shingle_sets, signatures
 from hearthstat.operators.joins import join_lookup
-from hearthstat.operators.sizing import Measured, measure, spread
+from hearthstat.operators.sizing import Measured, spread
 
 DEEPER_DIGITS = 8
 NEIGHBOURS_PER_NODE = 2
@@ -37,6 +38,9 @@ FIRST_PARTNERS, PARTNER_GROWTH = 2, 16
 # The chance that the signatures of two texts right at the threshold agree too little for them to be compared.
 SIGNATURE_MISS_CHANCE = 1e-6
 
+_SKETCH = "n_shingles long, fingerprint binary, signature binary"
+_TILE = ("region", "row", "column")
+
 
 @dataclass(frozen=True)
 class LshForest:
@@ -65,18 +69,17 @@ class LshForest:
         rows get the same verdict. A null id is kept only if its component has no other. Other columns are ignored.
         """
         texts = docs.select(identity().alias("identity"), text_or_empty().alias("text"))
-        schema = "doc_id long, text_hash long, n_shingles long, fingerprint binary, signature binary"
-        sketches = store(map_batches(spread(texts), self._sketch, schema)).frame
+        flat = spread(texts.select("identity.*", "text"))
+        sketches = store(map_batches(flat, self._sketch, f"doc_id long, text_hash long, {_SKETCH}")).frame
         nodes = distinct_nodes(sketches.where("n_shingles > 0"), "doc_id")
 
         members = self._members(nodes.frame)
-        involved = self._involved(nodes.frame, members.frame, texts)
-        labels = connected_components(self._confirm(self._forest_candidates(members.frame), involved))
-        labels = self._search_divided_regions(members.frame, involved, labels)
+        involved = self._involved(nodes.frame, members, texts)
+        labels = connected_components(self._confirm(self._forest_candidates(members), involved))
+        labels = self._search_divided_regions(members, involved, labels)
 
-        components = with_component_id(nodes.frame.select("node", "doc_id", "fingerprint", "copies"), labels, "doc_id")
-        shared = components.where((F.col("copies") > 1) | ~F.col("component_id").eqNullSafe(F.col("doc_id")))
-        judged = join_lookup(sketches, measure(shared.select("fingerprint", "component_id")), ["fingerprint"])
+        grouped = grouped_nodes(nodes.frame, labels, "doc_id").select("fingerprint", "component_id")
+        judged = join_lookup(sketches, checkpointed(grouped), ["fingerprint"])
         component_id = F.coalesce("component_id", "doc_id")
         return judged.select(
             "doc_id",
@@ -106,13 +109,13 @@ class LshForest:
         for batch in pieces(batches, "text"):
             sets = shingle_sets(batch["text"], self.shingle_words)
             yield (
-                *batch["identity"].flatten(),
+                *batch.drop_columns("text").columns,
                 [len(shingles) for shingles in sets],
                 [xxhash.xxh3_128_digest(shingles) for shingles in sets],
                 pack_rows(signatures(sets, self._digits, self.seed)),
             )
 
-    def _members(self, nodes: DataFrame) -> Measured:
+    def _members(self, nodes: DataFrame) -> DataFrame:
         """Each ``node`` in each ``region`` that it shares, its ``deeper`` digits there, and its ``company`` in all."""
         width = SIGNATURE_TYPE.itemsize
         leaves = nodes.select(
@@ -126,17 +129,17 @@ class LshForest:
 
         region = F.xxhash64("tree", digits_from(0, self.min_depth))
         placed = leaves.select(region.alias("region"), digits_from(self.min_depth, DEEPER_DIGITS).alias("deeper"), "node")
-        sizes = measure(placed.groupBy("region").count().where("count > 1"))
+        sizes = checkpointed(placed.groupBy("region").count().where("count > 1"))
         company = F.sum("count").over(Window.partitionBy("node"))
-        return measure(join_lookup(placed, sizes, ["region"], "inner").withColumn("company", company).drop("count"))
+        sharing = join_lookup(placed, sizes, ["region"], "inner")
+        return checkpointed(sharing.withColumn("company", company).drop("count")).frame
 
     @staticmethod
     def _involved(nodes: DataFrame, members: DataFrame, texts: DataFrame) -> DataFrame:
         """The nodes that share any region, with their texts. Later steps need no other part of the corpus."""
-        sharing = join_lookup(nodes, measure(members.select("node").distinct()), ["node"], "semi")
-        wanted = measure(sharing.select(F.struct("doc_id", "text_hash").alias("identity"), "node"))
-        found = join_lookup(texts, wanted, ["identity"], "inner").groupBy("node").agg(F.first("text").alias("text"))
-        return store(found.join(sharing.select("node", "n_shingles", "signature").hint("shuffle_hash"), "node")).frame
+        named = nodes.select(F.struct("doc_id", "text_hash").alias("identity"), "node")
+        found = join_lookup(texts, checkpointed(named.join(members, "node", "semi")), ["identity"], "inner")
+        return checkpointed(found.groupBy("node").agg(F.first("text").alias("text"))).frame
 
     @staticmethod
     def _forest_candidates(members: DataFrame) -> DataFrame:
@@ -153,21 +156,16 @@ class LshForest:
         place = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("closeness"), F.xxhash64("a", "b")))
         closest = closeness.withColumn("place", place).where(F.col("place") <= NEIGHBOURS_PER_NODE)
 
-        hubs = measure(members.groupBy("region").agg(F.max(F.struct("company", "node")).alias("hub")))
+        hubs = checkpointed(members.groupBy("region").agg(F.max(F.struct("company", "node")).alias("hub")))
         to_hub = join_lookup(members, hubs, ["region"], "inner").groupBy("node").agg(F.max("hub").node)
         return closest.select("a", "b").union(to_hub)
 
     def _confirm(self, candidates: DataFrame, involved: DataFrame) -> Measured:
-        """The candidates whose full shingle sets are similar enough. Signatures first spare the hopeless their texts."""
-        ordered = candidates.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        likely = map_batches(_with_both(ordered.distinct(), involved, "signature"), self._agreeing, "a long, b long")
-        return measure(map_batches(_with_both(likely, involved, "text"), self._similar, "a long, b long"))
-
-    def _agreeing(self, batches: Batches):
-        least = self._least_agreement
-        for batch in pieces(batches, "of_a", "of_b"):
-            equal = unpack_rows(batch["of_a"], SIGNATURE_TYPE) == unpack_rows(batch["of_b"], SIGNATURE_TYPE)
-            yield batch.select(["a", "b"]).filter(equal.sum(axis=1) >= least).columns
+        """The candidates whose full shingle sets are similar enough. Adaptive execution splits the pairs of a hub."""
+        pairs = candidates.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        for end in "ab":
+            pairs = pairs.join(involved.toDF(end, f"of_{end}"), end)
+        return checkpointed(map_batches(pairs, self._similar, "a long, b long"))
 
     def _similar(self, batches: Batches):
         for batch in pieces(batches, "of_a", "of_b"):
@@ -183,22 +181,21 @@ class LshForest:
         A node first offers only its likeliest partners, since one link settles its component. The allowance grows
         until every node that is still apart has offered them all.
         """
-        members = members.select("region", "node")
-        regions = _divided_regions(members, labels)
-        if not regions.rows:
+        labelled = with_label(members.select("region", "node"), labels)
+        divided = checkpointed(labelled.groupBy("region").agg((F.min("label") < F.max("label")).alias("mixed")).where("mixed"))
+        if not divided.rows:
             return labels
-        members = join_lookup(members, regions, ["region"], "semi")
-        hopeful = self._hopeful(join_lookup(involved, measure(members.select("node").distinct()), ["node"], "semi"))
-        members = measure(members.join(hopeful, "node", "semi")).frame
+        members = join_lookup(members.select("region", "node"), divided, ["region"], "semi")
+        hopeful = self._hopeful(involved.join(members, "node", "semi"))
+        members = checkpointed(members.join(hopeful, "node", "semi")).frame
 
         allowance = FIRST_PARTNERS
         while (regions := _divided_regions(members, labels)).rows:
             tiles = self._tiles(with_label(members, labels), regions).join(hopeful, "node")
             in_order = tiles.repartition(*_TILE).sortWithinPartitions(*_TILE)
-            schema = "a long, b long, agreement long"
-            offers = map_batches(in_order, lambda batches: self._offers(batches, allowance + 1), schema).distinct()
-            place = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("agreement"), "b"))
-            ranked = measure(offers.withColumn("place", place).where(F.col("place") <= allowance + 1))
+            offers = map_batches(in_order, partial(self._offers, partners=allowance + 1), "a long, b long, agreement long")
+            place = F.dense_rank().over(Window.partitionBy("a").orderBy(F.desc("agreement"), "b"))
+            ranked = checkpointed(offers.withColumn("place", place).where(F.col("place") <= allowance + 1).distinct())
             if not ranked.rows:
                 break
             links = self._confirm(ranked.frame.where(F.col("place") <= allowance), involved)
@@ -209,16 +206,17 @@ class LshForest:
         return labels
 
     def _hopeful(self, nodes: DataFrame) -> DataFrame:
-        """The nodes that might be linked, with the number of their shingles that any other of them has: ``n_shared``.
+        """The nodes that might be linked: ``n_shingles``, ``signature``, and ``n_shared``, the shingles that any other has.
 
         That number bounds every intersection exactly. It rules out texts that merely quote a common passage.
         """
-        owners = map_batches(nodes.select("node", "text"), self._shingle_owners, "shingle long, low long, high long")
+        owners = map_batches(nodes, self._shingle_owners, "shingle long, low long, high long")
         merged = owners.groupBy("shingle").agg(F.min("low").alias("node"), F.max("high").alias("high"))
         private = merged.where("node = high").groupBy("node").count()
+        sketches = map_batches(nodes, self._sketch, f"node long, {_SKETCH}").drop("fingerprint")
         n_shared = F.col("n_shingles") - F.coalesce("count", F.lit(0))
-        bounded = nodes.join(private, "node", "left").select("node", "n_shingles", "signature", n_shared.alias("n_shared"))
-        return measure(bounded.where(self._is_enough(F.col("n_shared"), F.col("n_shared"), F.col("n_shingles")))).frame
+        bounded = sketches.join(private, "node", "left").withColumn("n_shared", n_shared).drop("count")
+        return checkpointed(bounded.where(self._is_enough(F.col("n_shared"), F.col("n_shared"), F.col("n_shingles")))).frame
 
     def _shingle_owners(self, batches: Batches):
         for batch in pieces(batches, "text"):
@@ -265,9 +263,6 @@ class LshForest:
                 yield np.concatenate(found, axis=1)
 
 
-_TILE = ("region", "row", "column")
-
-
 def _longest_prefix_neighbours(batches: Batches):
     """For each row of a sorted tree, the adjacent node of its region that shares more of its digits, and how many."""
     for batch in batches:
@@ -282,16 +277,9 @@ def _longest_prefix_neighbours(batches: Batches):
         yield node[rows], node[np.where(with_previous[rows] == depth[rows], rows - 1, rows + 1)], depth[rows]
 
 
-def _with_both(pairs: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
-    """Add the column of both ends as ``of_a`` and ``of_b``. Adaptive execution splits the pairs of a hub."""
-    for end in "ab":
-        pairs = pairs.join(nodes.select(F.col("node").alias(end), F.col(column).alias(f"of_{end}")), end)
-    return pairs
-
-
 def _divided_regions(members: DataFrame, labels: Measured) -> Measured:
     """The regions that hold several components: their ``size``, ``largest`` component, and the ``strays`` outside it."""
     parts = with_label(members, labels).groupBy("region", "label").count()
     regions = parts.groupBy("region").agg(F.sum("count").alias("size"), F.max(F.struct("count", "label")).alias("most"))
     strays = (F.col("size") - F.col("most.count")).alias("strays")
-    return measure(regions.select("region", "size", F.col("most.label").alias("largest"), strays).where("strays > 0"))
+    return checkpointed(regions.select("region", "size", F.col("most.label").alias("largest"), strays).where("strays > 0"))

@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
 
 from hearthstat.llm.batches import Batches, map_batches, pieces, unpack, unpack_rows, whole_groups
-from hearthstat.llm.components import connected_components, distinct_nodes, local_components, with_component_id
-from hearthstat.llm.records import store
+from hearthstat.llm.components import connected_components, distinct_nodes, grouped_nodes, least_connected
+from hearthstat.llm.records import checkpointed, store
 from hearthstat.operators.joins import join_lookup
-from hearthstat.operators.sizing import Measured, measure, spread
+from hearthstat.operators.sizing import Measured, spread
 
 MIN_PIVOTS = 64
 PIVOTS_PER_ROOT = 4
@@ -70,13 +70,13 @@ class PivotIndex:
         vectors = store(map_batches(spread(given), _usable_vectors, schema)).frame
         nodes = distinct_nodes(vectors.where("vector is not null"), "vec_id")
 
-        found = measure(self._search(nodes, dtype)).frame
+        found = checkpointed(self._search(nodes, dtype)).frame
         forest = found.where("node != root").select(F.col("node").alias("a"), F.col("root").alias("b")).distinct()
-        labels = connected_components(measure(forest))
-        degrees = measure(found.groupBy("node").agg(F.sum("links").alias("links")))
-        components = join_lookup(with_component_id(nodes.frame.drop("vector"), labels, "vec_id"), degrees, ["node"])
+        labels = connected_components(checkpointed(forest))
+        degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
+        grouped = grouped_nodes(nodes.frame, labels, "vec_id").join(degrees, "node", "left")
         n_links = (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
-        linked = measure(components.select("fingerprint", "component_id", n_links).where("n_links > 0"))
+        linked = checkpointed(grouped.select("fingerprint", "component_id", n_links))
 
         component_id = F.coalesce("component_id", "vec_id")
         return join_lookup(vectors.drop("vector"), linked, ["fingerprint"]).select(
@@ -99,7 +99,7 @@ class PivotIndex:
         entries = described.withColumn("width", F.octet_length("vector"))
         entries = entries.withColumn("pivot", F.explode(F.slice("nearest", 1, self.listed)))
         lengths = entries.groupBy("pivot", "width").count().where("count > 1")
-        lists = measure(lengths.select("pivot", "width", F.ceil(F.col("count") / self.block_vectors).alias("blocks")))
+        lists = checkpointed(lengths.select("pivot", "width", F.ceil(F.col("count") / self.block_vectors).alias("blocks")))
 
         blocked = join_lookup(entries, lists, ["pivot", "width"], "inner")
         blocked = blocked.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
@@ -162,11 +162,10 @@ class PivotIndex:
         vectors = _rescaled(unpack_rows(tile["vector"], dtype))
         lengths = np.linalg.norm(vectors, axis=1)
         cosines = vectors[left] @ vectors[right].T / np.outer(lengths[left], lengths[right])
-        linked = np.zeros((len(tile), len(tile)), bool)
-        linked[np.ix_(left, right)] = candidates[np.ix_(rows, columns)] & (cosines >= self.threshold)
-        linked |= linked.T
-        has_links = linked.any(axis=1)
-        return np.stack([node[has_links], linked[has_links] @ copies, node[local_components(linked)[has_links]]])
+        a, b = np.nonzero(candidates[np.ix_(rows, columns)] & (cosines >= self.threshold))
+        a, b = left[a], right[b]
+        reached = (np.bincount(a, copies[b], len(tile)) + np.bincount(b, copies[a], len(tile))).astype(np.int64)
+        return np.stack([node, reached, node[least_connected(len(tile), a, b)]])[:, reached > 0]
 
 
 def _usable_vectors(batches: Batches):

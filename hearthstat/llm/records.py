@@ -14,6 +14,7 @@ from hearthstat.operators.sizing import Measured, measure
 from hearthstat.session import new_shared_folder
 
 ASCII_WHITE_SPACE = " \t\n\x0b\x0c\r"
+MIN_TASK_ROWS = 20_000
 
 
 def text_or_empty() -> Column:
@@ -54,6 +55,12 @@ def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     return staying.select("row.*")
 
 
+def checkpointed(rows: DataFrame) -> Measured:
+    """Checkpoint narrow rows, and let later steps read them in no more tasks than their number is worth."""
+    stored, cores = measure(rows), rows.sparkSession.sparkContext.defaultParallelism
+    return Measured(stored.frame.coalesce(max(cores, stored.rows // MIN_TASK_ROWS)), stored.rows)
+
+
 def store(rows: DataFrame, path: str | None = None) -> Measured:
     """Write bulky rows as compressed Parquet, by default to a new place in the shared folder, and read them again."""
     spark = rows.sparkSession
