@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthstat.functions.columns import constant_array, first_match
+from hearthstat.llm.expressions import let
 from hearthstat.operators.joins import join_lookup
 from hearthstat.operators.sizing import measure
 
@@ -115,7 +116,7 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
     text is empty. Repeated rows are each converted, and other columns are ignored. The records are read twice, and
     not shuffled while their shapes are few enough to broadcast.
     """
-    chosen = measure(shape_catalogue(records, layouts).where("layout is not null").select("fingerprint", "layout"))
+    chosen = measure(shape_catalogue(records, layouts).select("fingerprint", "layout"))
     matched = join_lookup(_fingerprinted(records, layouts), chosen, ["fingerprint"])
     turns = first_match((F.col("layout") == layout.name, layout.turns(F.col("parsed"))) for layout in layouts)
     return matched.select("conv_id", "fingerprint", "layout", turns.alias("turns"))
@@ -168,7 +169,7 @@ def _paths(objects: Column, prefix: Column, depth: int) -> Column:
         if depth == 1:
             return F.array(path)
         inner = F.coalesce(elements, F.array(entry.value))
-        return F.concat(F.array(path), _paths(inner, F.concat(path, F.lit(".")), depth - 1))
+        return let(path, lambda own: F.concat(F.array(own), _paths(inner, F.concat(own, F.lit(".")), depth - 1)))
 
     def of_object(value: Column) -> Column:
         fields = F.map_entries(_get(value, "", "map<string, variant>"))
