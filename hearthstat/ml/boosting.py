@@ -1,13 +1,10 @@
-"""Gradient-boosted trees, grown from gradient histograms that the blocks of a training set add up.
+"""Gradient-boosted trees, grown by Spark ML and then kept as plain arrays, to be scored, explained and saved.
 
-Spark ML's boosting is a different model: it fits the first tree to the target unshrunk and takes no Newton
-step in the leaves. It also runs several jobs per tree however small the data, and a search grows thousands
-of trees.
+Spark ML starts from a first tree that is not shrunk, rather than from the mean.
 """
 
 from __future__ import annotations
 
-import math
 from bisect import bisect_right
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
@@ -15,21 +12,26 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from hearthstat.ml.features import AREA_CLASSES, Encoding, TrainingSet, area_class, batch_prediction, feature_arrays
+from hearthstat.ml.features import INDEXES, Encoding, TrainingSet, batch_prediction
 from hearthstat.ml.linear import sigmoid
-from hearthstat.operators.blocks import Block, Blocks, fit_each
+from hearthstat.operators.sizing import materialize
 from hearthstat.rules import SEED
+from hearthstat.schema import LOG_AREA
+from hearthstat.session import new_shared_folder, run_together
 
 NO_SPLIT = -1
-# Keeps the Newton step of a nearly pure leaf finite.
-_LOGISTIC_LEAF_PENALTY = 1.0
+# Trees choose their thresholds among this many quantiles of the floor areas.
+AREA_QUANTILES = 128
 
 
 class Boosting(NamedTuple):
-    """Settings of a boosted model. Each tree sees a ``subsample`` of the rows and of the features."""
+    """Settings of a boosted model. Each tree sees a ``subsample`` of the rows, and each split one of the features."""
 
     n_trees: int
     max_depth: int
@@ -46,15 +48,14 @@ BELOW_C_BOOSTING = Boosting(100, 3, 0.1, logistic=True)
 class BoostedTrees:
     """Complete binary trees, one per row of each array, with nodes in breadth-first order.
 
-    A split is a slot. The first slots are the indicators, which send a row right if it has the label.
-    The rest are the area classes, which send it right if its class is at least that one. ``cover`` is
-    the training weight of each leaf: its number of rows, under squared error.
+    A split names a feature, and sends a row right if its value is above the threshold. ``gains`` is the squared
+    error that each split removed, and ``cover`` the number of training rows in each leaf.
     """
 
     encoding: Encoding
     logistic: bool
-    start: float
     splits: np.ndarray
+    thresholds: np.ndarray
     gains: np.ndarray
     leaves: np.ndarray
     cover: np.ndarray
@@ -64,136 +65,90 @@ class BoostedTrees:
         return self.splits.shape[1].bit_length()
 
     def first(self, n_trees: int) -> BoostedTrees:
-        arrays = ("splits", "gains", "leaves", "cover")
+        arrays = ("splits", "thresholds", "gains", "leaves", "cover")
         return replace(self, **{name: getattr(self, name)[:n_trees] for name in arrays})
 
-    def feature_of(self, splits: np.ndarray) -> np.ndarray:
-        return np.minimum(splits, self.encoding.size - 1)
-
     def importances(self) -> np.ndarray:
-        """Each feature's fraction of the loss reduction of all splits."""
+        """Each feature's fraction of the error that all splits removed."""
         used = self.splits != NO_SPLIT
-        gains = np.bincount(self.feature_of(self.splits[used]), self.gains[used], self.encoding.size)
+        gains = np.bincount(self.splits[used], self.gains[used], self.encoding.size)
         return gains / (gains.sum() or 1.0)
 
+    def goes_right(self, indexes: np.ndarray, log_area: np.ndarray, feature: int, threshold: float) -> np.ndarray:
+        if feature == self.encoding.size - 1:
+            return log_area > threshold
+        return indexes[bisect_right(self.encoding.starts, feature) - 1] == feature
+
     def predict(self, indexes: np.ndarray, log_area: np.ndarray) -> np.ndarray:
-        slots = slots_of(self.encoding, indexes, log_area)
-        margin = np.full(len(log_area), self.start)
-        for splits, leaves in zip(self.splits.tolist(), self.leaves):
-            nodes = np.zeros(len(margin), np.int16)
+        margin = np.zeros(len(log_area))
+        for splits, thresholds, leaves in zip(self.splits.tolist(), self.thresholds, self.leaves):
+            nodes = np.zeros(len(margin), np.int32)
             for level in range(self.depth):
-                nodes = _children(self.encoding, slots, nodes, splits[2**level - 1 : 2 ** (level + 1) - 1])
-            margin += leaves.take(nodes)
+                right = np.zeros(len(nodes), bool)
+                for node in range(2**level - 1, 2 ** (level + 1) - 1):
+                    if splits[node] != NO_SPLIT:
+                        right |= (nodes == node) & self.goes_right(indexes, log_area, splits[node], thresholds[node])
+                nodes = 2 * nodes + 1 + right
+            margin += leaves.take(nodes - len(splits))
         return sigmoid(margin) if self.logistic else margin
 
     def score(self, encoded: DataFrame, name: str) -> DataFrame:
         return batch_prediction(encoded, name, self.predict)
 
 
-def slots_of(encoding: Encoding, indexes: np.ndarray, log_area: np.ndarray) -> np.ndarray:
-    """Each row's slot in each of the five variables."""
-    return np.vstack([indexes, area_class(log_area) + encoding.starts[-1]])
-
-
-def goes_right(encoding: Encoding, slots: np.ndarray, split: int) -> np.ndarray:
-    if split >= encoding.starts[-1]:
-        return slots[-1] >= split
-    return slots[bisect_right(encoding.starts, split) - 1] == split
-
-
-def _children(encoding: Encoding, slots: np.ndarray, nodes: np.ndarray, splits: Sequence[int]) -> np.ndarray:
-    right = np.zeros(len(nodes), bool)
-    for node, split in enumerate(splits):
-        if split != NO_SPLIT:
-            right |= (nodes == node) & goes_right(encoding, slots, split)
-    return 2 * nodes + right
-
-
 def fit_boosted(training: TrainingSet, candidates: Sequence[Boosting]) -> list[BoostedTrees]:
-    """One model per candidate. Those that differ only in their number of trees share the longest fit."""
+    """One model per candidate, all fitted side by side. Those that differ only in length share the longest fit."""
     longest = {settings._replace(n_trees=0): settings for settings in sorted(candidates)}
-    learners = [partial(_boost, training.encoding, settings) for settings in longest.values()]
-    models = dict(zip(longest, fit_each(training.cells, partial(_block, training.encoding), learners)))
+    places = F.sequence(F.lit(0), F.lit(training.encoding.size - 2))
+    indicators = F.transform(places, lambda place: place.isin(*map(F.col, INDEXES)).cast("double"))
+    vector = array_to_vector(F.array_append(indicators, F.col(LOG_AREA)))
+    examples = materialize(training.laid_out().frame.select(vector.alias("features"), F.col("target").alias("label")))
+    fits = (partial(_fit, examples, training.encoding, settings) for settings in longest.values())
+    models = dict(zip(longest, run_together(examples.sparkSession, *fits)))
     return [models[settings._replace(n_trees=0)].first(settings.n_trees) for settings in candidates]
 
 
-def _boost(encoding: Encoding, settings: Boosting, blocks: Blocks) -> BoostedTrees:
-    n, total = blocks.total(lambda block: np.array([block["n"].sum(), block["total"].sum()]))
-    start = math.log(max(total, 1e-9) / max(n - total, 1e-9)) if settings.logistic else total / n
-    blocks = blocks.map(lambda block: block | {"margin": np.full(len(block["n"]), start)})
-    penalty = _LOGISTIC_LEAF_PENALTY if settings.logistic else 0.0
-    random, trees = np.random.default_rng(SEED), []
-    for tree_no in range(settings.n_trees):
-        offered = random.permutation(encoding.size) < math.ceil(settings.subsample * encoding.size)
-        blocks = blocks.map(partial(_with_gradients, settings, tree_no))
-        splits, gains = [], []
-        for level in range(settings.max_depth):
-            histogram = blocks.total(partial(_histogram, encoding, 2**level))
-            chosen, gained, (gradient, weight) = _best_splits(histogram, offered, penalty)
-            blocks = blocks.map(partial(_descend, encoding, chosen))
-            splits, gains = splits + chosen, gains + gained
-        leaves = settings.learning_rate * gradient / (weight + penalty).clip(1e-300)
-        blocks = blocks.map(partial(_add_leaves, leaves))
-        trees.append((splits, gains, leaves, weight))
-    return BoostedTrees(encoding, settings.logistic, float(start), *map(np.array, zip(*trees)))
-
-
-def _best_splits(histogram: np.ndarray, offered: np.ndarray, penalty: float) -> tuple[list, list, np.ndarray]:
-    """Per node its best split and that split's gain, and the gradient and weight of all the children."""
-    at_least = histogram[..., -AREA_CLASSES:][..., ::-1].cumsum(axis=-1)[..., ::-1]
-    right = np.concatenate([histogram[..., :-AREA_CLASSES], at_least], axis=-1)
-    whole = at_least[..., :1]
-    left = whole - right
-
-    def worth(side: np.ndarray) -> np.ndarray:
-        return side[0] ** 2 / (side[1] + penalty).clip(1e-9)
-
-    allowed = np.append(offered[:-1], [offered[-1]] * AREA_CLASSES) & (np.minimum(left[1], right[1]) > 1e-6)
-    gain = np.where(allowed, worth(left) + worth(right) - worth(whole), 0.0)
-    best = gain.max(axis=1)
-    # Equal gains differ by summation order only; taking the first keeps fits repeatable.
-    split = (gain >= best[:, None] * (1 - 1e-9)).argmax(axis=1)
-    useful = best > 1e-12 * (1 + worth(whole)[:, 0])
-    to_right = right[:, np.arange(len(split)), split] * useful
-    children = np.stack([whole[..., 0] - to_right, to_right], axis=-1).reshape(2, -1)
-    return np.where(useful, split, NO_SPLIT).tolist(), (best * useful).tolist(), children
-
-
-def _block(encoding: Encoding, cells: pd.DataFrame) -> Block:
-    return {"slots": slots_of(encoding, *feature_arrays(cells)), "n": cells["n"].values, "total": cells["total"].values}
-
-
-def _with_gradients(settings: Boosting, tree_no: int, block: Block) -> Block:
-    n, total = block["n"], block["total"]
-    if settings.subsample < 1:
-        draw = partial(np.random.default_rng([SEED, tree_no, block["number"]]).binomial, p=settings.subsample)
-        if settings.logistic:
-            positives = total.astype(np.int64)
-            total = draw(positives)
-            n = total + draw(n - positives)
+def _fit(examples: DataFrame, encoding: Encoding, settings: Boosting) -> BoostedTrees:
+    # Under squared error Spark ML fits trees to twice the residuals, so half the rate gives the usual step.
+    step = settings.learning_rate if settings.logistic else settings.learning_rate / 2
+    learner = (GBTClassifier if settings.logistic else GBTRegressor)(
+        maxIter=settings.n_trees,
+        maxDepth=settings.max_depth,
+        stepSize=step,
+        maxBins=AREA_QUANTILES,
+        subsamplingRate=settings.subsample,
+        featureSubsetStrategy="all" if settings.subsample == 1 else str(settings.subsample),
+        seed=SEED,
+    )
+    # Saving gives all nodes as one table; asking the model for each of them would take thousands of calls.
+    saved = new_shared_folder(examples.sparkSession)
+    learner.fit(examples).save(saved.location)
+    table = examples.sparkSession.read.parquet(saved.path("data")).select("treeID", "nodeData.*")
+    return _as_arrays({(node.treeID, node.id): node for node in table.collect()}, encoding, settings, step)
+
+
+def _as_arrays(nodes: dict, encoding: Encoding, settings: Boosting, step: float) -> BoostedTrees:
+    width = 2**settings.max_depth
+    splits = np.full((settings.n_trees, width - 1), NO_SPLIT)
+    thresholds, gains = np.zeros((2, *splits.shape))
+    leaves, cover = np.zeros((2, settings.n_trees, width))
+
+    def copy(tree: int, node_id: int, place: int) -> None:
+        node = nodes[tree, node_id]
+        if place >= width - 1:
+            leaves[tree, place - width + 1], cover[tree, place - width + 1] = node.prediction, node.rawCount
+        elif node.leftChild < 0:
+            copy(tree, node_id, 2 * place + 1)
         else:
-            n = draw(n)
-            total = total * n / block["n"]
-    expected = sigmoid(block["margin"]) if settings.logistic else block["margin"]
-    weight = n * expected * (1 - expected) if settings.logistic else n.astype(float)
-    return block | {"gradient": total - n * expected, "weight": weight, "nodes": np.zeros(len(n), np.int16)}
-
-
-def _histogram(encoding: Encoding, n_nodes: int, block: Block) -> np.ndarray:
-    """Summed gradient and weight per node and slot."""
-    n_slots = encoding.starts[-1] + AREA_CLASSES
-    first_slot = block["nodes"].astype(np.intp) * n_slots
-    sums = np.zeros((2, n_nodes * n_slots))
-    for slots in block["slots"]:
-        places = first_slot + slots
-        sums[0] += np.bincount(places, block["gradient"], sums.shape[1])
-        sums[1] += np.bincount(places, block["weight"], sums.shape[1])
-    return sums.reshape(2, n_nodes, n_slots)
-
-
-def _descend(encoding: Encoding, splits: Sequence[int], block: Block) -> Block:
-    return block | {"nodes": _children(encoding, block["slots"], block["nodes"], splits)}
-
-
-def _add_leaves(leaves: np.ndarray, block: Block) -> Block:
-    return block | {"margin": block["margin"] + leaves.take(block["nodes"])}
+            splits[tree, place], (thresholds[tree, place],) = node.split[:2]
+            gains[tree, place] = node.gain * node.rawCount
+            copy(tree, node.leftChild, 2 * place + 1)
+            copy(tree, node.rightChild, 2 * place + 2)
+
+    for tree in range(settings.n_trees):
+        copy(tree, 0, 0)
+    # A tree that is shrunk to this step removes only this part of what its splits gain on the doubled residuals.
+    gains[1:] *= step * (1 - step)
+    leaves[1:] *= step
+    # Spark ML's margin of a class is half its log-odds.
+    return BoostedTrees(encoding, settings.logistic, splits, thresholds, gains, leaves * (1 + settings.logistic), cover)

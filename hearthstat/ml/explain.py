@@ -10,15 +10,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthstat.ml.boosting import NO_SPLIT, BoostedTrees, goes_right, slots_of
-from hearthstat.ml.features import INDEXES, VARIABLES, Encoding, TrainingSet, area_class_centre, feature_arrays
-from hearthstat.operators.joins import join_lookup
+from hearthstat.ml.boosting import NO_SPLIT, BoostedTrees
+from hearthstat.ml.features import INDEXES, VARIABLES, Encoding, TrainingSet, feature_arrays
 from hearthstat.operators.running import with_rank
-from hearthstat.operators.sizing import Measured, materialize, small_frame
+from hearthstat.operators.sizing import materialize, small_frame, spread
 from hearthstat.schema import LOG_AREA
 from hearthstat.session import ship_library
 
-_CELLS_PER_PARTITION = 5_000
 # A row's answers to all splits of a tree are kept in one 64-bit number.
 _MAX_DEPTH = 6
 
@@ -44,7 +42,7 @@ def top_variables(importances: DataFrame, count: int = 10) -> DataFrame:
 
 def base_value(model: BoostedTrees) -> float:
     """The mean prediction over the training rows."""
-    return model.start + float(np.average(model.leaves, axis=1, weights=model.cover).sum())
+    return float(np.average(model.leaves, axis=1, weights=model.cover).sum())
 
 
 def shapley_matrix(model: BoostedTrees, indexes: np.ndarray, log_area: np.ndarray) -> np.ndarray:
@@ -55,14 +53,13 @@ def shapley_matrix(model: BoostedTrees, indexes: np.ndarray, log_area: np.ndarra
     """
     if model.depth > _MAX_DEPTH:
         raise ValueError(f"Shapley values are available for trees up to depth {_MAX_DEPTH}.")
-    slots = slots_of(model.encoding, indexes, log_area)
     values = np.zeros((model.encoding.size, len(log_area)))
-    for splits, leaves, cover in zip(model.splits, model.leaves, model.cover):
+    for splits, thresholds, leaves, cover in zip(model.splits, model.thresholds, model.leaves, model.cover):
         answers = np.zeros(len(log_area), np.int64)
         for node in np.flatnonzero(splits != NO_SPLIT):
-            answers += goes_right(model.encoding, slots, splits[node]) * (1 << node)
+            answers += model.goes_right(indexes, log_area, splits[node], thresholds[node]) * (1 << node)
         pattern_of_row, patterns = pd.factorize(answers)
-        features, node_feature = np.unique(model.feature_of(splits), return_inverse=True)
+        features, node_feature = np.unique(splits, return_inverse=True)
         for feature, by_pattern in zip(features, _tree_values(node_feature, leaves, cover, patterns).T):
             if feature != NO_SPLIT:
                 values[feature] += by_pattern[pattern_of_row]
@@ -96,38 +93,35 @@ def _tree_values(node_feature: np.ndarray, leaves: np.ndarray, cover: np.ndarray
     return np.einsum("l,plf->pf", leaves[reached], (follows - share) * others)
 
 
-class Explanation:
-    """The Shapley values of a model's training rows.
+def explain_rows(model: BoostedTrees, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """For every row: the ``keep`` columns, prediction, base_value and one ``phi_`` column per variable."""
+    ship_library(rows.sparkSession)
+    names, base = ["prediction", "base_value", *(f"phi_{variable}" for variable in VARIABLES)], base_value(model)
+
+    @F.pandas_udf(", ".join(f"{name} double" for name in names))
+    def explained(batch: pd.DataFrame) -> pd.DataFrame:
+        arrays = feature_arrays(batch)
+        by_variable = np.add.reduceat(shapley_matrix(model, *arrays), model.encoding.starts, axis=1)
+        return pd.DataFrame(dict(zip(names, [model.predict(*arrays), base, *by_variable.T])))
+
+    values = explained(F.struct(*INDEXES, LOG_AREA)).alias("_values")
+    return model.encoding.apply(rows).select(*keep, values).select(*keep, "_values.*")
 
-    All rows of a training cell take the same way through every tree, so executors explain each cell once.
-    """
+
+class Explanation:
+    """The Shapley values of a model's training rows. Executors explain each distinct set of features once."""
 
     def __init__(self, model: BoostedTrees, training: TrainingSet):
-        self._model, self._encoding = model, model.encoding
-        self._spark = training.cells.frame.sparkSession
+        self._encoding, self._spark = model.encoding, training.rows.frame.sparkSession
         ship_library(self._spark)
 
         def explain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
-                arrays = feature_arrays(batch)
-                yield batch.assign(prediction=model.predict(*arrays), phi=list(shapley_matrix(model, *arrays)))
-
-        cells = training.cells.frame.select(*INDEXES, LOG_AREA, "n")
-        spread = cells.repartition(training.cells.rows // _CELLS_PER_PARTITION + 1, *INDEXES, LOG_AREA)
-        schema = f"{cells.schema.toNullable().toDDL()}, prediction double, phi array<double>"
-        self._cells = Measured(materialize(spread.mapInPandas(explain, schema)), training.cells.rows)
-
-    def per_row(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """For every training row: prediction, base_value and one ``phi_`` column per variable."""
-        starts = self._encoding.starts
-        by_variable = [
-            F.expr(f"aggregate(slice(phi, {start + 1}, {end - start}), 0D, (a, b) -> a + b) as phi_{variable}")
-            for variable, start, end in zip(VARIABLES, starts, [*starts[1:], self._encoding.size])
-        ]
-        cell, base = [*INDEXES, LOG_AREA], F.lit(base_value(self._model)).alias("base_value")
-        lookup = self._cells.frame.select(*cell, "prediction", base, *by_variable)
-        placed = self._encoding.apply(rows).select(*keep, *INDEXES, area_class_centre().alias(LOG_AREA))
-        return join_lookup(placed, Measured(lookup, self._cells.rows), cell).drop(*cell)
+                yield batch.assign(phi=list(shapley_matrix(model, *feature_arrays(batch))))
+
+        distinct = materialize(training.rows.frame.groupBy(*INDEXES, LOG_AREA).agg(F.sum("n").alias("n")))
+        schema = f"{distinct.schema.toNullable().toDDL()}, phi array<double>"
+        self._values = materialize(spread(distinct).mapInPandas(explain, schema))
 
     def summary(self) -> DataFrame:
         """Per feature, ranked: the mean absolute value over all rows and the mean where the feature is set."""
@@ -155,7 +149,7 @@ class Explanation:
         )
 
     def _long(self) -> DataFrame:
-        return self._cells.frame.select(*INDEXES, LOG_AREA, "n", F.posexplode("phi").alias("feature", "value"))
+        return self._values.select(*INDEXES, LOG_AREA, "n", F.posexplode("phi").alias("feature", "value"))
 
     def _feature_names(self) -> DataFrame:
         names = [(place, *feature) for place, feature in enumerate(self._encoding.features)]

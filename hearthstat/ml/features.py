@@ -1,4 +1,4 @@
-"""The features of the predictive models, and the summary of the training rows that the models learn from."""
+"""The features of the predictive models, and the rows that the models learn from."""
 
 from __future__ import annotations
 
@@ -14,23 +14,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthstat.functions.columns import position_in
-from hearthstat.operators.sizing import Measured, collect_bounded, measure, small_frame
-from hearthstat.rules import PLAUSIBLE
-from hearthstat.schema import AREA, DWELLING_LABELS, LOG_AREA
-from hearthstat.session import ship_library
+from hearthstat.operators.sizing import Measured, collect_bounded, materialize, measure, small_frame
+from hearthstat.schema import DWELLING_LABELS, LOG_AREA
+from hearthstat.session import EXAMPLES_PER_TASK, ship_library
 
 # The label columns, their names in reports, and the columns that hold the position of their indicator.
 FACTORS = DWELLING_LABELS
 VARIABLES = ("property_type", "age", "tenure", "fuel", LOG_AREA)
 INDEXES = ("type_index", "age_index", "tenure_index", "fuel_index")
 
-# Trees and networks see floor area in classes about 3% wide, evenly spaced in its logarithm.
-AREA_CLASSES = 128
-_LOWEST_LOG_AREA, _HIGHEST_LOG_AREA = map(math.log, PLAUSIBLE[AREA])
-_CLASS_WIDTH = (_HIGHEST_LOG_AREA - _LOWEST_LOG_AREA) / AREA_CLASSES
-
 # Longer lists of labels are joined instead of searched.
 _SEARCHED_LABELS = 200
+# The copies of one row are laid out in runs of this length, which different tasks take.
+_COPIES_PER_RUN = 1_000
 
 
 class NoTrainingRowsError(ValueError):
@@ -91,27 +87,18 @@ class Encoding:
     def scaled_area(self) -> Column:
         return (F.col(LOG_AREA) - F.lit(self.area_mean)) / self.area_scale
 
-    def matrix(self, indexes: np.ndarray, log_area: np.ndarray, dtype: type = np.float64) -> np.ndarray:
+    def matrix(self, indexes: np.ndarray, log_area: np.ndarray) -> np.ndarray:
         """The feature vectors of a batch. An index of -1 writes to the area's place, which is then set."""
-        vectors = np.zeros((len(log_area), self.size), dtype)
+        vectors = np.zeros((len(log_area), self.size))
         vectors[np.arange(len(log_area)), indexes] = 1
         vectors[:, -1] = (log_area - self.area_mean) / self.area_scale
         return vectors
 
 
-def area_class_centre() -> Column:
-    number = F.floor((F.col(LOG_AREA) - _LOWEST_LOG_AREA) / _CLASS_WIDTH)
-    return (F.least(F.greatest(number, F.lit(0)), F.lit(AREA_CLASSES - 1)) + 0.5) * _CLASS_WIDTH + _LOWEST_LOG_AREA
-
-
-def area_class(log_area: np.ndarray) -> np.ndarray:
-    return np.floor((log_area - _LOWEST_LOG_AREA) / _CLASS_WIDTH).clip(0, AREA_CLASSES - 1).astype(np.int32)
-
-
 def feature_arrays(batch: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The indexes of an encoded batch, one row per factor with -1 for none, and its log areas."""
     indexes = np.stack([batch[name].fillna(-1).to_numpy(np.int32) for name in INDEXES])
-    return indexes, batch[LOG_AREA].fillna(_LOWEST_LOG_AREA).to_numpy(float)
+    return indexes, batch[LOG_AREA].to_numpy(float)
 
 
 def batch_prediction(encoded: DataFrame, name: str, predict) -> DataFrame:
@@ -125,36 +112,33 @@ def batch_prediction(encoded: DataFrame, name: str, predict) -> DataFrame:
     return encoded.withColumn(name, prediction(F.struct(*INDEXES, LOG_AREA)))
 
 
-def cell_sums(target: str, weight: str | None = None, held_back: Column | None = None) -> dict[str, Column]:
-    """The aggregates of a cell: its rows ``n``, and the ``total`` and ``squares`` of their targets.
-
-    ``n_held`` and ``total_held`` are the part of it that is held back for early stopping.
-    """
-    copies, y = F.col(weight) if weight else F.lit(1), F.col(target).cast("double")
-    held = F.lit(0) if held_back is None else F.when(held_back, copies).otherwise(0)
-    terms = {"n": copies, "total": copies * y, "squares": copies * y * y, "n_held": held, "total_held": held * y}
-    return {name: F.sum(term).alias(name) for name, term in terms.items()}
-
-
 class TrainingSet(NamedTuple):
-    """The training rows, summed per cell, and their encoding. A cell is a combination of labels and area class.
-
-    Squared error and logistic loss depend on the rows of a cell only through these sums. A model fitted to
-    the cells has therefore learned from every row, yet the number of cells stops growing once each
-    combination has occurred.
-    """
+    """The training rows and their encoding. A row has the ``INDEXES``, the log area, a ``target`` and ``n`` copies."""
 
-    cells: Measured
+    rows: Measured
     encoding: Encoding
 
     @classmethod
-    def of(cls, rows: DataFrame, target: str, held_back: Column | None = None) -> TrainingSet:
-        sums = cell_sums(target, held_back=held_back).values()
-        return cls.of_cells(measure(rows.groupBy(*FACTORS, area_class_centre().alias(LOG_AREA)).agg(*sums)))
+    def of(cls, rows: DataFrame, target: str) -> TrainingSet:
+        values = rows.select(*FACTORS, LOG_AREA, F.col(target).cast("double").alias("target"))
+        return cls.of_counted(measure(values.groupBy(*values.columns).agg(F.count("*").alias("n"))))
 
     @classmethod
-    def of_cells(cls, cells: Measured) -> TrainingSet:
-        if not cells.rows:
+    def of_counted(cls, counted: Measured) -> TrainingSet:
+        if not counted.rows:
             raise NoTrainingRowsError("No row has all the features and a usable target.")
-        encoding = Encoding.learn(cells.frame, "n")
-        return cls(Measured(encoding.apply(cells.frame).drop(*FACTORS), cells.rows), encoding)
+        encoding = Encoding.learn(counted.frame, "n")
+        return cls(Measured(encoding.apply(counted.frame).drop(*FACTORS), counted.rows), encoding)
+
+    def laid_out(self) -> Measured:
+        """Every copy as a row of its own, in even partitions whose content and order depend on the rows alone.
+
+        Spark ML seeds its draws by partition, so this makes a model repeatable for any layout of the input.
+        """
+        counted, n, values = self.rows.frame, F.col("n"), [*INDEXES, LOG_AREA, "target"]
+        total = counted.agg(F.sum(n)).first()[0]
+        runs = counted.withColumn("first", F.explode(F.sequence(F.lit(0), n - 1, F.lit(_COPIES_PER_RUN))))
+        shared_out = runs.repartition(math.ceil(total / EXAMPLES_PER_TASK.of(counted.sparkSession)), *values, "first")
+        copies = F.sequence("first", F.least(F.col("first") + _COPIES_PER_RUN, n) - 1)
+        rows = shared_out.withColumn("copy", F.explode(copies)).select(*values).sortWithinPartitions(*values)
+        return Measured(materialize(rows), total)

@@ -1,4 +1,4 @@
-"""Random forests, grown by Spark ML on the weighted cells of a training set."""
+"""Random forests, grown by Spark ML."""
 
 from __future__ import annotations
 
@@ -10,12 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthstat.ml.features import INDEXES, Encoding, TrainingSet
-from hearthstat.operators.sizing import materialize
 from hearthstat.rules import SEED
 from hearthstat.schema import LOG_AREA
 
-_AREA_THRESHOLDS = 32
-_CELLS_PER_PARTITION = 2_500
+_AREA_QUANTILES = 32
 
 
 @dataclass(frozen=True)
@@ -30,26 +28,28 @@ class Forest:
         return scored.select(*encoded.columns, F.col("_forest").alias(name))
 
 
-def fit_forest(training: TrainingSet, n_trees: int = 200, max_depth: int = 7) -> Forest:
-    """Each tree sees a bootstrap sample of the cells, and splits on sets of labels rather than on single ones."""
-    cells = training.cells
-    # The bootstrap is seeded per partition, so a fixed layout makes the forest repeatable.
-    partitions = cells.rows // _CELLS_PER_PARTITION + 1
-    laid_out = cells.frame.repartition(partitions, *INDEXES, LOG_AREA).sortWithinPartitions(*INDEXES, LOG_AREA)
-    examples = materialize(laid_out).withColumn("label", F.col("total") / F.col("n"))
+def fit_forest(
+    training: TrainingSet, n_trees: int = 200, max_depth: int = 12, min_leaf_rows: int = 1, features: str = "all"
+) -> Forest:
+    """Each tree sees a bootstrap sample of the rows, and splits on sets of labels rather than on single ones.
+
+    A split chooses among 'all' ``features``, as is usual for a score, or among a 'sqrt' of them, as for a class.
+    Each further level of ``max_depth`` can double the time and the memory that the model takes.
+    """
+    examples = training.laid_out()
     learner = RandomForestRegressor(
         featuresCol="_vector",
+        labelCol="target",
         predictionCol="_forest",
-        weightCol="n",
         numTrees=n_trees,
         maxDepth=max_depth,
-        maxBins=max(_AREA_THRESHOLDS, *(len(labels) + 1 for labels in training.encoding.labels)),
-        minInstancesPerNode=5,
-        featureSubsetStrategy="sqrt",
+        maxBins=max(_AREA_QUANTILES, *(len(labels) + 1 for labels in training.encoding.labels)),
+        minInstancesPerNode=min_leaf_rows,
+        featureSubsetStrategy=features,
         cacheNodeIds=True,
         seed=SEED,
     )
-    return Forest(training.encoding, learner.fit(_with_vector(examples, training.encoding, cells.rows)))
+    return Forest(training.encoding, learner.fit(_with_vector(examples.frame, training.encoding, examples.rows)))
 
 
 def _with_vector(encoded: DataFrame, encoding: Encoding, max_categories: int = 0) -> DataFrame:

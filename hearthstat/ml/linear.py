@@ -102,7 +102,7 @@ def fit_logistic(rows: DataFrame, target: str, penalty: float = 1.0) -> LinearMo
     if not distinct.rows:
         return LinearModel(encoding, 0.0, np.zeros(encoding.size), logistic=True)
     encoded = Measured(encoding.apply(distinct.frame).drop(*FACTORS), distinct.rows)
-    blocks = Blocks.of(encoded, _logistic_block, at_least=rows.sparkSession.sparkContext.defaultParallelism)
+    blocks = Blocks.of(encoded, _logistic_block)
     n, positives = blocks.total(lambda block: np.array([block["n"].sum(), block["positives"].sum()]))
     if positives in (0, n):
         return LinearModel(encoding, math.inf if positives else -math.inf, np.zeros(encoding.size), logistic=True)

@@ -1,7 +1,8 @@
 """A ReLU network for regression, which Spark ML lacks.
 
-Training is data-parallel: in each epoch every block runs Adam over its own cells, and the blocks' weights
-are averaged. It stops when the error on the held-back rows no longer falls.
+Training is synchronous and data-parallel. In each step every partition works out the gradient on its share of a
+batch, Spark adds these up, and Adam moves the one set of weights. Which batch a row is in follows from its values,
+so the partitioning cannot change the model. Any number of networks learn in the same Spark jobs.
 """
 
 from __future__ import annotations
@@ -10,25 +11,26 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import pairwise
+from itertools import count, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from hearthstat.functions.columns import row_hash
 from hearthstat.ml.features import Encoding, TrainingSet, batch_prediction, feature_arrays
-from hearthstat.operators.blocks import Block, Blocks, fit_each
+from hearthstat.operators.blocks import Block, Blocks
+from hearthstat.operators.sizing import Measured
 from hearthstat.rules import SEED
 
-BATCH_CELLS = 200
-LEARNING_RATE = 1e-3
+BATCHES_PER_EPOCH = 3
+LEARNING_RATE = 5e-3
 MOMENTUM_DECAY, VARIANCE_DECAY = 0.9, 0.999
 # Training stops after this many epochs in a row that raise the held-back R² by less than the tolerance.
-PATIENCE, TOLERANCE = 10, 1e-4
-_ROWS_AT_ONCE = 4_096
-# The most rows that one visit to a cell stands for, in mean cell sizes.
-_HEAVIEST_VISIT = 4
+PATIENCE, TOLERANCE = 10, 1e-3
+_ROWS_AT_ONCE = 512
 
 
 class NetworkSettings(NamedTuple):
@@ -57,101 +59,123 @@ class Network:
         return views
 
     def predict(self, indexes: np.ndarray, log_area: np.ndarray) -> np.ndarray:
-        layers, output = self.layers(self.parameters.astype(float)), np.empty(len(log_area))
-        for start in range(0, len(output), _ROWS_AT_ONCE):
-            some = slice(start, start + _ROWS_AT_ONCE)
-            output[some] = _activations(layers, self.encoding.matrix(indexes[:, some], log_area[some]))[-1][:, 0]
+        output = np.empty(len(log_area))
+        for some in _slices(len(output)):
+            output[some] = self._activations(indexes[:, some], log_area[some])[-1][:, 0]
         return self.target_mean + self.target_scale * output
 
+    def gradient(self, indexes: np.ndarray, log_area: np.ndarray, target: np.ndarray, n: np.ndarray) -> np.ndarray:
+        """The gradient of half the summed squared error of the standardised target. A row counts ``n`` times."""
+        gradient, standard = np.zeros_like(self.parameters), (target - self.target_mean) / self.target_scale
+        layers, slopes = self.layers(self.parameters), self.layers(gradient)
+        for some in _slices(len(target)):
+            *inputs, output = self._activations(indexes[:, some], log_area[some])
+            error = (output - standard[some, None]) * n[some, None]
+            for depth in reversed(range(len(layers))):
+                slopes[depth][0][:] += inputs[depth].T @ error
+                slopes[depth][1][:] += error.sum(axis=0)
+                if depth:
+                    error = np.dot(error, layers[depth][0].T) * (inputs[depth] > 0)
+        return gradient
+
     def score(self, encoded: DataFrame, name: str) -> DataFrame:
         return batch_prediction(encoded, name, self.predict)
 
+    def _activations(self, indexes: np.ndarray, log_area: np.ndarray) -> list[np.ndarray]:
+        values, layers = [self.encoding.matrix(indexes, log_area)], self.layers(self.parameters)
+        for weights, biases in layers[:-1]:
+            values.append(np.maximum(values[-1] @ weights + biases, 0))
+        return [*values, values[-1] @ layers[-1][0] + layers[-1][1]]
+
 
-def _activations(layers: list[tuple[np.ndarray, np.ndarray]], vectors: np.ndarray) -> list[np.ndarray]:
-    values = [vectors]
-    for weights, biases in layers[:-1]:
-        values.append(np.maximum(values[-1] @ weights + biases, 0))
-    return [*values, values[-1] @ layers[-1][0] + layers[-1][1]]
-
-
-def fit_networks(training: TrainingSet, candidates: Sequence[NetworkSettings]) -> list[Network]:
-    """One model per candidate. Those that differ only in their limit on epochs share one training run."""
-    runs = [(tuple(settings.hidden_layers), settings.l2_penalty) for settings in candidates]
-    limits = {run: [each.max_epochs for other, each in zip(runs, candidates) if other == run] for run in runs}
-    learners = [partial(_train, training.encoding, *run, epochs) for run, epochs in limits.items()]
-    models = dict(zip(limits, fit_each(training.cells, _block, learners)))
-    return [models[run][settings.max_epochs] for run, settings in zip(runs, candidates)]
-
-
-def _block(cells: pd.DataFrame) -> Block:
-    indexes, log_area = feature_arrays(cells)
-    sums = {name: cells[name].to_numpy(float) for name in ("n", "total", "squares", "n_held", "total_held")}
-    return {"indexes": indexes, "log_area": log_area} | sums
-
-
-def _train(
-    encoding: Encoding, hidden_layers: Sequence[int], l2_penalty: float, epoch_limits: Sequence[int], blocks: Blocks
-) -> dict[int, Network]:
-    """For each limit, the best network that was seen within so many epochs."""
-    n, total, squares, n_held = blocks.total(
-        lambda block: np.array([block[name].sum() for name in ("n", "total", "squares", "n_held")])
-    )
-    scale = math.sqrt(max(squares / n - (total / n) ** 2, 1e-12))
-    random = np.random.default_rng(SEED)
-    shapes = pairwise([encoding.size, *hidden_layers, 1])
-    start = np.concatenate([random.uniform(-1, 1, (a + 1) * b) * math.sqrt(6 / (a + b)) for a, b in shapes])
-    best = Network(encoding, hidden_layers, float(total / n), scale, start)
-
-    state = np.concatenate([start, np.zeros(2 * len(start) + 1)])
-    least_error, stale, results = math.inf, 0, dict.fromkeys(epoch_limits, best)
-    for epoch in range(max(epoch_limits)):
-        state = blocks.total(partial(_epoch, best, l2_penalty, state, epoch)) / (n - n_held)
-        latest = replace(best, parameters=state[: len(start)].copy())
-        # With too few rows to hold any back, every epoch counts as an improvement.
-        error = blocks.total(partial(_held_back_error, latest)) / (n_held * scale**2) if n_held else -epoch
-        stale = 0 if error < least_error - TOLERANCE else stale + 1
-        if error < least_error:
-            best, least_error = latest, error
-            results |= {limit: best for limit in epoch_limits if limit > epoch}
-        if stale > PATIENCE:
-            break
-    return results
-
-
-def _epoch(network: Network, l2_penalty: float, state: np.ndarray, epoch: int, block: Block) -> np.ndarray:
-    """Adam's state (parameters, two moments, step count) after one epoch, times the block's training rows."""
-    n, total = block["n"] - block["n_held"], block["total"] - block["total_held"]
-    targets = ((total / n.clip(1) - network.target_mean) / network.target_scale).astype(np.float32)
-    # A cell of very many rows would swamp the one step that meets it, so it is visited several times instead.
-    visits = np.ceil(n / (_HEAVIEST_VISIT * block["n"].mean())).astype(int)
-    order = np.random.default_rng([SEED, epoch, block["number"]]).permutation(np.arange(len(n)).repeat(visits))
-    shares = (n / visits.clip(1) * len(order) / max(n.sum(), 1) / BATCH_CELLS).astype(np.float32)
-
-    parameters, momentum, variance = state[:-1].astype(np.float32).reshape(3, -1)
-    gradient, step = np.zeros_like(parameters), float(state[-1])
-    layers, slopes = network.layers(parameters), network.layers(gradient)
-    for start in range(0, len(order), BATCH_CELLS):
-        batch = order[start : start + BATCH_CELLS]
-        vectors = network.encoding.matrix(block["indexes"][:, batch], block["log_area"][batch], np.float32)
-        *inputs, output = _activations(layers, vectors)
-        error = (output - targets[batch, None]) * shares[batch, None]
-        for depth in reversed(range(len(layers))):
-            slopes[depth][0][:] = inputs[depth].T @ error + l2_penalty / BATCH_CELLS * layers[depth][0]
-            slopes[depth][1][:] = error.sum(axis=0)
-            if depth:
-                error = np.dot(error, layers[depth][0].T) * (inputs[depth] > 0)
-        # Without this nudge the moments of dead units decay into subnormal floats, which are very slow.
-        gradient += 1e-12
-        step += 1
-        momentum += (1 - MOMENTUM_DECAY) * (gradient - momentum)
-        variance += (1 - VARIANCE_DECAY) * (gradient * gradient - variance)
-        rate = LEARNING_RATE * math.sqrt(1 - VARIANCE_DECAY**step) / (1 - MOMENTUM_DECAY**step)
-        parameters -= rate * momentum / (np.sqrt(variance) + 1e-8)
-    return n.sum() * np.concatenate([parameters, momentum, variance, [step]])
-
-
-def _held_back_error(network: Network, block: Block) -> np.ndarray:
-    """The squared error on the held-back rows, less their scatter inside cells, which no model changes."""
-    held = block["n_held"] > 0
-    n, predicted = block["n_held"][held], network.predict(block["indexes"][:, held], block["log_area"][held])
-    return n @ (predicted - block["total_held"][held] / n) ** 2
+class Course(NamedTuple):
+    """What one network is to learn: its settings, the fold that it must not see, and the encoding of the others."""
+
+    settings: NetworkSettings
+    encoding: Encoding
+    left_out: int | None = None
+
+
+def fit_networks(training: TrainingSet, courses: Sequence[Course]) -> list[Network]:
+    """For each course, the network that did best on the held-back rows. Rows need a ``fold`` and ``held_back``."""
+    rows = training.rows.frame
+    batched = rows.withColumn("batch", F.pmod(row_hash(rows.columns, SEED), F.lit(BATCHES_PER_EPOCH)))
+    blocks = Blocks.of(Measured(batched, training.rows.rows), _block)
+    sums = blocks.total(lambda block: np.array([_target_sums(block, course.left_out) for course in courses]))
+    learners = [_Learner(course, training.encoding, *own) for course, own in zip(courses, sums)]
+    for step in count():
+        if not (active := [learner for learner in learners if not learner.finished]):
+            return [learner.best for learner in learners]
+        work = [(learner.network, learner.places, learner.course.left_out) for learner in active]
+        totals = blocks.total(partial(_gradients, work, step % BATCHES_PER_EPOCH))
+        ends = np.cumsum([len(learner.network.parameters) + 1 for learner in active])
+        for learner, own in zip(active, np.split(totals, ends)):
+            learner.advance(step, gradient=own[:-1], held_back_error=own[-1])
+
+
+class _Learner:
+    """One network's state between steps: its weights, Adam's moments and the best weights so far."""
+
+    def __init__(self, course: Course, shared: Encoding, n: float, total: float, squares: float, n_held: float):
+        self.course, self.finished = course, False
+        own_place = {feature: place for place, feature in enumerate(course.encoding.features)}
+        self.places = np.array([own_place.get(feature, -1) for feature in shared.features])
+
+        hidden, random = course.settings.hidden_layers, np.random.default_rng(SEED)
+        shapes = pairwise([course.encoding.size, *hidden, 1])
+        start = np.concatenate([random.uniform(-1, 1, (a + 1) * b) * math.sqrt(6 / (a + b)) for a, b in shapes])
+        scale = math.sqrt(max(squares / n - (total / n) ** 2, 1e-12))
+        self.network = self.best = Network(course.encoding, hidden, float(total / n), scale, start)
+        self._batch_rows, self._held_squares = max(n - n_held, 1) / BATCHES_PER_EPOCH, n_held * scale**2
+        self._momentum, self._variance = np.zeros((2, len(start)))
+        self._least_error, self._stale = math.inf, 0
+
+    def advance(self, step: int, gradient: np.ndarray, held_back_error: float) -> None:
+        epoch, batch = divmod(step, BATCHES_PER_EPOCH)
+        if batch == 0:
+            # With too few rows to hold any back, every epoch counts as an improvement.
+            error = held_back_error / self._held_squares if self._held_squares else -epoch
+            self._stale = 0 if error < self._least_error - TOLERANCE else self._stale + 1
+            if error < self._least_error:
+                self.best, self._least_error = self.network, error
+            self.finished = self._stale >= PATIENCE or epoch >= self.course.settings.max_epochs
+
+        parameters = self.network.parameters
+        for (slopes, _), (weights, _) in zip(self.network.layers(gradient), self.network.layers(parameters)):
+            slopes += self.course.settings.l2_penalty * weights
+        gradient = gradient / self._batch_rows
+        self._momentum += (1 - MOMENTUM_DECAY) * (gradient - self._momentum)
+        self._variance += (1 - VARIANCE_DECAY) * (gradient * gradient - self._variance)
+        rate = LEARNING_RATE * math.sqrt(1 - VARIANCE_DECAY ** (step + 1)) / (1 - MOMENTUM_DECAY ** (step + 1))
+        moved = parameters - rate * self._momentum / (np.sqrt(self._variance) + 1e-8)
+        self.network = replace(self.network, parameters=moved)
+
+
+def _slices(rows: int) -> list[slice]:
+    return [slice(start, start + _ROWS_AT_ONCE) for start in range(0, rows, _ROWS_AT_ONCE)]
+
+
+def _block(rows: pd.DataFrame) -> Block:
+    indexes, log_area = feature_arrays(rows)
+    columns = {name: rows[name].to_numpy() for name in ("target", "n", "fold", "held_back", "batch")}
+    return {"indexes": indexes, "log_area": log_area} | columns
+
+
+def _target_sums(block: Block, left_out: int | None) -> list[float]:
+    n, target = block["n"] * (block["fold"] != left_out), block["target"]
+    return [n.sum(), n @ target, n @ target**2, n @ block["held_back"]]
+
+
+def _gradients(work: Sequence[tuple[Network, np.ndarray, int | None]], batch: int, block: Block) -> np.ndarray:
+    """For each network its gradient on this batch and, at an epoch's start, its error on the held-back rows."""
+    # The copies of a row are dealt round the batches, so that very many of them cannot swamp one step.
+    turn = (batch - block["batch"]) % BATCHES_PER_EPOCH
+    in_batch = np.ceil((block["n"] - turn) / BATCHES_PER_EPOCH) * ~block["held_back"]
+    indexes, log_area, target, sums = block["indexes"], block["log_area"], block["target"], []
+    for network, places, left_out in work:
+        own = block["fold"] != left_out
+        taught, held = own & (in_batch > 0), own & block["held_back"] & (batch == 0)
+        sums.append(network.gradient(places[indexes[:, taught]], log_area[taught], target[taught], in_batch[taught]))
+        errors = network.predict(places[indexes[:, held]], log_area[held]) - target[held]
+        sums.append([block["n"][held] @ errors**2])
+    return np.concatenate(sums)

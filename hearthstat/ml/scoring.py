@@ -5,38 +5,18 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hearthstat.ml.boosting import BoostedTrees
-from hearthstat.ml.features import FACTORS, INDEXES, area_class_centre
+from hearthstat.ml.features import INDEXES
 from hearthstat.ml.forest import Forest
 from hearthstat.ml.linear import LinearModel
 from hearthstat.ml.network import Network
-from hearthstat.operators.joins import join_lookup
-from hearthstat.operators.sizing import measure
-from hearthstat.schema import LOG_AREA
 
 Model = BoostedTrees | Forest | LinearModel | Network
 
 
 def with_predictions(rows: DataFrame, models: Mapping[str, Model]) -> DataFrame:
-    """Add one column per model to rows that have the standard labels and the log floor area.
-
-    Linear models are expressions. Trees and networks give all rows of a cell the same prediction, so each
-    cell that occurs is scored once and joined back; the rows themselves never pass through Python.
-    """
-    linear = {name: model for name, model in models.items() if isinstance(model, LinearModel)}
-    by_cell = {name: model for name, model in models.items() if name not in linear}
-    if by_cell:
-        cell = [*FACTORS, "_area_class"]
-        placed = rows.withColumn("_area_class", area_class_centre())
-        cells = placed.select(*cell).distinct().repartition(rows.sparkSession.sparkContext.defaultParallelism, *cell)
-        scored = _score(cells.withColumn(LOG_AREA, F.col("_area_class")), by_cell).drop(LOG_AREA)
-        rows = join_lookup(placed, measure(scored), cell).select(*rows.columns, *by_cell)
-    return _score(rows, linear)
-
-
-def _score(rows: DataFrame, models: Mapping[str, Model]) -> DataFrame:
+    """Add one column per model to rows that have the standard labels and the log floor area. Nothing is shuffled."""
     applied = None
     for name, model in models.items():
         if model.encoding != applied:

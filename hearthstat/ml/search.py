@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial
 from itertools import product
 from statistics import fmean
@@ -12,11 +12,12 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthstat.ml.boosting import Boosting
-from hearthstat.ml.features import FACTORS, NoTrainingRowsError, TrainingSet, area_class_centre, cell_sums
-from hearthstat.ml.network import NetworkSettings
+from hearthstat.ml.boosting import Boosting, fit_boosted
+from hearthstat.ml.features import FACTORS, NoTrainingRowsError, TrainingSet
+from hearthstat.ml.network import Course, Network, NetworkSettings, fit_networks
+from hearthstat.ml.scoring import with_predictions
 from hearthstat.operators.sampling import deal
-from hearthstat.operators.sizing import materialize, measure
+from hearthstat.operators.sizing import Measured, measure
 from hearthstat.rules import SEED
 from hearthstat.schema import LOG_AREA
 from hearthstat.session import run_together
@@ -55,34 +56,43 @@ class Folds:
     """
 
     def __init__(self, rows: DataFrame, target: str):
-        self._spark, hand, fold = rows.sparkSession, F.col("hand"), F.col("fold")
-        dealt = deal(rows.select(*FACTORS, area_class_centre().alias(LOG_AREA), target), FOLDS * HELD_BACK_ONE_IN, SEED)
-        sums = cell_sums(target, "n", held_back=hand >= FOLDS * (HELD_BACK_ONE_IN - 1))
-        self._cells = materialize(dealt.groupBy((hand % FOLDS).alias("fold"), *FACTORS, LOG_AREA).agg(*sums.values()))
-        self.n_rows: int = self._cells.agg(F.sum("n")).first()[0] or 0
+        self._spark, hand = rows.sparkSession, F.col("hand")
+        values = rows.select(*FACTORS, LOG_AREA, F.col(target).cast("double").alias("target"))
+        marks = (hand % FOLDS).alias("fold"), (hand >= FOLDS * (HELD_BACK_ONE_IN - 1)).alias("held_back")
+        dealt = deal(values, FOLDS * HELD_BACK_ONE_IN, SEED).groupBy(*values.columns, *marks)
+        self._rows, distinct = measure(dealt.agg(F.sum("n").alias("n")))
+        self.n_rows: int = self._rows.agg(F.sum("n")).first()[0] or 0
         if self.n_rows < FOLDS:
             raise NoTrainingRowsError(f"Cross-validation needs at least {FOLDS} rows, not {self.n_rows}.")
 
-        def training_set(part: DataFrame) -> TrainingSet:
-            pooled = part.groupBy(*FACTORS, LOG_AREA).agg(*(F.sum(name).alias(name) for name in sums))
-            return TrainingSet.of_cells(measure(pooled))
+        parts = [self._rows, *(self._rows.where(F.col("fold") != left_out) for left_out in range(FOLDS))]
+        sets = (partial(TrainingSet.of_counted, Measured(part, distinct)) for part in parts)
+        self.everything, *self._without_fold = run_together(self._spark, *sets)
 
-        parts = [self._cells, *(self._cells.where(fold != left_out) for left_out in range(FOLDS))]
-        self.everything, *self._without_fold = run_together(self._spark, *(partial(training_set, p) for p in parts))
-
-    def search(self, fit: Callable[[TrainingSet, Sequence], list], candidates: Sequence) -> Search:
+    def search_boosting(self, candidates: Sequence[Boosting]) -> Search:
         """Try every candidate on every fold, all at the same time, and fit the best one again on all rows."""
-        by_fold = run_together(self._spark, *(partial(self._try, fit, candidates, fold) for fold in range(FOLDS)))
-        trials = [Trial(settings, errors) for settings, errors in zip(candidates, zip(*by_fold))]
-        trials.sort(key=lambda trial: (trial.cv_rmse, trial.settings))
-        return Search(trials, *fit(self.everything, [trials[0].settings]))
-
-    def _try(self, fit: Callable, candidates: Sequence, fold: int) -> Sequence[float]:
-        training = self._without_fold[fold]
-        unseen = training.encoding.apply(self._cells.where(F.col("fold") == fold))
-        errors = []
-        for number, model in enumerate(fit(training, candidates)):
-            unseen, predicted = model.score(unseen, f"candidate_{number}"), F.col(f"candidate_{number}")
-            squares = F.sum(F.col("squares") + predicted * (F.col("n") * predicted - 2 * F.col("total")))
-            errors.append(F.sqrt(F.greatest(squares, F.lit(0.0)) / F.sum("n")))
-        return unseen.agg(*errors).first()
+        fits = (partial(fit_boosted, training, candidates) for training in self._without_fold)
+        trials = self._trials(candidates, run_together(self._spark, *fits))
+        return Search(trials, *fit_boosted(self.everything, [trials[0].settings]))
+
+    def search_networks(self, candidates: Sequence[NetworkSettings]) -> Search:
+        """Like ``search_boosting``. All candidates and folds share each pass over the rows."""
+        pairs = product(enumerate(self._without_fold), candidates)
+        models = fit_networks(self.everything, [Course(each, part.encoding, fold) for (fold, part), each in pairs])
+        by_fold = [models[fold * len(candidates) :][: len(candidates)] for fold in range(FOLDS)]
+        trials = self._trials(candidates, by_fold)
+        return Search(trials, self.fit_network(trials[0].settings))
+
+    def fit_network(self, settings: NetworkSettings) -> Network:
+        return fit_networks(self.everything, [Course(settings, self.everything.encoding)])[0]
+
+    def _trials(self, candidates: Sequence, models_by_fold: Sequence[Sequence]) -> list[Trial]:
+        errors = run_together(self._spark, *(partial(self._errors, *fold) for fold in enumerate(models_by_fold)))
+        return sorted(map(Trial, candidates, zip(*errors)), key=lambda trial: (trial.cv_rmse, trial.settings))
+
+    def _errors(self, fold: int, models: Sequence) -> Sequence[float]:
+        """The RMSE of each model on the fold that it has not seen."""
+        named = {f"candidate_{number}": model for number, model in enumerate(models)}
+        unseen, n = with_predictions(self._rows.where(F.col("fold") == fold), named), F.col("n")
+        squares = [F.sum(n * (F.col(name) - F.col("target")) ** 2) for name in named]
+        return unseen.agg(*(F.sqrt(total / F.sum(n)) for total in squares)).first()

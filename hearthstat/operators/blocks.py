@@ -1,134 +1,71 @@
-"""Partitions as numpy arrays, for models that pass over their data many times.
-
-A learner sees its data through two operations: ``total`` adds up an array that every block computes, such
-as a gradient or a histogram, and ``map`` changes every block.
-"""
+"""Partitions as numpy arrays, for models that add up a gradient over their data many times."""
 
 from __future__ import annotations
 
 import math
 import pickle
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
 from typing import Any
 
 import numpy as np
 import pandas as pd
-from pyspark import TaskContext
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthstat.operators.sizing import Measured, materialize
-from hearthstat.session import CELLS_PER_TASK, run_together, ship_library
+from hearthstat.session import EXAMPLES_PER_TASK, ship_library
 
 Block = dict[str, np.ndarray]
-Change = Callable[[Block], Block]
-Prepare = Callable[[pd.DataFrame], Block]
 
 # More partial sums than this are first combined on executors, so that few arrays are collected.
 MAX_COLLECTED_SUMS = 64
-# Changes are replayed on every pass until there are this many; then the blocks are checkpointed.
-MAX_PENDING_CHANGES = 30
 
 
 @dataclass(frozen=True)
 class Blocks:
-    """A checkpointed table with one block of bounded size per partition. Each ``total`` is a Spark job."""
+    """A checkpointed table with one block of bounded size per partition."""
 
     frame: DataFrame
     count: int
-    pending: tuple[Change, ...] = ()
 
     @classmethod
-    def of(cls, table: Measured, prepare: Prepare, at_least: int = 1) -> Blocks:
-        """Spread a table of distinct rows evenly over blocks. Each block also gets its ``number``."""
+    def of(cls, table: Measured, prepare: Callable[[pd.DataFrame], Block]) -> Blocks:
+        """Spread a table of distinct rows evenly over blocks."""
         spark = table.frame.sparkSession
         ship_library(spark)
-        count = max(at_least, math.ceil(table.rows / CELLS_PER_TASK.of(spark)))
+        count = math.ceil(table.rows / EXAMPLES_PER_TASK.of(spark))
 
-        def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for rows in _whole_partition(batches):
-                yield _packed(prepare(rows) | {"number": TaskContext.get().partitionId()})
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if rows := list(batches):
+                yield _packed(prepare(pa.Table.from_batches(rows).to_pandas()))
 
         columns = table.frame.columns
         spread = table.frame.repartition(count, *columns).sortWithinPartitions(*columns)
-        return cls(materialize(spread.mapInPandas(pack, "payload binary")), count)
-
-    def map(self, change: Change) -> Blocks:
-        changed = Blocks(self.frame, self.count, (*self.pending, change))
-        if len(changed.pending) < MAX_PENDING_CHANGES:
-            return changed
-        return Blocks(materialize(changed._each(lambda block: block)), self.count)
+        return cls(materialize(spread.mapInArrow(pack, "payload binary")), count)
 
     def total(self, compute: Callable[[Block], np.ndarray]) -> np.ndarray:
-        sums = self._each(compute)
-        if self.count > MAX_COLLECTED_SUMS:
-            branch = F.spark_partition_id() % math.isqrt(self.count)
-            branches = sums.withColumn("branch", branch).groupBy("branch")
-            sums = branches.applyInPandas(_add_branch, "payload binary")
-        return _add(row.payload for row in sums.collect())
-
-    def _each(self, compute: Callable[[Block], Any]) -> DataFrame:
-        steps = (*self.pending, compute)
+        """Add up the array that ``compute`` makes of every block, in one Spark job."""
 
-        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for payload in batch["payload"]:
-                    yield _packed(reduce(lambda block, step: step(block), steps, pickle.loads(payload)))
-
-        return self.frame.mapInPandas(run, "payload binary")
-
-
-@dataclass(frozen=True)
-class SingleBlock:
-    """The same two operations inside a task, for a table that makes only one block."""
-
-    block: Block
-
-    def map(self, change: Change) -> SingleBlock:
-        return SingleBlock(change(self.block))
+                for payload in batch["payload"].to_pylist():
+                    yield _packed(compute(pickle.loads(payload)))
 
-    def total(self, compute: Callable[[Block], np.ndarray]) -> np.ndarray:
-        return compute(self.block)
-
-
-def fit_each(summary: Measured, prepare: Prepare, learners: Sequence[Callable[[Any], Any]]) -> list[Any]:
-    """Run every learner on the blocks of an aggregated table that is not empty, and return their models.
-
-    If the table makes several blocks, each pass of a learner is a job over all of them. If it makes only
-    one, thousands of one-task jobs would be all overhead, so Spark sends a copy of the block to one task
-    per learner and the passes happen there.
-    """
-    spark = summary.frame.sparkSession
-    if summary.rows > CELLS_PER_TASK.of(spark):
-        blocks = Blocks.of(summary, prepare)
-        return run_together(spark, *(partial(learner, blocks) for learner in learners))
-
-    def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in _whole_partition(batches):
-            number = int(rows["learner"].iloc[0])
-            yield _packed((number, learners[number](SingleBlock(prepare(rows) | {"number": 0}))))
-
-    ship_library(spark)
-    copies = summary.frame.withColumn("learner", F.explode(F.sequence(F.lit(0), F.lit(len(learners) - 1))))
-    tasks = copies.repartitionById(len(learners), "learner").sortWithinPartitions(*summary.frame.columns)
-    models = dict(pickle.loads(row.payload) for row in tasks.mapInPandas(learn, "payload binary").collect())
-    return [models[number] for number in range(len(learners))]
-
-
-def _whole_partition(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    pieces = list(batches)
-    if pieces:
-        yield pd.concat(pieces, ignore_index=True)
+        sums = self.frame.mapInArrow(run, "payload binary")
+        if self.count > MAX_COLLECTED_SUMS:
+            branch = F.spark_partition_id() % math.isqrt(self.count)
+            sums = sums.withColumn("branch", branch).groupBy("branch").applyInArrow(_add_branch, "payload binary")
+        return _add(row.payload for row in sums.collect())
 
 
-def _packed(value: Any) -> pd.DataFrame:
-    return pd.DataFrame({"payload": [pickle.dumps(value)]})
+def _packed(value: Any) -> pa.RecordBatch:
+    return pa.record_batch({"payload": [pickle.dumps(value)]})
 
 
-def _add_branch(sums: pd.DataFrame) -> pd.DataFrame:
-    return _packed(_add(sums["payload"]))
+def _add_branch(sums: pa.Table) -> pa.Table:
+    return pa.table(_packed(_add(sums["payload"].to_pylist())))
 
 
 def _add(payloads: Iterable[bytes]) -> np.ndarray:

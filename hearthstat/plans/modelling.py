@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 from hearthstat.functions.certificates import in_core_years, plausible
 from hearthstat.functions.columns import holds
 from hearthstat.ml.boosting import BELOW_C_BOOSTING, SCORE_BOOSTING, BoostedTrees, Boosting, fit_boosted
-from hearthstat.ml.explain import Explanation, importance_table, top_variables
+from hearthstat.ml.explain import Explanation, explain_rows, importance_table, top_variables
 from hearthstat.ml.features import FACTORS, INDEXES, Encoding, TrainingSet
 from hearthstat.ml.linear import fit_linear_models, fit_logistic
-from hearthstat.ml.network import NetworkSettings, fit_networks
+from hearthstat.ml.network import NetworkSettings
 from hearthstat.ml.scoring import with_predictions
 from hearthstat.ml.search import BOOSTING_GRID, FOLDS, NETWORK_DRAWS, Folds
 from hearthstat.ml.store import load_model, save_model
-from hearthstat.operators.sizing import small_frame
+from hearthstat.operators.sizing import small_frame, spread
 from hearthstat.plans import job
 from hearthstat.plans.register import with_derived
 from hearthstat.schema import AGE, AREA, BELOW_C, FUEL, KEY, LOG_AREA, PROPERTY_TYPE, SCORE, TENURE, YEAR
@@ -80,7 +80,7 @@ def boosting_grid_search(
     Other ``candidates`` are given as (trees, depth, learning rate).
     """
     folds = Folds(_examples(spark, data_dir), SCORE)
-    search = folds.search(fit_boosted, [Boosting(*values) for values in candidates])
+    search = folds.search_boosting([Boosting(*values) for values in candidates])
     with Workspace(spark, output_dir) as workspace:
         save_model(workspace, "boosting_search_winner", search.model, **search.trials[0].settings._asdict())
     records = [
@@ -100,7 +100,7 @@ def mlp_random_search(
     Other ``candidates`` are given as (layer sizes, L2 penalty, most epochs).
     """
     folds = Folds(_examples(spark, data_dir), SCORE)
-    search = folds.search(fit_networks, [NetworkSettings(*values) for values in candidates])
+    search = folds.search_networks([NetworkSettings(*values) for values in candidates])
     with Workspace(spark, output_dir) as workspace:
         save_model(workspace, "network_search_winner", search.model, **search.trials[0].settings._asdict())
     records = []
@@ -135,7 +135,8 @@ def feature_importance(spark: SparkSession, data_dir: str, output_dir: str | Non
 def shapley_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain every predicted score as a base value plus one exact contribution per source variable."""
     rows = _examples(spark, data_dir)
-    return Explanation(*_boosted(rows, SCORE, SCORE_BOOSTING)).per_row(rows, [KEY, SCORE])
+    model, _ = _boosted(rows, SCORE, SCORE_BOOSTING)
+    return explain_rows(model, spread(rows.select(KEY, SCORE, *FACTORS, LOG_AREA)), [KEY, SCORE])
 
 
 def _write_shapley_reports(spark: SparkSession, data_dir: str, output_dir: str | None) -> tuple[DataFrame, DataFrame]:

@@ -1,15 +1,17 @@
 """Training and ranking the study region's predictive models, and documenting the winners.
 
 Models learn from four fifths of the dwellings and are judged on the other fifth, so that no dwelling's
-certificates are on both sides.
+certificates are on both sides. Data without dwelling numbers is split by row instead.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearthstat.ml.boosting import BELOW_C_BOOSTING, SCORE_BOOSTING, BoostedTrees, Boosting, fit_boosted
@@ -17,13 +19,13 @@ from hearthstat.ml.explain import Explanation
 from hearthstat.ml.features import FACTORS, TrainingSet
 from hearthstat.ml.forest import fit_forest
 from hearthstat.ml.linear import fit_linear_models, fit_logistic
-from hearthstat.ml.network import NetworkSettings, fit_networks
-from hearthstat.ml.scoring import with_predictions
+from hearthstat.ml.network import NetworkSettings
+from hearthstat.ml.scoring import Model, with_predictions
 from hearthstat.ml.search import BOOSTING_GRID, NETWORK_DRAWS, Folds
 from hearthstat.ml.store import save_model
 from hearthstat.operators.metrics import classification_leaderboard, regression_leaderboard, roc_curve
-from hearthstat.operators.sampling import split_groups_by_hash
-from hearthstat.operators.sizing import materialize, small_frame
+from hearthstat.operators.sampling import split_groups_by_hash, split_stratified
+from hearthstat.operators.sizing import materialize, small_frame, spread
 from hearthstat.plans import job
 from hearthstat.plans.model_table import model_rows
 from hearthstat.plans.modelling import write_importances
@@ -32,13 +34,40 @@ from hearthstat.schema import BELOW_C, DWELLING, LOG_AREA, PROPERTY_TYPE, SCORE
 from hearthstat.session import run_together
 from hearthstat.sources.workspace import Workspace
 
-SUBSAMPLED_BOOSTING = Boosting(300, 4, 0.1, logistic=True, subsample=0.8)
+log = logging.getLogger(__name__)
+
 PROBABILITY_CUTOFF = 0.5
 
 _COLUMNS = (DWELLING, *FACTORS, LOG_AREA, SCORE, BELOW_C)
 _IS_TEST = "subset = 'test'"
 
 
+class Regressors(NamedTuple):
+    """The settings of the trees and networks that compete with the linear models, and those that tuning tries."""
+
+    boosting: Boosting
+    network: NetworkSettings
+    forest_trees: int
+    boosting_candidates: Sequence[Boosting]
+    network_candidates: Sequence[NetworkSettings]
+
+
+class Classifiers(NamedTuple):
+    """The settings of the tree classifiers that compete with the logistic one."""
+
+    boosting: Boosting
+    subsampled: Boosting
+    forest_trees: int
+    forest_leaf_rows: int
+
+
+STANDARD_REGRESSORS = Regressors(SCORE_BOOSTING, NetworkSettings(), 200, BOOSTING_GRID, NETWORK_DRAWS)
+STANDARD_CLASSIFIERS = Classifiers(BELOW_C_BOOSTING, Boosting(300, 4, 0.1, logistic=True, subsample=0.8), 200, 1)
+LARGER_CLASSIFIERS = Classifiers(
+    Boosting(200, 3, 0.05, logistic=True), Boosting(300, 6, 0.05, logistic=True, subsample=0.8), 300, 2
+)
+
+
 class Card(NamedTuple):
     """What a reader needs to know about a saved model. Paths are relative to the workspace."""
 
@@ -83,27 +112,31 @@ def _write_card(workspace: Workspace, role: str, target: str, result: Row, saved
     return card
 
 
-def _split(model: DataFrame) -> DataFrame:
-    examples = model.select(*_COLUMNS).where(F.col(PROPERTY_TYPE).isNotNull())
-    return split_groups_by_hash(examples, DWELLING, TEST_ONE_IN, SEED)
+def split_examples(model: DataFrame) -> DataFrame:
+    """The rows fit to learn from, each with its ``subset``: by dwelling if any has a number, else by row."""
+    examples = model.select(*(name for name in _COLUMNS if name in model.columns)).dropna(subset=PROPERTY_TYPE)
+    if DWELLING in examples.columns and not examples.dropna(subset=DWELLING).isEmpty():
+        return split_groups_by_hash(examples, DWELLING, TEST_ONE_IN, SEED)
+    log.warning("No dwelling numbers, so rows are split: a dwelling can be in both sets, and test metrics optimistic")
+    return materialize(split_stratified(examples.drop(DWELLING), BELOW_C, TEST_ONE_IN, SEED))
 
 
 def rank_regressors(workspace: Workspace, model: DataFrame) -> Ranking:
-    spark, rows = workspace.spark, _split(model)
+    spark, rows = workspace.spark, split_examples(model)
     training_rows = rows.where(f"not {_IS_TEST}")
-    folds = Folds(training_rows, SCORE)
+    folds, settings = Folds(training_rows, SCORE), STANDARD_REGRESSORS
     fits = {
-        "mlp_tuned": lambda: folds.search(fit_networks, NETWORK_DRAWS).model,
-        "boosting_tuned": lambda: folds.search(fit_boosted, BOOSTING_GRID).model,
-        "random_forest": lambda: fit_forest(folds.everything),
-        "mlp": lambda: fit_networks(folds.everything, [NetworkSettings()])[0],
-        "boosting": lambda: fit_boosted(folds.everything, [SCORE_BOOSTING])[0],
+        "mlp_tuned": lambda: folds.search_networks(settings.network_candidates).model,
+        "boosting_tuned": lambda: folds.search_boosting(settings.boosting_candidates).model,
+        "random_forest": lambda: fit_forest(folds.everything, settings.forest_trees),
+        "mlp": lambda: folds.fit_network(settings.network),
+        "boosting": lambda: fit_boosted(folds.everything, [settings.boosting])[0],
     }
     *fitted, linear = run_together(spark, *fits.values(), lambda: fit_linear_models(training_rows, SCORE))
     models = dict(zip(fits, fitted)) | linear
 
     def write_leaderboard() -> DataFrame:
-        board = regression_leaderboard(with_predictions(rows, models), SCORE, list(models))
+        board = regression_leaderboard(with_predictions(spread(rows), models), SCORE, list(models))
         board = board.selectExpr("model", "n_train + n_test as n_rows", *board.columns[2:])
         return workspace.publish_report("models/regressors", board, task="regression")
 
@@ -121,21 +154,39 @@ def rank_regressors(workspace: Workspace, model: DataFrame) -> Ranking:
     return Ranking(leaderboard, cards)
 
 
-def rank_classifiers(workspace: Workspace, model: DataFrame) -> Ranking:
-    spark, rows = workspace.spark, _split(model)
+def _fit_classifiers(rows: DataFrame, settings: Classifiers) -> dict[str, Model]:
     training_rows = rows.where(f"not {_IS_TEST}")
     training = TrainingSet.of(training_rows, BELOW_C)
     (boosting, subsampled), forest, logistic = run_together(
-        spark,
-        lambda: fit_boosted(training, [BELOW_C_BOOSTING, SUBSAMPLED_BOOSTING]),
-        lambda: fit_forest(training),
+        rows.sparkSession,
+        lambda: fit_boosted(training, [settings.boosting, settings.subsampled]),
+        lambda: fit_forest(training, settings.forest_trees, min_leaf_rows=settings.forest_leaf_rows, features="sqrt"),
         lambda: fit_logistic(training_rows, BELOW_C),
     )
-    models = {"logistic": logistic, "random_forest": forest, "boosting": boosting, "boosting_subsampled": subsampled}
-    tested = materialize(with_predictions(rows.where(_IS_TEST), models).select(BELOW_C, *models))
-    cutoffs = dict.fromkeys(models, PROBABILITY_CUTOFF)
-    n_rows, board = run_together(spark, rows.count, lambda: classification_leaderboard(tested, BELOW_C, cutoffs))
-    board = board.select("model", F.lit(n_rows).cast("long").alias("n_rows"), *board.columns[1:])
+    return {"logistic": logistic, "random_forest": forest, "boosting": boosting, "boosting_subsampled": subsampled}
+
+
+def _judge_classifiers(rows: DataFrame, models: Mapping[str, Model]) -> tuple[DataFrame, DataFrame]:
+    """Every row's probabilities, and each model's measures on each subset with its rank on the test rows."""
+    predicted = materialize(with_predictions(spread(rows), models).select("subset", BELOW_C, *models))
+
+    def board(subset: str) -> DataFrame:
+        own = predicted.where(F.col("subset") == subset)
+        found = classification_leaderboard(own, BELOW_C, dict.fromkeys(models, PROBABILITY_CUTOFF))
+        return found.selectExpr("model", f"'{subset}' as subset", "tp + fp + fn + tn as n_rows", *found.columns[1:])
+
+    train, test = run_together(rows.sparkSession, partial(board, "train"), lambda: materialize(board("test")))
+    both = test.unionByName(train.drop("rank_no").join(test.select("model", "rank_no"), "model"))
+    return predicted, both.orderBy("rank_no", F.desc("subset"))
+
+
+def rank_classifiers(workspace: Workspace, model: DataFrame) -> Ranking:
+    spark, rows = workspace.spark, split_examples(model)
+    models = _fit_classifiers(rows, STANDARD_CLASSIFIERS)
+    predicted, by_subset = _judge_classifiers(rows, models)
+    by_subset = workspace.publish_report("models/classifiers_by_subset", by_subset, task="classification")
+    board = by_subset.withColumn("n_rows", F.sum("n_rows").over(Window.partitionBy("model"))).where(_IS_TEST)
+    board, tested = board.drop("subset").orderBy("rank_no"), predicted.where(_IS_TEST)
     leaderboard = workspace.publish_report("models/classifiers", board, task="classification")
 
     name, best = "best_classifier", leaderboard.first()
@@ -170,6 +221,16 @@ def train_classifiers(spark: SparkSession, data_dir: str, output_dir: str | None
         return rank_classifiers(workspace, model_rows(spark, data_dir, _COLUMNS)).leaderboard
 
 
+@job
+def classifier_overfit_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the training and test measures of four larger below-C classifiers, to show which ones overfit.
+
+    Dwelling numbers are left out, so the rows are split one by one, keeping the share below band C.
+    """
+    rows = split_examples(model_rows(spark, data_dir, [name for name in _COLUMNS if name != DWELLING]))
+    return _judge_classifiers(rows, _fit_classifiers(rows, LARGER_CLASSIFIERS))[1]
+
+
 @job
 def model_cards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train all models and write the cards of the best regressor, the tuned boosting and the best classifier.

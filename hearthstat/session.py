@@ -33,10 +33,10 @@ ROWS_PER_TASK = Limit("spark.hearthstat.rowsPerTask", 500_000)
 WINDOW_ROWS = Limit("spark.hearthstat.windowRows", 100_000)
 BROADCAST_ROWS = Limit("spark.hearthstat.broadcastRows", 500_000)
 INLINED_ROWS = Limit("spark.hearthstat.inlinedRows", 100)
-CELLS_PER_TASK = Limit("spark.hearthstat.cellsPerTask", 400_000)
+EXAMPLES_PER_TASK = Limit("spark.hearthstat.examplesPerTask", 30_000)
 FILES_PER_PARTITION = Limit("spark.hearthstat.filesPerPartition", 200)
 
-MAX_CONCURRENT_JOBS = 8
+MAX_CONCURRENT_JOBS = 12
 
 _setup_lock = threading.RLock()
 _contexts_with_library: weakref.WeakSet[SparkContext] = weakref.WeakSet()

@@ -116,3 +116,29 @@ def auc(positive, output):
     positive = np.asarray(positive, bool)
     ranks, n = pd.Series(np.asarray(output)).rank().to_numpy(), positive.sum()
     return (ranks[positive].sum() - n * (n + 1) / 2) / (n * (~positive).sum())
+
+
+def boosted_from_the_mean(x, y, n_trees=200, depth=3, rate=0.05):
+    """Textbook boosting that tries every threshold: per tree its splits, thresholds, gains, leaves and leaf sizes."""
+    values, codes = zip(*(np.unique(column, return_inverse=True) for column in x.T))
+    residuals, trees = y - y.mean(), []
+    for _ in range(n_trees):
+        splits, nodes = np.full(2**depth - 1, -1), np.zeros(len(y), int)
+        thresholds, gains = np.zeros((2, len(splits)))
+        for width in 2 ** np.arange(depth):
+            for feature, (value, code) in enumerate(zip(values, codes)):
+                cells = nodes * len(value) + code
+                sums = [np.bincount(cells, weights, width * len(value)) for weights in (residuals, None)]
+                total, n = np.reshape(sums, (2, width, -1)).cumsum(axis=2)
+                sides = [(total, n), (total[:, -1:] - total, n[:, -1:] - n), (total[:, -1:], n[:, -1:])]
+                left, right, whole = (side**2 / count.clip(1) for side, count in sides)
+                for node, gain in enumerate(left + right - whole, width - 1):
+                    if gain.max() > gains[node] + 1e-9:
+                        splits[node], thresholds[node], gains[node] = feature, value[gain.argmax()], gain.max()
+            at = nodes + width - 1
+            nodes = 2 * nodes + ((splits[at] >= 0) & (x[np.arange(len(y)), splits[at]] > thresholds[at]))
+        sizes = np.bincount(nodes, minlength=2**depth)
+        leaves = rate * np.bincount(nodes, residuals, 2**depth) / sizes.clip(1)
+        residuals = residuals - leaves[nodes]
+        trees.append((splits, thresholds, gains, leaves, sizes))
+    return map(np.array, zip(*trees))

@@ -4,6 +4,9 @@ from pathlib import Path
 import pytest
 
 from hearthstat import session as limits
+from hearthstat.ml.boosting import Boosting
+from hearthstat.ml.network import NetworkSettings
+from hearthstat.plans import training
 from hearthstat.session import build_session
 from tests import made_up
 from tests.comparing import settings
@@ -27,6 +30,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     """The given tables, with 13,000 certificates."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -58,6 +63,16 @@ def output(tmp_path):
     return tmp_path / "output"
 
 
+@pytest.fixture
+def small_models(monkeypatch):
+    """Few trees and epochs, for tests of what is done with trained models rather than of how good they are."""
+    trees, network = Boosting(5, 2, 0.3), NetworkSettings((8, 4), max_epochs=2)
+    regressors = training.Regressors(trees, network, 5, [trees, trees._replace(n_trees=3)], [network])
+    classifiers = training.Classifiers(*(trees._replace(logistic=True, subsample=share) for share in (1, 0.8)), 5, 1)
+    monkeypatch.setattr(training, "STANDARD_REGRESSORS", regressors)
+    monkeypatch.setattr(training, "STANDARD_CLASSIFIERS", classifiers)
+
+
 @pytest.fixture
 def as_if_huge(spark):
     """Lowers the size limits, so that small tables take the ways that are meant for very large ones."""
@@ -66,7 +81,7 @@ def as_if_huge(spark):
         limits.WINDOW_ROWS: 5,
         limits.BROADCAST_ROWS: 2,
         limits.INLINED_ROWS: 1,
-        limits.CELLS_PER_TASK: 300,
+        limits.EXAMPLES_PER_TASK: 600,
         limits.FILES_PER_PARTITION: 2,
     }
     with settings(spark, {limit.setting: value for limit, value in lowered.items()}):

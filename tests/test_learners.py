@@ -9,13 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
-from hearthstat.ml.boosting import NO_SPLIT, Boosting, fit_boosted, goes_right, slots_of
+from hearthstat.ml.boosting import NO_SPLIT, Boosting, fit_boosted
 from hearthstat.ml.explain import base_value, shapley_matrix
-from hearthstat.ml.features import FACTORS, TrainingSet, area_class, feature_arrays
+from hearthstat.ml.features import FACTORS, TrainingSet, feature_arrays
 from hearthstat.ml.forest import fit_forest
 from hearthstat.ml.linear import fit_linear_models, fit_logistic
-from hearthstat.ml.network import NetworkSettings, fit_networks
+from hearthstat.ml.network import NetworkSettings
 from hearthstat.ml.scoring import with_predictions
+from hearthstat.ml.search import Folds
 from hearthstat.ml.store import load_model, save_model
 from hearthstat.operators import blocks
 from hearthstat.sources.workspace import Workspace
@@ -43,46 +44,46 @@ def predictions(frame, **models):
     return with_predictions(frame, models).toPandas().sort_values("id")
 
 
-def grow(x, gradient, weight, penalty, depth):
+def grow(x, gradient, depth):
     """The leaf value of every row in a tree that tries all splits."""
 
     def worth(side):
-        return gradient[side].sum() ** 2 / (weight[side].sum() + penalty)
+        return gradient[side].sum() ** 2 / side.sum()
 
-    values = np.full(len(x), gradient.sum() / (weight.sum() + penalty))
+    values = np.full(len(x), gradient.mean())
     splits = [column >= value for column in x.T for value in np.unique(column)[1:]] if depth else []
     right = max(splits, key=lambda side: worth(side) + worth(~side), default=None)
     if right is not None and worth(right) + worth(~right) > worth(right | ~right):
         for side in (right, ~right):
-            values[side] = grow(x[side], gradient[side], weight[side], penalty, depth - 1)
+            values[side] = grow(x[side], gradient[side], depth - 1)
     return values
 
 
 @pytest.mark.parametrize("logistic", [False, True])
-def test_boosting_on_cells_equals_boosting_on_rows(frame, examples, logistic):
+def test_boosting_equals_trying_every_split_of_the_real_values(frame, examples, logistic, as_if_huge):
     target = "below_c" if logistic else "score"
-    x = np.column_stack([one_hot(examples)[:, :-1], area_class(examples.log_floor_area.to_numpy())])
-    y = examples[target].to_numpy(float)
-    margin = np.full(len(y), math.log(y.mean() / (1 - y.mean())) if logistic else y.mean())
-    for _ in range(12):
-        expected = 1 / (1 + np.exp(-margin)) if logistic else margin
-        weight = expected * (1 - expected) if logistic else np.ones(len(y))
-        margin = margin + 0.2 * grow(x, y - expected, weight, float(logistic), depth=3)
-    (model,) = fit_boosted(TrainingSet.of(frame, target), [Boosting(12, 3, 0.2, logistic)])
+    x, y = one_hot(examples), examples[target].to_numpy(float)
+    margin = grow(x, 4 * y - 2 if logistic else y, depth=3)
+    for _ in range(7):
+        margin = margin + 0.2 * grow(x, 8 * (y - 1 / (1 + np.exp(-margin))) if logistic else y - margin, depth=3)
+    (model,) = fit_boosted(TrainingSet.of(frame, target), [Boosting(8, 3, 0.2, logistic)])
     assert predictions(frame, found=model).found.values == approx(1 / (1 + np.exp(-margin)) if logistic else margin)
 
 
-def test_boosting_over_many_blocks_grows_the_same_trees(frame, request, monkeypatch):
-    training, settings = TrainingSet.of(frame, "score"), [Boosting(9, 2, 0.3)]
-    (in_one_block,) = fit_boosted(training, settings)
-    request.getfixturevalue("as_if_huge")
-    monkeypatch.setattr(blocks, "MAX_COLLECTED_SUMS", 2)
-    (in_many,) = fit_boosted(training, settings)
-    assert in_many.splits.tolist() == in_one_block.splits.tolist()
-    assert in_many.leaves == approx(in_one_block.leaves)
+def test_trees_follow_small_differences_in_floor_area(spark, examples):
+    area = np.random.default_rng(1).uniform(98.1, 100.9, len(examples))
+    narrow = spark.createDataFrame(examples.assign(log_floor_area=np.log(area), score=50 + 10 * (area - 98)))
+    (model,) = fit_boosted(TrainingSet.of(narrow, "score"), [Boosting(10, 3, 0.5)])
+    assert held_out_rmse(narrow, boosting=model)["boosting"] < 0.5 and model.importances()[-1] > 0.99
+
 
+def test_a_forest_counts_rows_however_few_of_them_differ(spark, examples):
+    few = examples.assign(age_band_std="a", tenure_std="a", log_floor_area=np.where(examples.id % 2, 4.0, 5.0))
+    rows = spark.createDataFrame(few.assign(score=20 * few.log_floor_area - 15 * (few.main_fuel_std == "a")))
+    assert held_out_rmse(rows, forest=fit_forest(TrainingSet.of(rows, "score"), n_trees=5))["forest"] == approx(0)
 
-def expected_output(model, slots, known):
+
+def expected_output(model, row, known):
     """The model's output when only the ``known`` features follow the row and the rest go both ways."""
 
     def descend(tree, node, first, width):
@@ -91,26 +92,26 @@ def expected_output(model, slots, known):
         split, half = model.splits[tree, node], width // 2
         if split == NO_SPLIT:
             right = 0.0
-        elif model.feature_of(split) in known:
-            right = float(goes_right(model.encoding, slots, split))
+        elif split in known:
+            right = float(model.goes_right(*row, split, model.thresholds[tree, node]))
         else:
             cover = model.cover[tree, first : first + width]
             right = cover[half:].sum() / cover.sum()
         left_value = descend(tree, 2 * node + 1, first, half)
         return (1 - right) * left_value + right * descend(tree, 2 * node + 2, first + half, half)
 
-    return model.start + sum(descend(tree, 0, 0, 2**model.depth) for tree in range(len(model.splits)))
+    return sum(descend(tree, 0, 0, 2**model.depth) for tree in range(len(model.splits)))
 
 
 @pytest.mark.parametrize("depth", [1, 3, 4])
 def test_shapley_values_equal_the_average_over_all_coalitions(frame, depth):
     training = TrainingSet.of(frame, "score")
     (model,) = fit_boosted(training, [Boosting(4, depth, 0.5)])
-    arrays = feature_arrays(training.cells.frame.toPandas().iloc[::200])
-    values, used = shapley_matrix(model, *arrays), set(model.feature_of(model.splits).ravel()) - {NO_SPLIT}
+    indexes, log_area = arrays = feature_arrays(training.rows.frame.toPandas().iloc[::500])
+    values, used = shapley_matrix(model, *arrays), set(model.splits.ravel()) - {NO_SPLIT}
     coalitions = [frozenset(chosen) for size in range(len(used) + 1) for chosen in combinations(used, size)]
-    for slots, found in zip(slots_of(model.encoding, *arrays).T, values):
-        worth, expected = {known: expected_output(model, slots, known) for known in coalitions}, np.zeros(len(found))
+    for row, found in zip(zip(indexes.T, log_area), values):
+        worth, expected = {known: expected_output(model, row, known) for known in coalitions}, np.zeros(len(found))
         for known in coalitions:
             for feature in used - known:
                 orders = len(used) * math.comb(len(used) - 1, len(known))
@@ -143,17 +144,22 @@ def held_out_rmse(frame, **models):
     return {name: math.sqrt(((found[name] - found.score) ** 2).mean()) for name in models}
 
 
-def training_set(frame):
-    return TrainingSet.of(frame.where("id % 4 > 0"), "score", held_back=frame.id % 10 == 1)
+def training_folds(frame):
+    return Folds(frame.where("id % 4 > 0"), "score")
 
 
-def test_flexible_models_beat_the_linear_one_and_survive_saving(spark, frame, output):
-    training = training_set(frame)
+@pytest.fixture(scope="module")
+def network(frame):
+    return training_folds(frame).fit_network(NetworkSettings())
+
+
+def test_flexible_models_beat_the_linear_one_and_survive_saving(spark, frame, network, output):
+    training = training_folds(frame).everything
     models = {
         "linear": fit_linear_models(frame.where("id % 4 > 0"), "score")["linear"],
         "boosting": fit_boosted(training, [Boosting(150, 3, 0.1, subsample=0.8)])[0],
         "forest": fit_forest(training, n_trees=30),
-        "network": fit_networks(training, [NetworkSettings()])[0],
+        "network": network,
     }
     errors = held_out_rmse(frame, **models)
     assert all(errors[name] < 0.6 * errors["linear"] for name in ("boosting", "forest", "network")), errors
@@ -168,14 +174,18 @@ def test_flexible_models_beat_the_linear_one_and_survive_saving(spark, frame, ou
     assert before[list(models)].to_numpy().tolist() == after[list(models)].to_numpy().tolist()
 
 
-def test_very_many_copies_of_one_row_do_not_unsettle_a_network(frame):
+def test_very_many_copies_of_one_row_do_not_unsettle_a_network(frame, network):
     copies = frame.where("id = 2").withColumn("id", F.explode(F.sequence(F.lit(1), F.lit(2_400))))
-    plain, crowded = (fit_networks(training_set(rows), [NetworkSettings()])[0] for rows in (frame, frame.union(copies)))
-    errors = held_out_rmse(frame, plain=plain, crowded=crowded)
+    crowded = training_folds(frame.union(copies)).fit_network(NetworkSettings())
+    errors = held_out_rmse(frame, plain=network, crowded=crowded)
     assert errors["crowded"] < 1.05 * errors["plain"]
 
 
-def test_a_network_learns_over_many_blocks(frame, as_if_huge):
-    short, longer = fit_networks(training_set(frame), [NetworkSettings(max_epochs=epochs) for epochs in (1, 25)])
-    errors = held_out_rmse(frame, short=short, longer=longer)
-    assert errors["longer"] < 0.8 * errors["short"]
+def test_a_network_is_the_same_over_one_partition_and_over_several(frame, request, monkeypatch):
+    folds, settings = training_folds(frame), NetworkSettings(max_epochs=6)
+    in_one, untrained = folds.fit_network(settings), folds.fit_network(NetworkSettings(max_epochs=0))
+    request.getfixturevalue("as_if_huge")
+    monkeypatch.setattr(blocks, "MAX_COLLECTED_SUMS", 2)
+    found = predictions(frame, in_one=in_one, in_several=folds.fit_network(settings), untrained=untrained)
+    assert found.in_several.values == approx(found.in_one.values, abs=1e-6)
+    assert (found.in_one - found.score).std() < 0.8 * (found.untrained - found.score).std()

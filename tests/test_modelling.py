@@ -1,21 +1,26 @@
 """The jobs that fit, tune, explain, rank and document models."""
 
+import math
+from functools import cache, partial
 from itertools import product
 
 import numpy as np
 import pytest
 from pytest import approx
 
-from hearthstat.ml.features import NoTrainingRowsError
+from hearthstat.ml.boosting import BoostedTrees
+from hearthstat.ml.explain import shapley_matrix
+from hearthstat.ml.features import Encoding, NoTrainingRowsError
 from hearthstat.ml.scoring import with_predictions
 from hearthstat.ml.store import load_model
 from hearthstat.operators.sampling import split_groups_by_hash
 from hearthstat.plans import modelling, training
 from hearthstat.plans.model_table import model_rows
 from hearthstat.rules import SEED
+from hearthstat.session import run_together
 from hearthstat.sources.inputs import MissingInputError
 from hearthstat.sources.workspace import Workspace
-from tests.by_hand import LABELS, auc, least_squares_rmse, one_hot
+from tests.by_hand import LABELS, auc, boosted_from_the_mean, least_squares_rmse, one_hot
 from tests.comparing import assert_same_rows, fetch, registry, report, rows_of
 from tests.made_up import certificate
 
@@ -90,20 +95,39 @@ def test_feature_importance(spark, awkward_dir, output):
     assert len(report(output, "models/score/variable_importance")) == 5
 
 
+@cache
+def explanations(spark, data_dir):
+    jobs = [modelling.shapley_values, modelling.shapley_summary, modelling.shapley_dependence]
+    jobs.append(modelling.feature_importance)
+    return [result.toPandas() for result in run_together(spark, *(partial(job, spark, data_dir) for job in jobs))]
+
+
+def test_explanations_are_near_those_of_textbook_boosting(spark, sample_dir):
+    rows, (_, summary, _, importances) = examples(sample_dir), explanations(spark, sample_dir)
+    x, encoding = one_hot(rows), Encoding([sorted(set(rows[name])) for name in LABELS], 0.0, 1.0)
+    textbook = BoostedTrees(encoding, False, *boosted_from_the_mean(x, rows.score.to_numpy()))
+    mean_abs_phi = np.abs(shapley_matrix(textbook, np.nonzero(x[:, :-1])[1].reshape(-1, 4).T, x[:, -1])).mean(axis=0)
+    found = summary.merge(importances, on=["variable", "feature_level"]).set_index(["variable", "feature_level"])
+    assert found.importance[encoding.features].values == approx(textbook.importances(), abs=0.05)
+    assert found.mean_abs_phi[encoding.features].values == approx(mean_abs_phi, abs=0.25)
+
+
 def test_shapley_jobs_agree_with_each_other(spark, data_dir):
-    rows, values = examples(data_dir), modelling.shapley_values(spark, data_dir).toPandas()
+    rows, (values, summary, dependence, _) = examples(data_dir), explanations(spark, data_dir)
     assert sorted(values.lmk_key) == sorted(rows.lmk_key)
     assert (values.base_value + values.filter(like="phi_").sum(axis=1)).values == approx(values.prediction.values)
     assert values.base_value.values == approx(values.prediction.mean())
     assert (values.prediction - values.current_energy_efficiency).std() < 1.1 * least_squares_rmse(rows)
 
-    summary = modelling.shapley_summary(spark, data_dir).toPandas().set_index(["variable", "feature_level"])
+    summary = summary.set_index(["variable", "feature_level"])
     area = values.phi_log_floor_area
     assert tuple(summary.loc[("log_floor_area", "")])[:3] == approx((len(rows), area.abs().mean(), area.mean()))
     assert summary.n_active["fuel"].to_dict() == rows.main_fuel_std.value_counts().to_dict()
 
-    charts = dict(list(modelling.shapley_dependence(spark, data_dir).toPandas().groupby(["variable", "feature_level"])))
+    charts = dict(list(dependence.groupby(["variable", "feature_level"])))
     assert set(charts) == set(summary.index[:5])
+    if ("log_floor_area", "") in charts:
+        assert np.unique(charts["log_floor_area", ""].feature_value) == approx(np.unique(np.log(rows.total_floor_area)))
     for feature, points in charts.items():
         assert points.phi.abs() @ points.n_rows / len(rows) == approx(summary.mean_abs_phi[feature])
 
@@ -167,7 +191,20 @@ def test_classifiers(spark, sample_dir, output):
     assert np.trapezoid(curve.tpr, curve.fpr) == approx(best.roc_auc)
 
 
-def test_model_cards_point_to_files_that_exist(spark, awkward_dir, output):
+def test_the_overfit_check_splits_by_row_and_says_so(spark, sample_dir, caplog):
+    found = training.classifier_overfit_check(spark, sample_dir).toPandas().set_index(["subset", "model"])
+    below_c = fetch(sample_dir, "SELECT below_c FROM model_table WHERE property_type IS NOT NULL").below_c
+    train, test = found.loc["train"], found.loc["test"]
+    assert "optimistic" in caplog.text
+    assert set(test.n_rows) == {math.ceil(len(below_c) / 5)} and set(train.n_rows + test.n_rows) == {len(below_c)}
+    assert (test.tp + test.fn).values == approx(below_c.mean() * test.n_rows.iloc[0], abs=1)
+    assert list(test.rank_no) == list(train.rank_no) == [1, 2, 3, 4] and test.roc_auc.is_monotonic_decreasing
+    assert test.roc_auc.min() > max(0.85, test.roc_auc["logistic"] - 0.05)
+    optimism = train.roc_auc - test.roc_auc
+    assert train.roc_auc.min() > train.roc_auc["logistic"] - 0.02 and optimism["random_forest"] > optimism["logistic"]
+
+
+def test_model_cards_point_to_files_that_exist(spark, awkward_dir, output, small_models):
     cards = training.model_cards(spark, awkward_dir, output).collect()
     assert {row.card for row in cards} == {"best_regressor", "tuned_boosting_regressor", "best_classifier"}
     assert {row.card_path for row in cards} == {entry["path"] for entry in registry(output, "model_card")}
