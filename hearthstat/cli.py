@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from hearthstat import plans, streaming
 from hearthstat.ml.features import NoTrainingRowsError
-from hearthstat.plans.archives import convert_csv_parts, load_downloads
+from hearthstat.plans.archives import convert_csv_parts, load_downloads, merge_csv_folders
 from hearthstat.plans.stages import STAGES, run_all_stages
 from hearthstat.schema import YEAR
 from hearthstat.session import build_session
@@ -75,6 +75,10 @@ def _load(arguments: argparse.Namespace) -> DataFrame:
     return core.frame.groupBy("archive_name").count()
 
 
+def _merge(arguments: argparse.Namespace) -> DataFrame:
+    return merge_csv_folders(build_session(), arguments.extracted, arguments.output).groupBy("archive_name").count()
+
+
 def _convert(arguments: argparse.Namespace) -> DataFrame:
     table = convert_csv_parts(build_session(), arguments.parts, arguments.output)
     return table.groupBy(YEAR).count().orderBy(YEAR)
@@ -105,6 +109,7 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--option", action="append", default=[], type=_option, metavar="NAME=VALUE", help="a parameter")
     command("jobs", _list_jobs, "List the jobs.")
     command("load", _load, "Unpack zip files and merge them.", downloads="holds the zip files", output=output)
+    command("merge", _merge, "Merge unpacked files.", extracted="holds one folder per archive", output=output)
     command("convert", _convert, "Rewrite CSV part files as Parquet.", parts="holds the part files", output=output)
     command("history", _history, "Show the artifact registry, newest first.", output="holds the registry")
     return parser

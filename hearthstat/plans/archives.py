@@ -5,16 +5,17 @@ from __future__ import annotations
 import logging
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthstat.functions.certificates import derive
 from hearthstat.operators.distribution import stack
+from hearthstat.operators.sizing import small_frame
 from hearthstat.plans import job
 from hearthstat.plans.register import study_authorities
-from hearthstat.schema import AUTHORITY, YEAR
-from hearthstat.session import run_together
+from hearthstat.schema import AUTHORITY, CERTIFICATE, YEAR, ddl
 from hearthstat.sources import csv_files, zips
+from hearthstat.sources.csv_records import CSV_NAME, csv_records, extracted_files
 from hearthstat.sources.inputs import Inputs
 from hearthstat.sources.workspace import StoredTable, Workspace
 
@@ -82,18 +83,23 @@ def extract_archives(spark: SparkSession, data_dir: str, output_dir: str | None
     return outcomes.drop("header_line", "csv_path")
 
 
+def _is_loaded() -> Column:
+    return F.col("reason") == csv_files.LOADED
+
+
 def write_core_table(
     workspace: Workspace, lines: DataFrame, listing: DataFrame, merged_earlier: DataFrame | None = None
 ) -> StoredTable:
     """Store the CSV lines as typed certificates, after any merged earlier. Unreadable lines are stored apart."""
-    classified = csv_files.classify_lines(lines, listing)
-    core = csv_files.loaded_certificates(classified)
+    rows = csv_files.with_certificate_columns(csv_files.classify_lines(lines, listing))
     if merged_earlier is not None:
-        core = core.unionByName(merged_earlier, allowMissingColumns=True)
-    stored, rejected = run_together(
-        workspace.spark,
-        lambda: workspace.write_table(CORE_TABLE, core),
-        lambda: workspace.write_table(REJECTED_LINES, csv_files.rejected_lines(classified)),
+        rows = rows.unionByName(merged_earlier.withColumn("outcome", F.lit(csv_files.LOADED)), allowMissingColumns=True)
+    stored, rejected = workspace.write_divided(
+        rows.withColumnRenamed("outcome", "reason").withColumn("line_text", F.when(~_is_loaded(), F.col("line_text"))),
+        {
+            CORE_TABLE: (_is_loaded(), ["archive_name", *CERTIFICATE]),
+            REJECTED_LINES: (F.col("reason") != csv_files.EMPTY, [*lines.columns, "reason"]),
+        },
     )
     if rejected.rows:
         log.warning("Set %d lines aside in %s", rejected.rows, rejected.path)
@@ -110,8 +116,23 @@ def merge_archives(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def load_downloads(workspace: Workspace, downloads: DataFrame) -> StoredTable:
     """Unpack the downloads and merge the unpacked files into the core table."""
-    outcomes = unpack_downloads(workspace, downloads)
-    return write_core_table(workspace, zips.unpacked_lines(outcomes, workspace.folder.path(UNPACKED)), outcomes)
+    sound = unpack_downloads(workspace, downloads).where(F.col("status") == zips.OK)
+    return write_core_table(workspace, csv_records(sound, workspace.folder.path(UNPACKED)), sound)
+
+
+def merge_csv_folders(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+    """Merge the files ``<folder>/<name>/certificates.csv``, each under its own header, into a new core table.
+
+    Columns may come in any order and case, and unknown ones are ignored. If there is no such file, a warning says
+    so, and any earlier core table stays and is returned.
+    """
+    files = extracted_files(spark, folder)
+    with Workspace(spark, output_dir) as workspace:
+        if files.rows:
+            return write_core_table(workspace, csv_records(files.frame, folder), files.frame).frame
+        log.warning("No subfolder of %s holds a %s; the core table stays as it is", folder, CSV_NAME)
+        earlier = workspace.find_table(CORE_TABLE)
+    return earlier.frame if earlier else small_frame(spark, [], ddl({"archive_name": "string"} | CERTIFICATE))
 
 
 @job

@@ -56,16 +56,11 @@ def classify_lines(lines: DataFrame, listing: DataFrame) -> DataFrame:
     )
 
 
-def loaded_certificates(classified: DataFrame) -> DataFrame:
-    """The loaded lines as ``archive_name`` and the typed certificate columns."""
+def with_certificate_columns(classified: DataFrame) -> DataFrame:
+    """Turn ``texts`` into the typed certificate columns, which are null for a line that is not loaded."""
     texts = {name: F.col("texts")[place] for place, name in enumerate(CERTIFICATE)}
-    typed = [(decimal_number(text) if name in NUMERIC_COLUMNS else text).alias(name) for name, text in texts.items()]
-    return classified.where(F.col("outcome") == LOADED).select("archive_name", *typed)
-
-
-def rejected_lines(classified: DataFrame) -> DataFrame:
-    rejected = classified.where(~F.col("outcome").isin(LOADED, EMPTY))
-    return rejected.drop("texts").withColumnRenamed("outcome", "reason")
+    typed = {name: decimal_number(text) if name in NUMERIC_COLUMNS else text for name, text in texts.items()}
+    return classified.withColumns(typed).drop("texts")
 
 
 def has_unreadable_number() -> Column:

@@ -9,14 +9,15 @@ import json
 import logging
 import re
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 from datetime import UTC, datetime
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from hearthstat.functions.columns import first_match
 from hearthstat.operators.digest import content_digest
 from hearthstat.operators.sizing import collect_bounded, small_frame
 from hearthstat.session import FILES_PER_PARTITION, new_shared_folder
@@ -108,12 +109,36 @@ class Workspace:
             version.facts.update(written.get, schema=rows.schema.toNullable().toDDL())
         return self.read_table(name)
 
-    def read_table(self, name: str) -> StoredTable:
-        """The current version of a table, with the schema that it was written with."""
+    def write_divided(self, rows: DataFrame, tables: Mapping[str, tuple[Column, Sequence[str]]]) -> list[StoredTable]:
+        """Store several tables from one pass over the rows. Each has a condition that picks its rows, and its columns.
+
+        A row goes to the first table that picks it. All files lie in the new version of the first table.
+        """
+        conditions, columns = zip(*tables.values())
+        placed = rows.withColumn("table_no", first_match((picks, number) for number, picks in enumerate(conditions)))
+        written = Observation()
+        counts = [F.count_if(F.col("table_no") == number).alias(name) for number, name in enumerate(tables)]
+        with ExitStack() as unfinished:
+            versions = [unfinished.enter_context(self.new_version(name)) for name in tables]
+            counted = placed.dropna(subset="table_no").observe(written, *counts)
+            counted.write.partitionBy("table_no").parquet(versions[0].path)
+            for number, (name, version) in enumerate(zip(tables, versions)):
+                files = self.relative(self.folder.create(f"{self.relative(versions[0].path)}/table_no={number}"))
+                schema = rows.select(*columns[number]).schema.toNullable().toDDL()
+                version.facts.update(rows=written.get[name], schema=schema, files=files)
+        return list(map(self.read_table, tables))
+
+    def read_facts(self, name: str) -> dict[str, Any]:
+        """What was recorded about the current version, and the folder of its ``files``."""
         place = self.current_version(name)
         if place is None:
             raise self._missing(name)
-        facts, path = self.read_json(f"{place}/{_COMPLETE}"), self.folder.path(place)
+        return {"files": place} | self.read_json(f"{place}/{_COMPLETE}")
+
+    def read_table(self, name: str) -> StoredTable:
+        """The current version of a table, with the schema that it was written with."""
+        facts = self.read_facts(name)
+        path = self.folder.path(facts["files"])
         return StoredTable(self.spark.read.schema(facts["schema"]).parquet(path), path, facts)
 
     def find_table(self, name: str) -> StoredTable | None:

@@ -6,26 +6,25 @@ import hashlib
 import io
 import json
 import lzma
-import shutil
 import struct
 import uuid
 import zipfile
 import zlib
 from collections.abc import Iterator
 from functools import partial
-from typing import IO, NamedTuple
-from urllib.parse import quote, urlsplit
+from typing import NamedTuple
+from urllib.parse import quote
 
 import pandas as pd
-import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthstat.operators.sizing import spread
 from hearthstat.session import ship_library
+from hearthstat.sources.csv_records import CSV_NAME, header_of
+from hearthstat.sources.storage import open_storage, task_location
 
-MEMBER = "certificates.csv"
 OK, BAD_ZIP, NO_CERTIFICATES = "ok", "bad_zip", "no_certificates"
 
 _RECEIPT = "_receipt.json"
@@ -45,6 +44,10 @@ _DAMAGE = (
 )
 
 
+class _UnusableArchiveError(Exception):
+    """Carries the status of an archive that gives no certificates."""
+
+
 class Outcome(NamedTuple):
     status: str
     csv_bytes: int | None = None
@@ -69,13 +72,13 @@ def read_downloads(spark: SparkSession, folder: str) -> DataFrame:
 def unpack(downloads: DataFrame, target: str) -> DataFrame:
     """Write each sound archive's certificates to ``<target>/<archive name>/``; one ``Outcome`` per archive.
 
-    ``target`` is a URI that all executors can write to. An archive is checked in full before anything is
-    written, and its receipt is written last. One whose receipt matches its bytes is skipped, so a rerun
-    or a retried task does no work twice.
+    ``target`` is a URI that all executors can write to. An archive is inflated once, into a draft that gets
+    its place only if every checksum holds, and its receipt is written last. One whose receipt matches its bytes
+    is skipped, so a rerun or a retried task does no work twice.
     """
     ship_library(downloads.sparkSession)
     archives = spread(downloads.select("archive_name", "zip_bytes"))
-    return archives.mapInPandas(partial(_unpack_all, target), OUTCOME_SCHEMA)
+    return archives.mapInPandas(partial(_unpack_all, task_location(downloads.sparkSession, target)), OUTCOME_SCHEMA)
 
 
 def folder_name(archive_name: str) -> str:
@@ -86,14 +89,8 @@ def folder_name(archive_name: str) -> str:
     return name
 
 
-def _storage(target: str) -> tuple[fs.FileSystem, str]:
-    if urlsplit(target).scheme == "file":
-        return fs.LocalFileSystem(), target.removeprefix("file:")
-    return fs.FileSystem.from_uri(target.replace("s3a://", "s3://", 1))
-
-
 def _unpack_all(target: str, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    storage, root = _storage(target)
+    storage, root = open_storage(target)
     for batch in batches:
         rows = [(name, *_unpack(storage, root, name, content)) for name, content in batch.itertuples(index=False)]
         yield pd.DataFrame(rows, columns=["archive_name", *Outcome._fields], dtype=object)
@@ -108,72 +105,40 @@ def _unpack(storage: fs.FileSystem, root: str, archive_name: str, content: bytes
         if earlier.pop("zip_sha256") == download:
             return Outcome(**earlier)
 
-    outcome = _inspect(content)
-    if outcome.status == OK:
-        outcome = outcome._replace(csv_path=f"{folder}/{MEMBER}")
-        storage.create_dir(f"{root}/{folder}")
-        with zipfile.ZipFile(io.BytesIO(content)) as archive, archive.open(MEMBER) as member:
-            _write_whole(storage, f"{root}/{folder}", MEMBER, member)
-        text = json.dumps(outcome._asdict() | {"zip_sha256": download})
-        _write_whole(storage, f"{root}/{folder}", _RECEIPT, io.BytesIO(text.encode()))
+    draft = f"{root}/_draft-{uuid.uuid4().hex}"
+    digest, size, n_lines = hashlib.sha256(), 0, 0
+    try:
+        with storage.open_output_stream(draft) as sink:
+            for chunk in _whole_lines(content):
+                sink.write(chunk)
+                digest.update(chunk)
+                lines = chunk.replace(b"\r\n", b"\n").split(b"\n")[0 if size else 1 :]
+                size, n_lines = size + len(chunk), n_lines + len(lines) - lines.count(b"")
+    except _UnusableArchiveError as unusable:
+        storage.delete_file(draft)
+        return Outcome(*unusable.args)
+
+    with io.BufferedReader(storage.open_input_file(draft)) as file:
+        outcome = Outcome(OK, size, digest.hexdigest(), n_lines, header_of(file), f"{folder}/{CSV_NAME}")
+    storage.create_dir(f"{root}/{folder}")
+    storage.move(draft, f"{root}/{outcome.csv_path}")
+    with storage.open_output_stream(draft) as sink:
+        sink.write(json.dumps(outcome._asdict() | {"zip_sha256": download}).encode())
+    storage.move(draft, receipt)
     return outcome
 
 
-def _inspect(content: bytes) -> Outcome:
-    """Read every member to its end, which is where its checksum is verified."""
-    outcome = Outcome(NO_CERTIFICATES)
+def _whole_lines(content: bytes) -> Iterator[bytes]:
+    """The certificates file in chunks of whole lines. Every member is read to its end, to verify its checksum."""
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
+            wanted = archive.NameToInfo.get(CSV_NAME)
             for entry in archive.infolist():
                 with archive.open(entry) as member:
-                    if entry.filename == MEMBER:
-                        outcome = _describe(member)
-                    while member.read(_CHUNK_BYTES):
-                        pass
+                    while chunk := member.read(_CHUNK_BYTES):
+                        if entry is wanted:
+                            yield chunk + member.readline()
     except _DAMAGE:
-        return Outcome(BAD_ZIP)
-    return outcome
-
-
-def _describe(member: IO[bytes]) -> Outcome:
-    header = member.readline()
-    digest, size, n_lines = hashlib.sha256(header), len(header), 0
-    while chunk := member.read(_CHUNK_BYTES) + member.readline():
-        digest.update(chunk)
-        lines = chunk.replace(b"\r\n", b"\n").split(b"\n")
-        size, n_lines = size + len(chunk), n_lines + len(lines) - lines.count(b"")
-    return Outcome(OK, size, digest.hexdigest(), n_lines, header.decode("utf-8-sig", "replace").rstrip("\r\n"))
-
-
-def _write_whole(storage: fs.FileSystem, folder: str, name: str, source: IO[bytes]) -> None:
-    draft = f"{folder}/_draft-{uuid.uuid4().hex}"
-    with storage.open_output_stream(draft) as sink:
-        shutil.copyfileobj(source, sink, _CHUNK_BYTES)
-    storage.move(draft, f"{folder}/{name}")
-
-
-def unpacked_lines(outcomes: DataFrame, target: str, piece_bytes: int = 32 << 20) -> DataFrame:
-    """The data lines of the archives that ``unpack`` found sound, as ``archive_name`` and ``line_text``.
-
-    The outcomes already say where the files are and how long. Spark's text source would first list every folder
-    in one process, which takes longer than the reading when archives are many. Long files are read in pieces.
-    """
-    sound, cores = outcomes.where(F.col("status") == OK), outcomes.sparkSession.sparkContext.defaultParallelism
-    (total_bytes,) = sound.agg(F.sum("csv_bytes")).first()
-    pieces = sound.select("archive_name", "csv_path", F.explode(F.sequence(F.lit(0), "csv_bytes", F.lit(piece_bytes))))
-    shared_out = pieces.repartition(max(cores, (total_bytes or 0) // piece_bytes), *pieces.columns)
-    return shared_out.mapInArrow(partial(_read_pieces, target, piece_bytes), "archive_name string, line_text string")
-
-
-def _read_pieces(target: str, piece_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    storage, root = _storage(target)
-    for batch in batches:
-        for archive_name, csv_path, start in zip(*batch.to_pydict().values()):
-            with io.BufferedReader(storage.open_input_file(f"{root}/{csv_path}")) as file:
-                file.seek(start)
-                # The line in which a piece starts is the header, or belongs to an earlier piece.
-                left = piece_bytes - len(file.readline())
-                text = (file.read(left) + file.readline()).decode(errors="replace") if left >= 0 else ""
-            if text:
-                lines = text.replace("\r\n", "\n").removesuffix("\n").split("\n")
-                yield pa.record_batch({"archive_name": pa.repeat(archive_name, len(lines)), "line_text": lines})
+        raise _UnusableArchiveError(BAD_ZIP) from None
+    if wanted is None:
+        raise _UnusableArchiveError(NO_CERTIFICATES)

@@ -9,14 +9,13 @@ import zlib
 
 import pytest
 
-from hearthstat.operators.sizing import small_frame
 from hearthstat.plans import archives
 from hearthstat.rules import MISSING_MARKERS
-from hearthstat.schema import CERTIFICATE, INPUT_TABLES, ddl
+from hearthstat.schema import CERTIFICATE
 from hearthstat.sources.csv_files import write_csv_parts
+from hearthstat.sources.csv_records import csv_records, extracted_files
 from hearthstat.sources.inputs import Inputs
 from hearthstat.sources.workspace import Workspace
-from hearthstat.sources.zips import unpacked_lines
 from tests.comparing import assert_same_rows, fetch_rows, rows_of
 from tests.made_up import certificate, csv_line, zipped
 
@@ -78,16 +77,49 @@ def test_downloads_are_loaded_under_their_own_names(spark, downloads_dir):
     assert_same_rows(rows_of(loaded), [(name, *row) for name in sound for row in (("007", 55.5), ("b", None))])
 
 
-@pytest.mark.parametrize("piece_bytes", [1, 2, 7, 1_000])
-def test_every_line_is_read_once_wherever_the_pieces_end(spark, output, piece_bytes):
-    lines = ["a", "", "naïve \U0001f3e0", "KEY", "a long line, with a lone \r in it", "a", "last"]
-    text = "KEY\r\n" + "\n".join(lines[:3]) + "\r\n" + "\r\n".join(lines[3:])
-    files = {"open end": text, "closed end": text + "\n", "header only": "KEY\n", "nothing": ""}
-    downloads = [(name, zipped({"certificates.csv": content})) for name, content in files.items()]
-    workspace = Workspace(spark, output)
-    outcomes = archives.unpack_downloads(workspace, small_frame(spark, downloads, ddl(INPUT_TABLES["archive_zips"])))
-    found = unpacked_lines(outcomes, workspace.folder.path(archives.UNPACKED), piece_bytes)
-    assert_same_rows(rows_of(found), [(name, line) for name in ("open end", "closed end") for line in lines])
+def lay_out(folder, files):
+    for name, text in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(text.encode())
+    return str(folder)
+
+
+@pytest.mark.parametrize("piece_bytes", [1, 2, 7, 23, 1_000])
+def test_every_record_is_read_once_wherever_the_pieces_end(spark, tmp_path, piece_bytes):
+    records = ["a", "naïve \U0001f3e0", "a lone \r in it"]
+    records += ['k2,"two\nlines",60', 'k3,"note\r\n\r\nKEY\nboiler,7\nend",70']
+    records += ['a stray " quote', '"closed" then " stray']
+    records += ['"doubled ""\n"" quotes",",\n"', '"\n","\n","\n"', "a", "last"]
+    text = '\ufeff"KEY"\r\n' + "\n".join(records[:4]) + "\r\n\nKEY\n" + "\r\n".join(records[4:])
+    files = {"open end": text, "closed (é)": text + "\n", "_cut": text + '\n"never\nclosed'}
+    files |= {"header only": "KEY\n", "nothing": ""}
+    folder = lay_out(tmp_path, {f"{name}/certificates.csv": content for name, content in files.items()})
+    found = csv_records(extracted_files(spark, folder).frame, folder, piece_bytes)
+    expected = [(f"{name}.zip", record) for name in list(files)[:3] for record in records]
+    assert_same_rows(rows_of(found), [*expected, ("_cut.zip", '"never\nclosed')])
+
+
+def test_quoted_line_breaks_in_a_download_lose_and_invent_nothing(spark, tables):
+    text = "LMK_KEY,MAIN_HEATING_CONTROLS,TOTAL_FLOOR_AREA\n"
+    text += 'k1,plain,50\nk2,"two\r\nlines",60\nk3,"note\nboiler,timer,7\nend",70'
+    folder = tables(archive_zips=[("a.zip", zipped({"certificates.csv": text}))])
+    loaded = archives.load_downloaded_archives(spark, folder)
+    expected = [(key, note, float(area)) for key, note, area in list(csv.reader(io.StringIO(text, newline="")))[1:]]
+    assert_same_rows(rows_of(loaded.select("lmk_key", "main_heating_controls", "total_floor_area")), expected)
+
+
+def test_extracted_folders_are_merged_and_an_empty_one_keeps_the_earlier_table(spark, tmp_path, output, caplog):
+    files = {"a/certificates.csv": 'Floor_Height,EXTRA,lmk_key\n2.5,x,k1\n1,2\n3,x"y,k\n'}
+    files["b/certificates.csv"] = "LMK_KEY\nk2"
+    ignored = ["certificates.csv", "c/Certificates.csv", "c/deeper/certificates.csv", "a/certificates.csv.part"]
+    folder = lay_out(tmp_path / "extracted", files | dict.fromkeys(ignored, "LMK_KEY\nignored"))
+    for source in (folder, folder, str(tmp_path / "nowhere")):
+        core = archives.merge_csv_folders(spark, source, output).select("archive_name", "lmk_key", "floor_height")
+        assert sorted(core.collect()) == [("a.zip", "k1", 2.5), ("b.zip", "k2", None)]
+    assert "the core table stays" in caplog.text
+    rejected = Workspace(spark, output).read_table(archives.REJECTED_LINES).frame
+    assert sorted(rejected.collect()) == [("a.zip", "1,2", "field_count"), ("a.zip", '3,x"y,k', "bad_quote")]
+    assert archives.merge_csv_folders(spark, str(tmp_path / "nowhere")).collect() == []
 
 
 def test_the_given_downloads_against_the_standard_library(spark, sample_dir):

@@ -16,6 +16,7 @@ from tests import made_up
 from tests.comparing import fetch_rows, json_report, registry, run_sql
 
 
+@pytest.mark.usefixtures("small_models")
 def test_a_stopped_run_resumes_without_doing_anything_twice(spark, awkward_dir, tables, output, monkeypatch):
     given = made_up.awkward_tables()
     core = given["certificates"] + [row[1:] for row in run_sql(awkward_dir, statement(merge_archives)).fetchall()]
@@ -71,7 +72,7 @@ def test_a_stage_names_its_missing_input(spark, tmp_path, output, stage, missing
 NEED_TRAINING_ROWS = {
     *("boosting_grid_search", "mlp_random_search", "feature_importance", "shapley_values", "shapley_summary"),
     *("shapley_dependence", "score_with_saved_models", "train_regressors", "train_classifiers", "model_cards"),
-    "run_all_stages",
+    *("classifier_overfit_check", "run_all_stages"),
 }
 
 
@@ -101,6 +102,7 @@ def test_the_command_line(spark, awkward_dir, tmp_path, output, capsys):
     text = f"{made_up.csv_line(home)}\n{made_up.csv_line(home.values())}"
     (tmp_path / "one.zip").write_bytes(made_up.zipped({"certificates.csv": text}))
     assert "one.zip" in run("load", "--downloads", tmp_path, "--output", output)
+    assert "one.zip.zip" in run("merge", "--extracted", output / "unpacked", "--output", output)
     assert "done" in run("run", "--data", awkward_dir, "--output", output, "--stage", "clean", "--stage", "features")
     assert "2010" in run("job", "yearly_trends_view", "--data", output)
     with pytest.raises(SystemExit, match="holds no model table"):
