@@ -2,54 +2,133 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+from functools import reduce
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from hearthstat.operators.joins import join_lookup
-from hearthstat.operators.sizing import Measured
+from hearthstat.operators.sizing import Measured, measure, small_frame
 from hearthstat.operators.versions import greatest_per_key
-from hearthstat.session import BROADCAST_ROWS
-from hearthstat.sources.workspace import StoredTable, Workspace
+from hearthstat.sources.workspace import Workspace
+
+# A bucket is written again once its changes are this share of its rows, so a change costs a few rows at most.
+FOLD_AT_SHARE = 0.2
+# Changes from more writes than this are merged with each other.
+MAX_CHANGE_WRITES = 32
+
+
+class Part(NamedTuple):
+    """The rows of one bucket in one write, whose folder is relative to the workspace."""
+
+    write: str
+    bucket: int
+    rows: int
+
+    @property
+    def folder(self) -> str:
+        return f"{self.write}/key_bucket={self.bucket}"
+
+
+class State(NamedTuple):
+    schema: str
+    buckets: int
+    base: list[Part]
+    changes: list[Part]
 
 
 class KeyedTable:
-    """Two tables of a workspace: ``<name>`` and ``<name>_recent``, whose rows take the place of their keys.
+    """A table in buckets by a hash of its key. A bucket has base rows, and changes that take the place of their keys.
 
-    A small update rewrites only the recent rows. They move into the main table once they are too many to
-    broadcast, so reading needs no shuffle. Every single write leaves the pair in a right state.
+    An update only appends its changes, and folds them into those buckets in which they have piled up. Files are
+    never altered. A small state names the current ones and is written last, so a stop leaves the earlier table.
     """
 
     def __init__(self, workspace: Workspace, name: str, key: str):
         self._workspace, self._key = workspace, key
-        self._main, self._recent = name, f"{name}_recent"
+        self._writes, self._states = f"{name}/rows", f"{name}/state"
 
     def exists(self) -> bool:
-        return self._workspace.current_version(self._main) is not None
+        return self._workspace.current_version(self._states) is not None
 
-    def create(self, rows: DataFrame) -> None:
+    def create(self, rows: DataFrame, buckets: int = 16) -> None:
         """Store the first state, in which keys may repeat."""
-        self._workspace.write_table(self._main, rows)
+        self._commit(State(rows.schema.toNullable().toDDL(), buckets, self._write(rows, buckets), []))
 
     def read(self) -> DataFrame:
-        main, recent = self._workspace.read_table(self._main).frame, self._recent_rows()
-        if recent is None:
-            return main
-        replaced_keys = Measured(recent.frame.select(self._key), recent.rows)
-        return join_lookup(main, replaced_keys, [self._key], "anti").unionByName(recent.frame).select(*main.columns)
+        return self._merged(self._state())
 
     def put(self, rows: DataFrame) -> None:
         """Let each row replace all stored rows of its key. Putting the same rows again changes nothing."""
         if not self.exists():
             self.create(rows)
             return
-        if recent := self._recent_rows():
-            both = recent.frame.withColumn("_is_new", F.lit(False)).unionByName(rows.withColumn("_is_new", F.lit(True)))
-            rows = greatest_per_key(both, self._key, ["_is_new"]).drop("_is_new")
-        recent = self._workspace.write_table(self._recent, rows)
-        if recent.rows > BROADCAST_ROWS.of(self._workspace.spark):
-            self._workspace.write_table(self._main, self.read())
-            self._workspace.write_table(self._recent, recent.frame.limit(0))
-
-    def _recent_rows(self) -> StoredTable | None:
-        recent = self._workspace.find_table(self._recent)
-        return recent if recent and recent.rows else None
+        state = self._state()
+        if not (added := self._write(rows, state.buckets)):
+            return
+        state = self._folded(state._replace(changes=state.changes + added))
+        if len({part.write for part in state.changes}) > MAX_CHANGE_WRITES:
+            state = state._replace(changes=self._write(self._latest_changes(state).frame, state.buckets))
+        self._commit(state)
+
+    def expired_folders(self) -> list[str]:
+        """The folders that the current state does not use. They may be deleted once no job reads or writes them."""
+        state, folder = self._state(), self._workspace.folder
+        writes = [f"{self._writes}/{version}" for version in folder.children(self._writes)]
+        stored = {f"{write}/{name}" for write in writes for name in folder.children(write) if "=" in name}
+        return sorted(map(folder.path, stored - {part.folder for part in state.base + state.changes}))
+
+    def _state(self) -> State:
+        schema, buckets, *parts = map(self._workspace.read_facts(self._states).get, State._fields)
+        return State(schema, buckets, *([Part(*part) for part in listed] for listed in parts))
+
+    def _commit(self, state: State) -> None:
+        with self._workspace.new_version(self._states) as version:
+            version.facts.update(state._asdict())
+
+    def _write(self, rows: DataFrame, buckets: int) -> list[Part]:
+        placed = rows.withColumn("key_bucket", F.pmod(F.xxhash64(self._key), F.lit(buckets)))
+        written = Observation()
+        sizes = [F.count_if(F.col("key_bucket") == bucket).alias(str(bucket)) for bucket in range(buckets)]
+        with self._workspace.new_version(self._writes) as version:
+            gathered = placed.hint("rebalance", "key_bucket").observe(written, *sizes)
+            gathered.write.partitionBy("key_bucket").parquet(version.path)
+        write = self._workspace.relative(version.path)
+        return [Part(write, int(bucket), size) for bucket, size in written.get.items() if size]
+
+    def _scan(self, schema: str, parts: Iterable[Part]) -> DataFrame:
+        spark, paths = self._workspace.spark, [self._workspace.folder.path(part.folder) for part in parts]
+        return spark.read.schema(schema).parquet(*paths) if paths else small_frame(spark, [], schema)
+
+    def _latest_changes(self, state: State) -> Measured:
+        writes = dict.fromkeys(part.write for part in state.changes)
+        scans = [self._scan(state.schema, (part for part in state.changes if part.write == write)) for write in writes]
+        if len(scans) == 1:
+            return Measured(scans[0], sum(part.rows for part in state.changes))
+        numbered = (scan.withColumn("_write", F.lit(number)) for number, scan in enumerate(scans))
+        return measure(greatest_per_key(reduce(DataFrame.union, numbered), self._key, ["_write"]).drop("_write"))
+
+    def _merged(self, state: State) -> DataFrame:
+        base = self._scan(state.schema, state.base)
+        if not state.changes:
+            return base
+        changes = self._latest_changes(state)
+        unchanged = join_lookup(base, Measured(changes.frame.select(self._key), changes.rows), [self._key], "anti")
+        return unchanged.unionByName(changes.frame).select(*base.columns)
+
+    def _folded(self, state: State) -> State:
+        def is_full(bucket: int) -> bool:
+            own = only({bucket})
+            return sum(part.rows for part in own.changes) > FOLD_AT_SHARE * sum(part.rows for part in own.base)
+
+        def only(buckets: set[int]) -> State:
+            return State(*state[:2], *([part for part in parts if part.bucket in buckets] for parts in state[2:]))
+
+        every = set(range(state.buckets))
+        full = set(filter(is_full, every))
+        if not full:
+            return state
+        rest = only(every - full)
+        return rest._replace(base=rest.base + self._write(self._merged(only(full)), state.buckets))

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hearthstat.plans import updates
+from hearthstat.sources import keyed
 from hearthstat.sources.keyed import KeyedTable
 from hearthstat.sources.workspace import Workspace
 from hearthstat.statements import statement
@@ -61,7 +62,24 @@ def test_a_failed_update_leaves_the_earlier_state(spark, output):
     with pytest.raises(Exception, match="stopped"):
         table.put(spark.range(9).withColumn("value", fails_at_the_end))
     assert sorted(table.read().collect()) == [(0, "first"), (1, "first"), (2, "second"), (3, "second")]
-    assert len(list((output / "table").iterdir())) == 1
+
+
+def test_an_update_writes_again_only_the_buckets_in_which_changes_pile_up(spark, output, monkeypatch):
+    monkeypatch.setattr(keyed, "MAX_CHANGE_WRITES", 2)
+    table, rows = KeyedTable(Workspace(spark, output), "table", "id"), spark.range(800)
+    table.create(rows.withColumn("value", F.lit(0)), buckets=4)
+    first_files, expected = set(table.read().inputFiles()), dict.fromkeys(range(800), 0)
+    crowded = rows.where(F.pmod(F.xxhash64("id"), F.lit(4)) == 1)
+    for value, changed in enumerate([spark.range(9), spark.range(5, 14), spark.range(795, 805), crowded], 1):
+        assert set(table.read().inputFiles()) >= first_files
+        table.put(changed.withColumn("value", F.lit(value)))
+        expected |= {row.id: value for row in changed.collect()}
+        assert sorted(table.read().collect()) == sorted(expected.items())
+
+    (replaced,) = first_files - set(table.read().inputFiles())
+    expired = {Path(folder.removeprefix("file:")) for folder in table.expired_folders()}
+    assert "key_bucket=1" in replaced
+    assert {folder.name for folder in expired if "v000001" in folder.parts} == {"key_bucket=1"}
 
 
 @pytest.mark.parametrize("job", STREAMS)
