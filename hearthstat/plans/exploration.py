@@ -12,7 +12,7 @@ from hearthstat.operators.joins import fill_groups
 from hearthstat.plans import job
 from hearthstat.plans.composition import rating_counts, rating_counts_by_age
 from hearthstat.plans.distributions import CORRELATED, correlation_table
-from hearthstat.plans.model_table import model_rows
+from hearthstat.plans.model_table import model_rows_for_many_passes
 from hearthstat.plans.register import all_periods
 from hearthstat.plans.trends import scores_by_authority_and_year
 from hearthstat.schema import AGE, AUTHORITY_LABEL, BELOW_C, CO2, FUEL, PERIOD, PERIOD_ORDER, RATING, SCORE, YEAR
@@ -53,4 +53,4 @@ def eda_report(spark: SparkSession, data_dir: str, output_dir: str | None = None
     """Write the exploratory report's tables, and return its summary of the policy periods."""
     columns = [PERIOD, BELOW_C, RATING, AGE, FUEL, AUTHORITY_LABEL, *CORRELATED]
     with Workspace(spark, output_dir) as workspace:
-        return write_exploratory_report(workspace, model_rows(spark, data_dir, columns))
+        return write_exploratory_report(workspace, model_rows_for_many_passes(spark, data_dir, columns))

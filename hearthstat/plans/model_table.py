@@ -14,7 +14,7 @@ from hearthstat.operators.joins import join_lookup
 from hearthstat.operators.sizing import measure
 from hearthstat.plans import job
 from hearthstat.plans.cleaning import CLEAN_TABLE, clean, model_rules
-from hearthstat.plans.register import MODEL_TABLE
+from hearthstat.plans.register import MODEL_TABLE, named_model_table
 from hearthstat.rules import UNKNOWN
 from hearthstat.schema import (
     AUTHORITY,
@@ -67,8 +67,13 @@ def to_model_table(cleaned: DataFrame, columns: Sequence[str] = tuple(MODEL)) ->
     return rows.withColumns(numbers).withColumns(flags).fillna(fills).select(*columns)
 
 
+def _stored(spark: SparkSession, folder: str, table: str) -> StoredTable | None:
+    """A table of the run whose output the folder is. A folder that holds a register is input, whatever else it has."""
+    return Workspace(spark, folder).find_table(table) if Inputs(spark, folder).missing("certificates") else None
+
+
 def _clean_rows(spark: SparkSession, folder: str, wanted: Sequence[str]) -> DataFrame:
-    if stored := Workspace(spark, folder).find_table(CLEAN_TABLE):
+    if stored := _stored(spark, folder, CLEAN_TABLE):
         return stored.frame
     inputs = Inputs(spark, folder)
     if inputs.missing("certificates"):
@@ -78,11 +83,21 @@ def _clean_rows(spark: SparkSession, folder: str, wanted: Sequence[str]) -> Data
 
 def model_rows(spark: SparkSession, folder: str, columns: Sequence[str] = tuple(MODEL)) -> DataFrame:
     """Columns of the model table: read, if the folder is the output of a run, else derived from its inputs."""
-    if stored := Workspace(spark, folder).find_table(MODEL_TABLE):
+    if stored := stored_model_table(spark, folder):
         return stored.frame.select(*columns)
     return to_model_table(_clean_rows(spark, folder, columns), columns)
 
 
+def stored_model_table(spark: SparkSession, folder: str) -> StoredTable | None:
+    return named_model_table(spark, folder) or _stored(spark, folder, MODEL_TABLE)
+
+
+def model_rows_for_many_passes(spark: SparkSession, folder: str, columns: Sequence[str] = tuple(MODEL)) -> DataFrame:
+    """Like ``model_rows``, but rows that have to be derived are stored, so that the register is cleaned only once."""
+    rows = model_rows(spark, folder, columns)
+    return rows if stored_model_table(spark, folder) else Workspace(spark).write_table(MODEL_TABLE, rows).frame
+
+
 def write_model_table(workspace: Workspace, cleaned: DataFrame) -> StoredTable:
     return workspace.publish_table(MODEL_TABLE, to_model_table(cleaned), stage="features")
 

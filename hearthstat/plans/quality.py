@@ -15,7 +15,7 @@ from hearthstat.operators.profiling import NAME, describe_numbers, drift, missin
 from hearthstat.operators.running import with_rank
 from hearthstat.operators.sizing import small_frame
 from hearthstat.plans import job
-from hearthstat.plans.model_table import model_rows
+from hearthstat.plans.model_table import model_rows, model_rows_for_many_passes
 from hearthstat.plans.register import register_rows
 from hearthstat.schema import AREA, CERTIFICATE, CO2, DATE, GAP, KEY, MODEL, NUMERIC_COLUMNS, SCORE, YEAR
 from hearthstat.session import run_together
@@ -31,7 +31,7 @@ COLUMNS_IN_REPORT = 25
 
 @dataclass(frozen=True)
 class Verdict:
-    """What validation found in one table. A check whose column is absent is not in ``violations``."""
+    """What validation found in one table. An absent column is checked as if it were null in every row."""
 
     n_rows: int
     absent_columns: list[str]
@@ -57,8 +57,9 @@ class Verdict:
 def validate(rows: DataFrame, required: Iterable[str]) -> Verdict:
     """Check any table of certificates in one scan. Nothing that is wrong with it raises an error."""
     dated = derive(rows, YEAR) if DATE in rows.columns and YEAR not in rows.columns else rows
-    checks = {CHECK_NAMES[name]: F.count_if(bad) for name, bad in violations().items() if name in dated.columns}
-    n_rows, missing, *counts = dated.agg(F.count("*"), missing_counts(rows), *checks.values()).first()
+    complete = dated.withColumns(dict.fromkeys(CHECK_NAMES.keys() - dated.columns, F.lit(None).cast("double")))
+    checks = {CHECK_NAMES[name]: F.count_if(bad) for name, bad in violations().items()}
+    n_rows, missing, *counts = complete.agg(F.count("*"), missing_counts(rows), *checks.values()).first()
     return Verdict(n_rows, sorted(set(required) - set(rows.columns)), dict(zip(checks, counts)), missing)
 
 
@@ -112,7 +113,7 @@ def write_quality_report(workspace: Workspace, model: DataFrame) -> DataFrame:
 def quality_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Profile every column of the model table, and write its statistics, missing values and drift."""
     with Workspace(spark, output_dir) as workspace:
-        return write_quality_report(workspace, model_rows(spark, data_dir))
+        return write_quality_report(workspace, model_rows_for_many_passes(spark, data_dir))
 
 
 @job

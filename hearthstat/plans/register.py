@@ -17,7 +17,7 @@ from hearthstat.operators.sizing import small_frame
 from hearthstat.schema import AGE, AUTHORITY_LABEL, FUEL, MODEL, PERIOD, PERIOD_ORDER, TENURE
 from hearthstat.session import run_together
 from hearthstat.sources.inputs import Inputs
-from hearthstat.sources.workspace import Workspace
+from hearthstat.sources.workspace import StoredTable, Workspace
 
 MODEL_TABLE = "tables/model"
 
@@ -67,14 +67,20 @@ def with_derived(rows: DataFrame, inputs: Inputs, *names: str) -> DataFrame:
     return derive(rows, *(name for name in names if name not in listed))
 
 
+def named_model_table(spark: SparkSession, folder: str) -> StoredTable | None:
+    """The model table of a run, if ``folder`` is that table's own folder."""
+    output_dir, table, rest = str(folder).rstrip("/").rpartition(f"/{MODEL_TABLE}")
+    return Workspace(spark, output_dir).read_table(MODEL_TABLE) if table and not rest else None
+
+
 def register_rows(spark: SparkSession, data_dir: str, *derived: str, believable: Sequence[str] = ()) -> DataFrame:
     """All certificates whose ``believable`` measurements lie within their bounds, with the derived columns.
 
-    If the folder is the output of a run, its model table stands in for the register. An analysis then covers
-    the cleaned study region only, and can use only the columns of that table.
+    To analyse a stored model table instead of the register, name that table: ``<output>/tables/model``. The
+    analysis then covers the cleaned study region only, and can use only the columns of that table.
     """
-    inputs, model = Inputs(spark, data_dir), Workspace(spark, data_dir).find_table(MODEL_TABLE)
-    if model:
+    inputs = Inputs(spark, data_dir)
+    if model := named_model_table(spark, data_dir):
         return derive(model.frame.where(plausible(*believable)), *(name for name in derived if name not in MODEL))
     return with_derived(inputs.certificates().where(plausible(*believable)), inputs, *derived)
 

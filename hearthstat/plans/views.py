@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hearthstat.functions.certificates import below_c_share, mean_co2, mean_score
 from hearthstat.operators.sizing import small_frame
 from hearthstat.plans import job
-from hearthstat.plans.model_table import model_rows
+from hearthstat.plans.model_table import model_rows, stored_model_table
 from hearthstat.rules import PERIOD_LABELS
 from hearthstat.schema import AUTHORITY_LABEL, BELOW_C, CO2, MODEL, PERIOD, SCORE, YEAR, as_column_name
 from hearthstat.sources.workspace import Workspace
@@ -39,7 +39,7 @@ def write_manifest(workspace: Workspace, model: DataFrame) -> DataFrame:
     )
     found = summary.first()
     manifest = {name: value for name, value in found.asDict().items() if name not in counts.values()}
-    manifest |= {"rows_per_period": {label: found[name] for label, name in counts.items()}, "columns": list(MODEL)}
+    manifest |= {"rows_per_period": {label: found[name] for label, name in counts.items()}, "columns": model.columns}
     workspace.publish_json("manifest", manifest, "manifest")
     return small_frame(workspace.spark, [found], summary.schema)
 
@@ -47,5 +47,11 @@ def write_manifest(workspace: Workspace, model: DataFrame) -> DataFrame:
 @job
 def dataset_manifest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write and register what the model table covers: its size, years, authorities and rows per period."""
+    if stored := stored_model_table(spark, data_dir):
+        model = stored.frame
+    else:
+        # Only the names of the other columns are needed, and deriving their values would take two more passes.
+        counted = model_rows(spark, data_dir, [YEAR, AUTHORITY_LABEL, PERIOD])
+        model = counted.select(*(name if name in counted.columns else F.lit(None).alias(name) for name in MODEL))
     with Workspace(spark, output_dir) as workspace:
-        return write_manifest(workspace, model_rows(spark, data_dir, [YEAR, AUTHORITY_LABEL, PERIOD]))
+        return write_manifest(workspace, model)

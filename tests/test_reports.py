@@ -3,8 +3,10 @@
 import hashlib
 import logging
 import math
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from pytest import approx
@@ -101,7 +103,28 @@ def test_validation_names_absent_columns(spark, awkward_dir):
     incomplete = Inputs(spark, awkward_dir).certificates().drop("total_floor_area", "tenure")
     verdict = quality.validate(incomplete, CERTIFICATE)
     assert verdict.issues[0] == "Required columns are absent: tenure, total_floor_area"
-    assert list(verdict.violations) == ["year_range", "efficiency_bounds", "co2_bounds"]
+    assert len(verdict.violations) == 4 and verdict.violations["floor_area_bounds"] == verdict.n_rows
+
+
+def test_a_register_without_a_checked_column_fails_that_check(spark, tables):
+    folder = tables(certificates=[certificate(1)])
+    (file,) = Path(folder, "certificates.parquet").iterdir()
+    pq.write_table(pq.read_table(file).drop_columns("co2_emissions_current"), file)
+    found = quality.validate_dataset(spark, folder).collect()
+    assert len(found) == 8 and not any(row.dataset_ok for row in found if row.dataset == "raw")
+
+
+def test_a_model_table_stands_in_for_the_register_only_when_it_is_named(spark, tables):
+    folder = tables(certificates=[certificate(1), certificate(2, local_authority_label="Elsewhere")])
+    before = quality.raw_data_audit(spark, folder).collect()
+    model_table.build_features(spark, folder, folder)
+    assert quality.raw_data_audit(spark, folder).collect() == before and before[0].n_rows == 2
+    assert quality.raw_data_audit(spark, f"{folder}/tables/model").first().n_rows == 1
+
+
+def test_reports_with_many_passes_read_stored_rows_rather_than_the_register(spark, awkward_dir):
+    files = model_table.model_rows_for_many_passes(spark, awkward_dir).inputFiles()
+    assert files and not any("certificates.parquet" in name for name in files)
 
 
 def test_yearly_datasets_are_stored_whole_and_the_registry_only_grows(spark, awkward_dir, output):
