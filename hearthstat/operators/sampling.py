@@ -20,6 +20,8 @@ from hearthstat.operators.sizing import Measured, measure
 from hearthstat.session import ROWS_PER_TASK
 
 BUCKETS = 1 << 16
+# A sample is taken in so many runs of the line. Beyond itself it thus touches about as many buckets, 0.2% of all.
+RUNS = 128
 
 # A stretch of the line, be it a bucket or the copies of one row: the rows before it, its own, and all rows.
 _BEFORE, _LENGTH, _TOTAL = "_before", "_length", "stratum_rows"
@@ -50,7 +52,15 @@ class _Line:
         stretches = running_totals(lengths, {"rows": length}, [*classes, "_bucket"], strata).select(
             *self._bucket, length, (F.col("running_rows") - length).alias(_BEFORE), F.col("total_rows").alias(_TOTAL)
         )
-        self._buckets = Measured(stretches, lengths.rows)
+        own_class = Window.partitionBy(*strata, *classes)
+        extent = F.min(_BEFORE).over(own_class), F.sum(length).over(own_class)
+        before, rows = extent if classes else (F.lit(0), F.col(_TOTAL))
+        self._buckets = Measured(stretches.withColumns({"_class_before": before, "_class_rows": rows}), lengths.rows)
+
+    def with_columns(self, columns: dict[str, Column]) -> _Line:
+        """Add columns that follow from a bucket's stratum and class."""
+        self._buckets = Measured(self._buckets.frame.withColumns(columns), self._buckets.rows)
+        return self
 
     def where(self, wanted: Column) -> DataFrame:
         """The distinct rows whose stretch is wanted. A bucket's stretch must be wanted if any part of it is.
@@ -68,7 +78,7 @@ class _Line:
         return placed.withColumn(_BEFORE, F.col(_BEFORE) + ahead).where(wanted)
 
 
-def _drawn(size: Column, seed: int, strata: Sequence[str] = ()) -> Column:
+def _drawn(size: Column, seed: int, strata: Sequence[str] = (), before: str = _BEFORE, length: str = _LENGTH) -> Column:
     """How many of ``size`` evenly spaced positions, from a random start, fall into a stretch.
 
     Each row is drawn with the same chance, and a class gets its proportional part to within one row.
@@ -79,7 +89,28 @@ def _drawn(size: Column, seed: int, strata: Sequence[str] = ()) -> Column:
     def among_first(count: Column) -> Column:
         return F.call_function("div", count.cast("decimal(18, 0)") * F.least(size, total) + start, total)
 
-    return among_first(F.col(_BEFORE) + F.col(_LENGTH)) - among_first(F.col(_BEFORE))
+    return among_first(F.col(before) + F.col(length)) - among_first(F.col(before))
+
+
+def _drawn_in_runs(quota: str, seed: int, keys: Sequence[str]) -> Column:
+    """How many of a class's ``quota`` of positions fall into a stretch, if they lie in evenly spaced runs.
+
+    The pattern goes round the class from a random start, so each row is drawn with the same chance. Neighbours in
+    the line are unrelated, except for copies of one row, which tend to be drawn together.
+    """
+    rows = F.col("_class_rows")
+    start = F.col(_BEFORE) - F.col("_class_before") + F.pmod(row_hash([*keys, "_class_rows"], seed + 1), rows)
+
+    def among_first(count: Column) -> Column:
+        def as_far_as(run: Column) -> Column:
+            skipped = F.call_function("div", run * (rows - F.col(quota)), F.lit(RUNS))
+            return F.least(count - skipped, F.call_function("div", (run + 1) * F.col(quota), F.lit(RUNS)))
+
+        # Rounding moves the start of a run by less than two rows, so the run that holds the count is among these.
+        first, last = (F.call_function("div", (count + slack) * RUNS, rows) for slack in (0, 2))
+        return F.array_max(F.transform(F.sequence(first, last), as_far_as))
+
+    return among_first(start + F.col(_LENGTH)) - among_first(start)
 
 
 def _write_out(counted: DataFrame, copies: str) -> DataFrame:
@@ -93,8 +124,10 @@ def samples(
 
     Adds ``sample_size`` and ``stratum_rows``. Equal rows are drawn one by one, without replacement.
     """
-    drawn = {size: _drawn(F.lit(size), seed, strata) for size in sizes}
-    hit = _Line(_with_ticket(rows, rows.columns, seed), strata, classes).where(any_of(n > 0 for n in drawn.values()))
+    quotas = {f"_quota_{size}": _drawn(F.lit(size), seed, strata, "_class_before", "_class_rows") for size in sizes}
+    drawn = {size: _drawn_in_runs(f"_quota_{size}", seed, [*strata, *classes]) for size in sizes}
+    line = _Line(_with_ticket(rows, rows.columns, seed), strata, classes).with_columns(quotas)
+    hit = line.where(any_of(n > 0 for n in drawn.values()))
     return _write_out(stack(hit, [*rows.columns, _TOTAL], drawn, "sample_size", "_copies"), "_copies")
 
 

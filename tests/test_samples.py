@@ -104,6 +104,13 @@ def test_every_row_has_the_same_chance(spark):
     assert dict(drawn.collect()) == approx(expected, abs=100)
 
 
+def test_little_more_than_the_sample_is_shuffled(spark, monkeypatch):
+    shuffled, count_copies = [], sampling._count_copies
+    monkeypatch.setattr(sampling, "_count_copies", lambda rows: shuffled.append(rows) or count_copies(rows))
+    assert sampling.samples(spark.range(1_500_000), [4_000], seed=1).distinct().count() == 4_000
+    assert "id" in shuffled[-1].columns and shuffled[-1].count() < 8_000
+
+
 def test_dealt_hands_differ_by_one_at_most(spark, as_if_huge):
     rows = spark.range(1_003).select(F.greatest("id", F.lit(400)).alias("value"))
     dealt = sampling.deal(rows, 7, seed=1).toPandas()
