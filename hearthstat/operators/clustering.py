@@ -1,7 +1,7 @@
 """Principal components, k-means and silhouettes of points with a few coordinates.
 
-Restarts of k-means and the distances behind a silhouette are too costly on the rows themselves. Spark
-first gathers the rows into the cells of a grid, each with its size, centroid and spread; every row counts.
+For the starts of k-means and the distances behind a silhouette, Spark first gathers the rows into the cells of
+a grid, each with its size, centroid and spread; every row counts.
 """
 
 from __future__ import annotations
@@ -16,17 +16,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthstat.functions.columns import constant_array, position_in, sum_of
-from hearthstat.operators.sizing import MAX_COLLECTED_ROWS, collect_bounded
+from hearthstat.operators.sizing import collect_bounded, small_frame
 from hearthstat.session import ship_library
-from hearthstat.stats.geometry import Cells, best_centres, silhouettes
+from hearthstat.stats.geometry import Cells, settled_starts, silhouettes
 
 log = logging.getLogger(__name__)
 
 # The cell widths at which occupied cells are counted, in standard deviations, from coarse to fine.
 GRID_WIDTHS = (16.0, 1.0, 1 / 2, 1 / 4, 1 / 16, 1 / 256)
 SEEDING_CELLS = 8_192
-LANDMARK_CELLS = 2_048
-PROBE_CELLS = 16_384
+FIRST_LANDMARK_CELLS = 128
+PROBES_PER_LANDMARK = 8
+MAX_COLLECTED_CELLS = 2_000_000
+SILHOUETTE_TOLERANCE = 0.005
 CENTRE_TOLERANCE = 0.01
 MAX_REFINEMENTS = 50
 
@@ -94,7 +96,8 @@ class Grid:
 
     def collect(self, budget: int) -> Cells:
         cells = self.cells(budget)
-        rows = sorted(collect_bounded(cells), key=lambda cell: (cell.label, [round(x, 9) for x in cell.centroid]))
+        rows = collect_bounded(cells, MAX_COLLECTED_CELLS)
+        rows.sort(key=lambda cell: (cell.label, [round(x, 9) for x in cell.centroid]))
         return _as_cells(pd.DataFrame(rows, columns=cells.columns), self.labels)
 
 
@@ -103,18 +106,25 @@ def _as_cells(rows: pd.DataFrame, labels: Sequence[str]) -> Cells:
     return Cells(np.stack(rows["centroid"]), cluster, rows["n"].to_numpy(float), rows["spread"].to_numpy())
 
 
-def with_nearest_centre(points: DataFrame, columns: Sequence[str], centres: np.ndarray) -> DataFrame:
-    """Add ``cluster_id`` and ``squared_distance``. A tie goes to the earlier centre."""
+def _squared_distances(columns: Sequence[str], centres: np.ndarray) -> Column:
     distances = [
         " + ".join(f"({name} - ({x!r}D)) * ({name} - ({x!r}D))" for name, x in zip(columns, centre))
         for centre in centres.tolist()
     ]
-    measured = points.withColumn("_distances", F.array(*map(F.expr, distances)))
+    return F.array(*map(F.expr, distances))
+
+
+def _with_nearest(measured: DataFrame) -> DataFrame:
     least = F.array_min("_distances")
     nearest = (F.array_position("_distances", least) - 1).cast("int")
     return measured.withColumns({"cluster_id": nearest, "squared_distance": least}).drop("_distances")
 
 
+def with_nearest_centre(points: DataFrame, columns: Sequence[str], centres: np.ndarray) -> DataFrame:
+    """Add ``cluster_id`` and ``squared_distance``. A tie goes to the earlier centre."""
+    return _with_nearest(points.withColumn("_distances", _squared_distances(columns, centres)))
+
+
 class Clustering(NamedTuple):
     centres: np.ndarray
     sizes: list[int]
@@ -124,48 +134,56 @@ class Clustering(NamedTuple):
 def k_means(points: DataFrame, columns: Sequence[str], k: int, starts: int, seed: int) -> Clustering:
     """Cluster one or more standardised points. Centres come in rising order of their first coordinate.
 
-    The starts compete on the grid cells. The winner is then refined by passes over all points, until no
-    centre is further than ``CENTRE_TOLERANCE`` from the mean of its members.
+    The grid cells only suggest the starts. All of them are refined in shared passes over all points, until no
+    centre is further than ``CENTRE_TOLERANCE`` from the mean of its members, and are then judged on all points.
     """
     cells = Grid(points, columns, F.lit("all")).collect(SEEDING_CELLS)
-    means = best_centres(cells.centroids, cells.sizes, k, starts, seed)
+    means = np.array(settled_starts(cells.centroids, cells.sizes, k, starts, seed))
     for _ in range(MAX_REFINEMENTS):
-        centres = means[np.lexsort(means.T[::-1])]
-        means, sizes, squares = centres.copy(), [0] * k, [0.0] * k
-        members = with_nearest_centre(points, columns, centres).groupBy("cluster_id")
-        summary = members.agg(F.count("*"), F.sum("squared_distance"), F.array(*map(F.avg, columns)))
-        for cluster, size, square, mean in collect_bounded(summary, k):
-            sizes[cluster], squares[cluster], means[cluster] = size, square, mean
+        centres = np.unique([own[np.lexsort(own.T[::-1])] for own in means], axis=0)
+        means, (sizes, squares) = centres.copy(), np.zeros((2, len(centres), k))
+        by_start = F.posexplode(F.array(*(_squared_distances(columns, own) for own in centres)))
+        members = _with_nearest(points.select(*columns, by_start.alias("start", "_distances")))
+        measures = F.count("*"), F.sum("squared_distance"), F.array(*map(F.avg, columns))
+        summary = members.groupBy("start", "cluster_id").agg(*measures)
+        for start, cluster, *found in collect_bounded(summary, starts * k):
+            sizes[start, cluster], squares[start, cluster], means[start, cluster] = found
         if np.abs(means - centres).max() < CENTRE_TOLERANCE:
             break
     else:
         log.warning("k-means was still moving after %d passes", MAX_REFINEMENTS)
-    return Clustering(centres, sizes, squares)
+    best = squares.sum(axis=1).argmin()
+    return Clustering(centres[best], sizes[best].astype(int).tolist(), squares[best].tolist())
 
 
 def mean_silhouettes(points: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
-    """Per cluster of standardised points: its size and its mean Euclidean silhouette, to about 0.005.
+    """Per cluster of standardised points: its size and its mean Euclidean silhouette.
 
-    Fine cells, spread over the executors, measure their distances to a bounded set of coarser cells, so
-    no pairs of rows are ever formed. Spark's own evaluator squares the distances, which is another measure.
+    Fine cells, spread over the executors, measure their distances to coarser cells, so no pairs of rows are ever
+    formed. Both grids are refined, for any number of clusters, until that moves no mean by ``SILHOUETTE_TOLERANCE``.
+    Spark's own evaluator squares the distances, which is another measure.
     """
-    spark = points.sparkSession
-    grid = Grid(points, columns, F.col(label))
-    labels = grid.labels
-    if len(labels) < 2:
+    spark, grid = points.sparkSession, Grid(points, columns, F.col(label))
+    if len(grid.labels) < 2:
         return points.groupBy(label).agg(F.count("*").alias("n"), F.lit(None).cast("double").alias("mean_silhouette"))
 
     ship_library(spark)
-    landmarks = spark.sparkContext.broadcast(grid.collect(min(LANDMARK_CELLS, MAX_COLLECTED_ROWS // 2 // len(labels))))
+    budget, found = FIRST_LANDMARK_CELLS, _silhouettes_on(grid, FIRST_LANDMARK_CELLS)
+    while True:
+        budget, coarser, found = 4 * budget, found, _silhouettes_on(grid, 4 * budget)
+        if max(abs(new[-1] - old[-1]) for new, old in zip(found, coarser)) < SILHOUETTE_TOLERANCE:
+            return small_frame(spark, found, f"{label} string, n bigint, mean_silhouette double")
+
+
+def _silhouettes_on(grid: Grid, budget: int) -> list[tuple[str, int, float]]:
+    probes, labels = grid.cells(PROBES_PER_LANDMARK * budget), grid.labels
+    context = probes.sparkSession.sparkContext
+    landmarks = context.broadcast(grid.collect(budget))
 
     def weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            values = silhouettes(_as_cells(batch, labels), landmarks.value)
-            yield batch[["label", "n"]].assign(silhouette=values)
-
-    probes = grid.cells(PROBE_CELLS).repartition(spark.sparkContext.defaultParallelism, "centroid")
-    return (
-        probes.mapInPandas(weigh, "label string, n bigint, silhouette double")
-        .groupBy(F.col("label").alias(label))
-        .agg(F.sum("n").alias("n"), (F.sum(F.col("n") * F.col("silhouette")) / F.sum("n")).alias("mean_silhouette"))
-    )
+            yield batch[["label", "n"]].assign(silhouette=silhouettes(_as_cells(batch, labels), landmarks.value))
+
+    shared_out = probes.repartition(context.defaultParallelism, "centroid")
+    weighed = shared_out.mapInPandas(weigh, "label string, n bigint, silhouette double").groupBy("label")
+    return sorted(collect_bounded(weighed.agg(F.sum("n"), F.sum(F.col("n") * F.col("silhouette")) / F.sum("n"))))

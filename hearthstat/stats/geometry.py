@@ -40,10 +40,15 @@ def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
     return ((points**2).sum(axis=1)[:, None] - (2 + 4e-15) * points @ others.T + (others**2).sum(axis=1)).clip(0)
 
 
-def best_centres(points: np.ndarray, weights: np.ndarray, k: int, starts: int, seed: int) -> np.ndarray:
-    """The centres with the least weighted sum of squares among several k-means++ starts."""
+def settled_starts(points: np.ndarray, weights: np.ndarray, k: int, starts: int, seed: int) -> list[np.ndarray]:
+    """The centres that each of several k-means++ starts leads to."""
     random = np.random.default_rng(seed)
-    results = [_settle(points, weights, _seed_centres(points, weights, k, random)) for _ in range(starts)]
+    return [_settle(points, weights, _seed_centres(points, weights, k, random)) for _ in range(starts)]
+
+
+def best_centres(points: np.ndarray, weights: np.ndarray, k: int, starts: int, seed: int) -> np.ndarray:
+    """The centres with the least weighted sum of squares among several starts."""
+    results = settled_starts(points, weights, k, starts, seed)
     return min(results, key=lambda centres: weights @ squared_distances(points, centres).min(axis=1))
 
 
@@ -80,18 +85,19 @@ def _settle(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.
 
 def silhouettes(probes: Cells, population: Cells) -> np.ndarray:
     """The Euclidean silhouette of each probe within a population that includes it. Exact for single points."""
-    members = np.zeros((len(population.sizes), population.clusters.max() + 1))
-    members[np.arange(len(members)), population.clusters] = population.sizes
-    sizes = members.sum(axis=0)
+    population = Cells(*(array[np.argsort(population.clusters, kind="stable")] for array in population))
+    present, firsts = np.unique(population.clusters, return_index=True)
+    sizes = np.bincount(population.clusters, population.sizes)
 
     # Only the part of a cell's spread that lies across the line of sight lengthens the mean distance.
     across = 1 - 1 / probes.centroids.shape[1]
-    step = max(1, _DISTANCES_AT_ONCE // len(members))
-    sums = np.empty((len(probes.sizes), len(sizes)))
+    step = max(1, _DISTANCES_AT_ONCE // len(population.sizes))
+    sums = np.zeros((len(probes.sizes), len(sizes)))
     for start in range(0, len(sums), step):
         some = slice(start, start + step)
         squares = squared_distances(probes.centroids[some], population.centroids)
-        sums[some] = np.sqrt(squares + across * (probes.spreads[some, None] + population.spreads)) @ members
+        distances = np.sqrt(squares + across * (probes.spreads[some, None] + population.spreads))
+        sums[some, present] = np.add.reduceat(distances * population.sizes, firsts, axis=1)
 
     own = probes.clusters[:, None] == np.arange(len(sizes))
     fellows = sizes[probes.clusters] - 1

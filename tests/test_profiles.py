@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 from pytest import approx
 
+from hearthstat.operators.clustering import mean_silhouettes
 from hearthstat.plans import profiles
 from hearthstat.sources.workspace import Workspace
 from hearthstat.stats.geometry import best_centres
@@ -82,6 +83,16 @@ def test_silhouettes(spark, data_dir):
     assert {row.property_type: row.mean_silhouette for row in found} == approx(expected.mean().to_dict(), abs=0.005)
 
 
+def test_silhouettes_of_hundreds_of_clusters_are_as_precise(spark):
+    chance = np.random.default_rng(0)
+    kinds = np.concatenate([np.arange(200).repeat(10), np.zeros(1_500, int)])
+    points = chance.normal(size=(200, 4))[kinds] + chance.normal(0, 0.3, (len(kinds), 4))
+    frame = spark.createDataFrame(pd.DataFrame(points, columns=list("abcd")).assign(kind=kinds.astype(str)))
+    found = {int(row.kind): row.mean_silhouette for row in mean_silhouettes(frame, "abcd", "kind").collect()}
+    expected = pd.Series(silhouettes(points, kinds)).groupby(kinds).mean()
+    assert found == approx(expected.to_dict(), abs=0.005)
+
+
 def test_identical_dwellings(spark, tables):
     folder = tables(certificates=[certificate(key) for key in range(7)])
     assert profiles.silhouette_by_property_type(spark, folder).collect() == [("House", 7, None)]
