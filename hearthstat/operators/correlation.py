@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from hearthstat.functions.columns import is_finite
 from hearthstat.operators.sizing import small_frame
 from hearthstat.session import ship_library
 
@@ -44,7 +45,19 @@ def correlations(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame
         F.coalesce(F.sum("n"), F.lit(0)).alias("n_pairs"),
         F.when(varies, F.try_divide(scatter("products", "a", "b"), spread)).alias("r"),
     )
-    return pooled.withColumn("r", F.when(F.abs("r") > _PERFECT, F.signum("r")).otherwise(F.col("r")))
+    return pooled.withColumn("r", _rounded_to_perfect(F.col("r")))
+
+
+def correlation(a: str, b: str) -> Column:
+    """For a single pair, ``n_pairs`` and ``r`` as a built-in aggregate."""
+    x, y = (F.when(is_finite(a) & is_finite(b), F.col(name).cast("double")) for name in (a, b))
+    varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    r = F.when(varies, F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
+    return F.struct(F.count(x).alias("n_pairs"), _rounded_to_perfect(r).alias("r"))
+
+
+def _rounded_to_perfect(r: Column) -> Column:
+    return F.when(F.abs(r) > _PERFECT, F.signum(r)).otherwise(r)
 
 
 def _moments(pairs: Sequence[tuple[str, str]], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthstat.operators.correlation import correlations
+from hearthstat.operators.correlation import correlation
 from hearthstat.operators.distribution import stack
 from hearthstat.operators.sizing import collect_bounded, materialize, small_frame
 from hearthstat.plans import job
@@ -81,6 +81,7 @@ def welch_gas_vs_other(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def pearson_tests(spark: SparkSession, data_dir: str, variables: Sequence[str] = (ROOMS, AREA)) -> DataFrame:
     """Test whether the room count and the floor area correlate with the score."""
-    found = correlations(register_rows(spark, data_dir, believable=[SCORE]), [(name, SCORE) for name in variables])
-    records = [(name, n, *group_tests.correlation_test(n, r)) for name, _, n, r in sorted(collect_bounded(found))]
+    names, rows = sorted(variables), register_rows(spark, data_dir, believable=[SCORE])
+    found = rows.agg(*(correlation(name, SCORE) for name in names)).first()
+    records = [(name, n, *group_tests.correlation_test(n, r)) for name, (n, r) in zip(names, found)]
     return small_frame(spark, records, "variable string, n_pairs bigint, r double, t_stat double, p_value double")
