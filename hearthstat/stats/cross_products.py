@@ -24,7 +24,8 @@ from hearthstat.operators.sizing import TooLargeError
 from hearthstat.session import ship_library
 
 MAX_MARGINS = 5_000_000
-MAX_MATRIX_ENTRIES = 10_000_000
+MAX_MATRIX_ENTRIES = 20_000_000
+_ENTRIES_AT_ONCE = 2_000_000
 
 
 class Term(NamedTuple):
@@ -61,6 +62,8 @@ class CrossProducts:
 
     def _add_up(self, rows: np.ndarray, n_rows: int, values: np.ndarray) -> np.ndarray:
         width = len(self.terms)
+        if n_rows * width > MAX_MATRIX_ENTRIES:
+            raise TooLargeError(f"A model with {width:,} terms in {len(self.groups):,} groups is too wide.")
         return np.bincount(rows * width + self.entries.column, values, n_rows * width).astype(float).reshape(-1, width)
 
     @cached_property
@@ -68,6 +71,12 @@ class CrossProducts:
         """The matrix of all groups together."""
         return self._add_up(self.entries.row, len(self.terms), self.entries.value)
 
+    def total_rows(self, columns: Sequence[int]) -> np.ndarray:
+        """Some rows of ``total``, without forming the others."""
+        places = np.full(len(self.terms), len(columns))
+        places[columns] = np.arange(len(columns))
+        return self._add_up(places[self.entries.row], len(columns) + 1, self.entries.value)[:-1]
+
     def times(self, weights: np.ndarray) -> np.ndarray:
         """Each group's matrix times a vector: the same for all groups, or one of its own."""
         group, row, _, value = self.entries
@@ -89,7 +98,7 @@ class CrossProducts:
 
     @property
     def n(self) -> int:
-        return int(self.total[0, 0])
+        return int(self.sums[:, 0].sum())
 
     def columns(self, variable: str) -> list[int]:
         return [place for place, term in enumerate(self.terms) if term.variable == variable]
@@ -172,8 +181,6 @@ def _assemble(
 
     keys = list(zip(*(labels[name].tolist() for name in group_by))) if group_by else [()] * len(table)
     groups = {key: place for place, key in enumerate(sorted(set(keys)))}
-    if max(len(groups), len(terms)) * len(terms) > MAX_MATRIX_ENTRIES:
-        raise TooLargeError(f"A model with {len(terms):,} terms in {len(groups):,} groups is too wide.")
 
     # A margin names two indicators, or one and the intercept, or the intercept twice. A product of numbers
     # takes the place of as many intercepts. An indicator times itself is its count again.
@@ -215,7 +222,8 @@ def sum_over_rows(
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0)
-        for batch in batches:
+        step = max(_ENTRIES_AT_ONCE // width, 1)
+        for batch in (whole.slice(start, step) for whole in batches for start in range(0, len(whole), step)):
             x, each_row = np.zeros((batch.num_rows, width)), np.arange(batch.num_rows)
             for column in (0, *(batch[factor].to_numpy() for factor in factors)):
                 x[each_row, column] = 1.0

@@ -10,9 +10,9 @@ from typing import Any
 import numpy as np
 from pyspark.sql import DataFrame
 
-from hearthstat.stats.cross_products import CrossProducts, Term, sum_over_rows
+from hearthstat.stats.cross_products import INTERCEPT, CrossProducts, Term, sum_over_rows
 from hearthstat.stats.group_tests import quotient
-from hearthstat.stats.least_squares import REDUNDANT, Basis
+from hearthstat.stats.least_squares import Basis
 
 # Some sign patterns reproduce the observed statistic, and must count as reaching it.
 _TIE = 1 - 1e-9
@@ -23,6 +23,9 @@ class FixedEffects:
 
     Every outcome among the cross products shares this one factorisation. An effect that the data cannot
     tell apart from the controls or the groups is NaN, and so are its errors.
+
+    The control with the most levels is eliminated first. Its indicators never meet, so their block of the cross
+    products is diagonal, and it needs no matrix of its own however many levels it has.
     """
 
     def __init__(self, products: CrossProducts, factor: str, controls: Sequence[str], base: Any = None):
@@ -31,46 +34,69 @@ class FixedEffects:
         self.base = min(products.levels(factor), default=None) if base is None else base
         self.levels = [level for level in products.levels(factor) if level != self.base]
 
-        within = products.total - products.sums.T @ products.means
-        self._varies = within.diagonal() > REDUNDANT * products.total.diagonal()
-        columns = [column for name in controls for column in self._control_columns(name)]
-        columns += map(self._column, self.levels)
-        self._basis = Basis.of(within * np.outer(self._varies, self._varies), columns, products.total)
+        self._counts = products.sums.sum(axis=0)
+        factors = [name for name in controls if Term(name) not in products.index]
+        widest = max(factors, key=lambda name: len(products.columns(name)), default=INTERCEPT.variable)
+        self._absorbed = [column for column in products.columns(widest) if self._counts[column]]
+        self._rest = [column for name in controls if name != widest for column in self._control_columns(name)]
+        self._rest += map(self._column, self.levels)
+
+        # What remains are an indicator per group and then the rest of the terms.
+        remaining = np.vstack([products.sums, products.total_rows(self._rest)])
+        with_groups = np.vstack([np.diag(products.sums[:, 0]), products.sums[:, self._rest].T])
+        raw, self._links = np.hstack([with_groups, remaining[:, self._rest]]), remaining[:, self._absorbed]
+        reduced = raw - self._links / self._counts[self._absorbed] @ self._links.T
+        self._basis = Basis.of(reduced, range(len(raw)), raw)
+
+    def _solve(self, sides: np.ndarray) -> np.ndarray:
+        """For each row of sides, weights that the cross products about the group means turn into it."""
+        counts, groups = self._counts[self._absorbed], len(self._products.groups)
+        reduced = -sides[..., self._absorbed] / counts @ self._links.T
+        reduced[..., groups:] += sides[..., self._rest]
+        solved, weights = reduced @ self._basis.inverse, np.zeros_like(sides)
+        weights[..., self._rest] = solved[..., groups:]
+        weights[..., self._absorbed] = (sides[..., self._absorbed] - solved @ self._links) / counts
+        return weights
 
     def _within_times(self, weights: np.ndarray) -> np.ndarray:
         """Each group's cross products about its own means, times the weights."""
-        products, weights = self._products, weights * self._varies
+        products = self._products
         return products.times(weights) - products.sums * (products.means @ weights)[:, None]
 
     def _control_columns(self, variable: str) -> list[int]:
         """A factor's most frequent level is its base, which keeps the other levels far from collinear."""
         columns = self._products.columns(variable)
         if columns and Term(variable) not in self._products.index:
-            columns.remove(max(columns, key=self._products.total[0].__getitem__))
+            columns.remove(max(columns, key=self._counts.__getitem__))
         return columns
 
     def _column(self, level: Any) -> int:
         return self._products.index[Term(self._factor, level)]
 
+    def _pull(self, level: Any) -> np.ndarray:
+        """The weights that turn a row's terms into its influence on this level's effect, per unit of residual."""
+        return self._solve(self._products.vector({Term(self._factor, level): 1.0}))
+
     def _identified(self, level: Any) -> bool:
-        return self._basis.identifies(self._products.vector({Term(self._factor, level): 1.0}))
+        place = len(self._products.groups) + self._rest.index(self._column(level))
+        return self._basis.identifies(np.eye(1, len(self._basis.gram), place)[0])
 
     def _residual_weights(self, outcome: str) -> np.ndarray:
-        return self._basis.residual_weights(self._products.index[Term(outcome)])
+        own = self._products.vector({Term(outcome): 1.0})
+        return own - self._solve(self._within_times(own).sum(axis=0))
 
     @property
     def residual_df(self) -> int:
-        return self.n - len(self._basis.kept) - len(self._products.groups)
+        return self.n - len(self._absorbed) - len(self._basis.kept)
 
     def effect(self, outcome: str, level: Any) -> float:
-        coefficients = self._basis.coefficients(self._products.index[Term(outcome)])
-        return float(coefficients[self._column(level)]) if self._identified(level) else math.nan
+        return -float(self._residual_weights(outcome)[self._column(level)]) if self._identified(level) else math.nan
 
     def clustered_error(self, outcome: str, level: Any, small_sample: bool = False) -> float:
         """The sandwich error clustered by group, optionally scaled by G/(G-1) * (n-1)/(n-k)."""
         if not self._identified(level):
             return math.nan
-        influence = self._within_times(self._residual_weights(outcome)) @ self._basis.inverse[self._column(level)]
+        influence = self._within_times(self._residual_weights(outcome)) @ self._pull(level)
         variance, groups = influence @ influence, len(influence)
         if small_sample:
             variance *= quotient(groups, groups - 1) * quotient(self.n - 1, self.residual_df)
@@ -87,15 +113,15 @@ class FixedEffects:
         observed = quotient(abs(self.effect(outcome, level)), self.clustered_error(outcome, level))
         if math.isnan(observed):
             return math.nan
-        column, inverse = self._column(level), self._basis.inverse
+        column, pull = self._column(level), self._pull(level)
         weights = self._residual_weights(outcome)
         if impose_null:
-            weights = weights - inverse[column] * weights[column] / inverse[column, column]
+            weights = weights - pull * weights[column] / pull[column]
         scores = self._within_times(weights)
         signs = np.random.default_rng(seed).choice([-1.0, 1.0], size=(draws, len(scores)))
-        shifts = signs @ scores @ inverse
-        influence = signs * (scores @ inverse[column]) - shifts @ self._within_times(inverse[column]).T
-        effects = shifts[:, column] - weights[column]
+        shifts = self._solve(scores)
+        influence = signs * (scores @ pull) - signs @ (shifts @ self._within_times(pull).T)
+        effects = signs @ shifts[:, column] - weights[column]
         return float(np.mean(np.abs(effects) >= _TIE * observed * np.linalg.norm(influence, axis=1)))
 
     def robust_errors(self, rows: DataFrame, outcomes: Sequence[str]) -> dict[tuple[str, Any], float]:
@@ -105,6 +131,6 @@ class FixedEffects:
         if not levels:
             return errors
         residuals = np.column_stack([self._residual_weights(outcome) for outcome in outcomes])
-        pulls = self._basis.inverse[:, [self._column(level) for level in levels]]
+        pulls = np.column_stack([self._pull(level) for level in levels])
         sums = sum_over_rows(rows, self._products, lambda x: (x @ residuals).T ** 2 @ (x @ pulls) ** 2, True)
         return errors | dict(zip(product(outcomes, levels), np.sqrt(sums * quotient(self.n, self.residual_df))))

@@ -102,6 +102,16 @@ def test_white_errors(spark, data_dir):
         assert values == approx([coef, se, coef - 1.96 * se, coef + 1.96 * se, len(rows)], rel=1e-7)
 
 
+def test_thousands_of_one_off_labels_change_no_effect(spark, tables):
+    chance = random.Random(7)
+    homes = [varied_certificate(key, chance) for key in range(7_500)]
+    one_offs = [home | {"construction_age_band": f"note {key}"} for key, home in enumerate(homes[1_500:])]
+    plain, wide = (tables(certificates=homes[:1_500] + more) for more in ([], one_offs))
+    expected, found = (regressions.fixed_effects_robust_se(spark, folder).toPandas() for folder in (plain, wide))
+    assert found.coef.values == approx(expected.coef.values) and min(found.n_obs - expected.n_obs) > 5_000
+    assert found.se.values == approx((expected.se * np.sqrt(found.n_obs / expected.n_obs)).values)
+
+
 def test_pooled_errors_have_the_small_sample_factor(spark, data_dir):
     rows, found = whole_register(data_dir), regressions.pooled_ols_by_tenure(spark, data_dir).toPandas()
     assert len(found) == 16
