@@ -13,6 +13,7 @@ from hearthstat.plans.model_table import model_rows
 from hearthstat.plans.regressions import TRAIT_FACTORS, dwelling_model_rows, fit_dwelling_model, panel_rows, term_names
 from hearthstat.rules import CLUSTERS, K_MEANS_STARTS, PERIOD_BY_ORDER, SEED
 from hearthstat.schema import AGE, AUTHORITY, LOG_AREA, PERIOD_ORDER, PROPERTY_TYPE, SCORE, TENURE, YEAR, as_column_name
+from hearthstat.sources.inputs import Inputs
 from hearthstat.sources.workspace import Workspace
 from hearthstat.stats import geometry
 from hearthstat.stats.cross_products import INTERCEPT, CrossProducts, Term, cross_products
@@ -21,6 +22,7 @@ from hearthstat.stats.least_squares import LeastSquares
 from hearthstat.stats.mixed import MixedFit, fit_mixed
 
 _LATER_PERIODS = [Term(PERIOD_ORDER, order) for order in PERIOD_BY_ORDER][1:]
+_PROFILE_BASE, _PROFILE_PERIODS = "ECO2", ("Pre-GreenDeal", "MEES", "Post-Strategy")
 
 
 def _fit(spark: SparkSession, data_dir: str, *random: str, restricted: bool = True) -> MixedFit:
@@ -103,18 +105,26 @@ def model_fit_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_frame(spark, records, schema)
 
 
+def _standardised(effects: np.ndarray) -> np.ndarray:
+    deviations = effects.std(axis=0)
+    return (effects - effects.mean(axis=0)) / np.where(deviations > 0, deviations, 1.0)
+
+
+def _clusters_and_silhouettes(points: np.ndarray) -> tuple[list[int], np.ndarray]:
+    centres = geometry.best_centres(points, np.ones(len(points)), CLUSTERS, K_MEANS_STARTS, SEED)
+    clusters = geometry.squared_distances(points, centres[centres[:, 0].argsort()]).argmin(axis=1)
+    cells = geometry.Cells.of_points(points, clusters)
+    return clusters.tolist(), geometry.silhouettes(cells, cells)
+
+
 def _map_authorities(effects: np.ndarray) -> list[tuple[float, float, int, float]]:
     """Per row of random effects: its two principal component scores, its cluster and its silhouette."""
     if not len(effects):
         return []
-    deviations = effects.std(axis=0)
-    standard = (effects - effects.mean(axis=0)) / np.where(deviations > 0, deviations, 1.0)
+    standard = _standardised(effects)
     axes, _ = geometry.principal_axes(standard.T @ standard, 2)
     points = standard @ axes.T
-    centres = geometry.best_centres(points, np.ones(len(points)), CLUSTERS, K_MEANS_STARTS, SEED)
-    clusters = geometry.squared_distances(points, centres[centres[:, 0].argsort()]).argmin(axis=1)
-    cells = geometry.Cells.of_points(points, clusters)
-    return list(zip(*points.T, clusters.tolist(), geometry.silhouettes(cells, cells)))
+    return list(zip(*points.T, *_clusters_and_silhouettes(points)))
 
 
 def write_authority_clusters(workspace: Workspace, products: CrossProducts) -> DataFrame:
@@ -152,3 +162,46 @@ def authority_clusters(spark: SparkSession, data_dir: str, output_dir: str | Non
     products = cross_products(rows, list(TRAIT_FACTORS), [LOG_AREA, SCORE], [AUTHORITY])
     with Workspace(spark, output_dir) as workspace:
         return write_authority_clusters(workspace, products)
+
+
+def _responses(fit: MixedFit) -> np.ndarray:
+    """Each authority's own level in the base period of the profiles, and its own effects against that period.
+
+    The random effects have an unrestricted covariance, so another base period is the same model in other terms.
+    """
+    products = fit.fixed.products
+    against_earliest = np.column_stack([np.zeros(len(fit.effects)), fit.effects[:, 1:]])
+    shifts = dict(zip(map(PERIOD_BY_ORDER.get, products.levels(PERIOD_ORDER)), against_earliest.T))
+    base = shifts.get(_PROFILE_BASE, against_earliest[:, 0])
+    slopes = [shifts.get(period, base) - base for period in _PROFILE_PERIODS]
+    return np.column_stack([fit.effects[:, 0] + base, *slopes])
+
+
+@job
+def authority_response_profiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Group all authorities of the register by their standardised responses to the policy periods.
+
+    k-means and the silhouettes use all four random effects. Two principal components place the authorities on a
+    chart, and their shares of the variance say how faithful it is. The registry notes whether the model converged.
+    """
+    fit, records = _fit(spark, data_dir, PERIOD_ORDER), []
+    _report_fit(spark, output_dir, "response_profiles_model", fit)
+    if (products := fit.fixed.products).groups:
+        effects = _responses(fit)
+        standard = _standardised(effects)
+        axes, explained = geometry.principal_axes(standard.T @ standard, 2)
+        clusters, silhouettes = _clusters_and_silhouettes(standard)
+        described = zip(products.groups, products.sums, effects, clusters, silhouettes, standard @ axes.T)
+        records = [
+            (*authority, int(sums[0]), *own, cluster, silhouette, silhouettes.mean(), *place, *explained)
+            for authority, sums, own, cluster, silhouette, place in described
+        ]
+    slopes = ", ".join(f"re_{as_column_name(period)} double" for period in _PROFILE_PERIODS)
+    profiles = small_frame(
+        spark,
+        records,
+        f"{AUTHORITY} string, n_obs bigint, re_intercept double, {slopes}, cluster_id int, silhouette double, "
+        "mean_silhouette double, pc1 double, pc2 double, explained_1 double, explained_2 double",
+    )
+    named = profiles.join(Inputs(spark, data_dir).table("authorities"), AUTHORITY, "left")
+    return named.select(AUTHORITY, "authority_name", *profiles.columns[1:]).orderBy(AUTHORITY)

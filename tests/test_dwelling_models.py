@@ -136,3 +136,22 @@ def test_authority_clusters(spark, data_dir, output):
         "mean_silhouette": approx(found.silhouette.mean()),
         "converged": True,
     }
+
+
+def test_authority_response_profiles(spark, awkward_dir, output):
+    rows, fixed = dwelling_model(awkward_dir)
+    others = ["Pre-GreenDeal", "MEES", "Post-Strategy", "GreenDeal-ECO1"]
+    z = np.column_stack([np.ones(fixed.n), *(rows.policy_period == period for period in others)])
+    expected = Mixed(fixed, z, rows.local_authority, *restricted_fit_by_em(fixed, z, rows.local_authority))
+    found = authority_models.authority_response_profiles(spark, awkward_dir, output).toPandas()
+    effects = found.filter(like="re_").to_numpy()
+    assert dict(zip(found.local_authority, found.n_obs)) == rows.local_authority.value_counts().to_dict()
+    assert effects == approx(np.array(list(expected.effects.values()))[:, :4], abs=0.03)
+
+    standard = (effects - effects.mean(axis=0)) / effects.std(axis=0)
+    left, singular, _ = np.linalg.svd(standard)
+    assert np.abs(found[["pc1", "pc2"]].to_numpy()) == approx(np.abs(left[:, :2] * singular[:2]), abs=1e-6)
+    assert found.filter(like="explained").iloc[0].values == approx(singular[:2] ** 2 / np.sum(singular**2))
+    assert found.silhouette.values == approx(silhouettes(standard, found.cluster_id))
+    assert found.mean_silhouette.values == approx(found.silhouette.mean())
+    assert registry(output)[0]["metadata"]["converged"] is True
