@@ -18,7 +18,7 @@ class Lookup:
     """A table whose first column holds text keys and whose second, if any, holds each key's one text.
 
     A short table becomes constants: a Parquet scan can skip data by them, and later passes need not read or
-    broadcast it again. A long one is joined.
+    broadcast it again. A long one is joined, in a batch without gathering the rows of a frequent key.
     """
 
     def __init__(self, table: DataFrame):
@@ -42,7 +42,10 @@ class Lookup:
 
     @staticmethod
     def _join(rows: DataFrame, name: str, key: Column, pairs: DataFrame) -> DataFrame:
-        return rows.drop(name).join(pairs.toDF("_listed", name), key == F.col("_listed"), "left").drop("_listed")
+        keyed, listed = rows.withColumn("_listed", key).drop(name), measure(pairs.toDF("_listed", name))
+        if rows.isStreaming:
+            return keyed.join(broadcast_if_small(listed), "_listed", "left").drop("_listed")
+        return join_lookup(keyed, listed, ["_listed"]).drop("_listed")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
