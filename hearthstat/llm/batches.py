@@ -56,7 +56,7 @@ def gathered(batches: Batches, rows: int) -> Iterator[pa.Table]:
 
 
 def whole_groups(batches: Batches, *keys: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """Regroup batches that are sorted by integer ``keys`` so that no group is cut; yields each with its group bounds."""
+    """Regroup batches that are sorted by integer ``keys`` so that no group is cut, each with its group bounds."""
     unfinished = None
     for batch in batches:
         if not batch.num_rows:

@@ -95,22 +95,23 @@ class Layout:
 
 
 _SYSTEM = Turn("system", "system", optional=True)
+_HISTORY = Exchanges("history")
 
 # The first layout that fits is taken.
 LAYOUTS = (
     Layout("message_parts", [_SYSTEM, Messages("messages", "role", "content[].text")]),
     Layout("messages", [_SYSTEM, Messages("messages", "role", "content")]),
     Layout("speakers", [_SYSTEM, Messages("conversations", "from", "value", {"human": "user", "gpt": "assistant"})]),
-    Layout("instruction", [_SYSTEM, Exchanges("history"), Turn("user", "instruction", "input"), Turn("assistant", "output")]),
+    Layout("instruction", [_SYSTEM, _HISTORY, Turn("user", "instruction", "input"), Turn("assistant", "output")]),
     Layout("instruction_response", [_SYSTEM, Turn("user", "instruction", "context"), Turn("assistant", "response")]),
     Layout("prompt_completion", [_SYSTEM, Turn("user", "prompt"), Turn("assistant", "completion")]),
-    Layout("prompt_response", [_SYSTEM, Exchanges("history"), Turn("user", "prompt"), Turn("assistant", "response")]),
+    Layout("prompt_response", [_SYSTEM, _HISTORY, Turn("user", "prompt"), Turn("assistant", "response")]),
     Layout("question_answer", [_SYSTEM, Turn("user", "question", "context"), Turn("assistant", "answer")]),
 )
 
 
 def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
-    """For each row of (``conv_id``, JSON ``record``): ``conv_id``, ``fingerprint``, ``layout`` and ``turns`` (role, text).
+    """For each row of (``conv_id``, JSON ``record``): ``conv_id``, ``fingerprint``, ``layout`` and ``turns``.
 
     A record that is null, is not JSON or fits no layout stays, with null for its layout and turns. A null role or
     text is empty. Repeated rows are each converted, and other columns are ignored. The records are read twice, and

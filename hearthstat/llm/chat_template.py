@@ -31,7 +31,8 @@ def format_chats(
 
     def write(turn: Column) -> Column:
         head = F.concat(F.lit(TURN_START), escape(turn.role), F.lit(ROLE_END))
-        return F.struct(head.alias("head"), escape(turn.text).alias("text"), turn.role.isin(*trained_roles).alias("trained"))
+        trained = turn.role.isin(*trained_roles)
+        return F.struct(head.alias("head"), escape(turn.text).alias("text"), trained.alias("trained"))
 
     def span(turn: Column, turn_end: Column) -> Column:
         end = turn_end - len(TURN_END)

@@ -28,6 +28,11 @@ def distinct_nodes(items: DataFrame, id_column: str) -> Measured:
     return checkpointed(numbered.drop("unnamed"))
 
 
+def distinct_links(links: DataFrame) -> DataFrame:
+    """Each link between two different nodes once, with ``a`` below ``b``."""
+    return links.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
 def connected_components(links: Measured, known: Measured | None = None) -> Measured:
     """A ``label`` for each linked ``node``, which exactly the nodes of one component share.
 
@@ -91,8 +96,7 @@ def _offer_roots(batches: Batches, share: int, step: int):
 
 
 def _contract(links: DataFrame, moves: Measured) -> Measured:
-    moved = with_label(with_label(links, moves, "a", "a"), moves, "b", "b").where("a != b")
-    return checkpointed(moved.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    return checkpointed(distinct_links(with_label(with_label(links, moves, "a", "a"), moves, "b", "b")))
 
 
 def _compose(labels: Measured, moves: Measured) -> Measured:

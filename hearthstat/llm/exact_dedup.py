@@ -150,16 +150,15 @@ def _directory(entries: DataFrame, bucket_bytes: int) -> DataFrame:
         .groupBy("key")
         .agg(F.least(F.max("size"), F.lit(bucket_bytes // 4)).alias("distinct_bytes"), F.sum("size").alias("bytes"))
     )
-    loads = [F.sum(name).alias(name) for name in ("distinct_bytes", "bytes")]
-    finest = per_key.groupBy(_low_bits(F.col("key"), F.lit(MAX_DEPTH)).alias("key")).agg(*loads)
+
+    def loads(counted: Column) -> list[Column]:
+        return [F.sum(F.when(counted, F.col(name)).otherwise(0)).alias(name) for name in ("distinct_bytes", "bytes")]
+
+    finest = per_key.groupBy(_low_bits(F.col("key"), F.lit(MAX_DEPTH)).alias("key")).agg(*loads(F.lit(True)))
     suffixes = finest.withColumn("local_depth", F.explode(F.sequence(F.lit(1), F.lit(MAX_DEPTH))))
 
     # A row per bucket that might be split, with the loads of the halves that it would be split into.
-    bit = F.getbit("key", F.col("local_depth") - 1)
-    halves = [
-        F.struct(*(F.sum(F.when(bit == half, F.col(name)).otherwise(0)).alias(name) for name in ("distinct_bytes", "bytes")))
-        for half in (0, 1)
-    ]
+    halves = [F.struct(*loads(F.getbit("key", F.col("local_depth") - 1) == bit)) for bit in (0, 1)]
     parents = suffixes.groupBy("local_depth", _low_bits(F.col("key"), F.col("local_depth") - 1).alias("parent")).agg(
         F.sum("distinct_bytes").alias("load"), F.array(*halves).alias("halves")
     )

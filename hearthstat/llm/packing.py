@@ -65,9 +65,8 @@ def assemble_sequences(
 
     A short sequence is padded to full length, unless its own length is a power of two.
     """
-    gathered = packed.groupBy("sequence_id").agg(
-        F.sum("length").alias("n_tokens"), F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
-    )
+    parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    gathered = packed.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), parts.alias("parts"))
     room = F.when(F.bit_count("n_tokens") == 1, 0).otherwise(sequence_tokens - F.col("n_tokens")).cast("int")
     padding = F.unhex(F.repeat(F.lit(np.array(pad_id, vocabulary.dtype).tobytes().hex()), room))
     return gathered.select(

@@ -21,7 +21,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
 
 from hearthstat.llm.batches import Batches, map_batches, pieces, unpack, unpack_rows, whole_groups
-from hearthstat.llm.components import connected_components, distinct_nodes, grouped_nodes, least_connected
+from hearthstat.llm.components import (
+    connected_components,
+    distinct_links,
+    distinct_nodes,
+    grouped_nodes,
+    least_connected,
+)
 from hearthstat.llm.records import checkpointed, store
 from hearthstat.operators.joins import join_lookup
 from hearthstat.operators.sizing import Measured, spread
@@ -71,8 +77,7 @@ class PivotIndex:
         nodes = distinct_nodes(vectors.where("vector is not null"), "vec_id")
 
         found = checkpointed(self._search(nodes, dtype)).frame
-        forest = found.where("node != root").select(F.col("node").alias("a"), F.col("root").alias("b")).distinct()
-        labels = connected_components(checkpointed(forest))
+        labels = connected_components(checkpointed(distinct_links(found.selectExpr("node as a", "root as b"))))
         degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
         grouped = grouped_nodes(nodes.frame, labels, "vec_id").join(degrees, "node", "left")
         n_links = (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
@@ -99,7 +104,7 @@ class PivotIndex:
         entries = described.withColumn("width", F.octet_length("vector"))
         entries = entries.withColumn("pivot", F.explode(F.slice("nearest", 1, self.listed)))
         lengths = entries.groupBy("pivot", "width").count().where("count > 1")
-        lists = checkpointed(lengths.select("pivot", "width", F.ceil(F.col("count") / self.block_vectors).alias("blocks")))
+        lists = checkpointed(lengths.withColumn("blocks", F.ceil(F.col("count") / self.block_vectors)).drop("count"))
 
         blocked = join_lookup(entries, lists, ["pivot", "width"], "inner")
         blocked = blocked.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))

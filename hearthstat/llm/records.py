@@ -32,7 +32,7 @@ def whole_rows(docs: DataFrame) -> DataFrame:
 
 
 def drop_documents(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose identity is not in the ``identity`` column of ``rejected``."""
+    """The rows of ``docs``, with all their columns, whose ``identity`` is not listed in ``rejected``."""
     listed = measure(rejected.select("identity").distinct())
     return join_lookup(whole_rows(docs), listed, ["identity"], "anti").select("row.*")
 

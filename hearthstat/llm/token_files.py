@@ -22,7 +22,6 @@ from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +32,7 @@ from hearthstat.llm.tokens import Vocabulary, checksums
 from hearthstat.operators.running import running_totals
 from hearthstat.operators.sizing import measure
 from hearthstat.sources.files import Folder
+from hearthstat.sources.storage import open_storage, task_location
 
 MANIFEST = "manifest"
 
@@ -51,7 +51,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: Vocabulary, file
     A null or empty text is the end id alone, and no document is split between files. Null ids come first, and rows
     that share an id are all written, ordered by a hash of their text. Other columns are ignored.
     """
-    target = Folder(docs.sparkSession, folder)
+    target = Folder(docs.sparkSession, task_location(docs.sparkSession, folder))
     if target.exists(MANIFEST):
         raise FileExistsError(f"{target.location} already holds token files.")
     target.create("")
@@ -122,17 +122,11 @@ class TokenFile:
 
 @contextmanager
 def open_token_file(location: str) -> Iterator[TokenFile]:
-    system, path = _file_system(location)
+    system, path = open_storage(location)
     with system.open_input_file(path) as stream:
         yield TokenFile(stream)
 
 
-def _file_system(location: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    if location.startswith(("file:", "/")):
-        return pyarrow.fs.LocalFileSystem(), location.removeprefix("file:")
-    return pyarrow.fs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
-
-
 def _write_range(batches: Batches, folder: str, vocabulary: Vocabulary, file_tokens: int):
     waiting, tokens = [], 0
     for batch in pieces(batches, "text"):
@@ -157,7 +151,7 @@ def _write_file(folder: str, doc_ids: tuple[list, ...], ids: tuple[np.ndarray, .
     header = _HEADER.pack(_MAGIC, ids[0].itemsize, documents - len(named), first_id, *sizes)
 
     name = f"from-{first_id:015d}-{uuid.uuid4().hex}.tok"
-    system, path = _file_system(f"{folder}/{name}")
+    system, path = open_storage(f"{folder}/{name}")
     with system.open_output_stream(path) as stream:
         for part in (header, *ids, boundaries, id_steps):
             stream.write(part)

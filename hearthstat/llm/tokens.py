@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from hearthstat.llm.batches import offsets_of, pack, unpack
+from hearthstat.llm.batches import pack, unpack
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 MAX_REMEMBERED_BYTES = 48 << 20
@@ -97,8 +97,8 @@ class WordEncoder:
         return self._ids.take(places)
 
     def _remember(self, words: pa.Array) -> None:
-        ids, offsets = [], [0]
-        for encoding in self._tokenizer.encode_batch_fast(words.cast(pa.string()).to_pylist(), add_special_tokens=False):
+        ids, offsets, texts = [], [0], words.cast(pa.string()).to_pylist()
+        for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False):
             ids += encoding.ids
             offsets.append(len(ids))
         self._words = pa.concat_arrays([self._words, words])

@@ -65,10 +65,10 @@ class ToxicityModel:
     intercept: float
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """A row per row: ``doc_id``, ``identity`` and the ``score`` of its whole text, from 0 to 1. Nothing is shuffled.
+        """A row per row: ``doc_id``, ``identity`` and the ``score`` of its whole text, from 0 to 1.
 
         Only the text counts, so equal texts score alike. A null or empty one gets the score of a text without any
-        known n-gram. Other columns are ignored.
+        known n-gram. Other columns are ignored, and nothing is shuffled.
         """
         texts = spread(docs.select(identity().alias("identity"), text_or_empty().alias("text")))
         scored = map_batches(texts, self._score, "identity struct<doc_id: long, text_hash: long>, score double")
@@ -150,7 +150,8 @@ def _count_grams(batches: Batches):
 
 def _telling_grams(examples: DataFrame, toxic_texts: int, clean_texts: int) -> DataFrame:
     """The n-grams whose frequency differs between the classes, clearest first, with their log-count ratios."""
-    counts = map_batches(examples, _count_grams, "gram long, clean int, toxic int").groupBy("gram").sum("clean", "toxic")
+    by_partition = map_batches(examples, _count_grams, "gram long, clean int, toxic int")
+    counts = by_partition.groupBy("gram").sum("clean", "toxic")
     clean, toxic, texts = F.col("sum(clean)"), F.col("sum(toxic)"), toxic_texts + clean_texts
 
     def entropy(present: Column, among: int) -> Column:
