@@ -56,7 +56,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each is written to ``<output_dir>/<stage>``, which must be new."""
+    """Apply the stages to the folder's ``documents``. Each is written to a new ``<output_dir>/<stage>``."""
     folder = output_dir or new_shared_folder(spark).location
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
