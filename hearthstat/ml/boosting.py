@@ -1,6 +1,8 @@
 """Gradient-boosted trees, grown by Spark ML and then kept as plain arrays, to be scored, explained and saved.
 
-Spark ML starts from a first tree that is not shrunk, rather than from the mean.
+Spark ML starts from a first tree that is not shrunk, which inflates the Shapley values of that tree's features.
+A score model on all rows is therefore made to start from the mean, as in the textbook; see ``_with_decoys``.
+Classifiers and subsampled models keep Spark ML's own start.
 """
 
 from __future__ import annotations
@@ -18,9 +20,10 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearthstat.functions.columns import holds
 from hearthstat.ml.features import INDEXES, Encoding, TrainingSet, batch_prediction
 from hearthstat.ml.linear import sigmoid
-from hearthstat.operators.sizing import materialize
+from hearthstat.operators.sizing import Measured, materialize, small_frame
 from hearthstat.rules import SEED
 from hearthstat.schema import LOG_AREA
 from hearthstat.session import new_shared_folder, run_together
@@ -39,6 +42,10 @@ class Boosting(NamedTuple):
     logistic: bool = False
     subsample: float = 1.0
 
+    @property
+    def starts_from_mean(self) -> bool:
+        return not self.logistic and self.subsample == 1
+
 
 SCORE_BOOSTING = Boosting(200, 3, 0.05)
 BELOW_C_BOOSTING = Boosting(100, 3, 0.1, logistic=True)
@@ -54,6 +61,7 @@ class BoostedTrees:
 
     encoding: Encoding
     logistic: bool
+    start: float
     splits: np.ndarray
     thresholds: np.ndarray
     gains: np.ndarray
@@ -80,7 +88,7 @@ class BoostedTrees:
         return indexes[bisect_right(self.encoding.starts, feature) - 1] == feature
 
     def predict(self, indexes: np.ndarray, log_area: np.ndarray) -> np.ndarray:
-        margin = np.zeros(len(log_area))
+        margin = np.full(len(log_area), self.start)
         for splits, thresholds, leaves in zip(self.splits.tolist(), self.thresholds, self.leaves):
             nodes = np.zeros(len(margin), np.int32)
             for level in range(self.depth):
@@ -99,20 +107,19 @@ class BoostedTrees:
 def fit_boosted(training: TrainingSet, candidates: Sequence[Boosting]) -> list[BoostedTrees]:
     """One model per candidate, all fitted side by side. Those that differ only in length share the longest fit."""
     longest = {settings._replace(n_trees=0): settings for settings in sorted(candidates)}
-    places = F.sequence(F.lit(0), F.lit(training.encoding.size - 2))
-    indicators = F.transform(places, lambda place: place.isin(*map(F.col, INDEXES)).cast("double"))
-    vector = array_to_vector(F.array_append(indicators, F.col(LOG_AREA)))
-    examples = materialize(training.laid_out().frame.select(vector.alias("features"), F.col("target").alias("label")))
+    examples = training.laid_out()
     fits = (partial(_fit, examples, training.encoding, settings) for settings in longest.values())
-    models = dict(zip(longest, run_together(examples.sparkSession, *fits)))
+    models = dict(zip(longest, run_together(examples.frame.sparkSession, *fits)))
     return [models[settings._replace(n_trees=0)].first(settings.n_trees) for settings in candidates]
 
 
-def _fit(examples: DataFrame, encoding: Encoding, settings: Boosting) -> BoostedTrees:
+def _fit(examples: Measured, encoding: Encoding, settings: Boosting) -> BoostedTrees:
     # Under squared error Spark ML fits trees to twice the residuals, so half the rate gives the usual step.
     step = settings.learning_rate if settings.logistic else settings.learning_rate / 2
     learner = (GBTClassifier if settings.logistic else GBTRegressor)(
-        maxIter=settings.n_trees,
+        labelCol="target",
+        weightCol="weight",
+        maxIter=settings.n_trees + settings.starts_from_mean,
         maxDepth=settings.max_depth,
         stepSize=step,
         maxBins=AREA_QUANTILES,
@@ -120,35 +127,68 @@ def _fit(examples: DataFrame, encoding: Encoding, settings: Boosting) -> Boosted
         featureSubsetStrategy="all" if settings.subsample == 1 else str(settings.subsample),
         seed=SEED,
     )
+    rows = materialize(_with_decoys(examples, encoding, settings.max_depth if settings.starts_from_mean else 0))
     # Saving gives all nodes as one table; asking the model for each of them would take thousands of calls.
-    saved = new_shared_folder(examples.sparkSession)
-    learner.fit(examples).save(saved.location)
-    table = examples.sparkSession.read.parquet(saved.path("data")).select("treeID", "nodeData.*")
-    return _as_arrays({(node.treeID, node.id): node for node in table.collect()}, encoding, settings, step)
+    saved = new_shared_folder(rows.sparkSession)
+    learner.fit(rows).save(saved.location)
+    table = rows.sparkSession.read.parquet(saved.path("data")).select("treeID", "nodeData.*")
+    arrays = _as_arrays({(node.treeID, node.id): node for node in table.collect()}, settings.max_depth)
+    _, _, gains, leaves, _ = arrays
+    # A tree that is shrunk to this step removes only this part of what its splits gain on the doubled residuals.
+    gains[1:] *= step * (1 - step)
+    leaves[1:] *= step
+    # Spark ML's margin of a class is half its log-odds.
+    leaves *= 2 if settings.logistic else 1
+    if settings.starts_from_mean:
+        return BoostedTrees(encoding, False, float(leaves[0, 0]), *(array[1:] for array in arrays))
+    return BoostedTrees(encoding, settings.logistic, 0.0, *arrays)
+
 
+def _with_decoys(examples: Measured, encoding: Encoding, count: int) -> DataFrame:
+    """The ``features``, ``target`` and ``weight`` of the examples, and of ``count`` decoys that use up the first tree.
 
-def _as_arrays(nodes: dict, encoding: Encoding, settings: Boosting, step: float) -> BoostedTrees:
-    width = 2**settings.max_depth
-    splits = np.full((settings.n_trees, width - 1), NO_SPLIT)
+    A decoy has a category of its own in an extra feature, a trillionth of the weight, and a target so vast that a
+    level of the first tree is best spent on splitting it off. The real rows thus end in one leaf, at their mean.
+    From then on the decoys are fitted exactly and sway nothing.
+    """
+    rows = examples.frame.withColumns({"weight": F.lit(1.0), "decoy": F.lit(0.0)})
+    places = F.sequence(F.lit(0), F.lit(encoding.size - 2))
+    indicators = F.transform(places, lambda place: holds(place.isin(*map(F.col, INDEXES))).cast("double"))
+    if not count:
+        return rows.withColumn("features", array_to_vector(F.concat(indicators, F.array(LOG_AREA))))
+
+    largest, area = rows.agg(F.max(F.abs("target")) + 1, F.min(LOG_AREA)).first()
+    weight = 2.0 ** (examples.rows.bit_length() - 40)
+    records = [(area, largest * 2.0 ** (20 + 2 * number), weight, number) for number in range(1, count + 1)]
+    decoys = small_frame(rows.sparkSession, records, f"{LOG_AREA} double, target double, weight double, decoy double")
+    attributes = {"attrs": {"nominal": [{"idx": encoding.size, "num_vals": count + 1}]}, "num_attrs": encoding.size + 1}
+    vector = array_to_vector(F.concat(indicators, F.array(LOG_AREA, "decoy")))
+    together = rows.unionByName(decoys, allowMissingColumns=True).coalesce(rows.rdd.getNumPartitions())
+    return together.select(vector.alias("features", metadata={"ml_attr": attributes}), "target", "weight")
+
+
+def _as_arrays(nodes: dict, depth: int) -> list[np.ndarray]:
+    """The arrays of ``BoostedTrees``, without the branches that hold no real row."""
+    n_trees, width = max(nodes)[0] + 1, 2**depth
+    splits = np.full((n_trees, width - 1), NO_SPLIT)
     thresholds, gains = np.zeros((2, *splits.shape))
-    leaves, cover = np.zeros((2, settings.n_trees, width))
+    leaves, cover = np.zeros((2, n_trees, width))
+
+    def rows_in(tree: int, node_id: int) -> int:
+        return round(nodes[tree, node_id].impurityStats[0]) if node_id >= 0 else 0
 
     def copy(tree: int, node_id: int, place: int) -> None:
         node = nodes[tree, node_id]
+        children = [child for child in (node.leftChild, node.rightChild) if rows_in(tree, child)]
         if place >= width - 1:
-            leaves[tree, place - width + 1], cover[tree, place - width + 1] = node.prediction, node.rawCount
-        elif node.leftChild < 0:
-            copy(tree, node_id, 2 * place + 1)
-        else:
+            leaves[tree, place - width + 1], cover[tree, place - width + 1] = node.prediction, rows_in(tree, node_id)
+            return
+        if len(children) == 2:
             splits[tree, place], (thresholds[tree, place],) = node.split[:2]
-            gains[tree, place] = node.gain * node.rawCount
-            copy(tree, node.leftChild, 2 * place + 1)
-            copy(tree, node.rightChild, 2 * place + 2)
+            gains[tree, place] = node.gain * rows_in(tree, node_id)
+        for side, child in enumerate(children or [node_id], 1):
+            copy(tree, child, 2 * place + side)
 
-    for tree in range(settings.n_trees):
+    for tree in range(n_trees):
         copy(tree, 0, 0)
-    # A tree that is shrunk to this step removes only this part of what its splits gain on the doubled residuals.
-    gains[1:] *= step * (1 - step)
-    leaves[1:] *= step
-    # Spark ML's margin of a class is half its log-odds.
-    return BoostedTrees(encoding, settings.logistic, splits, thresholds, gains, leaves * (1 + settings.logistic), cover)
+    return [splits, thresholds, gains, leaves, cover]

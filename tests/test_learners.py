@@ -63,8 +63,8 @@ def grow(x, gradient, depth):
 def test_boosting_equals_trying_every_split_of_the_real_values(frame, examples, logistic, as_if_huge):
     target = "below_c" if logistic else "score"
     x, y = one_hot(examples), examples[target].to_numpy(float)
-    margin = grow(x, 4 * y - 2 if logistic else y, depth=3)
-    for _ in range(7):
+    margin = grow(x, 4 * y - 2, depth=3) if logistic else y.mean()
+    for _ in range(8 - logistic):
         margin = margin + 0.2 * grow(x, 8 * (y - 1 / (1 + np.exp(-margin))) if logistic else y - margin, depth=3)
     (model,) = fit_boosted(TrainingSet.of(frame, target), [Boosting(8, 3, 0.2, logistic)])
     assert predictions(frame, found=model).found.values == approx(1 / (1 + np.exp(-margin)) if logistic else margin)
@@ -100,7 +100,7 @@ def expected_output(model, row, known):
         left_value = descend(tree, 2 * node + 1, first, half)
         return (1 - right) * left_value + right * descend(tree, 2 * node + 2, first + half, half)
 
-    return sum(descend(tree, 0, 0, 2**model.depth) for tree in range(len(model.splits)))
+    return model.start + sum(descend(tree, 0, 0, 2**model.depth) for tree in range(len(model.splits)))
 
 
 @pytest.mark.parametrize("depth", [1, 3, 4])
