@@ -26,6 +26,8 @@ MIN_EVIDENCE = 6.6
 # Every n-gram is taken to occur in so many more texts, shared between the classes by their size.
 SMOOTHING_TEXTS = 16
 FEATURE_LEVELS = 255
+# Scaled features are divided by their length, but a shorter vector than about this is not blown up.
+LEAST_LENGTH = 4.0
 
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _ASCII_FOLDED = np.array([code if chr(code).isalnum() else ord(" ") for code in range(128)], np.uint32)
@@ -75,14 +77,15 @@ class ToxicityModel:
         return scored.select("identity.doc_id", "identity", "score")
 
     def _score(self, batches: Batches):
-        features, weights = Features(self.grams), self.weights * self.ratios / FEATURE_LEVELS
+        features, scale = Features(self.grams), self.ratios / FEATURE_LEVELS
         for batch in pieces(batches, "text"):
-            margins = np.array([features.of(text) @ weights for text in batch["text"].to_pylist()])
+            vectors = (features.of(text) * scale for text in batch["text"].to_pylist())
+            margins = np.array([vector @ self.weights / _length(vector) for vector in vectors])
             yield batch["identity"], _logistic(margins + self.intercept)
 
 
 def train_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_features: int = 4096, penalty: float = 0.3
+    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_features: int = 4096, penalty: float = 0.02
 ) -> ToxicityModel:
     """Fit a model to the documents that ``labels`` (``doc_id``, ``toxic``) marks with 0 or 1.
 
@@ -102,9 +105,11 @@ def train_toxicity(
         return ToxicityModel(grams, ratios, np.zeros(0), prior_odds)
 
     table = map_batches(examples, partial(_feature_rows, grams=grams), "toxic int, features binary").toArrow()
-    table = table.sort_by([("features", "ascending"), ("toxic", "ascending")]).combine_chunks()
-    matrix = unpack_rows(table["features"].chunk(0), np.uint8)
-    return ToxicityModel(grams, ratios, *_fit(matrix, ratios / FEATURE_LEVELS, table["toxic"].to_numpy(), penalty))
+    table = table.sort_by([("toxic", "ascending"), ("features", "ascending")]).combine_chunks()
+    by_class = np.split(unpack_rows(table["features"].chunk(0), np.uint8), [total - toxic])
+    # An example is scaled by the ratios of the other examples. Its own count would flatter its rare n-grams.
+    scales = np.array([row.ratios_without_one for row in chosen]).T / FEATURE_LEVELS
+    return ToxicityModel(grams, ratios, *_fit(by_class, scales, penalty))
 
 
 def gram_hashes(text: str) -> Iterator[np.ndarray]:
@@ -157,9 +162,14 @@ def _telling_grams(examples: DataFrame, toxic_texts: int, clean_texts: int) -> D
     def entropy(present: Column, among: int) -> Column:
         return -sum(part * F.log(F.greatest(part, F.lit(1)) / among) for part in (present, among - present))
 
+    def ratio(in_clean: Column, in_toxic: Column) -> Column:
+        floor = SMOOTHING_TEXTS / texts
+        shares = [F.greatest(share, F.lit(0.0)) + floor for share in (in_clean / clean_texts, in_toxic / toxic_texts)]
+        return F.log(shares[1] / shares[0])
+
     evidence = 2 * (entropy(clean + toxic, texts) - entropy(clean, clean_texts) - entropy(toxic, toxic_texts))
-    ratio = F.log(toxic / toxic_texts + SMOOTHING_TEXTS / texts) - F.log(clean / clean_texts + SMOOTHING_TEXTS / texts)
-    rated = counts.select("gram", evidence.alias("evidence"), ratio.alias("ratio"))
+    without_one = F.array(ratio(clean - 1, toxic), ratio(clean, toxic - 1)).alias("ratios_without_one")
+    rated = counts.select("gram", evidence.alias("evidence"), ratio(clean, toxic).alias("ratio"), without_one)
     return rated.where(F.col("evidence") >= MIN_EVIDENCE).orderBy(F.desc("evidence"), "gram")
 
 
@@ -173,23 +183,31 @@ def _logistic(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margins))
 
 
-def _fit(matrix: np.ndarray, scale: np.ndarray, toxic: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
-    """The weights and the intercept of an L2-penalised logistic regression on the scaled columns of a byte matrix."""
-    blocks = [slice(start, start + 128) for start in range(0, len(matrix), 128)]
+def _length(vectors: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.vecdot(vectors, vectors) + LEAST_LENGTH**2)
+
+
+def _fit(by_class: list[np.ndarray], scales: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
+    """The weights and intercept of an L2-penalised logistic regression, from each class's bytes and their scale."""
+    blocks = [
+        (rows, _length(rows * scales[toxic]), toxic)
+        for toxic, matrix in enumerate(by_class)
+        for rows in np.array_split(matrix, len(matrix) // 128 + 1)
+    ]
 
     def loss_and_gradient(point: np.ndarray) -> tuple[float, np.ndarray]:
         weights = point[:-1]
         loss, gradient = penalty / 2 * weights @ weights, np.append(penalty * weights, 0)
-        scaled = (weights * scale).astype(np.float32)
-        for block in blocks:
-            rows = matrix[block].astype(np.float32)
-            margins = rows @ scaled + point[-1]
-            errors = _logistic(margins) - toxic[block]
-            loss += (np.logaddexp(0, margins) - toxic[block] * margins).sum()
-            gradient += np.append(errors.astype(np.float32) @ rows * scale, errors.sum())
+        scaled = (weights * scales).astype(np.float32)
+        for block, lengths, toxic in blocks:
+            rows = block.astype(np.float32)
+            margins = rows @ scaled[toxic] / lengths + point[-1]
+            errors = _logistic(margins) - toxic
+            loss += (np.logaddexp(0, margins) - toxic * margins).sum()
+            gradient += np.append((errors / lengths).astype(np.float32) @ rows * scales[toxic], errors.sum())
         return loss, gradient
 
-    best = _minimise(loss_and_gradient, np.zeros(matrix.shape[1] + 1))
+    best = _minimise(loss_and_gradient, np.zeros(scales.shape[1] + 1))
     return best[:-1], float(best[-1])
 
 
