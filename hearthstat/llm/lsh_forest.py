@@ -26,9 +26,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthstat.llm.batches import Batches, map_batches, pack_rows, pieces, run_bounds, unpack_rows, whole_groups
-from hearthstat.llm.components import connected_components, distinct_nodes, grouped_nodes, with_label
+from hearthstat.llm.components import connected_components, distinct_links, distinct_nodes, grouped_nodes, with_label
 from hearthstat.llm.records import checkpointed, identity, store, text_or_empty
-from hearthstat.llm.shingles import SIGNATURE_TYPE, common_count, shingle_sets, signatures
+from hearthstat.llm.shingles import SIGNATURE_TYPE, common_count, parity_maps, shingle_sets, signatures
 from hearthstat.operators.joins import join_lookup
 from hearthstat.operators.sizing import Measured, spread
 
@@ -128,7 +128,8 @@ class LshForest:
             return F.substring("digits", (F.col("tree") * self.min_depth + depth) * width + 1, count * width)
 
         region = F.xxhash64("tree", digits_from(0, self.min_depth))
-        placed = leaves.select(region.alias("region"), digits_from(self.min_depth, DEEPER_DIGITS).alias("deeper"), "node")
+        deeper = digits_from(self.min_depth, DEEPER_DIGITS)
+        placed = leaves.select("tree", region.alias("region"), deeper.alias("deeper"), "node")
         sizes = checkpointed(placed.groupBy("region").count().where("count > 1"))
         company = F.sum("count").over(Window.partitionBy("node"))
         sharing = join_lookup(placed, sizes, ["region"], "inner")
@@ -162,7 +163,7 @@ class LshForest:
 
     def _confirm(self, candidates: DataFrame, involved: DataFrame) -> Measured:
         """The candidates whose full shingle sets are similar enough. Adaptive execution splits the pairs of a hub."""
-        pairs = candidates.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        pairs = distinct_links(candidates)
         for end in "ab":
             pairs = pairs.join(involved.toDF(end, f"of_{end}"), end)
         return checkpointed(map_batches(pairs, self._similar, "a long, b long"))
@@ -181,11 +182,11 @@ class LshForest:
         A node first offers only its likeliest partners, since one link settles its component. The allowance grows
         until every node that is still apart has offered them all.
         """
-        labelled = with_label(members.select("region", "node"), labels)
-        divided = checkpointed(labelled.groupBy("region").agg((F.min("label") < F.max("label")).alias("mixed")).where("mixed"))
+        by_region = with_label(members, labels).groupBy("region")
+        divided = checkpointed(by_region.agg((F.min("label") < F.max("label")).alias("mixed")).where("mixed"))
         if not divided.rows:
             return labels
-        members = join_lookup(members.select("region", "node"), divided, ["region"], "semi")
+        members = join_lookup(members.select("tree", "region", "node"), divided, ["region"], "semi")
         hopeful = self._hopeful(involved.join(members, "node", "semi"))
         members = checkpointed(members.join(hopeful, "node", "semi")).frame
 
@@ -193,9 +194,10 @@ class LshForest:
         while (regions := _divided_regions(members, labels)).rows:
             tiles = self._tiles(with_label(members, labels), regions).join(hopeful, "node")
             in_order = tiles.repartition(*_TILE).sortWithinPartitions(*_TILE)
-            offers = map_batches(in_order, partial(self._offers, partners=allowance + 1), "a long, b long, agreement long")
-            place = F.dense_rank().over(Window.partitionBy("a").orderBy(F.desc("agreement"), "b"))
-            ranked = checkpointed(offers.withColumn("place", place).where(F.col("place") <= allowance + 1).distinct())
+            search = partial(self._offers, partners=allowance + 1)
+            offers = map_batches(in_order, search, "a long, b long, agreement long")
+            place = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("agreement"), "b"))
+            ranked = checkpointed(offers.withColumn("place", place).where(F.col("place") <= allowance + 1))
             if not ranked.rows:
                 break
             links = self._confirm(ranked.frame.where(F.col("place") <= allowance), involved)
@@ -206,17 +208,25 @@ class LshForest:
         return labels
 
     def _hopeful(self, nodes: DataFrame) -> DataFrame:
-        """The nodes that might be linked: ``n_shingles``, ``signature``, and ``n_shared``, the shingles that any other has.
+        """The nodes that might be linked with another component, with what ``_offers`` needs to know of them.
 
-        That number bounds every intersection exactly. It rules out texts that merely quote a common passage.
+        ``n_shared`` counts a node's shingles that any other of the nodes has. It bounds every intersection exactly,
+        and so rules out the texts that merely quote a common passage.
         """
         owners = map_batches(nodes, self._shingle_owners, "shingle long, low long, high long")
         merged = owners.groupBy("shingle").agg(F.min("low").alias("node"), F.max("high").alias("high"))
         private = merged.where("node = high").groupBy("node").count()
-        sketches = map_batches(nodes, self._sketch, f"node long, {_SKETCH}").drop("fingerprint")
+        described = map_batches(nodes, self._describe, "node long, n_shingles long, signature binary, parities binary")
         n_shared = F.col("n_shingles") - F.coalesce("count", F.lit(0))
-        bounded = sketches.join(private, "node", "left").withColumn("n_shared", n_shared).drop("count")
-        return checkpointed(bounded.where(self._is_enough(F.col("n_shared"), F.col("n_shared"), F.col("n_shingles")))).frame
+        bounded = described.join(private, "node", "left").withColumn("n_shared", n_shared).drop("count")
+        at_best = self._is_enough(F.col("n_shared"), F.col("n_shared"), F.col("n_shingles"))
+        return checkpointed(bounded.where(at_best)).frame
+
+    def _describe(self, batches: Batches):
+        for batch in pieces(batches, "text"):
+            sets = shingle_sets(batch["text"], self.shingle_words)
+            digits = signatures(sets, self._digits, self.seed)
+            yield batch["node"], list(map(len, sets)), pack_rows(digits), pack_rows(parity_maps(sets))
 
     def _shingle_owners(self, batches: Batches):
         for batch in pieces(batches, "text"):
@@ -239,26 +249,39 @@ class LshForest:
             return F.explode(F.sequence(F.lit(0), blocks - 1))
 
         def placed(nodes: DataFrame, row: Column, column: Column, asks: bool) -> DataFrame:
-            return nodes.select("region", "node", "label", row.alias("row"), column.alias("column"), F.lit(asks).alias("asks"))
+            place = row.alias("row"), column.alias("column")
+            return nodes.select("tree", "region", *place, "node", "label", F.lit(asks).alias("asks"))
 
         strays = placed(rows.where("label != largest"), own(down), each(across), asks=True)
         return strays.unionByName(placed(rows, each(down), own(across), asks=False))
 
     def _offers(self, batches: Batches, partners: int):
-        """For each stray of each tile, its likeliest partners among the nodes of other components that it could link with."""
+        """For each stray of each tile, its likeliest partners among those of other components that no bound rules out.
+
+        Two nodes may share a region in many trees. They are offered only in the first.
+        """
         least = self._least_agreement
         for batch, bounds in whole_groups(batches, *_TILE):
-            node, label, size, shared = (batch[name].to_numpy() for name in ("node", "label", "n_shingles", "n_shared"))
-            digits, asks = unpack_rows(batch["signature"], SIGNATURE_TYPE), np.asarray(batch["asks"])
+            names = "tree", "node", "label", "asks", "n_shingles", "n_shared"
+            tree, node, label, asks, size, shared = (np.asarray(batch[name]) for name in names)
+            digits = unpack_rows(batch["signature"], SIGNATURE_TYPE)
+            parities = unpack_rows(batch["parities"], np.uint64)
             found = []
             for start, stop in pairwise(bounds):
-                others = start + np.flatnonzero(~asks[start:stop])
+                asked = start + np.flatnonzero(~asks[start:stop])
                 for stray in start + np.flatnonzero(asks[start:stop]):
-                    reachable = self._is_enough(np.minimum(shared[stray], shared[others]), size[stray], size[others])
-                    possible = others[reachable & (label[others] != label[stray])]
-                    agreement = np.count_nonzero(digits[possible] == digits[stray], axis=1)
-                    best = np.lexsort([node[possible], -agreement])[: min(partners, (agreement >= least).sum())]
-                    found.append([np.full(len(best), node[stray]), node[possible[best]], agreement[best]])
+                    others = asked[label[asked] != label[stray]]
+                    most_common = np.minimum(shared[stray], shared[others])
+                    others = others[self._is_enough(most_common, size[stray], size[others])]
+                    differing = np.bitwise_count(parities[others] ^ parities[stray]).sum(axis=1, dtype=np.int64)
+                    most_common = (size[stray] + size[others] - differing) // 2
+                    others = others[self._is_enough(most_common, size[stray], size[others])]
+
+                    equal = (digits[others] == digits[stray]).reshape(-1, self.trees, self.min_depth)
+                    met_before = equal[:, : tree[stray]].all(axis=2).any(axis=1)
+                    agreement = np.where(met_before, -1, equal.sum(axis=(1, 2)))
+                    best = np.lexsort([node[others], -agreement])[: min(partners, (agreement >= least).sum())]
+                    found.append([np.full(len(best), node[stray]), node[others[best]], agreement[best]])
             if found:
                 yield np.concatenate(found, axis=1)
 
@@ -278,8 +301,9 @@ def _longest_prefix_neighbours(batches: Batches):
 
 
 def _divided_regions(members: DataFrame, labels: Measured) -> Measured:
-    """The regions that hold several components: their ``size``, ``largest`` component, and the ``strays`` outside it."""
+    """The regions that hold several components: ``size``, ``largest`` component, and the ``strays`` outside it."""
     parts = with_label(members, labels).groupBy("region", "label").count()
     regions = parts.groupBy("region").agg(F.sum("count").alias("size"), F.max(F.struct("count", "label")).alias("most"))
     strays = (F.col("size") - F.col("most.count")).alias("strays")
-    return checkpointed(regions.select("region", "size", F.col("most.label").alias("largest"), strays).where("strays > 0"))
+    largest = F.col("most.label").alias("largest")
+    return checkpointed(regions.select("region", "size", largest, strays).where("strays > 0"))

@@ -12,6 +12,7 @@ import xxhash
 from hearthstat.llm.batches import offsets_of, random_words, scramble
 
 SIGNATURE_TYPE = np.dtype("<u2")
+PARITY_BITS = 4096
 
 _WORD_STEP = np.uint64(0x9E3779B97F4A7C15)
 _SHINGLES_AT_ONCE = 1024
@@ -51,6 +52,15 @@ def signatures(sets: list[np.ndarray], length: int, seed: int) -> np.ndarray:
     return (least ^ least >> 16).astype(SIGNATURE_TYPE)
 
 
+def parity_maps(sets: list[np.ndarray]) -> np.ndarray:
+    """A row of bits per set, each the parity of the shingles that hash to it (Sandes, Teodoro and Melo, 2020).
+
+    Common shingles cancel, so two rows differ in no more bits than their sets differ in shingles.
+    """
+    is_odd = [np.bincount(shingles.view(np.int64) % PARITY_BITS, minlength=PARITY_BITS) % 2 == 1 for shingles in sets]
+    return np.packbits(is_odd, axis=1).view(np.uint64)
+
+
 def common_count(first: np.ndarray, second: np.ndarray) -> int:
     both = np.concatenate([first, second])
     return len(both) - len(_sorted_distinct(both))
