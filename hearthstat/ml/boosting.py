@@ -15,13 +15,11 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthstat.functions.columns import holds
-from hearthstat.ml.features import INDEXES, Encoding, TrainingSet, batch_prediction
+from hearthstat.ml.features import Encoding, TrainingSet, batch_prediction
 from hearthstat.ml.linear import sigmoid
 from hearthstat.operators.sizing import Measured, materialize, small_frame
 from hearthstat.rules import SEED
@@ -114,8 +112,8 @@ def fit_boosted(training: TrainingSet, candidates: Sequence[Boosting]) -> list[B
 
 
 def _fit(examples: Measured, encoding: Encoding, settings: Boosting) -> BoostedTrees:
-    # Under squared error Spark ML fits trees to twice the residuals, so half the rate gives the usual step.
-    step = settings.learning_rate if settings.logistic else settings.learning_rate / 2
+    # Spark ML fits a tree to twice the usual step: the residual, or for a class Newton's step at even odds.
+    step = settings.learning_rate / 2
     learner = (GBTClassifier if settings.logistic else GBTRegressor)(
         labelCol="target",
         weightCol="weight",
@@ -152,19 +150,17 @@ def _with_decoys(examples: Measured, encoding: Encoding, count: int) -> DataFram
     From then on the decoys are fitted exactly and sway nothing.
     """
     rows = examples.frame.withColumns({"weight": F.lit(1.0), "decoy": F.lit(0.0)})
-    places = F.sequence(F.lit(0), F.lit(encoding.size - 2))
-    indicators = F.transform(places, lambda place: holds(place.isin(*map(F.col, INDEXES))).cast("double"))
     if not count:
-        return rows.withColumn("features", array_to_vector(F.concat(indicators, F.array(LOG_AREA))))
+        return rows.withColumn("features", encoding.vector())
 
     largest, area = rows.agg(F.max(F.abs("target")) + 1, F.min(LOG_AREA)).first()
     weight = 2.0 ** (examples.rows.bit_length() - 40)
     records = [(area, largest * 2.0 ** (20 + 2 * number), weight, number) for number in range(1, count + 1)]
     decoys = small_frame(rows.sparkSession, records, f"{LOG_AREA} double, target double, weight double, decoy double")
     attributes = {"attrs": {"nominal": [{"idx": encoding.size, "num_vals": count + 1}]}, "num_attrs": encoding.size + 1}
-    vector = array_to_vector(F.concat(indicators, F.array(LOG_AREA, "decoy")))
+    features = encoding.vector("decoy").alias("features", metadata={"ml_attr": attributes})
     together = rows.unionByName(decoys, allowMissingColumns=True).coalesce(rows.rdd.getNumPartitions())
-    return together.select(vector.alias("features", metadata={"ml_attr": attributes}), "target", "weight")
+    return together.select(features, "target", "weight")
 
 
 def _as_arrays(nodes: dict, depth: int) -> list[np.ndarray]:

@@ -10,10 +10,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthstat.functions.columns import position_in
+from hearthstat.functions.columns import holds, position_in
 from hearthstat.operators.sizing import Measured, collect_bounded, materialize, measure, small_frame
 from hearthstat.schema import DWELLING_LABELS, LOG_AREA
 from hearthstat.session import EXAMPLES_PER_TASK, ship_library
@@ -87,6 +88,12 @@ class Encoding:
     def scaled_area(self) -> Column:
         return (F.col(LOG_AREA) - F.lit(self.area_mean)) / self.area_scale
 
+    def vector(self, *extra: str) -> Column:
+        """An encoded row for Spark ML's trees: its indicators, its unscaled log area and any extra columns."""
+        places = F.sequence(F.lit(0), F.lit(self.size - 2))
+        indicators = F.transform(places, lambda place: holds(place.isin(*map(F.col, INDEXES))).cast("double"))
+        return array_to_vector(F.concat(indicators, F.array(F.coalesce(LOG_AREA, F.lit(math.nan)), *extra)))
+
     def matrix(self, indexes: np.ndarray, log_area: np.ndarray) -> np.ndarray:
         """The feature vectors of a batch. An index of -1 writes to the area's place, which is then set."""
         vectors = np.zeros((len(log_area), self.size))

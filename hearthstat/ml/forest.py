@@ -4,14 +4,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthstat.ml.features import INDEXES, Encoding, TrainingSet
+from hearthstat.ml.features import Encoding, TrainingSet
 from hearthstat.rules import SEED
-from hearthstat.schema import LOG_AREA
 
 _AREA_QUANTILES = 32
 
@@ -24,44 +22,29 @@ class Forest:
     trees: RandomForestRegressionModel
 
     def score(self, encoded: DataFrame, name: str) -> DataFrame:
-        scored = self.trees.transform(_with_vector(encoded, self.encoding))
+        scored = self.trees.transform(encoded.withColumn("_vector", self.encoding.vector()))
         return scored.select(*encoded.columns, F.col("_forest").alias(name))
 
 
 def fit_forest(
-    training: TrainingSet, n_trees: int = 200, max_depth: int = 12, min_leaf_rows: int = 1, features: str = "all"
+    training: TrainingSet, n_trees: int = 200, max_depth: int = 12, min_leaf_rows: int = 5, features: str = "all"
 ) -> Forest:
-    """Each tree sees a bootstrap sample of the rows, and splits on sets of labels rather than on single ones.
+    """Each tree sees a bootstrap sample of the rows.
 
     A split chooses among 'all' ``features``, as is usual for a score, or among a 'sqrt' of them, as for a class.
     Each further level of ``max_depth`` can double the time and the memory that the model takes.
     """
-    examples = training.laid_out()
+    examples = training.laid_out().frame.withColumn("_vector", training.encoding.vector())
     learner = RandomForestRegressor(
         featuresCol="_vector",
         labelCol="target",
         predictionCol="_forest",
         numTrees=n_trees,
         maxDepth=max_depth,
-        maxBins=max(_AREA_QUANTILES, *(len(labels) + 1 for labels in training.encoding.labels)),
+        maxBins=_AREA_QUANTILES,
         minInstancesPerNode=min_leaf_rows,
         featureSubsetStrategy=features,
         cacheNodeIds=True,
         seed=SEED,
     )
-    return Forest(training.encoding, learner.fit(_with_vector(examples.frame, training.encoding, examples.rows)))
-
-
-def _with_vector(encoded: DataFrame, encoding: Encoding, max_categories: int = 0) -> DataFrame:
-    """Add the feature vector. An unseen label is a category of its own, after the learned ones.
-
-    Spark ML refuses a factor with more categories than there are examples, so such a factor stays numeric.
-    """
-    categories = []
-    for index, labels, start in zip(INDEXES, encoding.labels, encoding.starts):
-        count = len(labels) + 1
-        metadata = {"ml_attr": {"type": "nominal", "num_vals": count}} if count <= max_categories else {}
-        category = F.coalesce(F.col(index) - start, F.lit(len(labels))).cast("double")
-        categories.append(category.alias(f"_{index}", metadata=metadata))
-    assembler = VectorAssembler(inputCols=[*(f"_{index}" for index in INDEXES), LOG_AREA], outputCol="_vector")
-    return assembler.setHandleInvalid("keep").transform(encoded.select("*", *categories))
+    return Forest(training.encoding, learner.fit(examples))

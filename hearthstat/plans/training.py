@@ -62,7 +62,7 @@ class Classifiers(NamedTuple):
 
 
 STANDARD_REGRESSORS = Regressors(SCORE_BOOSTING, NetworkSettings(), 200, BOOSTING_GRID, NETWORK_DRAWS)
-STANDARD_CLASSIFIERS = Classifiers(BELOW_C_BOOSTING, Boosting(300, 4, 0.1, logistic=True, subsample=0.8), 200, 1)
+STANDARD_CLASSIFIERS = Classifiers(BELOW_C_BOOSTING, Boosting(300, 4, 0.1, logistic=True, subsample=0.8), 200, 5)
 LARGER_CLASSIFIERS = Classifiers(
     Boosting(200, 3, 0.05, logistic=True), Boosting(300, 6, 0.05, logistic=True, subsample=0.8), 300, 2
 )

@@ -105,7 +105,7 @@ def explanations(spark, data_dir):
 def test_explanations_are_near_those_of_textbook_boosting(spark, sample_dir):
     rows, (_, summary, _, importances) = examples(sample_dir), explanations(spark, sample_dir)
     x, encoding = one_hot(rows), Encoding([sorted(set(rows[name])) for name in LABELS], 0.0, 1.0)
-    textbook = BoostedTrees(encoding, False, *boosted_from_the_mean(x, rows.score.to_numpy()))
+    textbook = BoostedTrees(encoding, False, rows.score.mean(), *boosted_from_the_mean(x, rows.score.to_numpy()))
     mean_abs_phi = np.abs(shapley_matrix(textbook, np.nonzero(x[:, :-1])[1].reshape(-1, 4).T, x[:, -1])).mean(axis=0)
     found = summary.merge(importances, on=["variable", "feature_level"]).set_index(["variable", "feature_level"])
     assert found.importance[encoding.features].values == approx(textbook.importances(), abs=0.05)
