@@ -65,7 +65,7 @@ def test_boosting_equals_trying_every_split_of_the_real_values(frame, examples,
     x, y = one_hot(examples), examples[target].to_numpy(float)
     margin = grow(x, 4 * y - 2, depth=3) if logistic else y.mean()
     for _ in range(8 - logistic):
-        margin = margin + 0.2 * grow(x, 8 * (y - 1 / (1 + np.exp(-margin))) if logistic else y - margin, depth=3)
+        margin = margin + 0.2 * grow(x, 4 * (y - 1 / (1 + np.exp(-margin))) if logistic else y - margin, depth=3)
     (model,) = fit_boosted(TrainingSet.of(frame, target), [Boosting(8, 3, 0.2, logistic)])
     assert predictions(frame, found=model).found.values == approx(1 / (1 + np.exp(-margin)) if logistic else margin)
 

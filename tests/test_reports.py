@@ -38,7 +38,8 @@ def test_each_table_can_be_built_from_the_stored_one_before(spark, awkward_dir,
     assert_matches_sql(trend, awkward_dir, statement(views.yearly_trends_view))
     assert trend.collect() == sorted(trend.collect())
 
-    fuels = distributions.co2_boxplot_by_fuel(spark, output).select("main_fuel_std", "n_cert", "median")
+    named = output / "tables" / "model"
+    fuels = distributions.co2_boxplot_by_fuel(spark, named).select("main_fuel_std", "n_cert", "median")
     in_region = "SELECT main_fuel_std, count(*), median(co2_emissions_current) FROM model_table GROUP BY ALL"
     assert_same_rows(rows_of(fuels), fetch_rows(awkward_dir, in_region))
 
