@@ -3,6 +3,9 @@
 Spark ML starts from a first tree that is not shrunk, which inflates the Shapley values of that tree's features.
 A score model on all rows is therefore made to start from the mean, as in the textbook; see ``_with_decoys``.
 Classifiers and subsampled models keep Spark ML's own start.
+
+A fit passes over its input once per tree level. Rows that fall on the same side of every possible split are therefore
+merged first into one weighted row, which gives the same trees. Only a model that draws rows needs them one by one.
 """
 
 from __future__ import annotations
@@ -10,7 +13,7 @@ from __future__ import annotations
 from bisect import bisect_right
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cache, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -21,7 +24,7 @@ from pyspark.sql import functions as F
 
 from hearthstat.ml.features import Encoding, TrainingSet, batch_prediction
 from hearthstat.ml.linear import sigmoid
-from hearthstat.operators.sizing import Measured, materialize, small_frame
+from hearthstat.operators.sizing import materialize, small_frame
 from hearthstat.rules import SEED
 from hearthstat.schema import LOG_AREA
 from hearthstat.session import new_shared_folder, run_together
@@ -105,13 +108,28 @@ class BoostedTrees:
 def fit_boosted(training: TrainingSet, candidates: Sequence[Boosting]) -> list[BoostedTrees]:
     """One model per candidate, all fitted side by side. Those that differ only in length share the longest fit."""
     longest = {settings._replace(n_trees=0): settings for settings in sorted(candidates)}
-    examples = training.laid_out()
-    fits = (partial(_fit, examples, training.encoding, settings) for settings in longest.values())
-    models = dict(zip(longest, run_together(examples.frame.sparkSession, *fits)))
+    thresholds = cache(lambda: training.area_thresholds(AREA_QUANTILES))
+    merged = cache(lambda logistic: training.merged(thresholds(), by_target=logistic).frame)
+    one_by_one = cache(lambda: training.laid_out().frame.withColumn("weight", F.lit(1.0)))
+    fits = [
+        partial(_fit_merged, merged(settings.logistic), thresholds(), training.encoding, settings)
+        if settings.subsample == 1
+        else partial(_fit, one_by_one(), training.encoding, settings)
+        for settings in longest.values()
+    ]
+    models = dict(zip(longest, run_together(training.rows.frame.sparkSession, *fits)))
     return [models[settings._replace(n_trees=0)].first(settings.n_trees) for settings in candidates]
 
 
-def _fit(examples: Measured, encoding: Encoding, settings: Boosting) -> BoostedTrees:
+def _fit_merged(rows: DataFrame, area_thresholds: list[float], encoding: Encoding, settings: Boosting) -> BoostedTrees:
+    """Grow trees that split between numbered stretches of the area, and give those splits their real thresholds."""
+    model = _fit(rows, encoding, settings)
+    on_area, thresholds = model.splits == encoding.size - 1, model.thresholds.copy()
+    thresholds[on_area] = np.array(area_thresholds)[thresholds[on_area].astype(int) - 1]
+    return replace(model, thresholds=thresholds)
+
+
+def _fit(examples: DataFrame, encoding: Encoding, settings: Boosting) -> BoostedTrees:
     # Spark ML fits a tree to twice the usual step: the residual, or for a class Newton's step at even odds.
     step = settings.learning_rate / 2
     learner = (GBTClassifier if settings.logistic else GBTRegressor)(
@@ -120,7 +138,8 @@ def _fit(examples: Measured, encoding: Encoding, settings: Boosting) -> BoostedT
         maxIter=settings.n_trees + settings.starts_from_mean,
         maxDepth=settings.max_depth,
         stepSize=step,
-        maxBins=AREA_QUANTILES,
+        # Spark ML may spend one bin on the value 0, even where no row has it.
+        maxBins=AREA_QUANTILES + 1,
         subsamplingRate=settings.subsample,
         featureSubsetStrategy="all" if settings.subsample == 1 else str(settings.subsample),
         seed=SEED,
@@ -142,19 +161,19 @@ def _fit(examples: Measured, encoding: Encoding, settings: Boosting) -> BoostedT
     return BoostedTrees(encoding, settings.logistic, 0.0, *arrays)
 
 
-def _with_decoys(examples: Measured, encoding: Encoding, count: int) -> DataFrame:
+def _with_decoys(examples: DataFrame, encoding: Encoding, count: int) -> DataFrame:
     """The ``features``, ``target`` and ``weight`` of the examples, and of ``count`` decoys that use up the first tree.
 
     A decoy has a category of its own in an extra feature, a trillionth of the weight, and a target so vast that a
     level of the first tree is best spent on splitting it off. The real rows thus end in one leaf, at their mean.
     From then on the decoys are fitted exactly and sway nothing.
     """
-    rows = examples.frame.withColumns({"weight": F.lit(1.0), "decoy": F.lit(0.0)})
+    rows = examples.withColumn("decoy", F.lit(0.0))
     if not count:
         return rows.withColumn("features", encoding.vector())
 
-    largest, area = rows.agg(F.max(F.abs("target")) + 1, F.min(LOG_AREA)).first()
-    weight = 2.0 ** (examples.rows.bit_length() - 40)
+    largest, area, total = rows.agg(F.max(F.abs("target")) + 1, F.min(LOG_AREA), F.sum("weight")).first()
+    weight = 2.0 ** (int(total).bit_length() - 40)
     records = [(area, largest * 2.0 ** (20 + 2 * number), weight, number) for number in range(1, count + 1)]
     decoys = small_frame(rows.sparkSession, records, f"{LOG_AREA} double, target double, weight double, decoy double")
     attributes = {"attrs": {"nominal": [{"idx": encoding.size, "num_vals": count + 1}]}, "num_attrs": encoding.size + 1}

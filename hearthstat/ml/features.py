@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -14,7 +15,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthstat.functions.columns import holds, position_in
+from hearthstat.functions.columns import constant_array, holds, position_in
+from hearthstat.operators.running import running_totals
 from hearthstat.operators.sizing import Measured, collect_bounded, materialize, measure, small_frame
 from hearthstat.schema import DWELLING_LABELS, LOG_AREA
 from hearthstat.session import EXAMPLES_PER_TASK, ship_library
@@ -149,3 +151,29 @@ class TrainingSet(NamedTuple):
         copies = F.sequence("first", F.least(F.col("first") + _COPIES_PER_RUN, n) - 1)
         rows = shared_out.withColumn("copy", F.explode(copies)).select(*values).sortWithinPartitions(*values)
         return Measured(materialize(rows), total)
+
+    def area_thresholds(self, parts: int) -> list[float]:
+        """Log areas that cut all rows into at most so many ``parts`` of like size, each midway between two values."""
+        areas = measure(self.rows.frame.groupBy(LOG_AREA).agg(F.sum("n").alias("n")))
+        total = areas.frame.agg(F.sum("n")).first()[0]
+        ranked = running_totals(areas, {"n": F.col("n")}, [LOG_AREA])
+        quantile = F.floor((F.col("running_n") - F.col("n") / 2) * parts / total)
+        by_part = ranked.groupBy((quantile if areas.rows > parts else F.col(LOG_AREA)).alias("part"))
+        ranges = sorted(by_part.agg(F.min(LOG_AREA).alias("low"), F.max(LOG_AREA).alias("high")).collect())
+        return [(below.high + above.low) / 2 for below, above in pairwise(ranges)]
+
+    def merged(self, thresholds: Sequence[float], by_target: bool) -> Measured:
+        """The rows that no split can part as one row, with their number as its ``weight`` and their mean ``target``.
+
+        The area becomes the number, from 1, of its stretch between the ``thresholds``. With ``by_target`` only equal
+        targets merge. The size of the result is set by the labels and thresholds, however many rows there are.
+        """
+        below = F.filter(constant_array(thresholds, "double"), lambda threshold: threshold < F.col(LOG_AREA))
+        placed = self.rows.frame.withColumn(LOG_AREA, F.array_size(below) + 1.0)
+        alike = placed.groupBy(*INDEXES, LOG_AREA, F.when(F.lit(by_target), F.col("target")).alias("only_target"))
+        # Decimals add up exactly, so the means do not depend on the order of the rows.
+        total = F.sum(F.col("n").cast("decimal(15, 0)") * F.col("target").cast("decimal(22, 12)")).cast("double")
+        weight, values = F.sum("n").cast("double"), [*INDEXES, LOG_AREA, "target"]
+        rows, count = measure(alike.agg((total / weight).alias("target"), weight.alias("weight")).drop("only_target"))
+        tasks = math.ceil(count / EXAMPLES_PER_TASK.of(rows.sparkSession))
+        return Measured(materialize(rows.repartition(tasks, *values).sortWithinPartitions(*values)), count)

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
+from hearthstat.ml import boosting
 from hearthstat.ml.boosting import NO_SPLIT, Boosting, fit_boosted
 from hearthstat.ml.explain import base_value, shapley_matrix
 from hearthstat.ml.features import FACTORS, TrainingSet, feature_arrays
@@ -77,6 +78,30 @@ def test_trees_follow_small_differences_in_floor_area(spark, examples):
     assert held_out_rmse(narrow, boosting=model)["boosting"] < 0.5 and model.importances()[-1] > 0.99
 
 
+def test_merging_rows_changes_no_tree_and_bounds_what_boosting_scans(spark, examples, monkeypatch):
+    monkeypatch.setattr(boosting, "AREA_QUANTILES", 8)
+    varied = examples.assign(log_floor_area=examples.log_floor_area + np.linspace(0, 0.1, len(examples)))
+    rows = pd.concat([varied, varied.iloc[[7] * 1_200]]).assign(id=range(3_600))
+    frame = spark.createDataFrame(rows).checkpoint()
+    training = TrainingSet.of(frame, "score")
+    thresholds = training.area_thresholds(8)
+    assert 4 < len(thresholds) < 8 and training.merged(thresholds, by_target=False).rows <= 3 * 4 * 2 * 2 * 8
+
+    x, y = one_hot(rows), rows.score.to_numpy()
+    x[:, -1], margin = np.searchsorted(thresholds, rows.log_floor_area), y.mean()
+    for _ in range(5):
+        margin = margin + 0.3 * grow(x, y - margin, depth=3)
+    (model,) = fit_boosted(training, [Boosting(5, 3, 0.3)])
+    assert predictions(frame, found=model).found.values == approx(margin)
+    assert (model.cover.sum(axis=1) == len(rows)).all()
+
+
+def test_boosting_needs_no_second_floor_area(spark, examples):
+    rows = spark.createDataFrame(examples.assign(log_floor_area=4.0, score=50.0 + 9 * (examples.tenure_std == "a")))
+    (model,) = fit_boosted(TrainingSet.of(rows, "score"), [Boosting(2, 2, 1.0)])
+    assert held_out_rmse(rows, boosting=model)["boosting"] == approx(0, abs=1e-6)
+
+
 def test_a_forest_counts_rows_however_few_of_them_differ(spark, examples):
     few = examples.assign(age_band_std="a", tenure_std="a", log_floor_area=np.where(examples.id % 2, 4.0, 5.0))
     rows = spark.createDataFrame(few.assign(score=20 * few.log_floor_area - 15 * (few.main_fuel_std == "a")))
