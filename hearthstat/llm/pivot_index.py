@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +35,8 @@ from hearthstat.operators.sizing import Measured, spread
 MIN_PIVOTS = 64
 PIVOTS_PER_ROOT = 4
 SCORES_AT_ONCE = 1 << 22
+# A list is crowded, and is shared among tasks, once it is so many times as long as the mean.
+CROWDED_LIST = 3
 
 _TILE = ("pivot", "width", "low", "high")
 
@@ -45,7 +47,10 @@ class PivotIndex:
 
     Pivots are a sample of four times the root of the number of vectors, and of ``max_pivots`` at most. A vector is
     described by its ``described`` nearest pivots and listed under the first ``listed``; a candidate must have
-    ``min_shared`` of the former in common with it. Lists are compared in tiles of two blocks of ``block_vectors``.
+    ``min_shared`` of the former in common with it.
+
+    A list of ordinary length goes to one task, so a vector is shuffled once per list. Only a crowded list, or one of
+    more than ``block_bytes``, is cut into blocks, and each two of these make a tile for a task of their own.
     """
 
     threshold: float = 0.95
@@ -53,7 +58,8 @@ class PivotIndex:
     listed: int = 5
     min_shared: int = 4
     max_pivots: int = 16_384
-    block_vectors: int = 1024
+    block_bytes: int = 32 << 20
+    step_vectors: int = 1024
 
     def __post_init__(self):
         if not 0 < self.threshold <= 1 or not 1 <= self.listed <= self.described < 256:
@@ -93,7 +99,13 @@ class PivotIndex:
 
     def _search(self, nodes: Measured, dtype: str) -> DataFrame:
         """For each tile and each ``node`` with links there: the rows that they reach, and its component's ``root``."""
-        pivots = nodes.frame.sparkSession.sparkContext.broadcast(self._choose_pivots(nodes, dtype))
+        tiles = self._tiles(nodes, dtype).repartition(*_TILE).sortWithinPartitions(*_TILE, "block")
+        return map_batches(tiles, partial(self._search_tiles, dtype=dtype), "node long, links long, root long")
+
+    def _tiles(self, nodes: Measured, dtype: str) -> DataFrame:
+        """The inverted lists: each described node once for every tile that its ``block`` of a list belongs to."""
+        chosen = self._choose_pivots(nodes, dtype)
+        pivots = nodes.frame.sparkSession.sparkContext.broadcast(chosen)
         described = store(
             map_batches(
                 spread(nodes.frame.select("node", "copies", "vector")),
@@ -104,14 +116,16 @@ class PivotIndex:
         entries = described.withColumn("width", F.octet_length("vector"))
         entries = entries.withColumn("pivot", F.explode(F.slice("nearest", 1, self.listed)))
         lengths = entries.groupBy("pivot", "width").count().where("count > 1")
-        lists = checkpointed(lengths.withColumn("blocks", F.ceil(F.col("count") / self.block_vectors)).drop("count"))
+        crowded = max(self.step_vectors, CROWDED_LIST * nodes.rows * self.listed / max(len(chosen), 1))
+        fitting = self.block_bytes / (F.col("width") + 4 * self.described)
+        blocks = F.ceil(F.col("count") / F.least(F.lit(crowded), fitting))
+        lists = checkpointed(lengths.withColumn("blocks", blocks).drop("count"))
 
         blocked = join_lookup(entries, lists, ["pivot", "width"], "inner")
         blocked = blocked.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
         paired = blocked.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         tiles = paired.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        in_order = tiles.drop("blocks", "other").repartition(*_TILE).sortWithinPartitions(*_TILE, "block")
-        return map_batches(in_order, partial(self._search_tiles, dtype=dtype), "node long, links long, root long")
+        return tiles.drop("blocks", "other")
 
     def _choose_pivots(self, nodes: Measured, dtype: str) -> np.ndarray:
         """A sample of directions, thinned until no two are within twice the angle of a link.
@@ -151,26 +165,37 @@ class PivotIndex:
             yield np.concatenate(found, axis=1)
 
     def _search_tile(self, tile: pa.RecordBatch, dtype: str) -> np.ndarray:
+        """Compare the tile's two blocks, ``step_vectors`` of each at a time, joining up the links as they are found."""
         pivot, _, low, high = (tile[name][0].as_py() for name in _TILE)
         node, copies, block = (tile[name].to_numpy() for name in ("node", "copies", "block"))
         nearest = tile["nearest"].flatten().to_numpy().reshape(len(tile), -1)
-        left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
-
-        candidates = _shared_pivots(nearest[left], nearest[right]) >= min(self.min_shared, nearest.shape[1])
-        # Two vectors may meet in several lists. They count only in that of the lowest pivot.
-        lower = np.where(nearest[:, : self.listed] < pivot, nearest[:, : self.listed], -1)
-        candidates &= _shared_pivots(lower[left], lower[right]) == 0
-        candidates &= left[:, None] < right
-
-        rows, columns = candidates.any(axis=1), candidates.any(axis=0)
-        left, right = left[rows], right[columns]
         vectors = _rescaled(unpack_rows(tile["vector"], dtype))
         lengths = np.linalg.norm(vectors, axis=1)
-        cosines = vectors[left] @ vectors[right].T / np.outer(lengths[left], lengths[right])
-        a, b = np.nonzero(candidates[np.ix_(rows, columns)] & (cosines >= self.threshold))
-        a, b = left[a], right[b]
-        reached = (np.bincount(a, copies[b], len(tile)) + np.bincount(b, copies[a], len(tile))).astype(np.int64)
-        return np.stack([node, reached, node[least_connected(len(tile), a, b)]])[:, reached > 0]
+
+        def steps(side: int) -> list[np.ndarray]:
+            rows = np.flatnonzero(block == side)
+            return [rows[start : start + self.step_vectors] for start in range(0, len(rows), self.step_vectors)]
+
+        reached, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
+        for left, right in product(steps(low), steps(high)):
+            if left[0] >= right[-1]:
+                continue
+            candidates = self._candidates(nearest[left], nearest[right], pivot) & (left[:, None] < right)
+            rows, columns = candidates.any(axis=1), candidates.any(axis=0)
+            left, right = left[rows], right[columns]
+            cosines = vectors[left] @ vectors[right].T / np.outer(lengths[left], lengths[right])
+            linked = candidates[np.ix_(rows, columns)] & (cosines >= self.threshold)
+            if linked.any():
+                reached[left] += linked @ copies[right]
+                reached[right] += copies[left] @ linked
+                a, b = np.nonzero(linked)
+                roots = least_connected(len(tile), roots[left[a]], roots[right[b]])[roots]
+        return np.stack([node, reached, node[roots]])[:, reached > 0]
+
+    def _candidates(self, left: np.ndarray, right: np.ndarray, pivot: int) -> np.ndarray:
+        """Which descriptions share enough pivots. Two that meet in several lists count in that of the lowest pivot."""
+        lower = (np.where(side[:, : self.listed] < pivot, side[:, : self.listed], -1) for side in (left, right))
+        return (_shared_pivots(left, right) >= min(self.min_shared, left.shape[1])) & (_shared_pivots(*lower) == 0)
 
 
 def _usable_vectors(batches: Batches):
