@@ -15,6 +15,8 @@ from hearthstat.operators.joins import join_lookup
 from hearthstat.operators.sizing import Measured
 from hearthstat.session import ROWS_PER_TASK
 
+PAIRS_PER_SHARE = 256
+
 
 def distinct_nodes(items: DataFrame, id_column: str) -> Measured:
     """One row per ``fingerprint``: its item with the least id, the number of ``copies`` and a unique long ``node``.
@@ -33,6 +35,24 @@ def distinct_links(links: DataFrame) -> DataFrame:
     return links.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
+def with_both_ends(pairs: DataFrame, contents: DataFrame) -> DataFrame:
+    """Pairs (``a``, ``b``) with the bulky values ``of_a`` and ``of_b`` that ``contents`` (``node``, value) holds.
+
+    A hub's pairs are small going in and large coming out, which adaptive execution cannot see. They are therefore
+    salted into shares, and only the hub's own value is repeated, once per share.
+    """
+    degrees = pairs.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").count()
+    split = degrees.select("node", F.ceil(F.col("count") / PAIRS_PER_SHARE).alias("shares"))
+    hubs, shares = checkpointed(split.where("shares > 1")), F.coalesce("shares", F.lit(1))
+    offered = join_lookup(contents.toDF("node", "value"), hubs, ["node"])
+    offered = offered.withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1))).drop("shares")
+    for end in "ab":
+        asking = join_lookup(pairs.withColumn("node", F.col(end)), hubs, ["node"])
+        joined = asking.withColumn("share", F.pmod(F.xxhash64("a", "b"), shares)).join(offered, ["node", "share"])
+        pairs = joined.select(*pairs.columns, F.col("value").alias(f"of_{end}"))
+    return pairs
+
+
 def connected_components(links: Measured, known: Measured | None = None) -> Measured:
     """A ``label`` for each linked ``node``, which exactly the nodes of one component share.
 

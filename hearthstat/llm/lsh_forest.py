@@ -26,7 +26,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthstat.llm.batches import Batches, map_batches, pack_rows, pieces, run_bounds, unpack_rows, whole_groups
-from hearthstat.llm.components import connected_components, distinct_links, distinct_nodes, grouped_nodes, with_label
+from hearthstat.llm.components import (
+    connected_components,
+    distinct_links,
+    distinct_nodes,
+    grouped_nodes,
+    with_both_ends,
+    with_label,
+)
 from hearthstat.llm.records import checkpointed, identity, store, text_or_empty
 from hearthstat.llm.shingles import SIGNATURE_TYPE, common_count, parity_maps, shingle_sets, signatures
 from hearthstat.operators.joins import join_lookup
@@ -162,10 +169,8 @@ class LshForest:
         return closest.select("a", "b").union(to_hub)
 
     def _confirm(self, candidates: DataFrame, involved: DataFrame) -> Measured:
-        """The candidates whose full shingle sets are similar enough. Adaptive execution splits the pairs of a hub."""
-        pairs = distinct_links(candidates)
-        for end in "ab":
-            pairs = pairs.join(involved.toDF(end, f"of_{end}"), end)
+        """The candidates whose full shingle sets are similar enough."""
+        pairs = with_both_ends(checkpointed(distinct_links(candidates)).frame, involved)
         return checkpointed(map_batches(pairs, self._similar, "a long, b long"))
 
     def _similar(self, batches: Batches):

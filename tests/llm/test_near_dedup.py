@@ -8,13 +8,15 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from hearthstat.llm import lsh_forest
-from hearthstat.llm.components import connected_components
+from hearthstat.llm.components import connected_components, with_both_ends
 from hearthstat.llm.lsh_forest import LshForest
 from hearthstat.llm.pivot_index import PivotIndex
 from hearthstat.llm.shingles import common_count, shingle_sets, signatures
 from hearthstat.operators.sizing import measure, small_frame
+from tests import comparing
 from tests.comparing import rows_of
 from tests.llm.by_hand import component_ids, shingles, similar_pairs
 from tests.llm.made_up import documents, words
@@ -41,6 +43,16 @@ def test_long_chains_and_hubs_become_components(spark):
     assert sorted(Counter(labels.values()).values()) == [400, 401] and labels[0] == labels[400] != labels[1_000]
 
 
+def test_the_pairs_of_a_hub_get_their_texts_in_many_tasks(spark):
+    star = spark.range(1, 6_000).selectExpr("id as a", "6000L as b")
+    texts = spark.range(6_001).selectExpr("id as node", "concat('text ', id) as text")
+    always_shuffled = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with comparing.settings(spark, always_shuffled):
+        joined = with_both_ends(star, texts).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row[:4] for row in joined) == [(a, 6_000, f"text {a}", "text 6000") for a in range(1, 6_000)]
+    assert max(Counter(row.task for row in joined).values()) < len(joined) / 3
+
+
 def edited(chance, original, edits):
     copy = list(original)
     for place in chance.sample(range(len(copy)), edits):
@@ -95,7 +107,8 @@ def turned(chance, vector, cosine):
     return cosine * vector + np.sqrt(1 - cosine**2) * aside / np.linalg.norm(aside)
 
 
-def test_links_of_vectors_are_true_and_nearly_all_found(spark):
+@pytest.mark.parametrize("index", [PivotIndex(block_bytes=64_000), PivotIndex(step_vectors=70)])
+def test_links_of_vectors_are_true_and_nearly_all_found(spark, index):
     chance = np.random.default_rng(4)
     scattered = chance.normal(size=(1_500, 64))
     scattered /= np.linalg.norm(scattered, axis=1, keepdims=True)
@@ -103,7 +116,7 @@ def test_links_of_vectors_are_true_and_nearly_all_found(spark):
     not_quite = [turned(chance, vector, 0.949) for vector in scattered[400:600]]
     hot = [turned(chance, scattered[600], 0.995) for _ in range(1_000)]
     vectors = np.vstack([scattered, barely, not_quite, hot, hot[:50], 3 * scattered[700:710]]).astype(np.float32)
-    found = PivotIndex(block_vectors=200).near_duplicates(embeddings(spark, list(enumerate(vectors))))
+    found = index.near_duplicates(embeddings(spark, list(enumerate(vectors))))
     found = found.toPandas().sort_values("vec_id")
 
     units = vectors / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
@@ -115,6 +128,14 @@ def test_links_of_vectors_are_true_and_nearly_all_found(spark):
     assert (found.kept == (found.vec_id == found.component_id)).all()
 
 
+def test_long_lists_of_ordinary_length_are_not_copied_from_tile_to_tile(spark):
+    vectors = np.random.default_rng(5).normal(size=(4_000, 32)).astype("<f4")
+    rows = [(node, 1, node.to_bytes(4), vector.tobytes()) for node, vector in enumerate(vectors)]
+    nodes = measure(small_frame(spark, rows, "node long, copies long, fingerprint binary, vector binary"))
+    index = PivotIndex(max_pivots=20, step_vectors=50)
+    assert index._tiles(nodes, "<f4").count() == index.listed * len(vectors)
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, np.nan], [1.0, np.nan], [np.inf, 1.0]]
     rows = [*enumerate(unusable), (10, [1e300, 2e300]), (11, [1e-300, 2e-300]), (None, [1.0, 2.0])]
