@@ -8,13 +8,16 @@ from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from hearthstat.llm.expressions import doublings, let
-from hearthstat.llm.records import identity, text_or_empty
+from hearthstat.llm.records import identity, store, text_or_empty
+from hearthstat.operators.joins import join_lookup
 from hearthstat.operators.running import running_totals
-from hearthstat.operators.sizing import materialize, measure
+from hearthstat.operators.sizing import Measured, materialize, measure
 
 RECORD_OVERHEAD_BYTES = 8
 MIN_BUCKETS = 256
 BUCKET_ROWS = 65_536
+# Chance alone never puts so many rows more than twice the mean into a bucket.
+SURPLUS_ROWS = 100
 
 
 def record_size() -> Column:
@@ -29,8 +32,9 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0, bucket_byte
     bucket a Fisher-Yates shuffle. The buckets laid end to end are then a uniform permutation, which is cut into
     shards. Rows are shuffled once, and the result depends on the rows and the seed but not on the partitioning.
 
-    Copies of a text scatter by their ids; only rows equal in both id and text share a bucket, and each gets its own
-    slot. Null ids and texts are values like any other. All columns are kept, but ``shard`` and ``slot`` are replaced.
+    Copies of a text scatter by their ids. Rows equal in both id and text share a bucket, and each gets its own slot.
+    If they overfill it, its rows are scattered anew by their place in the input; only then does partitioning matter.
+    Null ids and texts are values like any other. All columns are kept, but ``shard`` and ``slot`` are replaced.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")
@@ -43,7 +47,11 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0, bucket_byte
     buckets = max(MIN_BUCKETS, math.ceil(size / bucket_bytes), math.ceil(rows / BUCKET_ROWS))
     bucket = F.pmod("scatter", F.lit(buckets))
 
+    scattered = docs.select(scatter, F.struct("*").alias("row")).withColumn("bucket", bucket)
     counts = measure(hashes.groupBy(bucket.alias("bucket")).agg(F.count("*").alias("rows")))
+    overfull = measure(counts.frame.where(F.col("rows") > 2 * rows / buckets + SURPLUS_ROWS).select("bucket"))
+    if overfull.rows:
+        scattered, counts = _scatter_anew(scattered, counts, overfull, bucket)
     orders = running_totals(counts, {"rows": F.col("rows")}, ["bucket"], use_all_cores=True).select(
         "bucket",
         (F.col("running_rows") - F.col("rows")).alias("rows_before"),
@@ -51,7 +59,6 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0, bucket_byte
     )
 
     arrival = F.row_number().over(Window.partitionBy("bucket").orderBy("scatter"))
-    scattered = docs.select(scatter, F.struct("*").alias("row")).withColumn("bucket", bucket)
     arrived = scattered.withColumn("arrival", arrival).join(orders.hint("shuffle_hash"), "bucket")
     placed = arrived.select("row", (F.col("rows_before") + F.element_at("places", F.col("arrival"))).alias("position"))
     shard = F.expr(f"position * {shards} div {max(rows, 1)}")
@@ -104,3 +111,13 @@ def fisher_yates(size: Column, seed: Column) -> Column:
     draws = F.transform(steps, lambda step: visit(F.pmod(F.xxhash64(seed, step), step + 1), step, False))
     starts = F.transform(steps, lambda step: visit(step, step, True))
     return let(let(F.sort_array(F.concat(draws, starts)), next_steps), final_places)
+
+
+def _scatter_anew(rows: DataFrame, counts: Measured, overfull: Measured, bucket: Column) -> tuple[DataFrame, Measured]:
+    """Empty the overfull buckets into all buckets. The moved rows are stored, so that no retry can move them again."""
+    new_hash = F.xxhash64("scatter", F.monotonically_increasing_id())
+    leaving = join_lookup(rows, overfull, ["bucket"], "semi").withColumn("scatter", new_hash)
+    moved = store(leaving.withColumn("bucket", bucket)).frame
+    staying, their_counts = (join_lookup(table, overfull, ["bucket"], "anti") for table in (rows, counts.frame))
+    all_counts = their_counts.unionByName(moved.select("bucket", F.lit(1).alias("rows")))
+    return staying.unionByName(moved), measure(all_counts.groupBy("bucket").agg(F.sum("rows").alias("rows")))

@@ -53,3 +53,13 @@ def test_only_the_seed_decides_and_copies_are_scattered(spark, runs_python):
     assert first == again != reseeded and not runs_python(frames[0])
     assert all(125 < count < 210 for count in Counter(row.shard for row in first[:1_000]).values())
     assert abs(np.corrcoef(range(3_000), [row.slot for row in first])[0, 1]) < 0.06
+
+
+def test_a_row_that_is_a_third_of_the_table_is_spread_over_all_shards(spark, runs_python):
+    docs = spark.range(6_000).selectExpr("if(id % 3 = 0, 0, id) as doc_id", "'the same text' as text")
+    shuffled = shuffle_into_shards(docs, shards=6)
+    found = shuffled.collect()
+    assert Counter(row.doc_id for row in found) == Counter(row.doc_id for row in docs.collect())
+    assert sorted((row.shard, row.slot) for row in found) == [divmod(place, 1_000) for place in range(6_000)]
+    assert max(Counter(row.shard for row in found if row.doc_id == 0).values()) < 400
+    assert not runs_python(shuffled)
