@@ -53,7 +53,7 @@ class HashIndex:
         index = cls(docs.sparkSession, folder, key_of)
         entries = index._entries(docs)
         store(_directory(entries, bucket_bytes), f"{folder}/directory")
-        routed = index._route(entries).withColumn("page", F.pmod(F.xxhash64("identity"), F.col("pages")))
+        routed = index._route(entries).withColumn("page", _page("identity"))
 
         chain = Window.partitionBy("key", "bucket", "page").orderBy("content")
         link = Window.partitionBy("key", "bucket", "page", "content").orderBy("preference")
@@ -117,7 +117,7 @@ class HashIndex:
         # A text may be on any page of its bucket, so each page's owner is shown all the bucket's distinct texts.
         texts = self._route(self._pages().where("is_first").select("key", "content").distinct())
         on_each_page = texts.withColumn("page", F.explode(F.sequence(F.lit(0), F.col("pages") - 1)))
-        paged = keyed.withColumn("page", F.pmod(F.xxhash64("row.doc_id"), F.col("pages")))
+        paged = keyed.withColumn("page", _page("row.doc_id"))
         return paged.join(on_each_page, ["page", "key", "content"], "anti").select("row.*")
 
     def _pages(self) -> DataFrame:
@@ -186,6 +186,11 @@ def _directory(entries: DataFrame, bucket_bytes: int) -> DataFrame:
     )
 
 
+def _page(row_name: str) -> Column:
+    """One of the bucket's ``pages``; any will do. Rows that repeat even their id are parted by where they are read."""
+    return F.pmod(F.xxhash64(row_name, F.spark_partition_id()), F.col("pages"))
+
+
 def _power_of_two(exponent: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), exponent)
 

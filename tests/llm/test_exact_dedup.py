@@ -52,6 +52,14 @@ def test_the_directory_grows_and_a_hot_text_is_spread_over_pages(spark, tmp_path
     assert unseen.columns == arrivals.columns and {row.doc_id for row in unseen.collect()} == {3, None}
 
 
+def test_a_much_repeated_row_is_spread_over_pages_and_kept_once(spark, tmp_path):
+    rows = [(doc_id, f"text {doc_id}") for doc_id in range(2_000)] + [(5, "text 5")] * 1_000
+    index = HashIndex.build(documents(spark, rows, partitions=16), str(tmp_path), bucket_bytes=8_000)
+    assert Counter(rows_of(index.verdicts().drop("identity"))) == Counter(verdicts_by_hand(rows))
+    pages = spark.read.parquet(str(tmp_path / "pages")).groupBy("bucket", "page").count()
+    assert pages.agg(F.max("count")).first()[0] < 500
+
+
 def test_no_documents(no_docs):
     assert exact_duplicates(no_docs).collect() == []
 
