@@ -3,6 +3,9 @@
 Training is synchronous and data-parallel. In each step every partition works out the gradient on its share of a
 batch, Spark adds these up, and Adam moves the one set of weights. Which batch a row is in follows from its values,
 so the partitioning cannot change the model. Any number of networks learn in the same Spark jobs.
+
+For given labels a network is straight in the floor area, except where a unit switches on or off. All rows between
+two such bends are condensed into two with the same gradient, so a step costs little more for a larger register.
 """
 
 from __future__ import annotations
@@ -10,7 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import lru_cache, partial
 from itertools import count, pairwise
 from typing import NamedTuple
 
@@ -20,17 +23,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthstat.functions.columns import row_hash
-from hearthstat.ml.features import Encoding, TrainingSet, batch_prediction, feature_arrays
+from hearthstat.ml.features import INDEXES, Encoding, TrainingSet, batch_prediction, feature_arrays
+from hearthstat.ml.lines import Lines
 from hearthstat.operators.blocks import Block, Blocks
-from hearthstat.operators.sizing import Measured
+from hearthstat.operators.joins import join_lookup
+from hearthstat.operators.sizing import Measured, measure
 from hearthstat.rules import SEED
+from hearthstat.schema import LOG_AREA
+from hearthstat.session import EXAMPLES_PER_TASK, ROWS_PER_TASK, run_together
 
 BATCHES_PER_EPOCH = 3
 LEARNING_RATE = 5e-3
 MOMENTUM_DECAY, VARIANCE_DECAY = 0.9, 0.999
 # Training stops after this many epochs in a row that raise the held-back R² by less than the tolerance.
 PATIENCE, TOLERANCE = 10, 1e-3
-_ROWS_AT_ONCE = 512
+_ROWS_AT_ONCE = 256
 
 
 class NetworkSettings(NamedTuple):
@@ -75,17 +82,39 @@ class Network:
                 slopes[depth][0][:] += inputs[depth].T @ error
                 slopes[depth][1][:] += error.sum(axis=0)
                 if depth:
-                    error = np.dot(error, layers[depth][0].T) * (inputs[depth] > 0)
+                    error = np.dot(error, layers[depth][0].T)
+                    error *= inputs[depth] > 0
         return gradient
 
+    def bends(self, indexes: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The ``ends`` of some lines, and all points between them at which a unit switches on or off.
+
+        ``indexes`` has a column per line. A layer's input is straight between the bends of the layers before it.
+        """
+        points = ends
+        for depth, (weights, biases) in enumerate(self.layers(self.parameters)[:-1]):
+            found = [points]
+            for some in _slices(len(points)):
+                known = points[some.start : some.stop + 1]
+                line = known.real.astype(int)
+                level = self._activations(indexes[:, line], known.imag, depth)[-1] @ weights + biases
+                switches = np.diff(level > 0, axis=0) & (np.diff(line) == 0)[:, None]
+                at, unit = np.divmod(np.flatnonzero(switches), len(biases))
+                way = level[at, unit] / (level[at, unit] - level[at + 1, unit])
+                found.append(known[at] + way * (known[at + 1] - known[at]))
+            points = np.sort(np.concatenate(found), kind="stable")
+        return points
+
     def score(self, encoded: DataFrame, name: str) -> DataFrame:
         return batch_prediction(encoded, name, self.predict)
 
-    def _activations(self, indexes: np.ndarray, log_area: np.ndarray) -> list[np.ndarray]:
-        values, layers = [self.encoding.matrix(indexes, log_area)], self.layers(self.parameters)
-        for weights, biases in layers[:-1]:
-            values.append(np.maximum(values[-1] @ weights + biases, 0))
-        return [*values, values[-1] @ layers[-1][0] + layers[-1][1]]
+    def _activations(self, indexes: np.ndarray, log_area: np.ndarray, depth: int | None = None) -> list[np.ndarray]:
+        values = [self.encoding.matrix(indexes, log_area)]
+        for number, (weights, biases) in enumerate(self.layers(self.parameters)[:depth]):
+            level = values[-1] @ weights
+            level += biases
+            values.append(np.maximum(level, 0, out=level) if number < len(self.hidden_layers) else level)
+        return values
 
 
 class Course(NamedTuple):
@@ -98,17 +127,15 @@ class Course(NamedTuple):
 
 def fit_networks(training: TrainingSet, courses: Sequence[Course]) -> list[Network]:
     """For each course, the network that did best on the held-back rows. Rows need a ``fold`` and ``held_back``."""
-    rows = training.rows.frame
-    batched = rows.withColumn("batch", F.pmod(row_hash(rows.columns, SEED), F.lit(BATCHES_PER_EPOCH)))
-    blocks = Blocks.of(Measured(batched, training.rows.rows), _block)
-    sums = blocks.total(lambda block: np.array([_target_sums(block, course.left_out) for course in courses]))
+    batches, folds = _batches(training), [course.left_out for course in courses]
+    sums = sum(batch.total(lambda block: np.array([_target_sums(block, fold) for fold in folds])) for batch in batches)
     learners = [_Learner(course, training.encoding, *own) for course, own in zip(courses, sums)]
     for step in count():
         if not (active := [learner for learner in learners if not learner.finished]):
             return [learner.best for learner in learners]
         work = [(learner.network, learner.places, learner.course.left_out) for learner in active]
-        totals = blocks.total(partial(_gradients, work, step % BATCHES_PER_EPOCH))
         ends = np.cumsum([len(learner.network.parameters) + 1 for learner in active])
+        totals = np.zeros(ends[-1]) + batches[step % BATCHES_PER_EPOCH].total(partial(_gradients, work))
         for learner, own in zip(active, np.split(totals, ends)):
             learner.advance(step, gradient=own[:-1], held_back_error=own[-1])
 
@@ -155,10 +182,35 @@ def _slices(rows: int) -> list[slice]:
     return [slice(start, start + _ROWS_AT_ONCE) for start in range(0, rows, _ROWS_AT_ONCE)]
 
 
+def _batches(training: TrainingSet) -> list[Blocks]:
+    """The rows of each batch, with the held-back ones in the first. Rows with the same labels stay together."""
+    (rows, distinct), n = training.rows, F.col("n")
+    spark, piece_rows = rows.sparkSession, EXAMPLES_PER_TASK.of(rows.sparkSession)
+    first_batch = F.pmod(row_hash(rows.columns, SEED), F.lit(BATCHES_PER_EPOCH))
+    dealt = rows.withColumns({"batch": first_batch, "line": row_hash(INDEXES, SEED)})
+    # Frequent labels are cut into pieces by area, so that they cannot overfill a block.
+    cuts = measure(dealt.groupBy("line").agg(F.floor(F.count("*") / piece_rows).alias("cuts")))
+    piece = F.floor(training.encoding.scaled_area() * F.col("cuts"))
+    placed = join_lookup(dealt, cuts, ["line"]).withColumn("piece", piece)
+    busy_cores = min(math.ceil(distinct / piece_rows), spark.sparkContext.defaultParallelism)
+    tasks = max(busy_cores, math.ceil(distinct / BATCHES_PER_EPOCH / ROWS_PER_TASK.of(spark)))
+
+    def blocks(batch: int) -> Blocks:
+        # The copies of a row are dealt round the batches, so that very many of them cannot swamp one step.
+        turn = F.pmod(batch - F.col("batch"), F.lit(BATCHES_PER_EPOCH))
+        copies = F.when(F.col("held_back"), n * int(batch == 0)).otherwise(F.ceil((n - turn) / BATCHES_PER_EPOCH))
+        own = placed.select(*INDEXES, LOG_AREA, "target", copies.alias("n"), "fold", "held_back", "piece").where(n > 0)
+        return Blocks.of(Measured(own, distinct), _block, [*INDEXES, "piece"], tasks)
+
+    return run_together(spark, *(partial(blocks, batch) for batch in range(BATCHES_PER_EPOCH)))
+
+
 def _block(rows: pd.DataFrame) -> Block:
+    """The ``indexes`` of each line, and the other arrays of each row."""
     indexes, log_area = feature_arrays(rows)
-    columns = {name: rows[name].to_numpy() for name in ("target", "n", "fold", "held_back", "batch")}
-    return {"indexes": indexes, "log_area": log_area} | columns
+    starts_line = np.append(True, np.diff(indexes).any(axis=0))
+    columns = {name: rows[name].to_numpy() for name in ("target", "n", "fold", "held_back")}
+    return {"indexes": indexes[:, starts_line], "point": starts_line.cumsum() - 1 + 1j * log_area} | columns
 
 
 def _target_sums(block: Block, left_out: int | None) -> list[float]:
@@ -166,16 +218,21 @@ def _target_sums(block: Block, left_out: int | None) -> list[float]:
     return [n.sum(), n @ target, n @ target**2, n @ block["held_back"]]
 
 
-def _gradients(work: Sequence[tuple[Network, np.ndarray, int | None]], batch: int, block: Block) -> np.ndarray:
-    """For each network its gradient on this batch and, at an epoch's start, its error on the held-back rows."""
-    # The copies of a row are dealt round the batches, so that very many of them cannot swamp one step.
-    turn = (batch - block["batch"]) % BATCHES_PER_EPOCH
-    in_batch = np.ceil((block["n"] - turn) / BATCHES_PER_EPOCH) * ~block["held_back"]
-    indexes, log_area, target, sums = block["indexes"], block["log_area"], block["target"], []
+def _gradients(work: Sequence[tuple[Network, np.ndarray, int | None]], block: Block) -> np.ndarray:
+    """For each network its gradient on the taught rows of a block, and its error on the held-back ones."""
+
+    @lru_cache(2)
+    def lines(left_out: int | None, mean: float, held_back: bool) -> Lines:
+        own = np.flatnonzero((block["fold"] != left_out) & (block["held_back"] == held_back))
+        return Lines(block["point"][own], block["target"][own] - mean, block["n"][own])
+
+    sums = []
     for network, places, left_out in work:
-        own = block["fold"] != left_out
-        taught, held = own & (in_batch > 0), own & block["held_back"] & (batch == 0)
-        sums.append(network.gradient(places[indexes[:, taught]], log_area[taught], target[taught], in_batch[taught]))
-        errors = network.predict(places[indexes[:, held]], log_area[held]) - target[held]
-        sums.append([block["n"][held] @ errors**2])
+        taught, held = (lines(left_out, network.target_mean, held_back) for held_back in (False, True))
+        indexes, centred = places[block["indexes"]], replace(network, target_mean=0.0)
+        line, log_area, target, n = taught.condensed(network.bends(indexes, taught.ends))
+        sums.append(centred.gradient(indexes[:, line], log_area, target, n))
+        line, log_area, target, n = held.condensed(network.bends(indexes, held.ends))
+        predicted = centred.predict(indexes[:, line], log_area)
+        sums.append([n @ (predicted * (predicted - 2 * target)) + held.target_squares])
     return np.concatenate(sums)

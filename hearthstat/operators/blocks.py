@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import pickle
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -31,18 +31,20 @@ class Blocks:
     count: int
 
     @classmethod
-    def of(cls, table: Measured, prepare: Callable[[pd.DataFrame], Block]) -> Blocks:
-        """Spread a table of distinct rows evenly over blocks."""
+    def of(
+        cls, table: Measured, prepare: Callable[[pd.DataFrame], Block], by: Sequence[str] = (), count: int | None = None
+    ) -> Blocks:
+        """Spread a table of distinct rows over blocks, ``by`` some columns or by all. Each block is sorted."""
         spark = table.frame.sparkSession
         ship_library(spark)
-        count = math.ceil(table.rows / EXAMPLES_PER_TASK.of(spark))
+        count = count or math.ceil(table.rows / EXAMPLES_PER_TASK.of(spark))
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if rows := list(batches):
                 yield _packed(prepare(pa.Table.from_batches(rows).to_pandas()))
 
         columns = table.frame.columns
-        spread = table.frame.repartition(count, *columns).sortWithinPartitions(*columns)
+        spread = table.frame.repartition(count, *(by or columns)).sortWithinPartitions(*columns)
         return cls(materialize(spread.mapInArrow(pack, "payload binary")), count)
 
     def total(self, compute: Callable[[Block], np.ndarray]) -> np.ndarray:

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from hearthstat.ml import boosting
+from hearthstat.ml import network as networks
 from hearthstat.ml.boosting import NO_SPLIT, Boosting, fit_boosted
 from hearthstat.ml.explain import base_value, shapley_matrix
-from hearthstat.ml.features import FACTORS, TrainingSet, feature_arrays
+from hearthstat.ml.features import FACTORS, INDEXES, Encoding, TrainingSet, feature_arrays
 from hearthstat.ml.forest import fit_forest
 from hearthstat.ml.linear import fit_linear_models, fit_logistic
-from hearthstat.ml.network import NetworkSettings
+from hearthstat.ml.network import Network, NetworkSettings
 from hearthstat.ml.scoring import with_predictions
 from hearthstat.ml.search import Folds
 from hearthstat.ml.store import load_model, save_model
@@ -214,3 +215,24 @@ def test_a_network_is_the_same_over_one_partition_and_over_several(frame, reques
     found = predictions(frame, in_one=in_one, in_several=folds.fit_network(settings), untrained=untrained)
     assert found.in_several.values == approx(found.in_one.values, abs=1e-6)
     assert (found.in_one - found.score).std() < 0.8 * (found.untrained - found.score).std()
+
+
+@pytest.mark.parametrize("hidden", [(16, 8), (8, 6, 4)])
+def test_a_network_gets_the_gradient_and_error_of_all_rows_from_few(hidden, monkeypatch):
+    chance, n = np.random.default_rng(2), 60_000
+    encoding = Encoding([list("abc"), ["a"], ["a"], ["a"]], 4.5, 0.4)
+    rows = pd.DataFrame(dict(zip(INDEXES, [chance.choice(3, n, p=[0.9, 0.0995, 0.0005]), 3, 4, 5])))
+    rows["log_floor_area"] = chance.normal(4.5, 0.4, n).round(3) + chance.choice([0, 1e-14], n)
+    rows["target"], rows["n"] = chance.normal(60, 10, n), chance.integers(1, 4, n)
+    rows = rows.assign(fold=chance.integers(3, size=n), held_back=chance.random(n) < 0.1).sort_values(list(rows))
+    size = sum((a + 1) * b for a, b in zip([encoding.size, *hidden], [*hidden, 1]))
+    model = Network(encoding, hidden, 60.0, 10.0, chance.normal(0, 0.5, size))
+
+    taught, held = rows.query("fold != 1 and not held_back"), rows.query("fold != 1 and held_back")
+    gradient = model.gradient(*feature_arrays(taught), taught.target.values, taught.n.values)
+    error = held.n @ (model.predict(*feature_arrays(held)) - held.target) ** 2
+    evaluated, matrix = [], Encoding.matrix
+    monkeypatch.setattr(Encoding, "matrix", lambda *given: evaluated.append(len(given[-1])) or matrix(*given))
+    found = networks._gradients([(model, np.arange(encoding.size), 1)], networks._block(rows))
+    assert found == approx([*gradient, error], rel=1e-9, abs=1e-7)
+    assert sum(evaluated) < 500
