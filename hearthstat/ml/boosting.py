@@ -5,13 +5,14 @@ A score model on all rows is therefore made to start from the mean, as in the te
 Classifiers and subsampled models keep Spark ML's own start.
 
 A fit passes over its input once per tree level. Rows that fall on the same side of every possible split are therefore
-merged first into one weighted row, which gives the same trees. Only a model that draws rows needs them one by one.
+merged first into one weighted row, which gives the same trees. A model that draws rows takes few of them one by one,
+and many by count; see ``draws``.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_right
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import cache, partial
 from typing import NamedTuple
@@ -22,12 +23,13 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearthstat.ml.draws import Draws, node_table, tree_groups
 from hearthstat.ml.features import Encoding, TrainingSet, batch_prediction
 from hearthstat.ml.linear import sigmoid
 from hearthstat.operators.sizing import materialize, small_frame
 from hearthstat.rules import SEED
 from hearthstat.schema import LOG_AREA
-from hearthstat.session import new_shared_folder, run_together
+from hearthstat.session import SUBSAMPLED_ROWS, new_shared_folder, run_together
 
 NO_SPLIT = -1
 # Trees choose their thresholds among this many quantiles of the floor areas.
@@ -47,6 +49,11 @@ class Boosting(NamedTuple):
     def starts_from_mean(self) -> bool:
         return not self.logistic and self.subsample == 1
 
+    @property
+    def step(self) -> float:
+        """Spark ML fits a tree to twice the usual step: the residual, or for a class Newton's step at even odds."""
+        return self.learning_rate / 2
+
 
 SCORE_BOOSTING = Boosting(200, 3, 0.05)
 BELOW_C_BOOSTING = Boosting(100, 3, 0.1, logistic=True)
@@ -89,6 +96,10 @@ class BoostedTrees:
         return indexes[bisect_right(self.encoding.starts, feature) - 1] == feature
 
     def predict(self, indexes: np.ndarray, log_area: np.ndarray) -> np.ndarray:
+        margin = self.margin(indexes, log_area)
+        return sigmoid(margin) if self.logistic else margin
+
+    def margin(self, indexes: np.ndarray, log_area: np.ndarray) -> np.ndarray:
         margin = np.full(len(log_area), self.start)
         for splits, thresholds, leaves in zip(self.splits.tolist(), self.thresholds, self.leaves):
             nodes = np.zeros(len(margin), np.int32)
@@ -99,7 +110,7 @@ class BoostedTrees:
                         right |= (nodes == node) & self.goes_right(indexes, log_area, splits[node], thresholds[node])
                 nodes = 2 * nodes + 1 + right
             margin += leaves.take(nodes - len(splits))
-        return sigmoid(margin) if self.logistic else margin
+        return margin
 
     def score(self, encoded: DataFrame, name: str) -> DataFrame:
         return batch_prediction(encoded, name, self.predict)
@@ -111,33 +122,52 @@ def fit_boosted(training: TrainingSet, candidates: Sequence[Boosting]) -> list[B
     thresholds = cache(lambda: training.area_thresholds(AREA_QUANTILES))
     merged = cache(lambda logistic: training.merged(thresholds(), by_target=logistic).frame)
     one_by_one = cache(lambda: training.laid_out().frame.withColumn("weight", F.lit(1.0)))
-    fits = [
-        partial(_fit_merged, merged(settings.logistic), thresholds(), training.encoding, settings)
-        if settings.subsample == 1
-        else partial(_fit, one_by_one(), training.encoding, settings)
-        for settings in longest.values()
-    ]
-    models = dict(zip(longest, run_together(training.rows.frame.sparkSession, *fits)))
+
+    def prepared(settings: Boosting) -> Callable[[], BoostedTrees]:
+        if settings.subsample == 1:
+            fit = partial(_fit, merged(settings.logistic), training.encoding, settings)
+        elif training.exceeds(SUBSAMPLED_ROWS):
+            fit = partial(_fit_by_count, Draws(training, thresholds(), settings.subsample), training.encoding, settings)
+        else:
+            return partial(_fit, one_by_one(), training.encoding, settings)
+        return lambda: _with_real_thresholds(fit(), thresholds())
+
+    models = dict(zip(longest, run_together(training.rows.frame.sparkSession, *map(prepared, longest.values()))))
     return [models[settings._replace(n_trees=0)].first(settings.n_trees) for settings in candidates]
 
 
-def _fit_merged(rows: DataFrame, area_thresholds: list[float], encoding: Encoding, settings: Boosting) -> BoostedTrees:
-    """Grow trees that split between numbered stretches of the area, and give those splits their real thresholds."""
-    model = _fit(rows, encoding, settings)
-    on_area, thresholds = model.splits == encoding.size - 1, model.thresholds.copy()
+def _with_real_thresholds(model: BoostedTrees, area_thresholds: list[float]) -> BoostedTrees:
+    """Give the splits between numbered stretches of the area their real thresholds."""
+    on_area, thresholds = model.splits == model.encoding.size - 1, model.thresholds.copy()
     thresholds[on_area] = np.array(area_thresholds)[thresholds[on_area].astype(int) - 1]
     return replace(model, thresholds=thresholds)
 
 
+def _fit_by_count(draws: Draws, encoding: Encoding, settings: Boosting) -> BoostedTrees:
+    """The steps of Spark ML's boosting, taken one at a time so that each tree can have weights of its own."""
+    shape = {"maxDepth": settings.max_depth, "featureSubsetStrategy": str(settings.subsample)}
+    margin, target, scale = F.col("margin"), F.col("target"), 2 if settings.logistic else 1
+    residual = 2 * target - 1 - F.tanh(margin / 2) if settings.logistic else target - margin
+    model, groups = None, []
+    for trees in tree_groups(settings.n_trees):
+        with draws.cells(trees, model and model.margin) as cells:
+            grown = []
+            for tree in trees:
+                grown.append(draws.grow(cells, tree, residual * (2 if tree else 1), **shape))
+                moved = margin + F.col("prediction") * (scale * (settings.step if tree else 1))
+                cells = grown[-1].transform(cells).withColumn("margin", moved).drop("prediction")
+        groups.append(_as_arrays(node_table(cells.sparkSession, grown), settings.max_depth))
+        model = _shrunk([np.concatenate(parts) for parts in zip(*groups)], encoding, settings)
+    return model
+
+
 def _fit(examples: DataFrame, encoding: Encoding, settings: Boosting) -> BoostedTrees:
-    # Spark ML fits a tree to twice the usual step: the residual, or for a class Newton's step at even odds.
-    step = settings.learning_rate / 2
     learner = (GBTClassifier if settings.logistic else GBTRegressor)(
         labelCol="target",
         weightCol="weight",
         maxIter=settings.n_trees + settings.starts_from_mean,
         maxDepth=settings.max_depth,
-        stepSize=step,
+        stepSize=settings.step,
         # Spark ML may spend one bin on the value 0, even where no row has it.
         maxBins=AREA_QUANTILES + 1,
         subsamplingRate=settings.subsample,
@@ -149,11 +179,14 @@ def _fit(examples: DataFrame, encoding: Encoding, settings: Boosting) -> Boosted
     saved = new_shared_folder(rows.sparkSession)
     learner.fit(rows).save(saved.location)
     table = rows.sparkSession.read.parquet(saved.path("data")).select("treeID", "nodeData.*")
-    arrays = _as_arrays({(node.treeID, node.id): node for node in table.collect()}, settings.max_depth)
+    return _shrunk(_as_arrays(table, settings.max_depth), encoding, settings)
+
+
+def _shrunk(arrays: list[np.ndarray], encoding: Encoding, settings: Boosting) -> BoostedTrees:
     _, _, gains, leaves, _ = arrays
     # A tree that is shrunk to this step removes only this part of what its splits gain on the doubled residuals.
-    gains[1:] *= step * (1 - step)
-    leaves[1:] *= step
+    gains[1:] *= settings.step * (1 - settings.step)
+    leaves[1:] *= settings.step
     # Spark ML's margin of a class is half its log-odds.
     leaves *= 2 if settings.logistic else 1
     if settings.starts_from_mean:
@@ -182,8 +215,9 @@ def _with_decoys(examples: DataFrame, encoding: Encoding, count: int) -> DataFra
     return together.select(features, "target", "weight")
 
 
-def _as_arrays(nodes: dict, depth: int) -> list[np.ndarray]:
+def _as_arrays(table: DataFrame, depth: int) -> list[np.ndarray]:
     """The arrays of ``BoostedTrees``, without the branches that hold no real row."""
+    nodes = {(node.treeID, node.id): node for node in table.collect()}
     n_trees, width = max(nodes)[0] + 1, 2**depth
     splits = np.full((n_trees, width - 1), NO_SPLIT)
     thresholds, gains = np.zeros((2, *splits.shape))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from itertools import accumulate, pairwise
 from typing import NamedTuple
@@ -19,7 +19,7 @@ from hearthstat.functions.columns import constant_array, holds, position_in
 from hearthstat.operators.running import running_totals
 from hearthstat.operators.sizing import Measured, collect_bounded, materialize, measure, small_frame
 from hearthstat.schema import DWELLING_LABELS, LOG_AREA
-from hearthstat.session import EXAMPLES_PER_TASK, ship_library
+from hearthstat.session import EXAMPLES_PER_TASK, Limit, ship_library
 
 # The label columns, their names in reports, and the columns that hold the position of their indicator.
 FACTORS = DWELLING_LABELS
@@ -87,6 +87,10 @@ class Encoding:
                 rows = rows.drop(index).join(F.broadcast(listed), factor, "left")
         return rows
 
+    def unscaled(self) -> Encoding:
+        """The same encoding as trees use it, with the log area as it is."""
+        return replace(self, area_mean=0.0, area_scale=1.0)
+
     def scaled_area(self) -> Column:
         return (F.col(LOG_AREA) - F.lit(self.area_mean)) / self.area_scale
 
@@ -121,6 +125,16 @@ def batch_prediction(encoded: DataFrame, name: str, predict) -> DataFrame:
     return encoded.withColumn(name, prediction(F.struct(*INDEXES, LOG_AREA)))
 
 
+def with_stretch(rows: DataFrame, name: str, thresholds: Sequence[float]) -> DataFrame:
+    """Add the number, from 1, of the stretch between rising ``thresholds`` that holds the log area, by bisection."""
+    listed, below = constant_array(thresholds, "double"), F.col("_below")
+    rows = rows.withColumn("_below", F.lit(0))
+    for power in reversed(range(len(thresholds).bit_length())):
+        further = below + 2**power
+        rows = rows.withColumn("_below", F.when(F.get(listed, further - 1) < F.col(LOG_AREA), further).otherwise(below))
+    return rows.withColumn(name, below + 1.0).drop("_below")
+
+
 class TrainingSet(NamedTuple):
     """The training rows and their encoding. A row has the ``INDEXES``, the log area, a ``target`` and ``n`` copies."""
 
@@ -139,6 +153,10 @@ class TrainingSet(NamedTuple):
         encoding = Encoding.learn(counted.frame, "n")
         return cls(Measured(encoding.apply(counted.frame).drop(*FACTORS), counted.rows), encoding)
 
+    def exceeds(self, limit: Limit) -> bool:
+        """Whether there are more rows than this, copies included."""
+        return self.rows.frame.agg(F.sum("n")).first()[0] > limit.of(self.rows.frame.sparkSession)
+
     def laid_out(self) -> Measured:
         """Every copy as a row of its own, in even partitions whose content and order depend on the rows alone.
 
@@ -168,8 +186,7 @@ class TrainingSet(NamedTuple):
         The area becomes the number, from 1, of its stretch between the ``thresholds``. With ``by_target`` only equal
         targets merge. The size of the result is set by the labels and thresholds, however many rows there are.
         """
-        below = F.filter(constant_array(thresholds, "double"), lambda threshold: threshold < F.col(LOG_AREA))
-        placed = self.rows.frame.withColumn(LOG_AREA, F.array_size(below) + 1.0)
+        placed = with_stretch(self.rows.frame, LOG_AREA, thresholds)
         alike = placed.groupBy(*INDEXES, LOG_AREA, F.when(F.lit(by_target), F.col("target")).alias("only_target"))
         # Decimals add up exactly, so the means do not depend on the order of the rows.
         total = F.sum(F.col("n").cast("decimal(15, 0)") * F.col("target").cast("decimal(22, 12)")).cast("double")
