@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthstat.ml.features import Encoding, TrainingSet
+from hearthstat.ml.draws import Draws, node_table, tree_groups
+from hearthstat.ml.features import Encoding, TrainingSet, batch_prediction
 from hearthstat.rules import SEED
+from hearthstat.session import BOOTSTRAPPED_ROWS, run_together
 
 _AREA_QUANTILES = 32
 
@@ -26,14 +31,46 @@ class Forest:
         return scored.select(*encoded.columns, F.col("_forest").alias(name))
 
 
+@dataclass(frozen=True)
+class CountedForest:
+    """A forest whose rows were drawn by count, as arrays with an entry per node of all trees.
+
+    A row goes to the second of a node's ``children`` if its feature is above the threshold. A leaf is its own child.
+    """
+
+    encoding: Encoding
+    depth: int
+    roots: np.ndarray
+    splits: np.ndarray
+    thresholds: np.ndarray
+    children: np.ndarray
+    values: np.ndarray
+
+    def predict(self, indexes: np.ndarray, log_area: np.ndarray) -> np.ndarray:
+        vectors, total = self.encoding.unscaled().matrix(indexes, log_area), np.zeros(len(log_area))
+        starts = np.arange(len(total)) * self.encoding.size
+        for root in self.roots:
+            nodes = np.full(len(total), root)
+            for _ in range(self.depth):
+                right = vectors.take(starts + self.splits.take(nodes)) > self.thresholds.take(nodes)
+                nodes = self.children.take(2 * nodes + right)
+            total += self.values.take(nodes)
+        return total / len(self.roots)
+
+    def score(self, encoded: DataFrame, name: str) -> DataFrame:
+        return batch_prediction(encoded, name, self.predict)
+
+
 def fit_forest(
     training: TrainingSet, n_trees: int = 200, max_depth: int = 12, min_leaf_rows: int = 5, features: str = "all"
-) -> Forest:
+) -> Forest | CountedForest:
     """Each tree sees a bootstrap sample of the rows.
 
     A split chooses among 'all' ``features``, as is usual for a score, or among a 'sqrt' of them, as for a class.
     Each further level of ``max_depth`` can double the time and the memory that the model takes.
     """
+    if training.exceeds(BOOTSTRAPPED_ROWS):
+        return _fit_by_count(training, n_trees, max_depth, min_leaf_rows, features)
     examples = training.laid_out().frame.withColumn("_vector", training.encoding.vector())
     learner = RandomForestRegressor(
         featuresCol="_vector",
@@ -48,3 +85,30 @@ def fit_forest(
         seed=SEED,
     )
     return Forest(training.encoding, learner.fit(examples))
+
+
+def _fit_by_count(training: TrainingSet, n_trees: int, depth: int, min_leaf_rows: int, features: str) -> CountedForest:
+    spark, area_thresholds = training.rows.frame.sparkSession, training.area_thresholds(_AREA_QUANTILES)
+    draws, shape = Draws(training, area_thresholds), {"maxDepth": depth, "featureSubsetStrategy": features}
+
+    def grow(cells: DataFrame, tree: int, drawn_rows: float) -> pd.DataFrame:
+        least = min((min_leaf_rows - 0.5) / drawn_rows, 0.499)
+        grown = draws.grow(cells, tree, F.col("target"), minWeightFractionPerNode=least, **shape)
+        split = "split.featureIndex", F.get("split.leftCategoriesOrThreshold", 0).alias("threshold")
+        children = (F.greatest(side, "id").alias(side) for side in ("leftChild", "rightChild"))
+        table = node_table(spark, [grown]).select("id", "prediction", *split, *children)
+        return table.toArrow().to_pandas().sort_values("id")
+
+    def grow_group(trees: range) -> pd.DataFrame:
+        with draws.cells(trees) as cells:
+            drawn_rows = cells.agg(*(F.sum(f"weight_{tree}") for tree in trees)).first()
+            return pd.concat(map(partial(grow, cells), trees, drawn_rows))
+
+    nodes = pd.concat(run_together(spark, *(partial(grow_group, trees) for trees in tree_groups(n_trees))))
+    own_root = np.arange(len(nodes), dtype=np.int32) - nodes["id"].to_numpy()
+    children = nodes[["leftChild", "rightChild"]].to_numpy() + own_root[:, None]
+    splits, thresholds = nodes["featureIndex"].to_numpy(), nodes["threshold"].fillna(0).to_numpy(float, copy=True)
+    on_area = splits == training.encoding.size - 1
+    thresholds[on_area] = np.array(area_thresholds)[thresholds[on_area].astype(int) - 1]
+    arrays = np.unique(own_root), splits, thresholds, children, nodes["prediction"].to_numpy()
+    return CountedForest(training.encoding, depth, *map(np.ascontiguousarray, arrays))

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 
 from hearthstat.ml.boosting import BoostedTrees
 from hearthstat.ml.features import INDEXES
-from hearthstat.ml.forest import Forest
+from hearthstat.ml.forest import CountedForest, Forest
 from hearthstat.ml.linear import LinearModel
 from hearthstat.ml.network import Network
 
-Model = BoostedTrees | Forest | LinearModel | Network
+Model = BoostedTrees | CountedForest | Forest | LinearModel | Network
 
 
 def with_predictions(rows: DataFrame, models: Mapping[str, Model]) -> DataFrame:

@@ -10,7 +10,10 @@ from hearthstat.ml import draws
 from hearthstat.ml.boosting import Boosting, fit_boosted
 from hearthstat.ml.draws import Draws
 from hearthstat.ml.features import FACTORS, TrainingSet, feature_arrays
+from hearthstat.ml.forest import fit_forest
+from hearthstat.ml.store import load_model, save_model
 from hearthstat.session import SUBSAMPLED_ROWS
+from hearthstat.sources.workspace import Workspace
 from tests.comparing import settings
 
 
@@ -65,3 +68,17 @@ def test_subsampled_boosting_draws_from_many_rows_without_writing_them_out(spark
     drawn = model.cover.sum(axis=1)
     assert drawn == approx(0.8 * 120_000, rel=0.01) and len(set(drawn)) == 3
     assert rmse(model, scores) < 3.1
+
+
+def test_a_forest_draws_from_many_rows_without_writing_them_out(spark, scores, no_single_rows, output):
+    model = fit_forest(scores, n_trees=2)
+    with Workspace(spark, output) as workspace:
+        save_model(workspace, "forest", model)
+    assert rmse(load_model(workspace, "forest"), scores) == rmse(model, scores) < 3
+    assert len(set(model.values[model.roots])) == 2
+
+
+def test_the_leaves_of_a_forest_count_rows_rather_than_cells(scores, no_single_rows):
+    model, known = fit_forest(scores, n_trees=1, min_leaf_rows=10_000), scores.rows.frame.toPandas()
+    leaf_rows = known.groupby(model.predict(*feature_arrays(known))).n.sum()
+    assert len(leaf_rows) > 5 and leaf_rows.min() > 9_600
