@@ -4,13 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hearthstat.ml.boosting import BoostedTrees
-from hearthstat.ml.features import INDEXES
+from hearthstat.ml.features import INDEXES, with_stretch
 from hearthstat.ml.forest import CountedForest, Forest
 from hearthstat.ml.linear import LinearModel
 from hearthstat.ml.network import Network
+from hearthstat.operators.joins import join_lookup
+from hearthstat.operators.sizing import materialize, measure
+from hearthstat.schema import LOG_AREA
 
 Model = BoostedTrees | CountedForest | Forest | LinearModel | Network
 
@@ -23,3 +28,28 @@ def with_predictions(rows: DataFrame, models: Mapping[str, Model]) -> DataFrame:
             rows, applied = model.encoding.apply(rows), model.encoding
         rows = model.score(rows, name)
     return rows.drop(*INDEXES)
+
+
+def with_predictions_by_cell(rows: DataFrame, models: Mapping[str, Model]) -> DataFrame:
+    """The values of ``with_predictions``, for many rows that all have an area.
+
+    Trees score one row of each cell that none of their splits can part, and the other rows look the result up.
+    """
+    trees = {name: model for name, model in models.items() if isinstance(model, BoostedTrees | CountedForest)}
+    if not trees:
+        return with_predictions(rows, models)
+    encoding = next(iter(trees.values())).encoding
+    trees = {name: model for name, model in trees.items() if model.encoding == encoding}
+    used = [model.thresholds[model.splits == encoding.size - 1] for model in trees.values()]
+    cell = F.col("_cell").cast("long")
+    for index, labels, start in zip(INDEXES, encoding.labels, encoding.starts):
+        cell = cell * (len(labels) + 1) + F.coalesce(F.col(index) - start, F.lit(len(labels)))
+    stretches = with_stretch(encoding.apply(rows), "_cell", np.unique(np.concatenate(used)).tolist())
+    placed = materialize(stretches.withColumn("_cell", cell))
+
+    cells = placed.groupBy("_cell").agg(*(F.min(name).alias(name) for name in (*INDEXES, LOG_AREA)))
+    cells = cells.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    for name, model in trees.items():
+        cells = model.score(cells, name)
+    scored = join_lookup(placed.drop(*INDEXES), measure(cells.select("_cell", *trees)), ["_cell"]).drop("_cell")
+    return with_predictions_by_cell(scored, {name: model for name, model in models.items() if name not in trees})

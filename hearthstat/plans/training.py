@@ -20,7 +20,7 @@ from hearthstat.ml.features import FACTORS, TrainingSet
 from hearthstat.ml.forest import fit_forest
 from hearthstat.ml.linear import fit_linear_models, fit_logistic
 from hearthstat.ml.network import NetworkSettings
-from hearthstat.ml.scoring import Model, with_predictions
+from hearthstat.ml.scoring import Model, with_predictions_by_cell
 from hearthstat.ml.search import BOOSTING_GRID, NETWORK_DRAWS, Folds
 from hearthstat.ml.store import save_model
 from hearthstat.operators.metrics import classification_leaderboard, regression_leaderboard, roc_curve
@@ -136,7 +136,7 @@ def rank_regressors(workspace: Workspace, model: DataFrame) -> Ranking:
     models = dict(zip(fits, fitted)) | linear
 
     def write_leaderboard() -> DataFrame:
-        board = regression_leaderboard(with_predictions(spread(rows), models), SCORE, list(models))
+        board = regression_leaderboard(with_predictions_by_cell(spread(rows), models), SCORE, list(models))
         board = board.selectExpr("model", "n_train + n_test as n_rows", *board.columns[2:])
         return workspace.publish_report("models/regressors", board, task="regression")
 
@@ -168,7 +168,7 @@ def _fit_classifiers(rows: DataFrame, settings: Classifiers) -> dict[str, Model]
 
 def _judge_classifiers(rows: DataFrame, models: Mapping[str, Model]) -> tuple[DataFrame, DataFrame]:
     """Every row's probabilities, and each model's measures on each subset with its rank on the test rows."""
-    predicted = materialize(with_predictions(spread(rows), models).select("subset", BELOW_C, *models))
+    predicted = materialize(with_predictions_by_cell(spread(rows), models).select("subset", BELOW_C, *models))
 
     def board(subset: str) -> DataFrame:
         own = predicted.where(F.col("subset") == subset)

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from hearthstat.ml import draws
-from hearthstat.ml.boosting import Boosting, fit_boosted
+from hearthstat.ml.boosting import BoostedTrees, Boosting, fit_boosted
 from hearthstat.ml.draws import Draws
 from hearthstat.ml.features import FACTORS, TrainingSet, feature_arrays
 from hearthstat.ml.forest import fit_forest
+from hearthstat.ml.scoring import with_predictions, with_predictions_by_cell
 from hearthstat.ml.store import load_model, save_model
 from hearthstat.session import SUBSAMPLED_ROWS
 from hearthstat.sources.workspace import Workspace
@@ -37,6 +38,14 @@ def no_single_rows(monkeypatch):
     monkeypatch.setattr(TrainingSet, "laid_out", lambda _: pytest.fail("Every row was written out."))
 
 
+@pytest.fixture
+def scored_rows(monkeypatch):
+    """The size of each table that boosted trees are asked to score."""
+    sizes, score = [], BoostedTrees.score
+    monkeypatch.setattr(BoostedTrees, "score", lambda *given: sizes.append(given[1].count()) or score(*given))
+    return sizes
+
+
 def rmse(model, training):
     known = training.rows.frame.toPandas()
     return np.average((model.predict(*feature_arrays(known)) - known.target) ** 2, weights=known.n) ** 0.5
@@ -82,3 +91,14 @@ def test_the_leaves_of_a_forest_count_rows_rather_than_cells(scores, no_single_r
     model, known = fit_forest(scores, n_trees=1, min_leaf_rows=10_000), scores.rows.frame.toPandas()
     leaf_rows = known.groupby(model.predict(*feature_arrays(known))).n.sum()
     assert len(leaf_rows) > 5 and leaf_rows.min() > 9_600
+
+
+def test_trees_score_each_cell_once_and_every_row_as_before(rows, scores, scored_rows):
+    models = {"boosting": fit_boosted(scores, [Boosting(3, 4, 0.5)])[0], "forest": fit_forest(scores, 1, max_depth=5)}
+    on_a_threshold = F.get(F.lit(scores.area_thresholds(128)), F.col("copy"))
+    area = F.coalesce(on_a_threshold, F.col("log_floor_area") + F.col("copy") / 200)
+    varied = rows.withColumn("log_floor_area", area).replace("b", "never seen", "property_type").distinct()
+    found = with_predictions_by_cell(varied, models)
+    assert 0 < sum(scored_rows) <= 3 * 2 * 2 * 10
+    both = with_predictions(found, {f"plain_{name}": model for name, model in models.items()})
+    assert both.where("boosting = plain_boosting and forest = plain_forest").count() == varied.count()
