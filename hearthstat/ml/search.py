@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from hearthstat.ml.boosting import Boosting, fit_boosted
 from hearthstat.ml.features import FACTORS, NoTrainingRowsError, TrainingSet
 from hearthstat.ml.network import Course, Network, NetworkSettings, fit_networks
-from hearthstat.ml.scoring import with_predictions
+from hearthstat.ml.scoring import with_predictions_by_cell
 from hearthstat.operators.sampling import deal
 from hearthstat.operators.sizing import Measured, measure
 from hearthstat.rules import SEED
@@ -93,6 +93,6 @@ class Folds:
     def _errors(self, fold: int, models: Sequence) -> Sequence[float]:
         """The RMSE of each model on the fold that it has not seen."""
         named = {f"candidate_{number}": model for number, model in enumerate(models)}
-        unseen, n = with_predictions(self._rows.where(F.col("fold") == fold), named), F.col("n")
+        unseen, n = with_predictions_by_cell(self._rows.where(F.col("fold") == fold), named), F.col("n")
         squares = [F.sum(n * (F.col(name) - F.col("target")) ** 2) for name in named]
         return unseen.agg(*(F.sqrt(total / F.sum(n)) for total in squares)).first()

@@ -6,12 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
-from hearthstat.ml import draws
+from hearthstat.ml import boosting, draws
 from hearthstat.ml.boosting import BoostedTrees, Boosting, fit_boosted
 from hearthstat.ml.draws import Draws
 from hearthstat.ml.features import FACTORS, TrainingSet, feature_arrays
 from hearthstat.ml.forest import fit_forest
 from hearthstat.ml.scoring import with_predictions, with_predictions_by_cell
+from hearthstat.ml.search import Folds
 from hearthstat.ml.store import load_model, save_model
 from hearthstat.session import SUBSAMPLED_ROWS
 from hearthstat.sources.workspace import Workspace
@@ -102,3 +103,11 @@ def test_trees_score_each_cell_once_and_every_row_as_before(rows, scores, scored
     assert 0 < sum(scored_rows) <= 3 * 2 * 2 * 10
     both = with_predictions(found, {f"plain_{name}": model for name, model in models.items()})
     assert both.where("boosting = plain_boosting and forest = plain_forest").count() == varied.count()
+
+
+def test_a_search_scores_cells_rather_than_rows(rows, scored_rows, monkeypatch):
+    monkeypatch.setattr(boosting, "AREA_QUANTILES", 16)
+    varied = rows.withColumn("log_floor_area", F.col("log_floor_area") + F.col("copy") / 1_000)
+    (trial,) = Folds(varied, "score").search_boosting([Boosting(2, 4, 1.0)]).trials
+    assert len(scored_rows) == 3 and max(scored_rows) <= 3 * 2 * 2 * 16
+    assert trial.fold_rmse == approx([3.1] * 3, abs=0.25)
