@@ -106,12 +106,19 @@ def _as_cells(rows: pd.DataFrame, labels: Sequence[str]) -> Cells:
     return Cells(np.stack(rows["centroid"]), cluster, rows["n"].to_numpy(float), rows["spread"].to_numpy())
 
 
-def _squared_distances(columns: Sequence[str], centres: np.ndarray) -> Column:
-    distances = [
-        " + ".join(f"({name} - ({x!r}D)) * ({name} - ({x!r}D))" for name, x in zip(columns, centre))
-        for centre in centres.tolist()
+def _with_distances(points: DataFrame, columns: Sequence[str], starts: np.ndarray) -> DataFrame:
+    """Each point once per ``_start``, with its squared ``_distances`` from that start's centres.
+
+    The centres are data rather than code. A formula for all starts grows too long for the JVM to compile.
+    """
+    flat = constant_array(starts.reshape(len(starts), -1).tolist(), "array<double>")
+    gaps = [
+        [F.col(name) - F.col("_centres")[place] for place, name in enumerate(columns, cluster * len(columns))]
+        for cluster in range(starts.shape[1])
     ]
-    return F.array(*map(F.expr, distances))
+    distances = F.array(*(sum_of(gap * gap for gap in own) for own in gaps))
+    paired = points.select("*", F.posexplode(flat).alias("_start", "_centres"))
+    return paired.withColumn("_distances", distances).drop("_centres")
 
 
 def _with_nearest(measured: DataFrame) -> DataFrame:
@@ -122,7 +129,7 @@ def _with_nearest(measured: DataFrame) -> DataFrame:
 
 def with_nearest_centre(points: DataFrame, columns: Sequence[str], centres: np.ndarray) -> DataFrame:
     """Add ``cluster_id`` and ``squared_distance``. A tie goes to the earlier centre."""
-    return _with_nearest(points.withColumn("_distances", _squared_distances(columns, centres)))
+    return _with_nearest(_with_distances(points, columns, centres[None])).drop("_start")
 
 
 class Clustering(NamedTuple):
@@ -142,10 +149,9 @@ def k_means(points: DataFrame, columns: Sequence[str], k: int, starts: int, seed
     for _ in range(MAX_REFINEMENTS):
         centres = np.unique([own[np.lexsort(own.T[::-1])] for own in means], axis=0)
         means, (sizes, squares) = centres.copy(), np.zeros((2, len(centres), k))
-        by_start = F.posexplode(F.array(*(_squared_distances(columns, own) for own in centres)))
-        members = _with_nearest(points.select(*columns, by_start.alias("start", "_distances")))
+        members = _with_nearest(_with_distances(points.select(*columns), columns, centres))
         measures = F.count("*"), F.sum("squared_distance"), F.array(*map(F.avg, columns))
-        summary = members.groupBy("start", "cluster_id").agg(*measures)
+        summary = members.groupBy("_start", "cluster_id").agg(*measures)
         for start, cluster, *found in collect_bounded(summary, starts * k):
             sizes[start, cluster], squares[start, cluster], means[start, cluster] = found
         if np.abs(means - centres).max() < CENTRE_TOLERANCE:

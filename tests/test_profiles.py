@@ -1,17 +1,19 @@
 """Components, clusters and silhouettes against computations on all points."""
 
+import re
 from itertools import product
 
 import numpy as np
 import pandas as pd
 from pytest import approx
 
+from hearthstat.operators import clustering
 from hearthstat.operators.clustering import mean_silhouettes
 from hearthstat.plans import profiles
 from hearthstat.sources.workspace import Workspace
 from hearthstat.stats.geometry import best_centres
 from tests.by_hand import silhouettes
-from tests.comparing import fetch
+from tests.comparing import fetch, settings
 from tests.made_up import certificate
 
 
@@ -66,6 +68,23 @@ def test_k_means(spark, data_dir, output):
     assert list(np.bincount(members.cluster_id)) == list(found.n_cert)
 
 
+def test_a_pass_over_many_starts_is_short_enough_for_the_jvm_to_compile(spark, monkeypatch, capsys):
+    chance, collect = np.random.default_rng(0), clustering.collect_bounded
+    points = spark.createDataFrame(pd.DataFrame(chance.normal(size=(300, 4)), columns=list("abcd")))
+
+    def explained(summary, *limit):
+        if "cluster_id" in summary.columns:
+            summary.explain("codegen")
+        return collect(summary, *limit)
+
+    monkeypatch.setattr(clustering, "settled_starts", lambda *_: chance.normal(size=(30, 3, 4)))
+    monkeypatch.setattr(clustering, "MAX_REFINEMENTS", 1)
+    monkeypatch.setattr(clustering, "collect_bounded", explained)
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert sum(clustering.k_means(points, list("abcd"), 3, 30, seed=0).sizes) == 300
+    assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8_000
+
+
 def test_a_few_points_get_the_best_of_all_clusterings():
     members = np.eye(3)[list(product(range(3), repeat=9))]
     for points in np.random.default_rng(0).normal(size=(40, 9, 2)):
