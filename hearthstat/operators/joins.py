@@ -7,11 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthstat.functions.columns import all_of, constant_array
-from hearthstat.operators.sizing import Measured, measure
+from hearthstat.functions.columns import all_of, constant_array, holds
+from hearthstat.operators.sizing import Measured, materialize, measure
 from hearthstat.session import BROADCAST_ROWS, INLINED_ROWS, ROWS_PER_TASK
 
 MAX_HOT_KEYS = 10_000
+# A Bloom filter's row has this many 64-bit words, for this many keys. It lets about 1 in 250 other keys through.
+_FILTER_WORDS, _FILTER_KEYS = 4, 16
 
 
 class Lookup:
@@ -83,6 +85,27 @@ def join_lookup(rows: DataFrame, lookup: Measured, keys: Sequence[str], how: str
     return hot.unionByName(cold)
 
 
+def without_keys(rows: DataFrame, listed: Measured, key: str) -> DataFrame:
+    """An anti join for wide rows that are cheap to scan twice. The key must have one type on both sides.
+
+    A long list of distinct keys is broadcast as a Bloom filter of bounded size. The rows that it rules out stay
+    where they are, and only the others are shuffled to be compared with the keys themselves.
+    """
+    if is_small(listed):
+        return join_lookup(rows, listed, [key], "anti")
+    slots = max(1, min(listed.rows // _FILTER_KEYS, BROADCAST_ROWS.of(rows.sparkSession)))
+    slot = F.pmod(F.xxhash64(key, F.lit(-1)), F.lit(slots))
+    bits = {
+        f"_word_{word}": F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(key, F.lit(word)).bitwiseAND(63))
+        for word in range(_FILTER_WORDS)
+    }
+    words = listed.frame.groupBy(slot.alias("_slot")).agg(*(F.bit_or(bit).alias(word) for word, bit in bits.items()))
+    marked = rows.withColumn("_slot", slot).join(F.broadcast(materialize(words)), "_slot", "left")
+    suspect = holds(all_of(F.col(word).bitwiseAND(bit) != 0 for word, bit in bits.items()))
+    compared = join_lookup(marked.where(suspect).select(*rows.columns), listed, [key], "anti")
+    return marked.where(~suspect).select(*rows.columns).unionByName(compared)
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> Measured:
     """The keys that would fill a tenth of a task. They are estimated: they choose a row's way, not its result."""
     task_rows = ROWS_PER_TASK.of(rows.sparkSession)

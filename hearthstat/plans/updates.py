@@ -34,7 +34,7 @@ def upsert_certificates(spark: SparkSession, data_dir: str, output_dir: str | No
     with Workspace(spark, output_dir) as workspace:
         register = KeyedTable(workspace, REGISTER_TABLE, KEY)
         if not register.exists():
-            register.create(as_unchanged(inputs.certificates(), feed))
+            register.create(as_unchanged(inputs.certificates(), feed), gather=False)
         register.put(winning_changes(register.read(), feed, KEY, DELIVERY_ORDER))
     return register.read().select(*CERTIFICATE, CHANGE_KIND, "delivery_id")
 

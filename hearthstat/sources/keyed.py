@@ -9,9 +9,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from hearthstat.operators.joins import join_lookup
+from hearthstat.operators.joins import without_keys
 from hearthstat.operators.sizing import Measured, measure, small_frame
 from hearthstat.operators.versions import greatest_per_key
+from hearthstat.session import FILES_PER_PARTITION
 from hearthstat.sources.workspace import Workspace
 
 # A bucket is written again once its changes are this share of its rows, so a change costs a few rows at most.
@@ -53,9 +54,13 @@ class KeyedTable:
     def exists(self) -> bool:
         return self._workspace.current_version(self._states) is not None
 
-    def create(self, rows: DataFrame, buckets: int = 16) -> None:
-        """Store the first state, in which keys may repeat."""
-        self._commit(State(rows.schema.toNullable().toDDL(), buckets, self._write(rows, buckets), []))
+    def create(self, rows: DataFrame, buckets: int = 16, gather: bool = True) -> None:
+        """Store the first state, in which keys may repeat.
+
+        Without ``gather`` each task writes its own file into each bucket, unless that would leave too many files.
+        """
+        gather = gather or rows.rdd.getNumPartitions() > FILES_PER_PARTITION.of(rows.sparkSession)
+        self._commit(State(rows.schema.toNullable().toDDL(), buckets, self._write(rows, buckets, gather), []))
 
     def read(self) -> DataFrame:
         return self._merged(self._state())
@@ -88,13 +93,13 @@ class KeyedTable:
         with self._workspace.new_version(self._states) as version:
             version.facts.update(state._asdict())
 
-    def _write(self, rows: DataFrame, buckets: int) -> list[Part]:
+    def _write(self, rows: DataFrame, buckets: int, gather: bool = True) -> list[Part]:
         placed = rows.withColumn("key_bucket", F.pmod(F.xxhash64(self._key), F.lit(buckets)))
         written = Observation()
         sizes = [F.count_if(F.col("key_bucket") == bucket).alias(str(bucket)) for bucket in range(buckets)]
         with self._workspace.new_version(self._writes) as version:
-            gathered = placed.hint("rebalance", "key_bucket").observe(written, *sizes)
-            gathered.write.partitionBy("key_bucket").parquet(version.path)
+            arranged = placed.hint("rebalance", "key_bucket") if gather else placed
+            arranged.observe(written, *sizes).write.partitionBy("key_bucket").parquet(version.path)
         write = self._workspace.relative(version.path)
         return [Part(write, int(bucket), size) for bucket, size in written.get.items() if size]
 
@@ -115,7 +120,7 @@ class KeyedTable:
         if not state.changes:
             return base
         changes = self._latest_changes(state)
-        unchanged = join_lookup(base, Measured(changes.frame.select(self._key), changes.rows), [self._key], "anti")
+        unchanged = without_keys(base, Measured(changes.frame.select(self._key), changes.rows), self._key)
         return unchanged.unionByName(changes.frame).select(*base.columns)
 
     def _folded(self, state: State) -> State:

@@ -1,20 +1,23 @@
 """Feeds may come twice, in pieces, in any order and across restarts."""
 
 import time
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from hearthstat.operators import joins
 from hearthstat.plans import updates
+from hearthstat.session import BROADCAST_ROWS
 from hearthstat.sources import keyed
 from hearthstat.sources.keyed import KeyedTable
 from hearthstat.sources.workspace import Workspace
 from hearthstat.statements import statement
 from hearthstat.streaming import feed
 from tests import made_up
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, settings
 
 STREAMS = [
     feed.stream_clean_certificates,
@@ -82,6 +85,20 @@ def test_an_update_writes_again_only_the_buckets_in_which_changes_pile_up(spark,
     assert {folder.name for folder in expired if "v000001" in folder.parts} == {"key_bucket=1"}
 
 
+def test_rows_that_do_not_change_are_stored_and_read_without_a_shuffle(spark, output, monkeypatch):
+    table, compared, join = KeyedTable(Workspace(spark, output), "table", "id"), [], joins.join_lookup
+    first = spark.range(20_000, numPartitions=2).selectExpr("nullif(id % 10000, 1) as id", "0 as value")
+    table.create(first, buckets=4, gather=False)
+    assert len(table.read().inputFiles()) == 2 * 4
+    table.put(spark.range(0, 11_000, 10).withColumn("value", F.lit(1)))
+    monkeypatch.setattr(joins, "join_lookup", lambda rows, *rest: compared.append(rows.count()) or join(rows, *rest))
+    with settings(spark, {BROADCAST_ROWS.setting: 1_000}):
+        found = table.read().collect()
+    kept = [(None if key == 1 else key, 0) for key in range(10_000) if key % 10]
+    assert Counter(map(tuple, found)) == Counter(2 * kept + [(key, 1) for key in range(0, 11_000, 10)])
+    assert 2_000 <= sum(compared) < 2_300
+
+
 @pytest.mark.parametrize("job", STREAMS)
 def test_streams_survive_batches_restarts_and_a_replay(spark, awkward, awkward_dir, tables, output, job):
     newest_first = sorted(awkward["certificate_feed"], key=lambda row: row["received_at"], reverse=True)
