@@ -14,9 +14,10 @@ from hearthstat.ml.forest import fit_forest
 from hearthstat.ml.scoring import with_predictions, with_predictions_by_cell
 from hearthstat.ml.search import Folds
 from hearthstat.ml.store import load_model, save_model
-from hearthstat.session import SUBSAMPLED_ROWS
+from hearthstat.plans.stages import run_all_stages
+from hearthstat.session import BOOTSTRAPPED_ROWS, SUBSAMPLED_ROWS
 from hearthstat.sources.workspace import Workspace
-from tests.comparing import settings
+from tests.comparing import registry, settings
 
 
 @pytest.fixture(scope="module")
@@ -111,3 +112,14 @@ def test_a_search_scores_cells_rather_than_rows(rows, scored_rows, monkeypatch):
     (trial,) = Folds(varied, "score").search_boosting([Boosting(2, 4, 1.0)]).trials
     assert len(scored_rows) == 3 and max(scored_rows) <= 3 * 2 * 2 * 16
     assert trial.fold_rmse == approx([3.1] * 3, abs=0.25)
+
+
+@pytest.fixture
+def all_by_count(spark, small_models, no_single_rows):
+    with settings(spark, {BOOTSTRAPPED_ROWS.setting: 1, SUBSAMPLED_ROWS.setting: 1}):
+        yield
+
+
+def test_the_training_stage_draws_by_count(spark, awkward_dir, output, all_by_count):
+    run_all_stages(spark, awkward_dir, output, only=["merge", "clean", "features", "train"])
+    assert len(registry(output, "model_card")) == 3
