@@ -15,6 +15,7 @@ from hearthstat.ml.scoring import with_predictions, with_predictions_by_cell
 from hearthstat.ml.search import Folds
 from hearthstat.ml.store import load_model, save_model
 from hearthstat.plans.stages import run_all_stages
+from hearthstat.plans.training import model_cards
 from hearthstat.session import BOOTSTRAPPED_ROWS, SUBSAMPLED_ROWS
 from hearthstat.sources.workspace import Workspace
 from tests.comparing import registry, settings
@@ -123,3 +124,8 @@ def all_by_count(spark, small_models, no_single_rows):
 def test_the_training_stage_draws_by_count(spark, awkward_dir, output, all_by_count):
     run_all_stages(spark, awkward_dir, output, only=["merge", "clean", "features", "train"])
     assert len(registry(output, "model_card")) == 3
+
+
+def test_model_cards_draw_by_count(spark, awkward_dir, output, all_by_count):
+    cards = model_cards(spark, awkward_dir, output).collect()
+    assert len({row.card for row in cards}) == 3 and all((output / row.model_path).exists() for row in cards)
