@@ -1,4 +1,4 @@
-"""Gradient-boosted trees, grown by Spark ML and then kept as plain arrays, to be scored, explained and saved.
+"""Gradient-boosted trees, kept as plain arrays, to be scored, explained and saved.
 
 Spark ML starts from a first tree that is not shrunk, which inflates the Shapley values of that tree's features.
 A score model on all rows is therefore made to start from the mean, as in the textbook; see ``_with_decoys``.
@@ -7,31 +7,37 @@ Classifiers and subsampled models keep Spark ML's own start.
 A fit passes over its input once per tree level. Rows that fall on the same side of every possible split are therefore
 merged first into one weighted row, which gives the same trees. A model that draws rows takes few of them one by one,
 and many by count; see ``draws``.
+
+Spark ML grows single models. The many fits of a search, and trees that each have weights of their own, take the same
+steps from sums over the partitions, with one Spark job for a level of all of them; see ``levels``.
 """
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_right
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import cache, partial
+from functools import cache, partial, reduce
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthstat.ml.draws import Draws, node_table, tree_groups
-from hearthstat.ml.features import Encoding, TrainingSet, batch_prediction
+from hearthstat.ml.draws import drawn_counts, tree_groups, with_seed
+from hearthstat.ml.features import Encoding, TrainingSet, batch_prediction, feature_arrays
+from hearthstat.ml.levels import NO_SPLIT, Tree
 from hearthstat.ml.linear import sigmoid
-from hearthstat.operators.sizing import materialize, small_frame
+from hearthstat.operators.blocks import Block, Blocks
+from hearthstat.operators.sizing import Measured, materialize, small_frame
 from hearthstat.rules import SEED
 from hearthstat.schema import LOG_AREA
-from hearthstat.session import SUBSAMPLED_ROWS, new_shared_folder, run_together
+from hearthstat.session import EXAMPLES_PER_TASK, SUBSAMPLED_ROWS, new_shared_folder, run_together
 
-NO_SPLIT = -1
 # Trees choose their thresholds among this many quantiles of the floor areas.
 AREA_QUANTILES = 128
 
@@ -118,24 +124,155 @@ class BoostedTrees:
 
 def fit_boosted(training: TrainingSet, candidates: Sequence[Boosting]) -> list[BoostedTrees]:
     """One model per candidate, all fitted side by side. Those that differ only in length share the longest fit."""
+    if any(settings.subsample < 1 for settings in candidates) and training.exceeds(SUBSAMPLED_ROWS):
+        return fit_boosted_on_each([training], candidates)[0]
     longest = {settings._replace(n_trees=0): settings for settings in sorted(candidates)}
     thresholds = cache(lambda: training.area_thresholds(AREA_QUANTILES))
     merged = cache(lambda logistic: training.merged(thresholds(), by_target=logistic).frame)
     one_by_one = cache(lambda: training.laid_out().frame.withColumn("weight", F.lit(1.0)))
 
     def prepared(settings: Boosting) -> Callable[[], BoostedTrees]:
-        if settings.subsample == 1:
-            fit = partial(_fit, merged(settings.logistic), training.encoding, settings)
-        elif training.exceeds(SUBSAMPLED_ROWS):
-            fit = partial(_fit_by_count, Draws(training, thresholds(), settings.subsample), training.encoding, settings)
-        else:
+        if settings.subsample < 1:
             return partial(_fit, one_by_one(), training.encoding, settings)
+        fit = partial(_fit, merged(settings.logistic), training.encoding, settings)
         return lambda: _with_real_thresholds(fit(), thresholds())
 
     models = dict(zip(longest, run_together(training.rows.frame.sparkSession, *map(prepared, longest.values()))))
     return [models[settings._replace(n_trees=0)].first(settings.n_trees) for settings in candidates]
 
 
+def fit_boosted_on_each(trainings: Sequence[TrainingSet], candidates: Sequence[Boosting]) -> list[list[BoostedTrees]]:
+    """For each training set, one model per candidate. All of them together take the Spark jobs of the largest."""
+    spark, draws_rows = trainings[0].rows.frame.sparkSession, any(each.subsample < 1 for each in candidates)
+    longest = {settings._replace(n_trees=0): settings for settings in sorted(candidates)}
+    thresholds = run_together(spark, *(partial(training.area_thresholds, AREA_QUANTILES) for training in trainings))
+    merged = run_together(spark, *(partial(each.merged, own, draws_rows) for each, own in zip(trainings, thresholds)))
+    parts = (table.frame.select(F.lit(part).alias("part"), "*") for part, table in enumerate(merged))
+    cells = Measured(with_seed(reduce(DataFrame.unionByName, parts)), sum(table.rows for table in merged))
+    pieces = math.ceil(cells.rows / EXAMPLES_PER_TASK.of(spark))
+    # Draws are seeded by block, so their blocks must not depend on the number of cores.
+    busy_cores = 1 if draws_rows else min(pieces, spark.sparkContext.defaultParallelism)
+    tasks = max(busy_cores, math.ceil(pieces / len(trainings)))
+    blocks = Blocks.of(cells, partial(_block, len(trainings), len(longest)), count=tasks)
+
+    fits = {
+        (part, key): _Fit(part, place, settings, training.encoding, thresholds[part])
+        for part, training in enumerate(trainings)
+        for place, (key, settings) in enumerate(longest.items())
+    }
+    for numbers in tree_groups(max(fit.n_trees for fit in fits.values())):
+        if numbers.start:
+            blocks = blocks.changed(partial(_with_margins, [fit.handed_over() for fit in fits.values()]))
+        for number in numbers:
+            _add_trees(blocks, [fit for fit in fits.values() if number < fit.n_trees])
+    return [
+        [fits[part, settings._replace(n_trees=0)].model().first(settings.n_trees) for settings in candidates]
+        for part in range(len(trainings))
+    ]
+
+
+class _Progress(NamedTuple):
+    """Which ``part`` of a block a fit learns from, the ``place`` of its margins, and the trees that these lack."""
+
+    part: int
+    place: int
+    settings: Boosting
+    recent: BoostedTrees | None
+
+    def cells(self, block: Block) -> slice:
+        return slice(*block["bounds"][self.part : self.part + 2])
+
+    def margin(self, block: Block) -> np.ndarray:
+        own = self.cells(block)
+        stored = block["margins"][self.place, own]
+        return stored + self.recent.margin(block["indexes"][:, own], block["stretch"][own]) if self.recent else stored
+
+
+class _Fit:
+    """One model's state between trees. As in ``_fit``, a model that starts from the mean spends a tree on that."""
+
+    def __init__(self, part: int, place: int, settings: Boosting, encoding: Encoding, area_thresholds: list[float]):
+        self.n_trees = settings.n_trees + settings.starts_from_mean
+        self.progress = _Progress(part, place, settings, None)
+        self._settings, self._encoding, self._area_thresholds = settings, encoding, area_thresholds
+        self._trees, self._recent = [], []
+
+    def next_tree(self) -> Tree:
+        settings, number = self._settings, len(self._trees)
+        depth = 0 if settings.starts_from_mean and not number else settings.max_depth
+        n_features = math.ceil(settings.subsample * self._encoding.size)
+        return Tree(self._encoding, len(self._area_thresholds) + 1, number, depth, n_features)
+
+    def add(self, tree: Tree) -> None:
+        *shape, leaves, cover = arrays = _completed(tree, self._settings.max_depth)
+        scale = (2 if self._settings.logistic else 1) * (self._settings.step if tree.number else 1)
+        self._trees.append(arrays)
+        self._recent.append([*shape, leaves * scale, cover])
+        recent = BoostedTrees(self._encoding, self._settings.logistic, 0.0, *map(np.stack, zip(*self._recent)))
+        self.progress = self.progress._replace(recent=recent)
+
+    def handed_over(self) -> _Progress:
+        """The progress so far, whose recent trees the blocks' margins must include from now on."""
+        progress, self.progress, self._recent = self.progress, self.progress._replace(recent=None), []
+        return progress
+
+    def model(self) -> BoostedTrees:
+        model = _shrunk(list(map(np.stack, zip(*self._trees))), self._encoding, self._settings)
+        return _with_real_thresholds(model, self._area_thresholds)
+
+
+def _add_trees(blocks: Blocks, fits: Sequence[_Fit]) -> None:
+    trees = {fit: fit.next_tree() for fit in fits}
+    while growing := {fit: tree for fit, tree in trees.items() if tree.n_open}:
+        totals = blocks.total(partial(_residual_sums, [(fit.progress, tree) for fit, tree in growing.items()]))
+        ends = np.cumsum([tree.n_sums for tree in growing.values()])
+        trees |= {fit: tree.grown(own) for (fit, tree), own in zip(growing.items(), np.split(totals, ends))}
+    for fit, tree in trees.items():
+        fit.add(tree)
+
+
+def _block(n_parts: int, n_fits: int, rows: pd.DataFrame) -> Block:
+    """Every level reads the block again, so its whole numbers get the smallest type that holds them."""
+    indexes, stretch = (each.astype(np.min_scalar_type(-2 - int(each.max()))) for each in feature_arrays(rows))
+    bounds, margins = rows["part"].searchsorted(range(n_parts + 1)), np.zeros((n_fits, len(rows)))
+    columns = {name: rows[name].to_numpy() for name in ("target", "weight")} | {"seed": rows["seed"][0]}
+    return {"indexes": indexes, "stretch": stretch, "bounds": bounds, "margins": margins} | columns
+
+
+def _with_margins(fits: Sequence[_Progress], block: Block) -> Block:
+    margins = block["margins"].copy()
+    for fit in fits:
+        margins[fit.place, fit.cells(block)] = fit.margin(block)
+    return block | {"margins": margins}
+
+
+def _residual_sums(work: Sequence[tuple[_Progress, Tree]], block: Block) -> np.ndarray:
+    """For each growing tree its sums over a block. As in Spark ML, all but the first learn doubled residuals."""
+    sums = []
+    for fit, tree in work:
+        own, margin = fit.cells(block), fit.margin(block)
+        target, weight = block["target"][own], block["weight"][own]
+        if fit.settings.subsample < 1:
+            weight = drawn_counts(weight, fit.settings.subsample, block["seed"], tree.number).astype(float)
+        residual = 2 * target - 1 - np.tanh(margin / 2) if fit.settings.logistic else target - margin
+        total = weight * residual * (2 if tree.number else 1)
+        sums.append(tree.sums(block["indexes"][:, own], block["stretch"][own], weight, total))
+    return np.concatenate(sums)
+
+
+def _completed(tree: Tree, depth: int) -> list[np.ndarray]:
+    """One row of each array of ``BoostedTrees``. The rows of an early leaf keep to the left."""
+    inner, places, filled = np.zeros(0, int), np.zeros(1, int), np.ones(1, bool)
+    for _ in range(depth):
+        nodes, inner = tree.nodes[places], np.append(inner, places)
+        parted = nodes["split"] != NO_SPLIT
+        places = np.column_stack([nodes["child"], nodes["child"] + parted]).ravel()
+        filled = np.column_stack([filled, parted]).ravel()
+    inner, leaves = tree.nodes[inner], tree.nodes[places]
+    thresholds = (inner["stretch"] + 0.5) * (inner["split"] != NO_SPLIT)
+    return [inner["split"].astype(int), thresholds, inner["gain"], leaves["value"] * filled, leaves["weight"] * filled]
+
+
 def _with_real_thresholds(model: BoostedTrees, area_thresholds: list[float]) -> BoostedTrees:
     """Give the splits between numbered stretches of the area their real thresholds."""
     on_area, thresholds = model.splits == model.encoding.size - 1, model.thresholds.copy()
@@ -143,24 +280,6 @@ def _with_real_thresholds(model: BoostedTrees, area_thresholds: list[float]) ->
     return replace(model, thresholds=thresholds)
 
 
-def _fit_by_count(draws: Draws, encoding: Encoding, settings: Boosting) -> BoostedTrees:
-    """The steps of Spark ML's boosting, taken one at a time so that each tree can have weights of its own."""
-    shape = {"maxDepth": settings.max_depth, "featureSubsetStrategy": str(settings.subsample)}
-    margin, target, scale = F.col("margin"), F.col("target"), 2 if settings.logistic else 1
-    residual = 2 * target - 1 - F.tanh(margin / 2) if settings.logistic else target - margin
-    model, groups = None, []
-    for trees in tree_groups(settings.n_trees):
-        with draws.cells(trees, model and model.margin) as cells:
-            grown = []
-            for tree in trees:
-                grown.append(draws.grow(cells, tree, residual * (2 if tree else 1), **shape))
-                moved = margin + F.col("prediction") * (scale * (settings.step if tree else 1))
-                cells = grown[-1].transform(cells).withColumn("margin", moved).drop("prediction")
-        groups.append(_as_arrays(node_table(cells.sparkSession, grown), settings.max_depth))
-        model = _shrunk([np.concatenate(parts) for parts in zip(*groups)], encoding, settings)
-    return model
-
-
 def _fit(examples: DataFrame, encoding: Encoding, settings: Boosting) -> BoostedTrees:
     learner = (GBTClassifier if settings.logistic else GBTRegressor)(
         labelCol="target",

@@ -1,22 +1,19 @@
 """Drawing each tree's rows by count, so that growing it need not pass over the rows.
 
 A cell holds the rows that no split can part. Those with the same target are interchangeable, so drawing each of
-them with some chance gives a binomial count, and a bootstrap gives a Poisson count. Spark ML then grows one tree at
-a time on the cells, weighted by what was drawn. That is the tree that the drawn rows would give one by one.
+them with some chance gives a binomial count, and a bootstrap gives a Poisson count. A tree is then grown on the
+cells, weighted by what was drawn. That is the tree that the drawn rows would give one by one.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthstat.functions.columns import row_hash
@@ -24,73 +21,59 @@ from hearthstat.ml.features import INDEXES, TrainingSet, feature_arrays
 from hearthstat.operators.sizing import materialize
 from hearthstat.rules import SEED
 from hearthstat.schema import LOG_AREA
-from hearthstat.session import EXAMPLES_PER_TASK, new_shared_folder, run_together, ship_library
+from hearthstat.session import EXAMPLES_PER_TASK, ship_library
 
 TREES_AT_ONCE = 10
 _CELL = (*INDEXES, LOG_AREA)
 
 
-def tree_groups(n_trees: int) -> list[range]:
-    """The numbers of the trees whose rows are drawn in one pass."""
-    return [range(n_trees)[first : first + TREES_AT_ONCE] for first in range(0, n_trees, TREES_AT_ONCE)]
+def tree_groups(n_trees: int, size: int | None = None) -> list[range]:
+    """The numbers of the trees, in groups of ``TREES_AT_ONCE`` or of another ``size``."""
+    size = size or TREES_AT_ONCE
+    return [range(n_trees)[first : first + size] for first in range(0, n_trees, size)]
+
+
+def drawn_counts(n: np.ndarray, chance: float | None, *seeds: int) -> np.ndarray:
+    """How many of ``n`` interchangeable rows are drawn: each with a ``chance`` or, without one, as a bootstrap."""
+    random, n = np.random.default_rng(seeds), n.astype(np.int64)
+    return random.poisson(n) if chance is None else random.binomial(n, chance)
+
+
+def with_seed(merged: DataFrame) -> DataFrame:
+    return merged.withColumn("seed", F.shiftrightunsigned(row_hash([*_CELL, "target"], SEED), 1))
 
 
 class Draws:
-    """Repeatable draws from all training rows: each with a ``chance`` or, without one, as a bootstrap."""
+    """Repeatable ``drawn_counts`` of all training rows, with the cells spread over so many ``tasks``."""
 
     def __init__(self, training: TrainingSet, thresholds: Sequence[float], chance: float | None = None):
-        self._encoding, self._chance, self._stretches = training.encoding, chance, len(thresholds) + 1
-        rows = training.merged(thresholds, by_target=True).frame
+        rows, self._chance = training.merged(thresholds, by_target=True).frame, chance
         ship_library(rows.sparkSession)
-        tasks = math.ceil(rows.select(*_CELL).distinct().count() / EXAMPLES_PER_TASK.of(rows.sparkSession))
-        seeded = rows.withColumn("seed", F.shiftrightunsigned(row_hash([*_CELL, "target"], SEED), 1))
-        self._rows = materialize(seeded.repartition(tasks, *_CELL).sortWithinPartitions(*_CELL, "target"))
+        self.tasks = math.ceil(rows.select(*_CELL).distinct().count() / EXAMPLES_PER_TASK.of(rows.sparkSession))
+        self._rows = materialize(with_seed(rows).repartition(self.tasks, *_CELL).sortWithinPartitions(*_CELL, "target"))
 
     @contextmanager
-    def cells(self, trees: range, margin: Callable | None = None) -> Iterator[DataFrame]:
-        """Each cell's ``features``, and per tree the ``weight_<tree>`` and ``total_<tree>`` target of its drawn rows.
+    def cells(self, trees: range) -> Iterator[DataFrame]:
+        """Each cell, and per tree the ``weight_<tree>`` and ``total_<tree>`` target of its drawn rows.
 
-        The area is the number of its stretch. The column ``margin`` is ``margin(indexes, area)``, or else 0.
+        The area is the number of its stretch.
         """
-        encoding, chance = self._encoding.unscaled(), self._chance
-        names = ["margin", *(f"{name}_{tree}" for name in ("weight", "total") for tree in trees)]
+        chance, names = self._chance, [f"{name}_{tree}" for name in ("weight", "total") for tree in trees]
+        groups = [trees[some.start : some.stop] for some in tree_groups(len(trees))]
 
         def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 rows = batch.to_pandas()
-                random, (indexes, area) = np.random.default_rng([rows["seed"][0], trees.start]), feature_arrays(rows)
-                n = rows["weight"].to_numpy(np.int64)[:, None].repeat(len(trees), axis=1)
-                drawn = random.poisson(n) if chance is None else random.binomial(n, chance)
+                (indexes, area), seed = feature_arrays(rows), rows["seed"][0]
+                n, target = (rows[[name]].to_numpy() for name in ("weight", "target"))
+                drawn = np.hstack([drawn_counts(n.repeat(len(own), axis=1), chance, seed, own.start) for own in groups])
                 firsts = np.flatnonzero(np.append(True, np.diff([*indexes, area]).any(axis=0)))
-                sums = np.add.reduceat(np.hstack([drawn, drawn * rows[["target"]].to_numpy()]), firsts)
-                cells = indexes[:, firsts], area[firsts]
-                offsets = np.arange(len(firsts) + 1) * encoding.size
-                features = pa.ListArray.from_arrays(offsets, encoding.matrix(*cells).ravel())
-                start = margin(*cells) if margin else np.zeros(len(firsts))
-                yield pa.record_batch([features, start, *sums.T], ["features", *names])
-
-        schema = ", ".join(["features array<double>", *(f"{name} double" for name in names)])
-        kept = self._rows.mapInArrow(draw, schema).withColumn("features", array_to_vector(F.col("features"))).persist()
+                sums = np.add.reduceat(np.hstack([drawn, drawn * target]), firsts)
+                yield pa.record_batch([*indexes[:, firsts], area[firsts], *sums.T], [*_CELL, *names])
+
+        fields = [*(f"{name} int" for name in INDEXES), *(f"{name} double" for name in (LOG_AREA, *names))]
+        kept = self._rows.mapInArrow(draw, ", ".join(fields)).persist()
         try:
             yield kept
         finally:
             kept.unpersist()
-
-    def grow(self, cells: DataFrame, tree: int, label: Column, **settings) -> RandomForestRegressionModel:
-        """One tree on its drawn rows. The ``label`` must be a straight function of the column ``target``."""
-        weight = F.col(f"weight_{tree}")
-        drawn = cells.where(weight > 0).withColumn("target", F.col(f"total_{tree}") / weight)
-        # Spark ML may spend one bin on the value 0, even where no row has it.
-        learner = RandomForestRegressor(
-            weightCol="weight", numTrees=1, bootstrap=False, maxBins=self._stretches + 1, seed=SEED + tree, **settings
-        )
-        return learner.fit(drawn.select("features", label.alias("label"), weight.alias("weight")))
-
-
-def node_table(spark: SparkSession, trees: Sequence[RandomForestRegressionModel]) -> DataFrame:
-    """The nodes of single trees as Spark ML saves them, with each tree's position in the list as its ``treeID``."""
-    folder = new_shared_folder(spark)
-    paths = [folder.path(str(number)) for number in range(len(trees))]
-    run_together(spark, *(partial(tree.save, path) for tree, path in zip(trees, paths)))
-    number = F.regexp_extract("_metadata.file_path", r"/(\d+)/data/[^/]+$", 1).cast("int")
-    return spark.read.parquet(*(f"{path}/data" for path in paths)).select(number.alias("treeID"), "nodeData.*")

@@ -1,9 +1,11 @@
-"""Random forests, grown by Spark ML."""
+"""Random forests. Spark ML grows them on few rows; on many, the trees draw by count and share their passes."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -11,12 +13,17 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthstat.ml.draws import Draws, node_table, tree_groups
-from hearthstat.ml.features import Encoding, TrainingSet, batch_prediction
+from hearthstat.ml.draws import Draws, tree_groups
+from hearthstat.ml.features import INDEXES, Encoding, TrainingSet, batch_prediction, feature_arrays
+from hearthstat.ml.levels import NO_SPLIT, Tree, features_per_split
+from hearthstat.operators.blocks import Block, Blocks
+from hearthstat.operators.sizing import Measured
 from hearthstat.rules import SEED
+from hearthstat.schema import LOG_AREA
 from hearthstat.session import BOOTSTRAPPED_ROWS, run_together
 
 _AREA_QUANTILES = 32
+_TREES_PER_PASS = 50
 
 
 @dataclass(frozen=True)
@@ -89,26 +96,49 @@ def fit_forest(
 
 def _fit_by_count(training: TrainingSet, n_trees: int, depth: int, min_leaf_rows: int, features: str) -> CountedForest:
     spark, area_thresholds = training.rows.frame.sparkSession, training.area_thresholds(_AREA_QUANTILES)
-    draws, shape = Draws(training, area_thresholds), {"maxDepth": depth, "featureSubsetStrategy": features}
-
-    def grow(cells: DataFrame, tree: int, drawn_rows: float) -> pd.DataFrame:
-        least = min((min_leaf_rows - 0.5) / drawn_rows, 0.499)
-        grown = draws.grow(cells, tree, F.col("target"), minWeightFractionPerNode=least, **shape)
-        split = "split.featureIndex", F.get("split.leftCategoriesOrThreshold", 0).alias("threshold")
-        children = (F.greatest(side, "id").alias(side) for side in ("leftChild", "rightChild"))
-        table = node_table(spark, [grown]).select("id", "prediction", *split, *children)
-        return table.toArrow().to_pandas().sort_values("id")
-
-    def grow_group(trees: range) -> pd.DataFrame:
-        with draws.cells(trees) as cells:
-            drawn_rows = cells.agg(*(F.sum(f"weight_{tree}") for tree in trees)).first()
-            return pd.concat(map(partial(grow, cells), trees, drawn_rows))
-
-    nodes = pd.concat(run_together(spark, *(partial(grow_group, trees) for trees in tree_groups(n_trees))))
-    own_root = np.arange(len(nodes), dtype=np.int32) - nodes["id"].to_numpy()
-    children = nodes[["leftChild", "rightChild"]].to_numpy() + own_root[:, None]
-    splits, thresholds = nodes["featureIndex"].to_numpy(), nodes["threshold"].fillna(0).to_numpy(float, copy=True)
-    on_area = splits == training.encoding.size - 1
-    thresholds[on_area] = np.array(area_thresholds)[thresholds[on_area].astype(int) - 1]
-    arrays = np.unique(own_root), splits, thresholds, children, nodes["prediction"].to_numpy()
-    return CountedForest(training.encoding, depth, *map(np.ascontiguousarray, arrays))
+    draws, encoding = Draws(training, area_thresholds), training.encoding
+    shape = depth, features_per_split(features, encoding.size), min_leaf_rows
+
+    def grow_group(numbers: range) -> list[Tree]:
+        trees = {number: Tree(encoding, len(area_thresholds) + 1, number, *shape) for number in numbers}
+        with draws.cells(numbers) as cells:
+            table = Measured(cells, training.rows.rows)
+            blocks = Blocks.of(table, _block, [*INDEXES, LOG_AREA], draws.tasks)
+        while growing := {number: tree for number, tree in trees.items() if tree.n_open}:
+            trees |= _next_level(blocks, growing)
+        blocks.unpacked.unpersist()
+        return list(trees.values())
+
+    groups = (partial(grow_group, numbers) for numbers in tree_groups(n_trees, _TREES_PER_PASS))
+    trees = list(chain(*run_together(spark, *groups)))
+    nodes, sizes = np.concatenate([tree.nodes for tree in trees]), [len(tree.nodes) for tree in trees]
+    roots = np.cumsum([0, *sizes[:-1]], dtype=np.int32)
+    first_child = nodes["child"] + roots.repeat(sizes)
+    children = np.column_stack([first_child, first_child + (nodes["split"] != NO_SPLIT)])
+    thresholds = np.concatenate([tree.thresholds(area_thresholds) for tree in trees])
+    arrays = roots, nodes["split"], thresholds, children, nodes["value"]
+    return CountedForest(encoding, depth, *map(np.ascontiguousarray, arrays))
+
+
+def _block(cells: pd.DataFrame) -> Block:
+    indexes, stretch = feature_arrays(cells)
+    drawn = {name: np.ascontiguousarray(column) for name, column in cells.drop(columns=[*INDEXES, LOG_AREA]).items()}
+    return {"indexes": indexes, "stretch": stretch.astype(int)} | drawn
+
+
+def _next_level(blocks: Blocks, trees: dict[int, Tree]) -> dict[int, Tree]:
+    """Grow all trees by a level. The sums of deep levels are large, so executors add them up and choose the splits."""
+
+    def partial_sums(block: Block) -> Iterator[tuple[int, tuple]]:
+        for number, tree in trees.items():
+            sums = tree.sums(block["indexes"], block["stretch"], block[f"weight_{number}"], block[f"total_{number}"])
+            places = np.flatnonzero(sums)
+            yield number, (places, sums[places])
+
+    def grow(number: int, parts: Iterable[tuple]) -> tuple[int, Tree]:
+        # A fixed order keeps the totals from depending on which task finished first.
+        places, sums = map(np.concatenate, zip(*sorted(parts, key=lambda part: part[1].tobytes())))
+        return number, trees[number].grown(np.bincount(places, sums, trees[number].n_sums))
+
+    by_tree = blocks.unpacked.flatMap(partial_sums).groupByKey(blocks.count, int)
+    return by_tree.map(lambda group: grow(*group)).collectAsMap()

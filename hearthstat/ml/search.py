@@ -12,7 +12,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthstat.ml.boosting import Boosting, fit_boosted
+from hearthstat.ml.boosting import Boosting, fit_boosted_on_each
 from hearthstat.ml.features import FACTORS, NoTrainingRowsError, TrainingSet
 from hearthstat.ml.network import Course, Network, NetworkSettings, fit_networks
 from hearthstat.ml.scoring import with_predictions_by_cell
@@ -70,13 +70,13 @@ class Folds:
         self.everything, *self._without_fold = run_together(self._spark, *sets)
 
     def search_boosting(self, candidates: Sequence[Boosting]) -> Search:
-        """Try every candidate on every fold, all at the same time, and fit the best one again on all rows."""
-        fits = (partial(fit_boosted, training, candidates) for training in self._without_fold)
-        trials = self._trials(candidates, run_together(self._spark, *fits))
-        return Search(trials, *fit_boosted(self.everything, [trials[0].settings]))
+        """Try every candidate on every fold. The same passes fit them on all rows, so the winner needs no more."""
+        *by_fold, on_all_rows = fit_boosted_on_each([*self._without_fold, self.everything], candidates)
+        trials = self._trials(candidates, by_fold)
+        return Search(trials, on_all_rows[candidates.index(trials[0].settings)])
 
     def search_networks(self, candidates: Sequence[NetworkSettings]) -> Search:
-        """Like ``search_boosting``. All candidates and folds share each pass over the rows."""
+        """Try every candidate on every fold, all in the same passes, and fit the best one again on all rows."""
         pairs = product(enumerate(self._without_fold), candidates)
         models = fit_networks(self.everything, [Course(each, part.encoding, fold) for (fold, part), each in pairs])
         by_fold = [models[fold * len(candidates) :][: len(candidates)] for fold in range(FOLDS)]

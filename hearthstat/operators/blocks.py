@@ -6,13 +6,13 @@ import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from typing import Any
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import RDD
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hearthstat.operators.sizing import Measured, materialize
 from hearthstat.session import EXAMPLES_PER_TASK, ship_library
@@ -47,27 +47,34 @@ class Blocks:
         spread = table.frame.repartition(count, *(by or columns)).sortWithinPartitions(*columns)
         return cls(materialize(spread.mapInArrow(pack, "payload binary")), count)
 
-    def total(self, compute: Callable[[Block], np.ndarray]) -> np.ndarray:
-        """Add up the array that ``compute`` makes of every block, in one Spark job."""
+    def changed(self, change: Callable[[Block], Block]) -> Blocks:
+        """What ``change`` makes of every block, checkpointed in turn. The present blocks leave the cache."""
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for payload in batch["payload"].to_pylist():
-                    yield _packed(compute(pickle.loads(payload)))
+                    yield _packed(change(pickle.loads(payload)))
 
-        sums = self.frame.mapInArrow(run, "payload binary")
-        if self.count > MAX_COLLECTED_SUMS:
-            branch = F.spark_partition_id() % math.isqrt(self.count)
-            sums = sums.withColumn("branch", branch).groupBy("branch").applyInArrow(_add_branch, "payload binary")
-        return _add(row.payload for row in sums.collect())
+        self.unpacked.unpersist()
+        return Blocks(materialize(self.frame.mapInArrow(run, "payload binary")), self.count)
 
+    @cached_property
+    def unpacked(self) -> RDD[Block]:
+        """A model may take a thousand short passes, and one over a cached RDD costs far less than a query."""
+        return self.frame.rdd.map(lambda row: pickle.loads(row.payload)).cache()
 
-def _packed(value: Any) -> pa.RecordBatch:
-    return pa.record_batch({"payload": [pickle.dumps(value)]})
+    def total(self, compute: Callable[[Block], np.ndarray]) -> np.ndarray:
+        """Add up the array that ``compute`` makes of every block, in one Spark job."""
+        sums = self.unpacked.map(compute).map(pickle.dumps)
+        if self.count > MAX_COLLECTED_SUMS:
+            branches = math.isqrt(self.count)
+            keyed = sums.mapPartitionsWithIndex(lambda number, own: ((number % branches, each) for each in own))
+            sums = keyed.groupByKey(branches, int).map(lambda branch: pickle.dumps(_add(branch[1])))
+        return _add(sums.collect())
 
 
-def _add_branch(sums: pa.Table) -> pa.Table:
-    return pa.table(_packed(_add(sums["payload"].to_pylist())))
+def _packed(block: Block) -> pa.RecordBatch:
+    return pa.record_batch({"payload": [pickle.dumps(block)]})
 
 
 def _add(payloads: Iterable[bytes]) -> np.ndarray:

@@ -1,13 +1,16 @@
 """The ways in which trees learn from, and score, more rows than they could pass over again and again."""
 
+import uuid
+
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 from pytest import approx
 
 from hearthstat.ml import boosting, draws
-from hearthstat.ml.boosting import BoostedTrees, Boosting, fit_boosted
+from hearthstat.ml.boosting import BoostedTrees, Boosting, fit_boosted, fit_boosted_on_each
 from hearthstat.ml.draws import Draws
 from hearthstat.ml.features import FACTORS, TrainingSet, feature_arrays
 from hearthstat.ml.forest import fit_forest
@@ -115,6 +118,48 @@ def test_a_search_scores_cells_rather_than_rows(rows, scored_rows, monkeypatch):
     assert trial.fold_rmse == approx([3.1] * 3, abs=0.25)
 
 
+def count_jobs(spark, action):
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
+def test_all_fits_of_a_search_share_a_job_per_level(spark, rows):
+    folds, grid = Folds(rows, "score"), [Boosting(8, depth, rate) for depth in (2, 3) for rate in (0.1, 0.3)]
+    assert 8 * 3 < count_jobs(spark, lambda: folds.search_boosting(grid)) < 120
+
+
+def test_the_trees_of_a_forest_share_a_job_per_level(spark, scores):
+    assert 5 < count_jobs(spark, lambda: fit_forest(scores, n_trees=60, max_depth=5)) < 60
+
+
+def test_fits_that_share_their_passes_equal_those_of_spark_ml(rows, as_if_huge, monkeypatch):
+    monkeypatch.setattr(draws, "TREES_AT_ONCE", 3)
+    varied = rows.where("copy < 8").withColumn("log_floor_area", F.col("log_floor_area") + F.col("copy") / 200)
+    trainings = [TrainingSet.of(own, "below_c") for own in (varied, varied.where("property_type != 'b' and copy > 2"))]
+    grid = [Boosting(4, 2, 0.3), Boosting(2, 2, 0.3), Boosting(4, 3, 0.2, logistic=True)]
+    for training, models in zip(trainings, fit_boosted_on_each(trainings, grid), strict=True):
+        arrays = feature_arrays(training.rows.frame.toPandas())
+        for found, expected in zip(models, fit_boosted(training, grid), strict=True):
+            assert found.predict(*arrays) == approx(expected.predict(*arrays))
+            assert np.sort(found.gains) == approx(np.sort(expected.gains), abs=1e-6)
+            assert found.cover.sum(axis=1) == approx(expected.cover.sum(axis=1))
+
+
+def test_a_tree_of_a_forest_equals_that_of_spark_ml_on_the_same_draw(scores):
+    with Draws(scores, scores.area_thresholds(32)).cells(range(1)) as cells:
+        drawn = cells.withColumns({"features": scores.encoding.vector(), "label": F.expr("total_0 / weight_0")})
+        expected = DecisionTreeRegressor(maxDepth=5, weightCol="weight_0").fit(drawn).transform(drawn)
+        expected = expected.drop("features").toPandas()
+    (indexes, stretch), areas = feature_arrays(expected), np.log(np.arange(30.0, 230, 20))
+    found = fit_forest(scores, n_trees=1, max_depth=5).predict(indexes, areas[stretch.astype(int) - 1])
+    assert found == approx(expected.prediction.values)
+
+
 @pytest.fixture
 def all_by_count(spark, small_models, no_single_rows):
     with settings(spark, {BOOTSTRAPPED_ROWS.setting: 1, SUBSAMPLED_ROWS.setting: 1}):
