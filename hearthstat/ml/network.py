@@ -11,6 +11,7 @@ two such bends are condensed into two with the same gradient, so a step costs li
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import lru_cache, partial
@@ -27,7 +28,7 @@ from hearthstat.ml.features import INDEXES, Encoding, TrainingSet, batch_predict
 from hearthstat.ml.lines import Lines
 from hearthstat.operators.blocks import Block, Blocks
 from hearthstat.operators.joins import join_lookup
-from hearthstat.operators.sizing import Measured, measure
+from hearthstat.operators.sizing import Measured, materialize, measure
 from hearthstat.rules import SEED
 from hearthstat.schema import LOG_AREA
 from hearthstat.session import EXAMPLES_PER_TASK, ROWS_PER_TASK, run_together
@@ -125,19 +126,28 @@ class Course(NamedTuple):
     left_out: int | None = None
 
 
-def fit_networks(training: TrainingSet, courses: Sequence[Course]) -> list[Network]:
-    """For each course, the network that did best on the held-back rows. Rows need a ``fold`` and ``held_back``."""
-    batches, folds = _batches(training), [course.left_out for course in courses]
+def fit_networks(batches: Sequence[Blocks], encoding: Encoding, courses: Sequence[Course]) -> list[Network]:
+    """For each course, the network that did best on the held-back rows. The ``encoding`` is that of the batches.
+
+    Courses that differ only in their most epochs take the same steps until one of them ends, and share the gradients.
+    """
+    folds = [course.left_out for course in courses]
     sums = sum(batch.total(lambda block: np.array([_target_sums(block, fold) for fold in folds])) for batch in batches)
-    learners = [_Learner(course, training.encoding, *own) for course, own in zip(courses, sums)]
+    learners = [_Learner(course, encoding, *own) for course, own in zip(courses, sums)]
+    endless = [course._replace(settings=course.settings._replace(max_epochs=0)) for course in courses]
     for step in count():
-        if not (active := [learner for learner in learners if not learner.finished]):
+        alike = defaultdict(list)
+        for learner, course in zip(learners, endless):
+            if not learner.finished:
+                alike[endless.index(course)].append(learner)
+        if not alike:
             return [learner.best for learner in learners]
-        work = [(learner.network, learner.places, learner.course.left_out) for learner in active]
-        ends = np.cumsum([len(learner.network.parameters) + 1 for learner in active])
+        work = [(learner.network, learner.places, learner.course.left_out) for learner, *_ in alike.values()]
+        ends = np.cumsum([len(network.parameters) + 1 for network, _, _ in work])
         totals = np.zeros(ends[-1]) + batches[step % BATCHES_PER_EPOCH].total(partial(_gradients, work))
-        for learner, own in zip(active, np.split(totals, ends)):
-            learner.advance(step, gradient=own[:-1], held_back_error=own[-1])
+        for sharing, own in zip(alike.values(), np.split(totals, ends)):
+            for learner in sharing:
+                learner.advance(step, gradient=own[:-1].copy(), held_back_error=own[-1])
 
 
 class _Learner:
@@ -182,12 +192,16 @@ def _slices(rows: int) -> list[slice]:
     return [slice(start, start + _ROWS_AT_ONCE) for start in range(0, rows, _ROWS_AT_ONCE)]
 
 
-def _batches(training: TrainingSet) -> list[Blocks]:
-    """The rows of each batch, with the held-back ones in the first. Rows with the same labels stay together."""
+def deal_batches(training: TrainingSet) -> list[Blocks]:
+    """The rows of each batch, with the held-back ones in the first. Rows with the same labels stay together.
+
+    Rows need a ``fold`` and ``held_back``.
+    """
     (rows, distinct), n = training.rows, F.col("n")
     spark, piece_rows = rows.sparkSession, EXAMPLES_PER_TASK.of(rows.sparkSession)
     first_batch = F.pmod(row_hash(rows.columns, SEED), F.lit(BATCHES_PER_EPOCH))
-    dealt = rows.withColumns({"batch": first_batch, "line": row_hash(INDEXES, SEED)})
+    # Unless stored, the labels would be looked up anew for each mention in the hashes and filters of every batch.
+    dealt = materialize(rows.withColumns({"batch": first_batch, "line": row_hash(INDEXES, SEED)}))
     # Frequent labels are cut into pieces by area, so that they cannot overfill a block.
     cuts = measure(dealt.groupBy("line").agg(F.floor(F.count("*") / piece_rows).alias("cuts")))
     piece = F.floor(training.encoding.scaled_area() * F.col("cuts"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import threading
 from collections.abc import Sequence
 from functools import partial
 from itertools import product
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from hearthstat.ml.boosting import Boosting, fit_boosted_on_each
 from hearthstat.ml.features import FACTORS, NoTrainingRowsError, TrainingSet
-from hearthstat.ml.network import Course, Network, NetworkSettings, fit_networks
+from hearthstat.ml.network import Course, Network, NetworkSettings, deal_batches, fit_networks
 from hearthstat.ml.scoring import with_predictions_by_cell
 from hearthstat.operators.sampling import deal
 from hearthstat.operators.sizing import Measured, measure
@@ -68,6 +69,7 @@ class Folds:
         parts = [self._rows, *(self._rows.where(F.col("fold") != left_out) for left_out in range(FOLDS))]
         sets = (partial(TrainingSet.of_counted, Measured(part, distinct)) for part in parts)
         self.everything, *self._without_fold = run_together(self._spark, *sets)
+        self._batches, self._dealing = None, threading.Lock()
 
     def search_boosting(self, candidates: Sequence[Boosting]) -> Search:
         """Try every candidate on every fold. The same passes fit them on all rows, so the winner needs no more."""
@@ -78,13 +80,18 @@ class Folds:
     def search_networks(self, candidates: Sequence[NetworkSettings]) -> Search:
         """Try every candidate on every fold, all in the same passes, and fit the best one again on all rows."""
         pairs = product(enumerate(self._without_fold), candidates)
-        models = fit_networks(self.everything, [Course(each, part.encoding, fold) for (fold, part), each in pairs])
+        models = self._fit_networks([Course(each, part.encoding, fold) for (fold, part), each in pairs])
         by_fold = [models[fold * len(candidates) :][: len(candidates)] for fold in range(FOLDS)]
         trials = self._trials(candidates, by_fold)
         return Search(trials, self.fit_network(trials[0].settings))
 
     def fit_network(self, settings: NetworkSettings) -> Network:
-        return fit_networks(self.everything, [Course(settings, self.everything.encoding)])[0]
+        return self._fit_networks([Course(settings, self.everything.encoding)])[0]
+
+    def _fit_networks(self, courses: Sequence[Course]) -> list[Network]:
+        with self._dealing:
+            self._batches = self._batches or deal_batches(self.everything)
+        return fit_networks(self._batches, self.everything.encoding, courses)
 
     def _trials(self, candidates: Sequence, models_by_fold: Sequence[Sequence]) -> list[Trial]:
         errors = run_together(self._spark, *(partial(self._errors, *fold) for fold in enumerate(models_by_fold)))

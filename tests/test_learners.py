@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
-from hearthstat.ml import boosting
+from hearthstat.ml import boosting, search
 from hearthstat.ml import network as networks
 from hearthstat.ml.boosting import NO_SPLIT, Boosting, fit_boosted
 from hearthstat.ml.explain import base_value, shapley_matrix
@@ -217,6 +217,19 @@ def test_a_network_is_the_same_over_one_partition_and_over_several(frame, reques
     assert (found.in_one - found.score).std() < 0.8 * (found.untrained - found.score).std()
 
 
+def test_networks_share_their_batches_and_the_steps_that_they_have_in_common(frame, monkeypatch):
+    passes, total = [], blocks.Blocks.total
+    monkeypatch.setattr(blocks.Blocks, "total", lambda *given: passes.append(given) or total(*given))
+    folds, short = training_folds(frame), NetworkSettings((8, 4), max_epochs=1)
+    candidates = [short, short._replace(max_epochs=3), short._replace(l2_penalty=1.0)]
+    together = dict(folds.search_networks(candidates).trials)
+    assert len({id(batch) for batch, _ in passes}) == networks.BATCHES_PER_EPOCH
+    assert max(len(step.args[0]) for _, step in passes if hasattr(step, "args")) == 2 * search.FOLDS
+    assert len(set(together.values())) == 3
+    for settings in candidates[:2]:
+        assert together[settings] == approx(folds.search_networks([settings]).trials[0].fold_rmse, rel=1e-12)
+
+
 @pytest.mark.parametrize("hidden", [(16, 8), (8, 6, 4)])
 def test_a_network_gets_the_gradient_and_error_of_all_rows_from_few(hidden, monkeypatch):
     chance, n = np.random.default_rng(2), 60_000
